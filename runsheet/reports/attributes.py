@@ -1,0 +1,119 @@
+"""Category sections over records whose attributes are not known beforehand.
+
+A *record* row has the keys of its report and a text map `attributes`. Work is done in long form,
+one row per group and attribute, so no list of columns is ever collected.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runsheet.functions.maps import is_listed, list_or_empty
+from runsheet.functions.numbers import PLAIN_DECIMAL, quotient, to_decimal
+from runsheet.functions.runs import all_present
+from runsheet.functions.text import csv_cell, matches
+from runsheet.operators.rows import with_evaluated
+from runsheet.reports.categories import GROUP
+
+# Categories that only stand in for an identifier, and that identifier.
+STAND_INS = {"vmuptime": "vmID", "uuid": "containerID"}
+
+
+def report_settings(experiments: DataFrame, *extra: Column | str) -> DataFrame:
+    """The settings that the functions here expect beside each record, with no null lists."""
+    hidden = F.array_union(list_or_empty("ignore_from_all"), list_or_empty("ignore_from_groups"))
+    return experiments.select(
+        "experiment_id",
+        F.array_distinct(F.array_compact(list_or_empty("output_groups"))).alias("categories"),
+        F.array_distinct(F.array_compact(list_or_empty("show_as_list"))).alias("listed"),
+        list_or_empty("show_as_sum").alias("summed"),
+        hidden.alias("hidden"),
+        "ignore_by_group",
+        *extra,
+    )
+
+
+def attribute_names(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per report, the sorted `names` of the attributes that any of its records has."""
+    return (
+        records.select(*keys, F.explode_outer(F.map_keys("attributes")).alias("name"))
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("name")).alias("names"))
+    )
+
+
+def without_stand_ins(reports: DataFrame) -> DataFrame:
+    """Stop grouping by, and listing, a stand-in whose identifier is among a report's `names`."""
+    superseded = F.array(
+        *(
+            F.when(is_listed(identifier, "names") & is_listed(stand_in, "categories"), stand_in)
+            for stand_in, identifier in STAND_INS.items()
+        )
+    )
+    return reports.withColumns({c: F.array_except(c, superseded) for c in ("categories", "listed")})
+
+
+def shown_in_category(names: Column | str) -> Column:
+    """Those of `names` that are not hidden from the row's `category`."""
+    own = list_or_empty(F.col("ignore_by_group")[F.col("category")])
+    return F.array_except(names, F.concat("hidden", own))
+
+
+def memberships(records: DataFrame, categories: Column | str = "categories") -> DataFrame:
+    """One row per record and `category` whose attribute it has, with that as `value`."""
+    return (
+        records.withColumn("category", F.explode(categories))
+        .withColumn("value", F.col("attributes")[F.col("category")])
+        .where(all_present("value"))
+    )
+
+
+def group_sizes(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `uses` of each group."""
+    return memberships(records).groupBy(*keys, *GROUP).agg(F.count("*").alias("uses"))
+
+
+def group_sums(records: DataFrame, keys: Sequence[str], source: str = "attributes") -> DataFrame:
+    """Per group and shown `attribute` that is a number in any of its records: their `total`."""
+
+    def is_amount(name: Column, text: Column) -> Column:
+        return matches(text, PLAIN_DECIMAL) & ~is_listed(name, "hidden") & ~is_listed(name, "listed")
+
+    amounts = F.transform_values(F.map_filter(source, is_amount), lambda _, text: to_decimal(text))
+    own_hidden = F.col("ignore_by_group")[F.col("category")]
+    return (
+        memberships(with_evaluated(records, amounts=amounts))
+        .withColumn("own_hidden", own_hidden)
+        .select(*keys, *GROUP, "own_hidden", F.explode("amounts").alias("attribute", "amount"))
+        .where(~is_listed(F.col("attribute"), "own_hidden"))
+        .groupBy(*keys, *GROUP, "attribute")
+        .agg(F.try_sum("amount").alias("total"))
+    )
+
+
+def group_average(total: Column) -> Column:
+    """A total divided by all the `uses` of its group, including those without a number."""
+    return quotient(total, F.col("uses"), 2)
+
+
+def group_items(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and listed `attribute`, one row for each distinct value, called `item`."""
+    return (
+        memberships(records)
+        .withColumn("attribute", F.explode(shown_in_category("listed")))
+        .select(*keys, *GROUP, "attribute", F.col("attributes")[F.col("attribute")].alias("item"))
+        .where(all_present("item"))
+        .distinct()
+    )
+
+
+def csv_header(names: Column | str) -> Column:
+    """The header line for a list of attribute names."""
+    return F.array_join(F.transform(names, lambda name: csv_cell(name)), ",")
+
+
+def csv_row(names: Column | str) -> Column:
+    """A record's line under `csv_header`."""
+    return F.array_join(F.transform(names, lambda name: csv_cell(F.col("attributes")[name])), ",")
