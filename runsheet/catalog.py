@@ -1,6 +1,7 @@
 """Finding the ready-made queries, and the SQL that states what some of them return."""
 
 import inspect
+import re
 from collections.abc import Callable
 from importlib import import_module, resources
 
@@ -34,11 +35,27 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def sql_statements() -> dict[str, str]:
-    """For each query that has one, a DuckDB statement over the tables that gives the same rows."""
-    folders = (resources.files(f"runsheet.{package}") / "sql" for package in PACKAGES)
+    """For each query that has one, a DuckDB statement over the tables that gives the same rows.
+
+    Statements lie in each package's `sql` folder. The steps that several of them share lie in
+    `sql/views`, and are put in front of the statements that name them.
+    """
+    views = _sql_files("sql/views")
+
+    def standalone(statement: str) -> str:
+        used = [name for name in views if re.search(rf"\b{name}\b", statement)]
+        steps = ",\n".join(f"{name} AS (\n{standalone(views[name])})" for name in used)
+        return f"WITH {steps}\nSELECT * FROM (\n{statement})" if used else statement
+
+    return {name: standalone(statement) for name, statement in _sql_files("sql").items()}
+
+
+def _sql_files(subfolder: str) -> dict[str, str]:
+    folders = (resources.files(f"runsheet.{package}") / subfolder for package in PACKAGES)
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for folder in folders
         if folder.is_dir()
         for file in sorted(folder.iterdir(), key=lambda file: file.name)
+        if file.name.endswith(".sql")
     }

@@ -1,0 +1,33 @@
+"""Every query that has a SQL statement returns what DuckDB makes of that statement."""
+
+import pytest
+
+from runsheet import catalog
+from runsheet.session import HOT_GROUP_ROWS
+from tests.disturbed import write_disturbed_tables
+from tests.support import assert_same_records, records, setting, sql_records
+
+QUERIES = catalog.queries()
+STATEMENTS = catalog.sql_statements()
+
+
+@pytest.fixture(scope="module")
+def disturbed_tables(data_folder, tmp_path_factory):
+    return write_disturbed_tables(data_folder / "sf0.01", tmp_path_factory.mktemp("disturbed"))
+
+
+def check(spark, name, tables):
+    expected = sql_records(STATEMENTS[name], tables)
+    assert expected
+    assert_same_records(records(QUERIES[name](spark, str(tables))), expected)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_the_sample_tables(spark, data_folder, name):
+    check(spark, name, data_folder / "sf0.01")
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_disturbed_tables_with_hot_groups(spark, disturbed_tables, name):
+    with setting(spark, HOT_GROUP_ROWS, 40):
+        check(spark, name, disturbed_tables)
