@@ -6,25 +6,14 @@ from pyspark.sql import functions as F
 from runsheet.functions.numbers import whole_quotient
 from runsheet.functions.runs import POOL, all_present, latency, succeeded
 from runsheet.operators.joins import attach, member_pairs
-from runsheet.operators.percentiles import exact_percentiles
+from runsheet.operators.percentiles import describe
 
 NEGLIGIBLE_PROBABILITY = 1e-9
 
 
 def runtime_statistics(runs: DataFrame) -> DataFrame:
     """Mean, spread and exact percentiles of runtime per experiment and memory setting."""
-    timed = runs.where(succeeded() & all_present("runtime"))
-    moments = timed.groupBy(*POOL).agg(
-        F.count("*").alias("n"),
-        F.avg("runtime").alias("mean"),
-        F.stddev_samp("runtime").alias("stddev"),
-        F.min("runtime").alias("minimum"),
-        F.max("runtime").alias("maximum"),
-    )
-    percents = [25, 50, 75, 95, 99]
-    return moments.join(exact_percentiles(timed, POOL, "runtime", percents), POOL).select(
-        *POOL, "n", "mean", "stddev", "minimum", *(f"p{p}" for p in percents), "maximum"
-    )
+    return describe(runs.where(succeeded()), POOL, "runtime", [25, 50, 75, 95, 99])
 
 
 def approx_latency_percentiles(runs: DataFrame, rank_error: float = 0.0005) -> DataFrame:

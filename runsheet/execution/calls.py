@@ -4,26 +4,16 @@ The results are lazy, like any DataFrame: each action makes the calls again and
 Write or `materialise` them to call once. A retried task repeats its calls.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from runsheet.execution.worker import (
-    PROFILE_SCHEMA,
-    Caller,
-    Payload,
-    UserFunction,
-    Worker,
-    call_batches,
-)
+from runsheet.execution.chains import STEP_SCHEMA, Chain
+from runsheet.execution.worker import PROFILE_SCHEMA, Caller, UserFunction, call_batches
 from runsheet.session import task_count
 
-# Given the stage that just ran, its request and its output, a rule names the next stage.
-Rule = Callable[[int, Payload, Payload], int | None]
-
 
 def profile_calls(
     rows: DataFrame, function: UserFunction, payload: str = "body", tasks: int | None = None
@@ -37,51 +27,11 @@ def profile_calls(
     )
 
 
-def next_in_order(stage: int, request: Payload, output: Payload) -> int:
-    """The rule of a plain sequence."""
-    return stage + 1
-
-
 def run_chains(
-    rows: DataFrame,
-    stages: Sequence[UserFunction],
-    rule: Rule = next_in_order,
-    transitions: Mapping[str, str] | None = None,
-    payload: str = "body",
-    tasks: int | None = None,
+    rows: DataFrame, chain: Chain, payload: str = "body", tasks: int | None = None
 ) -> DataFrame:
-    """Run a chain of functions for each row, giving one profiled row per call.
-
-    The chain begins at stage 0. After each call, `rule` may go on, skip, repeat or go back; it
-    ends the chain by naming no stage or one that does not exist. So does an error, in the stage
-    or the rule. A `request` is the previous output, overlaid by the payload, overlaid by the
-    outputs that `transitions` hands over under a new name.
-    """
-    caller = partial(_run_chain, stages=stages, rule=rule, transitions=transitions or {})
-    schema = f"step int, stage int, request map<string,string>, {PROFILE_SCHEMA}"
-    return _call_each(rows, caller, payload, schema, tasks)
-
-
-def _run_chain(
-    worker: Worker,
-    payload: Payload | None,
-    stages: Sequence[UserFunction],
-    rule: Rule,
-    transitions: Mapping[str, str],
-) -> Iterator[dict]:
-    step, stage, output = 0, 0, {}
-    while isinstance(stage, int) and 0 <= stage < len(stages):
-        renamed = {new: output[old] for old, new in sorted(transitions.items()) if old in output}
-        request = output | (payload or {}) | renamed
-        call = worker.call(stages[stage], dict(request))
-        call |= {"step": step, "stage": stage, "request": request}
-        output = call["attributes"]
-        try:
-            stage = None if call["error"] else rule(stage, dict(request), dict(output))
-        except Exception as failure:
-            stage, call["error"] = None, f"Transition failed: {failure!a}"
-        step += 1
-        yield call
+    """Run a chain for each row, giving one profiled row per call with its step and request."""
+    return _call_each(rows, chain.calls, payload, f"{STEP_SCHEMA}, {PROFILE_SCHEMA}", tasks)
 
 
 def _call_each(

@@ -6,80 +6,84 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsheet import __version__
-from runsheet.execution.calls import profile_calls
+from runsheet.execution.calls import profile_calls, run_chains
+from runsheet.execution.chains import Chain
 from runsheet.execution.worker import UserFunction
 from runsheet.functions.numbers import integer, total
 from runsheet.functions.runs import CHAIN, SHEET, all_present
-from runsheet.operators.joins import attach
 from runsheet.operators.rows import expand
 from runsheet.plans import settings
-from runsheet.plans.dealing import ordered_plan, seat
-from runsheet.plans.payloads import payload_list
+from runsheet.plans.dealing import sheet_plan
 from runsheet.session import materialise
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.keyed import write_plain
-from runsheet.sinks.stores import BatchStore
+from runsheet.sinks.plain import read_plain, write_plain
+from runsheet.sinks.stores import Store
 from runsheet.sources.tables import conform
 
 CALLS_PER_WAVE = 50_000_000
 
 
 def planned_sheets(experiments: DataFrame) -> DataFrame:
-    """One row per sheet of each experiment that can run. Memory setting 0 means unchanged."""
+    """The sheets of each experiment that can run, with their `size`. Memory 0 means unchanged."""
     sizes = F.array_distinct(F.array_compact("memory_settings"))
     pools = (
         settings.with_defaults(experiments)
         .where(settings.status() == "ok")
         .withColumn("memory_setting", F.explode_outer(sizes))
         .fillna({"memory_setting": 0})
-        .select("experiment_id", "memory_setting", "iterations", "total_runs", "threads")
     )
-    sheets = expand(pools, F.col("iterations"), "iteration").drop("iterations")
-    return sheets.withColumn("iteration", F.col("iteration").cast("int"))
+    return (
+        expand(pools, F.col("iterations"), "iteration")
+        .withColumn("iteration", F.col("iteration").cast("int"))
+        .select(*SHEET, settings.calls_per_sheet().alias("size"))
+    )
 
 
 def run_experiments(
     experiments: DataFrame,
-    payloads: DataFrame,
-    function: UserFunction,
+    entries: DataFrame,
+    function: UserFunction | Chain,
     output: str,
     *,
-    plan: DataFrame | None = None,
+    shuffle: bool = True,
     calls_per_wave: int = CALLS_PER_WAVE,
 ) -> DataFrame:
-    """Call `function` for every planned run and return the report of each sheet.
+    """Call a function or chain for every planned run, and return the report of each sheet.
 
-    Payloads are dealt in list order unless another `plan` is given. Sheets are run in waves of
-    about `calls_per_wave` calls. Each wave commits its `records`, `failures` and `sheets` to the
-    store `<output>/results`, and a restart runs only the sheets that are not there yet.
-    Experiments that cannot run are published with the reason in `<output>/rejected`.
+    `entries` is a payload list, dealt as `sheet_plan` does. Sheets are run in waves of about
+    `calls_per_wave` calls. Each wave commits its `calls` and its `sheets` to the store
+    `<output>/results`, and a restart runs only the sheets that are not there yet. Experiments
+    that cannot run are published with the reason in `<output>/rejected`.
     """
     spark = experiments.sparkSession
     with Folder(spark, f"{output}/rejected").next_edition() as draft:
         checked = settings.validate_experiments(experiments).select("experiment_id", "status")
-        write_plain(checked.where(F.col("status") != "ok"), draft / "experiments")
+        write_plain(checked.where(F.col("status") != "ok"), draft)
 
-    store = _results(spark, output)
+    store = result_store(spark, output)
     pending = materialise(store.unseen(planned_sheets(experiments), SHEET, "sheets"))
-    calls = pending.agg(total(settings.calls_per_sheet())).first()[0]
+    calls = pending.agg(total("size")).first()[0]
     if calls or not store.version:
-        plan = ordered_plan(experiments, payload_list(payloads)) if plan is None else plan
         waves = max(math.ceil(calls / calls_per_wave), 1)
-        plan = materialise(plan) if waves > 1 else plan
+        entries = materialise(entries) if waves > 1 else entries
         for wave in range(waves):
             sheets = pending.where(F.pmod(F.xxhash64(*SHEET), F.lit(waves)) == wave)
-            _run_sheets(sheets, plan, function, store)
+            _run_wave(sheet_plan(sheets, experiments, entries, shuffle=shuffle), function, store)
     return store.table("sheets")
 
 
+def result_store(spark: SparkSession, output: str) -> Store:
+    """Every call that `run_experiments` made, with its payload and profile, and every sheet."""
+    return Store(spark, f"{output}/results")
+
+
 def recorded_runs(spark: SparkSession, output: str) -> DataFrame:
     """The calls of `run_experiments` as a runs table, ready for any report or analysis."""
-    store = _results(spark, output)
-    calls = store.table("records").unionByName(store.table("failures"))
+    calls = result_store(spark, output).table("calls")
     failed = all_present("error")
     failure = F.create_map(F.lit("errorMessage"), "error")
     columns = {
-        "run_id": F.xxhash64(*CHAIN),
+        "run_id": F.xxhash64(*CHAIN, "uuid", "invocations"),
         "received_at": F.timestamp_millis("end_time"),
         "version": F.when(~failed, __version__),
         "lang": F.lit("python"),
@@ -89,19 +93,18 @@ def recorded_runs(spark: SparkSession, output: str) -> DataFrame:
     return conform(calls.withColumns(columns), "runs")
 
 
-def _results(spark: SparkSession, output: str) -> BatchStore:
-    return BatchStore(spark, f"{output}/results")
+def _run_wave(plan: DataFrame, function: UserFunction | Chain, store: Store) -> None:
+    call_all = run_chains if isinstance(function, Chain) else profile_calls
+    with store.folder.next_edition() as draft:
+        write_plain(call_all(plan, function, "payload"), draft / "calls")
+        write_plain(_sheet_reports(read_plain(draft / "calls")), draft / "sheets")
 
 
-def _run_sheets(sheets: DataFrame, plan: DataFrame, function: UserFunction, store: BatchStore):
-    seats = expand(sheets, settings.calls_per_sheet(), "call").withColumns(seat(F.col("call")))
-    requests = attach(seats.select(*CHAIN), plan, ["experiment_id", "thread_id", "run_no"])
-    calls = materialise(profile_calls(requests, function, "payload"))
+def _sheet_reports(calls: DataFrame) -> DataFrame:
     is_ok = ~all_present("error")
-    report = calls.groupBy(*SHEET).agg(
+    return calls.groupBy(*SHEET).agg(
         F.count("*").alias("calls"),
         F.count_if(is_ok).alias("successful"),
         total(integer(F.col("attributes")["result"])).alias("result_sum"),
         F.avg(F.when(is_ok, F.col("elapsed_ms"))).alias("avg_runtime"),
     )
-    store.commit(records=calls.where(is_ok), failures=calls.where(~is_ok), sheets=report)

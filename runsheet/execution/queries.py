@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from runsheet.execution import calls, experiments, workloads
 from runsheet.functions.runs import all_present, work_size
+from runsheet.plans.payloads import payload_list
 from runsheet.session import materialise, output_folder
 from runsheet.sources.tables import read_table, read_tables
 
 
 def run_experiments(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Run every valid experiment against a summing function and report on each sheet."""
+    """Run every valid experiment, in list order, against a summing function; report each sheet."""
     settings, payloads = read_tables(spark, tables, "experiments", "payloads")
     output = output_folder(spark, output, "experiments")
-    return experiments.run_experiments(settings, payloads, workloads.modular_sum, output)
+    return experiments.run_experiments(
+        settings, payload_list(payloads), workloads.modular_sum, output, shuffle=False
+    )
 
 
 def profile_function_calls(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,12 +41,8 @@ def profile_function_calls(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_function_chain(spark: SparkSession, tables: str) -> DataFrame:
     """Run a chain that skips and repeats stages for every payload, one row per call."""
-    steps = calls.run_chains(
-        read_table(spark, tables, "payloads").where(work_size("body").isNotNull()),
-        workloads.HALVING_STAGES,
-        workloads.halving_rule,
-        workloads.HALVING_TRANSITIONS,
-    )
+    sized = read_table(spark, tables, "payloads").where(work_size("body").isNotNull())
+    steps = calls.run_chains(sized, workloads.HALVING_CHAIN)
     return materialise(
         steps.select(
             "payload_id",

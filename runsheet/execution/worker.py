@@ -5,7 +5,7 @@ import resource
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import islice
+from itertools import islice, pairwise
 
 import pyarrow as pa
 
@@ -17,7 +17,9 @@ PROFILE_SCHEMA = """
     runtime bigint, elapsed_ms double, cpu_user_delta double, cpu_kernel_delta double,
     page_faults_delta bigint, context_switches_delta bigint, uuid string, invocations bigint,
     newcontainer int"""
-ROWS_PER_BATCH = 10_000
+ROWS_PER_BATCH = 1000
+
+_as_json = json.JSONEncoder(default=str).encode
 
 
 class Worker:
@@ -36,16 +38,17 @@ class Worker:
         try:
             attributes = as_attributes(function(payload))
         except (Exception, SystemExit) as failure:
-            error = _storable(f"{type(failure).__name__}: {failure}")
+            error = described(failure)
         elapsed_ms = (time.perf_counter() - started) * 1000
         after = resource.getrusage(resource.RUSAGE_SELF)
         switches = (after.ru_nvcsw + after.ru_nivcsw) - (before.ru_nvcsw + before.ru_nivcsw)
+        runtime = round(elapsed_ms)
         return {
             "attributes": attributes,
             "error": error,
             "start_time": start_time,
-            "end_time": start_time + round(elapsed_ms),
-            "runtime": round(elapsed_ms),
+            "end_time": start_time + runtime,
+            "runtime": runtime,
             "elapsed_ms": elapsed_ms,
             "cpu_user_delta": max(after.ru_utime - before.ru_utime, 0.0) * 1000,
             "cpu_kernel_delta": max(after.ru_stime - before.ru_stime, 0.0) * 1000,
@@ -62,8 +65,14 @@ Caller = Callable[[Worker, Payload | None], Iterable[dict]]
 
 def as_attributes(result: object) -> Payload:
     """A function's result as text attributes. Anything but a mapping is named 'result'."""
-    entries = result.items() if isinstance(result, Mapping) else [("result", result)]
-    return {_storable(str(name)): _as_text(value) for name, value in entries}
+    if not isinstance(result, Mapping):
+        return {"result": _as_text(result)}
+    return {_storable(str(name)): _as_text(value) for name, value in result.items()}
+
+
+def described(failure: BaseException) -> str:
+    """What is recorded of an error."""
+    return _storable(f"{type(failure).__name__}: {failure}")
 
 
 def call_batches(
@@ -74,21 +83,31 @@ def call_batches(
     for batch in batches:
         calls = (
             (row, call)
-            for row, entries in enumerate(batch.column(payload).to_pylist())
-            for call in caller(worker, None if entries is None else dict(entries))
+            for row, body in enumerate(_as_dicts(batch.column(payload)))
+            for call in caller(worker, body)
         )
         while chunk := list(islice(calls, ROWS_PER_BATCH)):
             rows, results = zip(*chunk)
             inputs = batch.take(list(rows))
-            outputs = pa.RecordBatch.from_pylist(list(results), added)
+            outputs = pa.array(results, pa.struct(added)).flatten()
             names = inputs.schema.names + added.names
-            yield pa.RecordBatch.from_arrays(inputs.columns + outputs.columns, names)
+            yield pa.RecordBatch.from_arrays(inputs.columns + outputs, names)
+
+
+def _as_dicts(maps: pa.MapArray) -> Iterator[Payload | None]:
+    """Converting all keys and values at once is many times faster than going row by row."""
+    keys, items, offsets, present = (
+        array.to_numpy(zero_copy_only=False).tolist()
+        for array in (maps.keys, maps.items, maps.offsets, maps.is_valid())
+    )
+    for is_present, (start, end) in zip(present, pairwise(offsets)):
+        yield dict(zip(keys[start:end], items[start:end])) if is_present else None
 
 
 def _as_text(value: object) -> str | None:
     if value is None:
         return None
-    return _storable(value if isinstance(value, str) else json.dumps(value, default=str))
+    return _storable(str(value) if type(value) in (str, int) else _as_json(value))
 
 
 def _storable(text: str) -> str:

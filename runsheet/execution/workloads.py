@@ -1,10 +1,10 @@
 """Small workloads for trying out a cluster and as examples of user code."""
 
 import math
-import re
 
 import numpy as np
 
+from runsheet.execution.chains import Chain
 from runsheet.execution.scripts import Script
 from runsheet.execution.worker import Payload
 
@@ -14,7 +14,7 @@ HALVING_TARGET = 1000
 
 def _calcs(payload: Payload | None, digits: int) -> int:
     text = (payload or {}).get("calcs") or ""
-    if not re.fullmatch(f"[0-9]{{1,{digits}}}", text):
+    if not (text.isascii() and text.isdigit() and len(text) <= digits):
         raise ValueError(f"calcs must be 1 to {digits} digits")
     return int(text)
 
@@ -36,23 +36,19 @@ def modular_sum(payload: Payload | None) -> int:
     return limit * (limit + 1) // 2 % SUM_MODULUS
 
 
-def add_name_length(request: Payload) -> int:
+def _add_name_length(request: Payload) -> int:
     return int(request["calcs"]) + len(request.get("name") or "")
 
 
-def halve(request: Payload) -> int:
+def _halve(request: Payload) -> int:
     return int(request["calcs"]) // 2
 
 
-def triple_plus_one(request: Payload) -> int:
+def _triple_plus_one(request: Payload) -> int:
     return 3 * int(request["calcs"]) + 1
 
 
-HALVING_STAGES = [add_name_length, halve, triple_plus_one]
-HALVING_TRANSITIONS = {"result": "calcs"}
-
-
-def halving_rule(stage: int, request: Payload, output: Payload) -> int | None:
+def _halving_rule(stage: int, request: Payload, output: Payload) -> int | None:
     """Halve until the number is small, unless the name 'End' asks to skip to the last stage."""
     if stage == 0:
         return 2 if request.get("name") == "End" else 1
@@ -61,6 +57,10 @@ def halving_rule(stage: int, request: Payload, output: Payload) -> int | None:
     return None
 
 
+HALVING_CHAIN = Chain(
+    [_add_name_length, _halve, _triple_plus_one], _halving_rule, transitions={"result": "calcs"}
+)
+
 # Doubles `calcs` and echoes `name`. It is in awk because a process is started for each payload,
 # and awk starts about twenty times faster than Python.
 _DOUBLING_PROGRAM = r"""

@@ -24,9 +24,8 @@ def is_listed(name: Column | str, names: Column | str) -> Column:
 
 def map_of(values: Mapping[str, Column], value_type: str = "string") -> Column:
     """A map column with fixed keys."""
-    return F.map_from_arrays(
-        F.lit(list(values)), F.array(*(value.cast(value_type) for value in values.values()))
-    )
+    typed = F.array(*(value.cast(value_type) for value in values.values()))
+    return F.map_from_arrays(F.lit(list(values)), typed).cast(f"map<string,{value_type}>")
 
 
 def without_nulls(attributes: Column) -> Column:
@@ -35,7 +34,7 @@ def without_nulls(attributes: Column) -> Column:
 
 
 def _without_keys_of(lower: Column, upper: Column) -> Column:
-    return F.map_filter(lower, lambda key, _: ~F.array_contains(F.map_keys(upper), key))
+    return F.map_filter(lower, lambda key, _: ~F.map_contains_key(upper, key))
 
 
 def _visible_parts(layers: list[Column | str]) -> list[Column]:

@@ -27,10 +27,8 @@ def to_decimal(text: Column, whole_digits: int = 38 - DECIMALS) -> Column:
     Decimals that do not fit collapse into one non-zero digit instead of being rounded, so a
     later rounding or truncation still falls on the side that the full text would.
     """
-    surplus = rf"(?<=\.[0-9]{{{DECIMALS - 1}}})(?=[0-9]{{2}})0*+[1-9][0-9]*+\z"
-    short = F.when(F.octet_length(text) <= DECIMALS + 2, text).otherwise(
-        F.regexp_replace(text, surplus, "5")
-    )
+    surplus = rf"(\.[0-9]{{{DECIMALS - 1}}})(?=[0-9]{{2}})0*+[1-9][0-9]*+\z"
+    short = F.regexp_replace(text, surplus, r"$1\5")
     return short.try_cast(f"decimal({whole_digits + DECIMALS},{DECIMALS})")
 
 
@@ -55,12 +53,25 @@ def quotient(
     """The exact quotient of integers or decimals, rounded once to `scale` decimals.
 
     Ties go to the even neighbour, or away from zero with `half_up`. A zero divisor gives null.
-    Rounding the result of `/` would round twice, as Spark may keep only six decimals of it.
+    Floating point settles most cases; the slow decimal arithmetic is left for quotients that are
+    too close to a tie, or too large, for its error not to matter.
+    """
+    unit, divisor = Decimal(1).scaleb(-scale), F.lit(divisor)
+    units = F.try_divide(dividend.cast("double") * 10**scale, divisor.cast("double"))
+    is_clear = (F.abs(units) < 1e12) & (F.abs(units - F.rint(units)) < 0.499)
+    result_type = f"decimal(38,{scale})"
+    rounded = F.rint(units).cast("bigint").cast("decimal(13,0)") * F.lit(unit)
+    return F.when(is_clear, rounded.cast(result_type)).otherwise(
+        _exact_quotient(dividend, divisor, unit, half_up).cast(result_type)
+    )
+
+
+def _exact_quotient(dividend: Column, divisor: Column, unit: Decimal, half_up: bool) -> Column:
+    """Rounding the result of `/` would round twice, as Spark may keep only six decimals of it.
+
     Here the division is applied to the part that yields an even number of units exactly, and
     the remainder decides whether zero, one or two units are added.
     """
-    unit = Decimal(1).scaleb(-scale)
-    divisor = F.lit(divisor)
     remainder = F.try_mod(dividend, divisor * F.lit(2 * unit))
     rest = F.abs(remainder)
     first_tie = F.abs(divisor) * F.lit(unit / 2)
@@ -68,8 +79,7 @@ def quotient(
     past_first = rest >= first_tie if half_up else rest > first_tie
     units = past_first.cast("int") + (rest >= second_tie).cast("int")
     signed_unit = F.when((dividend < 0) == (divisor < 0), F.lit(unit)).otherwise(F.lit(-unit))
-    rounded = F.try_divide(dividend - remainder, divisor) + units * signed_unit
-    return rounded.cast(f"decimal(38,{scale})")
+    return F.try_divide(dividend - remainder, divisor) + units * signed_unit
 
 
 def scaled(amount: Column, factor: Fraction, scale: int, per: Column | int = 1) -> Column:

@@ -28,6 +28,9 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _SPACE = r"[ \t\r\n]*+"
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# Expanding a longer exponent would stall a task.
+_EXPONENT = r"(?:[eE][+-]?[0-9]{1,3})?"
+_NUMERIC_LITERAL = rf"\A(?:{_STRING_MARK}(?={PLAIN_DECIMAL}\z))?+({PLAIN_DECIMAL}{_EXPONENT})\z"
 
 
 def _brackets(depth: int) -> str:
@@ -51,7 +54,8 @@ def parse_record(body: Column) -> Column:
     sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed = F.from_json(sealed, "array<map<string,string>>", _STANDARD_JSON)
     intact = (F.get(parsed, 1)["seal"] == seal) & body.rlike(rf"\A{_SPACE}\{{")
-    return F.when(intact, F.get(parsed, 0))
+    # Choosing the index rather than the value lets Spark see that both need the same parse.
+    return F.get(parsed, F.when(intact, 0))
 
 
 def string_literal(value: Column) -> Column:
@@ -69,20 +73,24 @@ def is_nested(literal: Column) -> Column:
     return literal.startswith("[") | literal.startswith("{")
 
 
+def as_scalar(literal: Column) -> Column:
+    """The value as written; null if it is nested."""
+    return F.when(~is_nested(literal), as_text(literal))
+
+
 def is_number(literal: Column) -> Column:
     """Whether the value is a JSON number or a string holding plain decimal text."""
-    pattern = rf"\A(?:-?[0-9]|{_STRING_MARK}{PLAIN_DECIMAL}\z)"
-    return F.coalesce(literal.rlike(pattern), F.lit(False))
+    return F.coalesce(literal.rlike(_NUMERIC_LITERAL), F.lit(False))
 
 
 def as_decimal(literal: Column, whole_digits: int = 38 - DECIMALS) -> Column:
     """The value as a decimal; null unless it is a number."""
-    return F.when(is_number(literal), to_decimal(as_text(literal), whole_digits))
+    return to_decimal(F.regexp_extract(literal, _NUMERIC_LITERAL, 1), whole_digits)
 
 
 def as_double(literal: Column) -> Column:
     """The value as a double; null unless it is a number."""
-    return F.when(is_number(literal), as_text(literal).try_cast("double"))
+    return F.regexp_extract(literal, _NUMERIC_LITERAL, 1).try_cast("double")
 
 
 def as_whole(literal: Column, data_type: str = "bigint") -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from runsheet.functions.numbers import integer
-from runsheet.functions.text import non_empty
+from runsheet.functions.text import non_empty, spelled
 
 # A pool is all iterations of one memory setting, a sheet one iteration of it, a chain one
 # execution of a function or workflow in a sheet, and a slot one call of a chain.
@@ -19,7 +19,15 @@ ALL_CATEGORY = "zAll"
 ALL_VALUE = "Final Results:"
 
 MS_PER_TICK = 10
-CPU_STATES = ["user", "kernel", "idle", "iowait", "steal"]
+# The attribute with the time in each CPU state, as Python functions spell it and as all others do.
+CPU_DELTA_ATTRIBUTES = {
+    "user": ("cpuUserDelta", "cpuUsrDelta"),
+    "kernel": ("cpuKernelDelta", "cpuKrnDelta"),
+    "idle": ("cpuIdleDelta", "cpuIdleDelta"),
+    "iowait": ("cpuIOWaitDelta", "cpuIowaitDelta"),
+    "steal": ("cpuStealDelta", "vmcpustealDelta"),
+}
+CPU_STATES = list(CPU_DELTA_ATTRIBUTES)
 
 # Record attributes, as report settings spell them, and their columns in the runs table.
 ATTRIBUTE_COLUMNS = {
@@ -92,7 +100,7 @@ def container_key() -> Column:
 
 def host_in_iteration() -> Column:
     """The host followed by the iteration, like 'abc123[2]'."""
-    return F.concat("vm_id", F.lit("["), F.col("iteration").cast("string"), F.lit("]"))
+    return spelled(F.col("vm_id"), "[", F.col("iteration"), "]")
 
 
 def work_size(payload: str = "payload") -> Column:

@@ -28,9 +28,14 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), " "), "")
 
 
-def csv_cell(value: Column) -> Column:
-    """A value made safe for CSV without quoting."""
+def spelled(*pieces: Column | str) -> Column:
+    """Fixed texts and the values of columns, written one after the other; null if any is."""
+    return F.concat(*(F.lit(piece).cast("string") for piece in pieces))
+
+
+def csv_cell(value: Column, absent: str = MISSING) -> Column:
+    """A value made safe for CSV without quoting, or `absent` in place of null."""
     cell = value.cast("string")
     for unsafe, substitute in ((",", ";"), ("\t", "\\t"), ("\n", "\\n")):
         cell = F.replace(cell, F.lit(unsafe), F.lit(substitute))
-    return F.coalesce(cell, F.lit(MISSING))
+    return F.coalesce(cell, F.lit(absent))

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from runsheet.analysis.cost import Pricing
-from runsheet.functions.numbers import integer, quotient
+from runsheet.functions.numbers import INTEGER, quotient
 from runsheet.functions.runs import all_present
+from runsheet.functions.text import matches
 from runsheet.operators.joins import attach
 from runsheet.operators.rows import first_per, with_evaluated
 from runsheet.session import concurrently, materialise
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.keyed import write_plain
+from runsheet.sinks.plain import write_plain
 
 LINE_SCHEMA = StructType(
     [
@@ -38,14 +39,12 @@ KEY_FIELDS = {"container": "uuid", "host": "host"}
 
 def parse_calls(log: DataFrame) -> DataFrame:
     """Add the fields of `LINE_SCHEMA` to each line, and `is_call`: whether the line fits it."""
-    fields = F.split(F.replace("line", F.lit('"')), ",")
-    values = {}
-    for index, field in enumerate(LINE_SCHEMA):
-        text = F.get(fields, index)
-        values[field.name] = integer(text) if field.dataType == LongType() else text
-    is_call = (F.col("width") == len(LINE_SCHEMA)) & all_present(*LINE_SCHEMA.names)
-    parsed = with_evaluated(log, width=F.size(fields), **values)
-    return parsed.withColumn("is_call", is_call).drop("width")
+    shape = ",".join(INTEGER if field.dataType == LongType() else "[^,]*+" for field in LINE_SCHEMA)
+    unquoted = F.replace("line", F.lit('"'))
+    split = with_evaluated(log, fields=F.when(matches(unquoted, shape), F.split(unquoted, ",")))
+    typed = {f.name: F.get("fields", i).try_cast(f.dataType) for i, f in enumerate(LINE_SCHEMA)}
+    parsed = with_evaluated(split, **typed).drop("fields")
+    return parsed.withColumn("is_call", all_present(*LINE_SCHEMA.names))
 
 
 def call_usage(log: DataFrame, host_field: str = "host") -> DataFrame:

@@ -9,28 +9,33 @@ from runsheet.functions.times import MINUTE_MS
 from runsheet.operators.ordered import scan
 from runsheet.operators.rows import first_per
 
-INVOCATION = ["uuid", "start_time"]
+INVOCATION = ["start_time", "uuid"]
+
+
+def stamped(runs: DataFrame) -> DataFrame:
+    """The successful runs that tell their container and when they started."""
+    return runs.where(succeeded() & (F.col("uuid") != "") & all_present("start_time"))
 
 
 def invocations(runs: DataFrame, *columns: str) -> DataFrame:
-    """One row per invocation, with `columns` of its first record.
+    """One row per invocation among `stamped` runs, with `columns` of its first record.
 
     A container starts one call at a time, so records that agree in container and start time
     are the same invocation delivered again.
     """
-    stamped = runs.where(succeeded() & (F.col("uuid") != "") & all_present("start_time"))
-    return first_per(stamped.select(*INVOCATION, "run_id", *columns), INVOCATION, ["run_id"])
+    return first_per(runs.select(*INVOCATION, "run_id", *columns), INVOCATION, ["run_id"])
 
 
 def cold_start_sequence(runs: DataFrame) -> DataFrame:
     """Number each container's uses and check that just the first reported a cold start."""
     uses = scan(
-        invocations(runs, "end_time", "newcontainer"),
+        invocations(stamped(runs), "end_time", "newcontainer"),
         ["uuid"],
         ["start_time"],
         totals={"use_no": F.lit(1)},
         least={"first_start": F.col("start_time")},
         previous={"previous_end": F.col("end_time")},
+        like=stamped(runs),
     )
     is_first = F.col("use_no") == 1
     return uses.select(
@@ -45,14 +50,17 @@ def cold_start_sequence(runs: DataFrame) -> DataFrame:
 
 
 def container_idle_gaps(runs: DataFrame) -> DataFrame:
-    """Per platform and whole minutes of idleness: how often containers were reused after such a
-    pause, and with what latency. The longest pauses show how long a platform keeps them."""
-    timed = runs.where(F.col("start_time") <= F.col("end_time")).withColumn("latency", latency())
+    """Reuses of containers and their latency, per platform and whole minutes of pause before.
+
+    The longest pauses show how long a platform keeps an idle container.
+    """
+    timed = stamped(runs).where(F.col("start_time") <= F.col("end_time"))
     calls = scan(
-        invocations(timed, "end_time", "platform", "latency"),
+        invocations(timed.withColumn("latency", latency()), "end_time", "platform", "latency"),
         ["uuid"],
         ["start_time"],
         previous={"previous_end": F.col("end_time")},
+        like=timed,
     )
     return (
         calls.where(all_present("previous_end"))

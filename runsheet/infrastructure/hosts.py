@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from runsheet.functions.runs import ARRIVAL, CPU_STATES, all_present, cpu_label, cpu_ms, succeeded
 from runsheet.functions.text import non_empty
 from runsheet.functions.times import utc_date
-from runsheet.infrastructure.containers import invocations
-from runsheet.operators.intervals import active_counts
-from runsheet.operators.joins import attach
+from runsheet.infrastructure.containers import invocations, stamped
+from runsheet.operators.intervals import boundaries
+from runsheet.operators.ordered import scan
 from runsheet.session import materialise
 
 # A sketch keeps 2 ** 14 hashes: exact up to that many keys, with 0.8% standard error beyond.
@@ -33,22 +33,33 @@ def host_steal_report(runs: DataFrame) -> DataFrame:
 
 
 def host_contention_profile(runs: DataFrame) -> DataFrame:
-    """User runtime by the number of other calls running on the host when a call starts."""
-    placed = runs.where((F.col("vm_id") != "") & (F.col("start_time") < F.col("end_time")))
+    """User runtime by the number of other calls running on the host when a call starts.
+
+    Starts and ends are first added up per host, instant and workload. Their running total, which
+    takes in all that happens at one instant, is the number of calls then active.
+    """
+    placed = stamped(runs).where((F.col("vm_id") != "") & (F.col("start_time") < F.col("end_time")))
     workload = ["function_name", "function_memory"]
-    calls = materialise(
-        invocations(placed, "vm_id", "end_time", "user_runtime", *workload).drop("uuid", "run_id")
-    )
-    crowds = active_counts(calls, ["vm_id"]).select(
-        "vm_id", F.col("time").alias("start_time"), (F.col("active") - 1).alias("neighbours")
+    carried = ["vm_id", *workload, "user_runtime"]
+    is_start = F.col("step") > 0
+    instants = (
+        boundaries(invocations(placed, "end_time", *carried), *carried)
+        .groupBy("vm_id", "time", *workload)
+        .agg(
+            F.sum("step").alias("change"),
+            F.count_if(is_start).alias("calls"),
+            F.count_if(is_start & all_present("user_runtime")).alias("timed"),
+            F.sum(F.when(is_start, F.col("user_runtime"))).alias("user_runtime"),
+        )
     )
+    crowded = scan(materialise(instants), ["vm_id"], ["time"], totals={"active": F.col("change")})
     return (
-        attach(calls, crowds, ["vm_id", "start_time"])
-        .groupBy(*workload, "neighbours")
+        crowded.where(F.col("calls") > 0)
+        .groupBy(*workload, (F.col("active") - 1).alias("neighbours"))
         .agg(
-            F.count("*").alias("calls"),
+            F.sum("calls").alias("calls"),
             F.count_distinct("vm_id").alias("hosts"),
-            F.avg("user_runtime").alias("avg_user_runtime"),
+            F.try_divide(F.sum("user_runtime"), F.sum("timed")).alias("avg_user_runtime"),
         )
     )
 

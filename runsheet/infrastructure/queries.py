@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runsheet.infrastructure import call_log, concurrency, containers, hosts, sharing
 from runsheet.session import materialise, output_folder
-from runsheet.sources.tables import read_for_parsing, read_table
+from runsheet.sources.tables import read_spread, read_table
 
 # Uptimes are given as of a stated moment rather than the clock, so that a report can be repeated.
 REPORT_TIME = int(datetime(2025, 3, 31, tzinfo=UTC).timestamp())
@@ -17,7 +17,7 @@ def infrastructure_summary(
 ) -> DataFrame:
     """Write all call log reports and return each experiment's summary line."""
     return call_log.write_infrastructure_report(
-        read_for_parsing(spark, tables, "call_log"),
+        read_spread(spark, tables, "call_log"),
         read_table(spark, tables, "saved_keys"),
         output_folder(spark, output, "infrastructure"),
         report_time=report_time,
@@ -107,4 +107,4 @@ def shared_host_clusters(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _usage(spark: SparkSession, tables: str, host_field: str = "host") -> DataFrame:
-    return call_log.call_usage(read_for_parsing(spark, tables, "call_log"), host_field)
+    return call_log.call_usage(read_spread(spark, tables, "call_log"), host_field)

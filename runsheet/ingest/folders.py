@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runsheet.functions.maps import is_listed, overlay
-from runsheet.functions.numbers import total
+from runsheet.functions.maps import is_listed, map_of, overlay
 from runsheet.functions.records import all_attributes, as_decimal, as_text, as_whole, string_literal
 from runsheet.functions.runs import all_present
 from runsheet.functions.text import MISSING
@@ -20,10 +19,11 @@ from runsheet.ingest.run_files import (
     with_records,
 )
 from runsheet.operators.joins import attach
-from runsheet.operators.rows import with_evaluated
+from runsheet.operators.rows import union_per, with_evaluated
 from runsheet.session import concurrently, materialise
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.keyed import find, read_plain, read_routed, write_keyed, write_plain, write_routed
+from runsheet.sinks.keyed import find, write_keyed
+from runsheet.sinks.plain import read_plain, read_routed, write_plain, write_routed
 from runsheet.sources.files import read_run_folders
 
 # Times in a record are taken to have at most this many digits before the point.
@@ -56,7 +56,7 @@ def import_folders(files: DataFrame, experiments: DataFrame, output: str) -> Dat
     with folder.next_edition() as draft:
         concurrently(
             spark,
-            partial(write_keyed, runs, draft / "runs", ["table_name"]),
+            partial(write_keyed, runs, draft / "runs", ["table_name"], order=["file_id"]),
             partial(write_plain, _catalog(entries), draft / "catalog"),
         )
     return read_plain(folder.current() / "catalog")
@@ -72,14 +72,12 @@ def load_imported_table(
     edition = Folder(spark, output).current()
     catalog = read_plain(edition / "catalog").where(F.col("table_name") == table_name)
     names = sorted(row[0] for row in catalog.select(F.explode("column_names")).distinct().collect())
-    absent = F.lit(MISSING if fill_missing else None)
-    attributes = F.col("attributes")
-    return find(edition / "runs", table_name=table_name).select(
-        [
-            F.when(F.map_contains_key(attributes, name), attributes[name]).otherwise(absent).alias(name)
-            for name in names
-        ]
-    )
+
+    def column(name: str) -> Column:
+        present = F.when(F.map_contains_key("attributes", name), F.col("attributes")[name])
+        return present.otherwise(MISSING if fill_missing else None).alias(name)
+
+    return find(edition / "runs", table_name=table_name).select(*map(column, names))
 
 
 def load_notebook_experiment(
@@ -93,8 +91,9 @@ def load_notebook_experiment(
     """Load the experiment that a notebook saved under `root`; see `load_tagged_runs`."""
     folder = f"{root}/functions/{function_name}/experiments/{experiment_name}"
     files = read_run_folders(spark, folder, "notebook", relative_to=root)
-    tagged = spark.createDataFrame([(0, dict(tags or {}))], "experiment_id bigint, tags map<string,string>")
-    return load_tagged_runs(files, tagged, output)
+    constants = map_of({name: F.lit(value) for name, value in (tags or {}).items()})
+    experiment = spark.range(1).toDF("experiment_id").withColumn("tags", constants)
+    return load_tagged_runs(files, experiment, output)
 
 
 def load_tagged_runs(files: DataFrame, experiments: DataFrame, output: str) -> DataFrame:
@@ -143,22 +142,15 @@ def _call_times() -> dict[str, Column]:
 
 
 def _catalog(entries: DataFrame) -> DataFrame:
-    table = [*FOLDER, "table_name"]
-    is_run = all_present("attributes")
-    counts = entries.groupBy(*table).agg(
-        F.count_if(is_run).alias("runs"),
-        F.count_if(~is_run).alias("skipped"),
-        total(F.when(is_run, F.size("attributes"))).alias("cells"),
-    )
-    columns = (
-        entries.select(*table, F.explode_outer(F.map_keys("attributes")).alias("name"))
-        .distinct()
-        .groupBy(*table)
-        .agg(F.sort_array(F.collect_list("name")).alias("column_names"))
-    )
+    table, is_run = [*FOLDER, "table_name"], all_present("attributes")
+    counts = {
+        "runs": is_run.cast("int"),
+        "skipped": (~is_run).cast("int"),
+        "cells": F.when(is_run, F.size("attributes")),
+    }
     missing = F.col("runs") * F.size("column_names") - F.col("cells")
     return (
-        counts.where(F.col("runs") > 0)
-        .join(columns, table)
+        union_per(entries, table, {"column_names": F.map_keys("attributes")}, counts)
+        .where(F.col("runs") > 0)
         .select(*table, "runs", "skipped", "column_names", missing.alias("missing_cells"))
     )

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsheet.functions.records import all_attributes, as_double, as_text, as_whole
-from runsheet.functions.runs import MS_PER_TICK
+from runsheet.functions.runs import CPU_DELTA_ATTRIBUTES, MS_PER_TICK
 from runsheet.ingest.run_files import attribute, is_json_file, record_status, with_records
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.keyed import read_routed, write_routed
+from runsheet.sinks.plain import read_routed, write_routed
 
 _as_int = partial(as_whole, data_type="int")
 
@@ -29,25 +29,16 @@ COMMON_COLUMNS: dict[str, tuple[Callable[[Column], Column], list[str]]] = {
     "runtime": (as_double, ["runtime"]),
     "context_switches": (as_whole, ["contextSwitchesDelta", "contextSwitchDelta"]),
 }
-# Each CPU time with its attribute in Python records and in all others.
-CPU_COLUMNS = {
-    "cpu_user_ms": ("cpuUserDelta", "cpuUsrDelta"),
-    "cpu_kernel_ms": ("cpuKernelDelta", "cpuKrnDelta"),
-    "cpu_iowait_ms": ("cpuIOWaitDelta", "cpuIowaitDelta"),
-    "cpu_steal_ms": ("cpuStealDelta", "vmcpustealDelta"),
-}
-TYPED_COLUMNS = [*list(COMMON_COLUMNS)[:-1], *CPU_COLUMNS, "context_switches"]
 
 
-def cpu_delta_ms(python_name: str, other_name: str) -> Column:
-    """A CPU delta of the `record` column in ms, whichever language wrote it."""
-    is_python = as_text(attribute("lang")) == "python"
-    in_ticks = as_double(attribute(other_name))
-    return F.when(is_python, as_double(attribute(python_name))).otherwise(in_ticks * MS_PER_TICK)
+def cpu_delta_ms(state: str) -> Column:
+    """The time in a CPU state of the `record` column in ms, whichever language wrote it."""
+    in_ms, in_ticks = (as_double(attribute(name)) for name in CPU_DELTA_ATTRIBUTES[state])
+    return F.when(as_text(attribute("lang")) == "python", in_ms).otherwise(in_ticks * MS_PER_TICK)
 
 
 def normalise_records(files: DataFrame) -> DataFrame:
-    """Add to each file its `status`, the `TYPED_COLUMNS`, and its other attributes as `extras`.
+    """Add to each file its `status`, the `COMMON_COLUMNS`, CPU times, and the rest as `extras`.
 
     An attribute that is one of several sources of a column stays in `extras`, as the column may
     have been filled from another.
@@ -55,13 +46,13 @@ def normalise_records(files: DataFrame) -> DataFrame:
     typed = {
         name: F.coalesce(*(convert(attribute(source)) for source in sources))
         for name, (convert, sources) in COMMON_COLUMNS.items()
-    } | {name: cpu_delta_ms(*sources) for name, sources in CPU_COLUMNS.items()}
+    } | {f"cpu_{state}_ms": cpu_delta_ms(state) for state in CPU_DELTA_ATTRIBUTES}
     promoted = [sources[0] for _, sources in COMMON_COLUMNS.values() if len(sources) == 1]
     extras = all_attributes(F.map_filter("record", lambda key, _: ~key.isin(promoted)))
     return with_records(files, only=is_json_file()).select(
         *files.columns,
         record_status().alias("status"),
-        *(typed[name].alias(name) for name in TYPED_COLUMNS),
+        *(value.alias(name) for name, value in typed.items()),
         extras.alias("extras"),
     )
 

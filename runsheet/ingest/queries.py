@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runsheet.functions.runs import SLOT
-from runsheet.ingest import folders, normalise, responses, run_files, upserts
+from runsheet.functions.runs import ARRIVAL, SLOT
+from runsheet.ingest import folders, normalise, responses, run_files, run_table, upserts
 from runsheet.session import output_folder
 from runsheet.sinks.stores import BACKFILL_BATCHES, arrival_batches
-from runsheet.sources.tables import read_for_parsing, read_table
+from runsheet.sources.tables import read_spread, read_table
 
 
 def collect_responses(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store client replies as runs or in a quarantine, and return the outcome of each call."""
     return responses.collect_responses(
-        read_table(spark, tables, "responses"),
+        read_spread(spark, tables, "responses"),
         read_table(spark, tables, "experiments"),
         output_folder(spark, output, "responses"),
     )
@@ -32,7 +32,24 @@ def normalise_run_records(spark: SparkSession, tables: str, output: str | None =
     """Write the records of all languages to one typed table, and return its typed columns."""
     output = output_folder(spark, output, "normalised")
     records = normalise.write_normalised_records(_files(spark, tables), output)
-    return records.select("file_id", *normalise.TYPED_COLUMNS)
+    return records.select(
+        "file_id",
+        "lang",
+        "container",
+        "newcontainer",
+        "function_memory",
+        "total_memory",
+        "boot_time",
+        "start_time",
+        "runtime",
+        *(f"cpu_{state}_ms" for state in ("user", "kernel", "iowait", "steal")),
+        "context_switches",
+    )
+
+
+def build_run_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write and return the run files as a runs table, which every analysis can then read."""
+    return run_table.write_run_table(_files(spark, tables), output_folder(spark, output, "runs"))
 
 
 def import_experiment_folders(
@@ -63,8 +80,8 @@ def upsert_run_store(
     output = output_folder(spark, output, "run-store")
     for batch in arrival_batches(read_table(spark, tables, "runs"), "received_at", batches):
         upserts.upsert_runs(batch, output)
-    stored = upserts.run_store(spark, output).read()
-    return stored.select(*SLOT, "run_id", "uuid", "runtime", "deliveries", "first_received")
+    columns = [*SLOT, *ARRIVAL, "uuid", "runtime", "deliveries", "first_received"]
+    return upserts.run_store(spark, output).table("runs", *columns).drop("received_at")
 
 
 def merge_result_folders(
@@ -74,9 +91,9 @@ def merge_result_folders(
     output = output_folder(spark, output, "result-store")
     for batch in arrival_batches(_files(spark, tables), "modified_at", batches):
         upserts.merge_result_files(batch, output)
-    stored = upserts.result_store(spark, output).read()
-    return stored.select("experiment_id", "name", "file_id", "folder", "uuid", "copies")
+    columns = ["experiment_id", "name", *upserts.FILE_VERSION, "folder", "uuid", "copies"]
+    return upserts.result_store(spark, output).table("files", *columns).drop("modified_at")
 
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:
-    return read_for_parsing(spark, tables, "run_files")
+    return read_spread(spark, tables, "run_files")

@@ -9,7 +9,7 @@ from runsheet.ingest.run_files import attribute, is_readable
 from runsheet.operators.joins import attach
 from runsheet.operators.rows import with_evaluated
 from runsheet.session import materialise
-from runsheet.sinks.stores import BatchStore
+from runsheet.sinks.stores import Store
 
 OUTCOME = ["call_id", "status", "lang", "uuid", "runtime", "latency", "cpu_type", "endpoint"]
 
@@ -25,14 +25,11 @@ def unwrap(client: Column, body: Column) -> Column:
 
 
 def parse_responses(responses: DataFrame, experiments: DataFrame) -> DataFrame:
-    """One row per call with its details, its `status` and, if that is 'ok', its record.
+    """Each reply with the details of its call, its `status` and, if that is 'ok', its record.
 
     The experiment's endpoint stands in for the platform in records that name none.
     """
-    calls = with_evaluated(
-        responses.dropDuplicates(["call_id"]),
-        record=parse_record(unwrap(F.col("client"), F.col("body"))),
-    )
+    calls = with_evaluated(responses, record=parse_record(unwrap(F.col("client"), F.col("body"))))
     is_ok = attribute("version").isNotNull()
     status = F.when(is_ok, "ok").when(is_readable(), "no_version").otherwise("unreadable")
     fields = {
@@ -56,11 +53,13 @@ def collect_responses(responses: DataFrame, experiments: DataFrame, store_path:
 
     Calls that the store already has are left out, so the job can be run again at any time.
     """
-    store = BatchStore(responses.sparkSession, store_path)
+    store = Store(responses.sparkSession, store_path)
     fresh = store.unseen(responses, ["call_id"], "runs", "quarantine")
     is_ok = F.col("status") == "ok"
     calls = materialise(
-        parse_responses(fresh, experiments).withColumn("body", F.when(~is_ok, F.col("body")))
+        parse_responses(fresh, experiments)
+        .withColumn("body", F.when(~is_ok, F.col("body")))
+        .dropDuplicates(["call_id"])
     )
     store.commit(
         runs=calls.where(is_ok).drop("body"),
@@ -71,6 +70,6 @@ def collect_responses(responses: DataFrame, experiments: DataFrame, store_path:
 
 def collected_outcomes(spark: SparkSession, store_path: str) -> DataFrame:
     """What became of each call in a store of `collect_responses`."""
-    store = BatchStore(spark, store_path)
+    store = Store(spark, store_path)
     calls = store.table("runs").unionByName(store.table("quarantine"), allowMissingColumns=True)
     return calls.select(*OUTCOME)

@@ -10,7 +10,7 @@ from runsheet.operators.joins import attach
 from runsheet.operators.rows import with_evaluated
 from runsheet.session import materialise
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.keyed import write_plain
+from runsheet.sinks.plain import write_plain
 
 FOLDER = ["experiment_id", "folder"]
 

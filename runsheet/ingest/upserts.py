@@ -12,13 +12,13 @@ from runsheet.functions.runs import ARRIVAL, SLOT, succeeded
 from runsheet.ingest.run_files import FOLDER, attribute, is_json_file, is_readable, with_records
 from runsheet.operators.rows import last_per
 from runsheet.session import materialise
-from runsheet.sinks.stores import MergedTable
+from runsheet.sinks.stores import Store
 
 FILE_VERSION = ["modified_at", "file_id"]
 
 
-def run_store(spark: SparkSession, path: str) -> MergedTable:
-    """The last run received for each call slot, with `deliveries` and `first_received`."""
+def run_store(spark: SparkSession, path: str) -> Store:
+    """Its `runs` are the last received for each call slot, with `deliveries` and `first_received`."""
 
     def merge(runs: DataFrame) -> DataFrame:
         return last_per(
@@ -29,7 +29,7 @@ def run_store(spark: SparkSession, path: str) -> MergedTable:
             first_received=F.min("first_received"),
         )
 
-    return MergedTable(spark, path, merge)
+    return Store(spark, path, runs=merge)
 
 
 def upsert_runs(runs: DataFrame, path: str) -> None:
@@ -37,20 +37,20 @@ def upsert_runs(runs: DataFrame, path: str) -> None:
     store = run_store(runs.sparkSession, path)
     fresh = store.unseen(runs, ARRIVAL, "delivered")
     single = {"deliveries": F.lit(1).cast("bigint"), "first_received": F.col("received_at")}
-    store.upsert(
-        fresh.where(succeeded()).withColumns(single),
+    store.commit(
+        runs=fresh.where(succeeded()).withColumns(single),
         failed=fresh.where(~succeeded()),
         delivered=fresh.select(*ARRIVAL),
     )
 
 
-def result_store(spark: SparkSession, path: str) -> MergedTable:
-    """The newest readable file of each name in each experiment, and how many `copies` it has."""
+def result_store(spark: SparkSession, path: str) -> Store:
+    """Its `files` are the newest readable one of each name and experiment, counting `copies`."""
 
     def merge(files: DataFrame) -> DataFrame:
         return last_per(files, ["experiment_id", "name"], FILE_VERSION, copies=F.sum("copies"))
 
-    return MergedTable(spark, path, merge)
+    return Store(spark, path, files=merge)
 
 
 def merge_result_files(files: DataFrame, path: str) -> None:
@@ -65,8 +65,8 @@ def merge_result_files(files: DataFrame, path: str) -> None:
         )
     )
     is_run = F.col("copies") > 0
-    store.upsert(
-        fresh.where(is_run),
+    store.commit(
+        files=fresh.where(is_run),
         skipped=fresh.where(~is_run).groupBy(*FOLDER).agg(F.count("*").alias("files")),
         delivered=fresh.select(*FILE_VERSION),
     )

@@ -12,7 +12,7 @@ from runsheet.inspection.system_files import CPU_COUNTERS
 from runsheet.operators.rows import with_evaluated
 from runsheet.session import materialise
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.keyed import write_plain
+from runsheet.sinks.plain import write_plain
 
 # The standard spans of an invocation, each with the clock readings that begin and end it.
 SPANS = {
@@ -159,9 +159,10 @@ def _cpu_attributes() -> dict[str, Column]:
         "bootTime": F.col("stat.first.boot"),
     }
     for counter, name in CPU_COUNTERS.items():
-        field = f"ticks.{counter}"
-        attributes[name] = system_files.ticks_to_ms(F.col(f"stat.first.{field}"), rate)
-        attributes[f"{name}Delta"] = system_files.ticks_to_ms(_delta("stat", field), rate)
+        first = system_files.counter("stat.first.ticks", counter)
+        last = system_files.counter("stat.last.ticks", counter)
+        attributes[name] = system_files.ticks_to_ms(first, rate)
+        attributes[f"{name}Delta"] = system_files.ticks_to_ms(last - first, rate)
     return attributes | {
         "CPUInfoError": F.when(cores.isNull(), "no CPU description"),
         "CPUDeltaError": F.coalesce(

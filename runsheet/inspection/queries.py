@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runsheet.inspection import cpus, invocations, platforms, polls
 from runsheet.session import output_folder
-from runsheet.sources.tables import read_for_parsing, read_table
+from runsheet.sources.tables import read_spread, read_table
 
 
 def inspect_invocations(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def cpu_poll_intervals(spark: SparkSession, tables: str) -> DataFrame:
 
 def embedded_poll_profile(spark: SparkSession, tables: str) -> DataFrame:
     """CPU deltas and peak use from the polls inside saved run records."""
-    return polls.embedded_poll_profile(read_for_parsing(spark, tables, "run_files"))
+    return polls.embedded_poll_profile(read_spread(spark, tables, "run_files"))
 
 
 def cpu_core_facts(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,4 +64,4 @@ def _probes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, tables: str) -> DataFrame:
-    return read_for_parsing(spark, tables, "proc_snapshots")
+    return read_spread(spark, tables, "proc_snapshots")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runsheet.session import materialise
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.keyed import write_plain
+from runsheet.sinks.plain import write_plain
 
 HOLD_OUT_ONE_IN = 5
 

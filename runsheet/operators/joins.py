@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runsheet.session import materialise, task_count
+from runsheet.session import materialise, shuffle_width
 
 TILE_MEMBERS = 500
 
@@ -43,7 +43,7 @@ def member_pairs(
     own_band = F.pmod(F.xxhash64(member), F.col("_bands"))
     every_band = F.explode(F.sequence(F.lit(0), F.col("_bands") - 1))
     tile = [*keys, "_row", "_column"]
-    tasks = task_count(members.sparkSession)
+    tasks = shuffle_width(members.sparkSession)
     left = banded.select(
         *keys, summary.alias("a"), own_band.alias("_row"), every_band.alias("_column")
     )

@@ -1,12 +1,10 @@
 """Row numbers, running totals and previous values over groups of any size.
 
-A window function sorts each whole group in one task. Here, groups of more than
-`spark.runsheet.hotGroupRows` rows are first cut into consecutive slices by range partitioning.
+A window function sorts each whole group in one task. Here, hot groups are first cut into slices.
 The window runs inside each slice, and a table with one row per slice carries totals and last
-values across the cuts. Smaller groups take the plain window. Both ways give the same result.
+values across the cuts. Either way the rows are shuffled once.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,15 +12,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runsheet.operators.joins import attach
-from runsheet.session import HOT_GROUP_ROWS, materialise, task_count
+from runsheet.operators.slices import Slicing, slice_hot_groups
 
-DEFAULT_HOT_GROUP_ROWS = 50_000
-# Slices are hashed to tasks; several per task even out the collisions.
-SLICES_PER_TASK = 4
+
+def scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    totals: Mapping[str, Column] | None = None,
+    least: Mapping[str, Column] | None = None,
+    previous: Mapping[str, Column] | None = None,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Walk each group of `keys` in ascending `order`.
+
+    Each of `totals` becomes a column with the sum of its non-null amount up to and including the
+    row and its ties, and each of `least` one with its minimum so far. Each of `previous` becomes
+    one with its value in the row before, for which `order` has to leave no ties.
+
+    Hot groups are looked for when this function is called. If `rows` is costly to compute, `like`
+    can name a cheaper table in which the keys and the order columns are spread in the same way.
+    """
+    totals, least, previous = totals or {}, least or {}, previous or {}
+    walk = _Walk(keys, order, list(totals), list(least), list(previous))
+    inputs = rows.withColumns({**totals, **least, **previous})
+    slicing = slice_hot_groups(rows if like is None else like, keys, order)
+    return walk.sliced_groups(inputs, slicing) if slicing else walk.whole_groups(inputs)
+
+
+def numbered(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    *,
+    start: int = 1,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Number the rows of each group from `start`, as a bigint column; see `scan`."""
+    counted = scan(rows, keys, order, totals={name: F.lit(1)}, like=like)
+    return counted.withColumn(name, F.col(name) + (start - 1))
 
 
 @dataclass(frozen=True)
-class _Scan:
+class _Walk:
     """Names the columns whose values are to be added up, minimised or shifted by one row."""
 
     keys: Sequence[str]
@@ -33,39 +67,31 @@ class _Scan:
 
     def whole_groups(self, rows: DataFrame) -> DataFrame:
         group = Window.partitionBy(*self.keys).orderBy(*self.order)
-        so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return rows.withColumns(
-            {name: F.sum(name).over(so_far) for name in self.totals}
-            | {name: F.min(name).over(so_far) for name in self.least}
+            {name: F.sum(name).over(group) for name in self.totals}
+            | {name: F.min(name).over(group) for name in self.least}
             | {name: F.lag(name).over(group) for name in self.previous}
         )
 
-    def sliced_groups(self, rows: DataFrame, slices: int) -> DataFrame:
-        # Range bounds come from a sample, so the slices are fixed before they are used twice.
-        sliced = materialise(
-            rows.repartitionByRange(slices, *self.keys, *self.order).withColumn(
-                "_slice", F.spark_partition_id()
-            )
-        )
-        part = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
-        so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        opens_slice = F.row_number().over(part) == 1
+    def sliced_groups(self, rows: DataFrame, slicing: Slicing) -> DataFrame:
+        part_keys = ["_slice", *self.keys]
+        sliced = rows.withColumn("_slice", slicing.slice_number())
+        part = Window.partitionBy(*part_keys).orderBy(*self.order)
         carried = F.col("_carried")
         results = {}
         for name in self.totals:
-            results[name] = F.sum(name).over(so_far) + F.coalesce(carried[name], F.lit(0))
+            results[name] = F.sum(name).over(part) + F.coalesce(carried[name], F.lit(0))
         for name in self.least:
-            results[name] = F.least(F.min(name).over(so_far), carried[name])
+            results[name] = F.least(F.min(name).over(part), carried[name])
         for name in self.previous:
+            opens_slice = F.row_number().over(part) == 1
             results[name] = F.when(opens_slice, carried[name]).otherwise(F.lag(name).over(part))
-        return (
-            attach(sliced, self._carried_into_slices(sliced), [*self.keys, "_slice"])
-            .withColumns(results)
-            .drop("_slice", "_carried")
-        )
+        # At most two slices border on a cut, so this table is bounded by `MOST_SLICES`.
+        carries = F.broadcast(self._carries(sliced.where(slicing.is_cut(F.col("_slice")))))
+        return attach(sliced, carries, part_keys).withColumns(results).drop("_slice", "_carried")
 
-    def _carried_into_slices(self, sliced: DataFrame) -> DataFrame:
-        summaries = sliced.groupBy(*self.keys, "_slice").agg(
+    def _carries(self, sliced: DataFrame) -> DataFrame:
+        summaries = sliced.groupBy("_slice", *self.keys).agg(
             *(F.sum(name).alias(name) for name in self.totals),
             *(F.min(name).alias(name) for name in self.least),
             *(F.max_by(name, F.struct(*self.order)).alias(name) for name in self.previous),
@@ -77,49 +103,4 @@ class _Scan:
             *(F.min(name).over(earlier).alias(name) for name in self.least),
             *(F.lag(name).over(group).alias(name) for name in self.previous),
         )
-        return summaries.select(*self.keys, "_slice", carried.alias("_carried"))
-
-
-def scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    totals: Mapping[str, Column] | None = None,
-    least: Mapping[str, Column] | None = None,
-    previous: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Walk each group of `keys` in ascending `order`, which should leave no ties.
-
-    Each of `totals` becomes a column with the sum of its non-null amount up to and including
-    the row, each of `least` one with its minimum so far, and each of `previous` one with its
-    value in the row before. Group sizes are counted when this function is called.
-    """
-    totals, least, previous = totals or {}, least or {}, previous or {}
-    spark = rows.sparkSession
-    plan = _Scan(keys, order, list(totals), list(least), list(previous))
-    inputs = rows.withColumns({**totals, **least, **previous})
-
-    tasks = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if not keys:
-        return plan.sliced_groups(inputs, SLICES_PER_TASK * tasks)
-
-    limit = int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
-    hot_groups = rows.groupBy(*keys).count().where(F.col("count") > limit)
-    hot_rows = hot_groups.agg(F.sum("count")).first()[0]
-    if not hot_rows:
-        return plan.whole_groups(inputs)
-
-    slices = SLICES_PER_TASK * min(math.ceil(hot_rows / limit), tasks)
-    hot_keys = materialise(hot_groups.select(*keys))
-    small = plan.whole_groups(attach(inputs, hot_keys, keys, "left_anti"))
-    large = plan.sliced_groups(attach(inputs, hot_keys, keys, "left_semi"), slices)
-    return small.unionByName(large)
-
-
-def numbered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, start: int = 1
-) -> DataFrame:
-    """Number the rows of each group from `start`, as a bigint column."""
-    counted = scan(rows, keys, order, totals={name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) + (start - 1))
+        return summaries.select("_slice", *self.keys, carried.alias("_carried"))

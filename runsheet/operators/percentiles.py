@@ -1,4 +1,4 @@
-"""Exact percentiles without holding a group's values in one task."""
+"""Exact distributions without holding a group's values in one task."""
 
 from collections.abc import Sequence
 
@@ -11,32 +11,39 @@ from runsheet.operators.ordered import scan
 from runsheet.session import materialise
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
+def describe(
+    rows: DataFrame, keys: Sequence[str], column: str, percents: Sequence[int]
 ) -> DataFrame:
-    """One row per group with a column `p<percent>` for each of `percents`.
+    """Per group: `n`, `mean`, `stddev`, `minimum`, a `p<percent>` for each percent and `maximum`.
 
-    Percentiles are interpolated linearly between neighbouring values. Equal values are counted
-    first; a running total of the counts then tells which positions each distinct value fills.
+    Nulls are left out, and percentiles are interpolated linearly between neighbouring values.
+    Equal values are counted first; a running total of the counts then tells which positions each
+    distinct value fills.
     """
-    counts = materialise(
-        rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    value, copies, n = F.col(column), F.col("count"), F.col("n")
+    counts = materialise(rows.where(value.isNotNull()).groupBy(*keys, column).count())
+    sizes = counts.groupBy(*keys).agg(
+        F.sum(copies).alias("n"),
+        (F.sum(value.cast("double") * copies) / F.sum(copies)).alias("mean"),
     )
-    last_positions = counts.groupBy(*keys).agg((F.sum("_copies") - 1).alias("_last"))
-    placed = scan(counts, keys, [value], totals={"_through": F.col("_copies")})
 
     def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("_through") > position, F.col(value))).cast("double")
+        return F.min(F.when(F.col("through") > position, value)).cast("double")
 
     def percentile(percent: int) -> Column:
-        hundredths = F.col("_last") * percent
+        hundredths = (n - 1) * percent
         below = value_at(whole_quotient(hundredths, 100))
         above = value_at(whole_quotient(hundredths + 99, 100))
         return (below + (above - below) * (hundredths % 100) / 100).alias(f"p{percent}")
 
+    squares = F.sum((value - F.col("mean")) ** 2 * copies)
     return (
-        attach(placed, last_positions, keys)
-        .groupBy(*keys, "_last")
-        .agg(*map(percentile, percents))
-        .drop("_last")
+        attach(scan(counts, keys, [column], totals={"through": copies}), sizes, keys)
+        .groupBy(*keys, "n", "mean")
+        .agg(
+            F.sqrt(F.try_divide(squares, n - 1)).alias("stddev"),
+            F.min(value).alias("minimum"),
+            *map(percentile, percents),
+            F.max(value).alias("maximum"),
+        )
     )

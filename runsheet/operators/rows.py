@@ -1,6 +1,6 @@
 """Row-level building blocks: compute once, multiply, and pick one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     look into a generator, so these columns are produced by one that yields a single row.
     """
     fields = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    evaluated = rows.withColumn("_fields", fields)
+    return evaluated.select("*", F.inline(F.array("_fields"))).drop("_fields")
 
 
 def expand(rows: DataFrame, count: Column, index: str) -> DataFrame:
@@ -37,7 +38,13 @@ def expand(rows: DataFrame, count: Column, index: str) -> DataFrame:
     )
 
 
-def _one_per(rows, keys, order, pick, summaries) -> DataFrame:
+def _one_per(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    pick: Callable[[Column, Column], Column],
+    summaries: Mapping[str, Column],
+) -> DataFrame:
     carried = [name for name in rows.columns if name not in {*keys, *summaries}]
     picked = pick(F.struct(*carried), F.struct(*order)).alias("_picked")
     return (
@@ -62,3 +69,28 @@ def last_per(
 ) -> DataFrame:
     """Like `first_per`, keeping the last row."""
     return _one_per(rows, keys, order, F.max_by, summaries)
+
+
+def union_per(
+    rows: DataFrame,
+    keys: Sequence[str],
+    lists: Mapping[str, Column],
+    totals: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Per group, the sorted union of each of `lists` and the sum of each of `totals`.
+
+    This is for lists of column names, which most rows of a group have in common. Equal lists are
+    merged first, and only the different ones are taken apart.
+    """
+    totals, index = totals or {}, F.col("_index")
+    longest = F.greatest(*map(F.array_size, lists), F.lit(1))
+    return (
+        rows.groupBy(*keys, *(names.alias(column) for column, names in lists.items()))
+        .agg(F.count("*"), *(F.sum(amount).alias(name) for name, amount in totals.items()))
+        .withColumn("_index", F.explode(F.sequence(F.lit(0), longest - 1)))
+        .groupBy(*keys)
+        .agg(
+            *(F.sort_array(F.collect_set(F.get(name, index))).alias(name) for name in lists),
+            *(F.sum(F.when(index == 0, F.col(name))).alias(name) for name in totals),
+        )
+    )

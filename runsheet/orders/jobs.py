@@ -5,31 +5,39 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runsheet.operators.joins import attach
 from runsheet.operators.rows import first_per
-from runsheet.orders.parsing import LINE_SCHEMA, bad_lines, is_bad, parse_lines, sales
+from runsheet.orders.parsing import (
+    LINE_SCHEMA,
+    bad_lines,
+    field_text,
+    is_bad,
+    is_sale,
+    judge_lines,
+    sales,
+)
 from runsheet.session import concurrently, materialise
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.keyed import write_named_csv, write_plain
-from runsheet.sinks.stores import MergedTable, arrival_batches
+from runsheet.sinks.keyed import write_named
+from runsheet.sinks.plain import write_plain
+from runsheet.sinks.stores import Store
 from runsheet.sources.files import read_order_files
 
-ORDER_IN_FILE = ["file_name", "order_id"]
+ORDER_IN_FILE = ["order_id", "file_name"]
+FIRST_SEEN = ["uploaded_at", "file_name", "line_no"]
 
 
 def validate_order_files(lines: DataFrame) -> DataFrame:
     """Per file: its kinds of lines, whether all of them can be transformed, and the first fault."""
-    outcome = F.col("outcome")
-    is_sale, bad_line_no = outcome == "sale", F.when(is_bad(), F.col("line_no"))
-    orders = F.count_distinct(F.when(is_sale, F.col("order_id")))
+    outcome, bad_line_no = F.col("outcome"), F.when(is_bad(), F.col("line_no"))
+    orders = F.count_distinct(F.when(is_sale(), F.col("order_id")))
     return (
-        parse_lines(lines)
+        judge_lines(lines)
         .groupBy("file_name")
         .agg(
             F.count_if(outcome == "header").alias("headers"),
-            F.count_if(is_sale).alias("sales"),
+            F.count_if(is_sale()).alias("sales"),
             F.count(bad_line_no).alias("bad_lines"),
-            (F.count_if(is_sale) - orders).alias("repeated_orders"),
+            (F.count_if(is_sale()) - orders).alias("repeated_orders"),
             (F.count(bad_line_no) == 0).alias("accepted"),
             F.min(bad_line_no).alias("first_bad_line"),
             F.min_by(outcome, bad_line_no).alias("first_fault"),
@@ -37,9 +45,9 @@ def validate_order_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def first_in_file(all_sales: DataFrame) -> DataFrame:
+def first_in_file(sold: DataFrame) -> DataFrame:
     """Of a file's sales with one order id, the one on the earliest line."""
-    return first_per(all_sales, ORDER_IN_FILE, ["line_no"])
+    return first_per(sold, ORDER_IN_FILE, ["line_no"])
 
 
 def output_name(file_name: Column | str) -> Column:
@@ -57,64 +65,60 @@ def transform_order_files(lines: DataFrame, output: str) -> DataFrame:
 
     The edition replaces that of an earlier run. Returns the sales with their `output_file`.
     """
-    spark, parsed = lines.sparkSession, parse_lines(lines)
-    kept = materialise(first_in_file(sales(parsed)))
-    kept = kept.withColumn("output_file", output_name("file_name"))
+    spark, judged = lines.sparkSession, judge_lines(lines)
+    firsts = first_in_file(judged.where(is_sale()))
+    kept = materialise(firsts.withColumn("output_file", output_name("file_name")))
+    write_sales = partial(write_named, name="output_file", order=["line_no"], columns=_csv_columns())
     with Folder(spark, output).next_edition() as draft:
         concurrently(
             spark,
-            partial(write_named_csv, _csv_columns(kept), draft / "sales", "output_file"),
-            partial(write_plain, bad_lines(parsed), draft / "quarantine"),
+            partial(write_sales, sales(kept, keep_fields=True), draft / "sales"),
+            partial(write_plain, bad_lines(judged), draft / "quarantine"),
         )
-    return kept
+    return sales(kept)
 
 
-def order_store(spark: SparkSession, path: str) -> MergedTable:
-    """Each order as it was first uploaded, and the number of `files` that mention it."""
+def order_store(spark: SparkSession, path: str) -> Store:
+    """The `orders` as first uploaded, their `mentions` in files, and a `quarantine` of bad lines.
 
-    def merge(orders: DataFrame) -> DataFrame:
-        first_seen = ["uploaded_at", "file_name", "line_no"]
-        return first_per(orders, ["order_id"], first_seen, files=F.sum("files"))
-
-    return MergedTable(spark, path, merge)
+    All three merges ignore repeats, so lines may be loaded in any order and any number of times.
+    """
+    return Store(
+        spark,
+        path,
+        orders=lambda sold: first_per(sold, ["order_id"], FIRST_SEEN),
+        mentions=lambda rows: rows.distinct(),
+        quarantine=lambda rows: rows.distinct(),
+    )
 
 
 def merge_order_batch(lines: DataFrame, path: str) -> None:
-    """Merge whole files into an `order_store`, passing over the files it already has."""
-    store = order_store(lines.sparkSession, path)
-    fresh = store.unseen(lines, ["file_name"], "files")
-    parsed = parse_lines(fresh)
-    mentions = first_per(sales(parsed), ORDER_IN_FILE, ["uploaded_at", "line_no"])
-    store.upsert(
-        mentions.withColumn("files", F.lit(1).cast("bigint")),
-        quarantine=bad_lines(parsed),
-        files=fresh.select("file_name").distinct(),
+    """Merge a batch of lines into an `order_store`."""
+    judged = materialise(judge_lines(lines))
+    order_store(lines.sparkSession, path).commit(
+        orders=sales(judged),
+        mentions=judged.where(is_sale()).select(*ORDER_IN_FILE),
+        quarantine=bad_lines(judged),
     )
 
 
-def upload_batches(lines: DataFrame, count: int) -> list[DataFrame]:
-    """Cut a backlog into `count` batches of whole files, by upload time."""
-    files = materialise(lines.groupBy("file_name").agg(F.min("uploaded_at").alias("uploaded_at")))
-    return [
-        attach(lines, batch.select("file_name"), ["file_name"], "left_semi")
-        for batch in arrival_batches(files, "uploaded_at", count)
-    ]
+def stored_orders(spark: SparkSession, path: str, *fields: str) -> DataFrame:
+    """Each order of an `order_store` with all fields or those named, and its number of `files`."""
+    store = order_store(spark, path)
+    columns = ["order_id", *FIRST_SEEN, *fields] if fields else []
+    files = store.table("mentions").groupBy("order_id").agg(F.count("*").alias("files"))
+    return store.table("orders", *columns).join(files, "order_id")
 
 
-def _csv_columns(kept: DataFrame) -> DataFrame:
+def _csv_columns() -> list[Column]:
     def text(name: str, kind: str) -> Column:
         if kind == "date":
             year = F.lpad(F.year(name).cast("string"), 4, "0")
             return F.concat_ws("/", F.month(name), F.day(name), year)
-        if kind == "amount":
-            # At least cents, and further decimals only where the file had them.
-            digits = F.to_char(name, F.lit("MI" + "9" * 15 + "0." + "0" * 15))
-            return F.regexp_replace(digits, r" |(?<=\.[0-9]{2})([0-9]*?)0*+\z", "$1")
-        return F.col(name)
+        return field_text(name) if kind == "amount" else F.col(name)
 
-    return kept.select(
+    return [
         *(text(name, kind).alias(heading) for name, kind, heading in LINE_SCHEMA),
         F.col("processing_days").alias("Order Processing Time"),
         F.col("gross_margin").alias("Gross Margin"),
-        "output_file",
-    )
+    ]

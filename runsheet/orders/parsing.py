@@ -1,11 +1,14 @@
-"""Reading the lines of order exports, which are split at every comma and know no quoting."""
+"""Reading the lines of order exports, which are split at every comma and know no quoting.
+
+Lines are first judged and only later typed, so that repeated orders can be dropped in between
+while a sale is still one short text.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsheet.functions.maps import map_of
-from runsheet.functions.numbers import integer, plain_decimal, quotient
-from runsheet.functions.runs import all_present
+from runsheet.functions.numbers import INTEGER, quotient, to_decimal
 from runsheet.functions.text import matches
 from runsheet.operators.rows import with_evaluated
 
@@ -14,6 +17,7 @@ PRIORITIES = {"L": "Low", "M": "Medium", "H": "High", "C": "Critical"}
 MONEY = "decimal(18,2)"
 _MONEY_DIGITS = 16
 _DATE = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
+_NUMBERS = {"integer": INTEGER, "amount": rf"-?0*[0-9]{{1,{_MONEY_DIGITS}}}(?:\.[0-9]+)?"}
 
 # The fields of a line in file order: column, kind and heading.
 LINE_SCHEMA = [
@@ -21,7 +25,7 @@ LINE_SCHEMA = [
     ("country", "text", "Country"),
     ("item", "text", "Item Type"),
     ("channel", "text", "Sales Channel"),
-    ("priority", "text", "Order Priority"),
+    ("priority", "priority", "Order Priority"),
     ("order_date", "date", "Order Date"),
     ("order_id", "integer", "Order ID"),
     ("ship_date", "date", "Ship Date"),
@@ -32,64 +36,64 @@ LINE_SCHEMA = [
     ("cost", "amount", "Total Cost"),
     ("profit", "amount", "Total Profit"),
 ]
+_KINDS = {name: kind for name, kind, _ in LINE_SCHEMA}
 
 
-def fields_of(*kinds: str) -> list[str]:
-    """The columns of the given kinds."""
-    return [name for name, kind, _ in LINE_SCHEMA if kind in kinds]
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields of each line and its `outcome`: 'header', 'sale' or its first fault.
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's `outcome`, which is 'header', 'sale' or its first fault, and `order_id`.
 
     A number too large to be stored counts as a bad number.
     """
-    split = with_evaluated(lines, fields=F.split("line", ","))
-    typed = with_evaluated(
-        split,
-        **{
-            name: _PARSERS[kind](F.get("fields", index))
-            for index, (name, kind, _) in enumerate(LINE_SCHEMA)
-        },
-    )
+    numbers = ",".join(_NUMBERS.get(kind, "[^,]*+") for kind in _KINDS.values())
+    has_numbers = F.col("line").rlike(rf"\A{numbers}(?:,|\z)")
     outcome = (
         F.when(F.col("line").startswith(HEADER_START), "header")
         .when(F.size("fields") < len(LINE_SCHEMA), "too_few_fields")
-        .when(~all_present(*fields_of("date")), "bad_date")
-        .when(~all_present(*fields_of("integer", "amount")), "bad_number")
-        .when(F.col("revenue") == 0, "zero_revenue")
+        .when(_typed("order_date").isNull() | _typed("ship_date").isNull(), "bad_date")
+        .when(~has_numbers | _typed("order_id").isNull() | _typed("units").isNull(), "bad_number")
+        .when(~field_text("revenue").rlike("[1-9]"), "zero_revenue")
         .otherwise("sale")
     )
-    return typed.withColumn("outcome", outcome).drop("fields")
+    judged = with_evaluated(_split(lines), outcome=outcome, order_id=_typed("order_id"))
+    return judged.drop("fields")
+
+
+def is_sale() -> Column:
+    """Whether a judged line can be transformed."""
+    return F.col("outcome") == "sale"
 
 
 def is_bad() -> Column:
-    """Whether a parsed line has a fault."""
+    """Whether a judged line has a fault."""
     return ~F.col("outcome").isin("header", "sale")
 
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
+def bad_lines(judged: DataFrame) -> DataFrame:
     """The faulty lines, for the quarantine."""
-    return parsed.where(is_bad()).select(
+    return judged.where(is_bad()).select(
         "file_name", "line_no", F.col("outcome").alias("fault"), "line"
     )
 
 
-def sales(parsed: DataFrame) -> DataFrame:
-    """The sales, with the priority spelled out, `processing_days` and `gross_margin`."""
-    names = map_of({code: F.lit(name) for code, name in PRIORITIES.items()})
+def sales(judged: DataFrame, *, keep_fields: bool = False) -> DataFrame:
+    """The sales with typed fields, the priority spelled out, `processing_days` and `gross_margin`.
+
+    With `keep_fields`, their `field_text` stays available.
+    """
     margin = quotient(F.col("profit"), F.col("revenue"), 2, half_up=True)
-    return (
-        parsed.where(F.col("outcome") == "sale")
+    typed = (
+        _split(judged.where(is_sale()))
+        .withColumns({name: _typed(name) for name in _KINDS})
+        .withColumn("processing_days", F.date_diff("ship_date", "order_date"))
+        .withColumn("gross_margin", margin.try_cast("decimal(20,2)"))
         .drop("line", "outcome")
-        .withColumns(
-            {
-                "priority": F.coalesce(names[F.col("priority")], F.lit("")),
-                "processing_days": F.date_diff("ship_date", "order_date"),
-                "gross_margin": margin.try_cast("decimal(20,2)"),
-            }
-        )
     )
+    return typed if keep_fields else typed.drop("fields")
+
+
+def field_text(name: str) -> Column:
+    """A field as it stands in the line."""
+    return F.get("fields", list(_KINDS).index(name))
 
 
 def in_cents(name: str, data_type: str = MONEY) -> Column:
@@ -97,13 +101,21 @@ def in_cents(name: str, data_type: str = MONEY) -> Column:
     return F.round(name, 2).try_cast(data_type).alias(name)
 
 
-def _date(text: Column) -> Column:
-    return F.when(matches(text, _DATE), F.regexp_replace(text, _DATE, "$3-$1-$2").try_cast("date"))
-
-
-_PARSERS = {
-    "text": lambda text: text,
-    "date": _date,
-    "integer": integer,
-    "amount": lambda text: plain_decimal(text, _MONEY_DIGITS),
-}
+def _split(lines: DataFrame) -> DataFrame:
+    return with_evaluated(lines, fields=F.split("line", ","))
+
+
+def _typed(name: str) -> Column:
+    text = field_text(name)
+    match _KINDS[name]:
+        case "priority":
+            names = map_of({code: F.lit(word) for code, word in PRIORITIES.items()})
+            return F.coalesce(names[text], F.lit(""))
+        case "date":
+            iso_date = F.regexp_replace(text, _DATE, "$3-$1-$2")
+            return F.when(matches(text, _DATE), iso_date.try_cast("date"))
+        case "integer":
+            return text.try_cast("bigint")
+        case "amount":
+            return to_decimal(text, _MONEY_DIGITS)
+    return text

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from runsheet.orders import jobs
 from runsheet.orders.parsing import in_cents
 from runsheet.session import output_folder
-from runsheet.sinks.stores import BACKFILL_BATCHES
-from runsheet.sources.tables import read_for_parsing
+from runsheet.sinks.stores import BACKFILL_BATCHES, arrival_batches
+from runsheet.sources.tables import read_spread
 
 
 def validate_order_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -39,9 +39,9 @@ def merge_order_files(
 ) -> DataFrame:
     """Merge all order files into a store with one sale per order, and return what it holds."""
     output = output_folder(spark, output, "order-store")
-    for batch in jobs.upload_batches(_lines(spark, tables), batches):
+    for batch in arrival_batches(_lines(spark, tables), "uploaded_at", batches):
         jobs.merge_order_batch(batch, output)
-    stored = jobs.order_store(spark, output).read()
+    stored = jobs.stored_orders(spark, output, "country", "ship_date", "revenue", "gross_margin")
     return stored.select(
         "order_id",
         "file_name",
@@ -55,4 +55,4 @@ def merge_order_files(
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_for_parsing(spark, tables, "order_csv_lines")
+    return read_spread(spark, tables, "order_csv_lines")

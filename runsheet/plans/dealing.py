@@ -1,24 +1,26 @@
 """Dealing payloads to the threads and runs of an iteration.
 
-Both plans take a payload list (see `payloads.payload_list`) and return one row per experiment,
-`thread_id` and `run_no` with the `payload_id` and the `payload` laid over the parent payload.
+All plans take a payload list (see `payloads.payload_list`) and return one row per call with its
+`thread_id` and `run_no`, the `payload_id`, and the `payload` laid over the parent payload.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runsheet.functions.maps import overlay
 from runsheet.functions.numbers import whole_quotient
+from runsheet.functions.runs import SHEET
 from runsheet.operators.joins import attach
 from runsheet.operators.ordered import numbered
 from runsheet.operators.rows import expand
 from runsheet.plans.settings import calls_per_sheet, has_threads, runs_per_thread, with_defaults
+from runsheet.session import materialise
 
 
 def ordered_plan(experiments: DataFrame, entries: DataFrame) -> DataFrame:
     """Go through the list again and again, filling one thread after another."""
-    calls = expand(_sized(experiments, entries, "left"), calls_per_sheet(), "call")
-    return _with_payloads(calls, entries, F.col("call"))
+    calls = expand(_sized(experiments, entries), calls_per_sheet(), "call")
+    return _seated(calls.withColumn("card", F.col("call")), entries, "experiment_id")
 
 
 def shuffled_plan(experiments: DataFrame, entries: DataFrame) -> DataFrame:
@@ -27,48 +29,57 @@ def shuffled_plan(experiments: DataFrame, entries: DataFrame) -> DataFrame:
     The deck is sorted by a hash of seed, experiment and card, so the deal is repeatable and does
     not depend on partitioning. Experiments with an empty list get no rows.
     """
-    copies = F.ceil(F.col("total_runs") / F.col("length"))
-    doublings = F.when(copies > 1, F.length(F.bin(copies - 1))).otherwise(0)
-    deck_size = F.call_function("shiftleft", F.col("length"), doublings)
-    deck = expand(_sized(experiments, entries, "inner"), deck_size, "card").withColumn(
-        "draw", F.xxhash64("random_state", "experiment_id", "card")
-    )
-    dealt = numbered(deck, ["experiment_id"], ["draw", "card"], "call", start=0)
-    return _with_payloads(dealt.where(F.col("call") < calls_per_sheet()), entries, F.col("card"))
-
-
-def requested_plan(experiments: DataFrame, entries: DataFrame) -> DataFrame:
-    """Shuffle for the experiments that ask for it and have payloads; keep the order for the rest."""
-    shuffling = with_defaults(experiments).where("shuffle_payloads")
-    shuffling = shuffling.join(entries.select("experiment_id").distinct(), "experiment_id")
-    others = experiments.join(shuffling.select("experiment_id"), "experiment_id", "left_anti")
-    return shuffled_plan(shuffling, entries).unionByName(ordered_plan(others, entries))
-
+    return _seated(_draws(_sized(experiments, entries)), entries, "experiment_id")
 
-def seat(call: Column) -> dict[str, Column]:
-    """The `thread_id` and `run_no` of a sheet's call, counted from 0."""
-    return {
-        "thread_id": whole_quotient(call, runs_per_thread()).cast("int"),
-        "run_no": (call % runs_per_thread()).cast("int"),
-    }
 
+def sheet_plan(
+    sheets: DataFrame, experiments: DataFrame, entries: DataFrame, *, shuffle: bool = True
+) -> DataFrame:
+    """The calls of the given sheets. All sheets of an experiment get the same deal.
 
-def _sized(experiments: DataFrame, entries: DataFrame, how: str) -> DataFrame:
+    With `shuffle`, that is the `shuffled_plan` where the settings ask for it.
+    """
+    sized = _sized(experiments, entries)
+    planned = attach(sheets.select(*SHEET), sized, ["experiment_id"], "inner")
+    calls = expand(planned, calls_per_sheet(), "call")
+    if not shuffle:
+        return _seated(calls.withColumn("card", F.col("call")), entries, *SHEET)
+    # Spark would take the draws to be as small as the settings they are expanded from.
+    draws = _draws(sized.where("shuffle_payloads")).select("experiment_id", "call", "card")
+    dealt = attach(calls, draws.hint("merge"), ["experiment_id", "call"])
+    return _seated(dealt.withColumn("card", F.coalesce("card", "call")), entries, *SHEET)
+
+
+def _sized(experiments: DataFrame, entries: DataFrame) -> DataFrame:
     lengths = entries.groupBy("experiment_id").agg(F.count("*").alias("length"))
+    settings = ["total_runs", "threads", "shuffle_payloads", "random_state", "parent_payload"]
     return (
         with_defaults(experiments)
         .where(has_threads())
-        .select("experiment_id", "total_runs", "threads", "random_state", "parent_payload")
-        .join(lengths, "experiment_id", how)
+        .select("experiment_id", *settings)
+        .join(lengths, "experiment_id", "left")
+    )
+
+
+def _draws(sized: DataFrame) -> DataFrame:
+    """The `card` of the deck that each `call` of a sheet gets."""
+    copies = F.ceil(F.col("total_runs") / F.col("length"))
+    doublings = F.when(copies > 1, F.length(F.bin(copies - 1))).otherwise(0)
+    deck_size = F.call_function("shiftleft", F.col("length"), doublings)
+    deck = expand(sized, deck_size, "card").withColumn(
+        "draw", F.xxhash64("random_state", "experiment_id", "card")
     )
+    dealt = numbered(materialise(deck), ["experiment_id"], ["draw", "card"], "call", start=0)
+    return dealt.where(F.col("call") < calls_per_sheet())
 
 
-def _with_payloads(calls: DataFrame, entries: DataFrame, card: Column) -> DataFrame:
-    seated = calls.withColumns({**seat(F.col("call")), "position": card % F.col("length")})
-    return attach(seated, entries, ["experiment_id", "position"]).select(
-        "experiment_id",
-        "thread_id",
-        "run_no",
+def _seated(calls: DataFrame, entries: DataFrame, *keys: str) -> DataFrame:
+    call = F.col("call")
+    placed = calls.withColumn("position", F.col("card") % F.col("length"))
+    return attach(placed, entries, ["experiment_id", "position"]).select(
+        *keys,
+        whole_quotient(call, runs_per_thread()).cast("int").alias("thread_id"),
+        (call % runs_per_thread()).cast("int").alias("run_no"),
         "payload_id",
         overlay("parent_payload", "body").alias("payload"),
     )

@@ -12,7 +12,7 @@ from runsheet.operators.ordered import numbered
 from runsheet.operators.rows import expand
 from runsheet.session import concurrently
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.keyed import read_plain, write_plain
+from runsheet.sinks.plain import read_plain, write_plain
 
 
 def payload_list(payloads: DataFrame, origin: str = "list") -> DataFrame:
@@ -51,7 +51,7 @@ def write_prepared_payloads(experiments: DataFrame, payloads: DataFrame, output:
             partial(write_plain, prepared, draft / "payloads"),
             partial(write_plain, unreadable, draft / "unreadable"),
         )
-    return read_plain(folder.current() / "payloads", prepared.schema)
+    return read_plain(folder.current() / "payloads")
 
 
 def _layers(experiments: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from runsheet.functions.numbers import total
 from runsheet.functions.records import as_decimal, as_text
 from runsheet.functions.runs import ALL_CATEGORY, ALL_VALUE, all_present
-from runsheet.ingest.run_files import attribute, is_json_file, is_readable, is_top_level, with_records
+from runsheet.ingest.run_files import (
+    attribute,
+    is_json_file,
+    is_readable,
+    is_top_level,
+    with_records,
+)
 from runsheet.reports.categories import GROUP, averaged, by_category
 from runsheet.session import concurrently, materialise
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.keyed import write_named_csv, write_plain
-from runsheet.sinks.stores import BatchStore
+from runsheet.sinks.keyed import write_named
+from runsheet.sinks.plain import write_plain
+from runsheet.sinks.stores import Store
 from runsheet.sources.files import read_run_folders
 
 CATEGORIES = ["cpuType", "newcontainer", "functionMemory"]
@@ -38,7 +45,7 @@ def pull_and_report(files: DataFrame, output: str) -> DataFrame:
     that reports need, so no object is parsed twice.
     """
     spark = files.sparkSession
-    store = BatchStore(spark, f"{output}/pulled")
+    store = Store(spark, f"{output}/pulled")
     fresh = store.unseen(files.where(F.col("source") == "bucket"), OBJECT, "objects")
     store.commit(objects=_with_report_attributes(fresh))
 
@@ -50,7 +57,7 @@ def pull_and_report(files: DataFrame, output: str) -> DataFrame:
     with Folder(spark, f"{output}/reports").next_edition() as draft:
         concurrently(
             spark,
-            partial(write_named_csv, report, draft / "categories", "folder"),
+            partial(write_named, report, draft / "categories", "folder", GROUP, report.columns[1:]),
             partial(write_plain, counts, draft / "counts", "csv"),
         )
     return report

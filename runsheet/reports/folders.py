@@ -5,18 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runsheet.functions.maps import is_listed, list_or_empty
-from runsheet.functions.records import all_attributes, scalar_attributes
+from runsheet.functions.maps import is_listed
+from runsheet.functions.records import all_attributes, as_scalar, scalar_attributes
 from runsheet.functions.runs import all_present
 from runsheet.ingest.run_files import FOLDER, is_json_file, is_readable, is_top_level, with_records
 from runsheet.operators.joins import attach
-from runsheet.operators.ordered import numbered
-from runsheet.reports import attributes
+from runsheet.operators.rows import union_per, with_evaluated
+from runsheet.reports import layouts
 from runsheet.reports.categories import GROUP
+from runsheet.reports.groups import group_average, group_figures, group_items
 from runsheet.reports.screening import screened
 from runsheet.session import concurrently, materialise
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.keyed import write_keyed, write_lines, write_plain
+from runsheet.sinks.keyed import write_keyed, write_lines
+from runsheet.sinks.plain import write_plain
 from runsheet.sources.files import read_run_folders
 
 LOCAL_SOURCES = ["runner", "notebook"]
@@ -28,37 +30,6 @@ def folder_records(files: DataFrame) -> DataFrame:
     return with_records(candidates).select(*FOLDER, "file_id", "modified_at", "record")
 
 
-def folder_categories(records: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Per folder, group and numeric attribute: its sum or average over the kept runs."""
-    runs = records.where(is_readable()).withColumn("attributes", scalar_attributes(F.col("record")))
-    kept = screened(
-        runs.withColumn("uuid", F.col("attributes")["uuid"]),
-        experiments,
-        FOLDER,
-        order=["file_id"],
-        attributes="attributes",
-    ).where("kept")
-    settings = attributes.report_settings(experiments)
-    members = attach(kept, settings, ["experiment_id"], "inner")
-    group, total = [*FOLDER, *GROUP], F.col("total")
-    sizes = attach(
-        attributes.group_sizes(members, FOLDER),
-        settings.select("experiment_id", "summed"),
-        ["experiment_id"],
-    )
-    is_sum = is_listed(F.col("attribute"), "summed")
-    amount = F.when(is_sum, F.bround(total, 6).cast("decimal(38,6)")).otherwise(
-        attributes.group_average(total).cast("decimal(38,6)")
-    )
-    return attach(attributes.group_sums(members, FOLDER), sizes, group).select(
-        *group,
-        "attribute",
-        F.when(is_sum, "sum").otherwise("avg").alias("measure"),
-        "uses",
-        amount.alias("amount"),
-    )
-
-
 def compile_folder(
     spark: SparkSession, folder: str, experiments: DataFrame, output: str, experiment_id: int = 0
 ) -> DataFrame:
@@ -70,19 +41,23 @@ def compile_folder(
 def write_folder_reports(files: DataFrame, experiments: DataFrame, output: str) -> DataFrame:
     """Publish each folder's `raw` runs, `categories` and file `counts` as CSV, in a new edition.
 
-    Returns the categories.
+    Returns the categories: per group and numeric attribute, its sum or average over the kept runs.
     """
     spark = files.sparkSession
     records = materialise(folder_records(files.where(F.col("source").isin(LOCAL_SOURCES))))
-    report = materialise(folder_categories(records, experiments))
     counts = records.groupBy(*FOLDER).agg(
         F.count_if(is_readable()).alias("runs"), F.count_if(~is_readable()).alias("unreadable")
     )
+    runs = records.where(is_readable()).withColumn("attributes", all_attributes(F.col("record")))
+    unscreened = runs.withColumn("kept", F.lit(True))
+    folders = materialise(layouts.report_layouts(unscreened, experiments, FOLDER))
+    report = materialise(_categories(runs, folders, experiments))
+    write_csv = partial(write_keyed, keys=[*FOLDER, *GROUP, "attribute"], file_format="csv")
     with Folder(spark, output).next_edition() as draft:
         concurrently(
             spark,
-            partial(write_lines, _raw_lines(records, experiments), draft / "raw", FOLDER),
-            partial(write_keyed, report, draft / "categories", [*FOLDER, *GROUP], file_format="csv"),
+            partial(write_lines, _raw_lines(runs, folders), draft / "raw", FOLDER, "file_id"),
+            partial(write_csv, report, draft / "categories"),
             partial(write_plain, counts, draft / "counts", "csv"),
         )
     return report
@@ -92,38 +67,57 @@ def category_value_lists(files: DataFrame, experiments: DataFrame) -> DataFrame:
     """The distinct values that the listed attributes take in each group of each folder.
 
     Values are made distinct before they are gathered, but each list is still one cell. For an
-    attribute with millions of values in a group, use the rows of `attributes.group_items`.
+    attribute with millions of values in a group, use the rows of `groups.group_items`.
     """
-    settings = attributes.report_settings(experiments)
-    wanted = settings.select(
-        "experiment_id",
-        F.concat("categories", "listed", F.lit([*attributes.STAND_INS.values()])).alias("wanted"),
+    settled = with_evaluated(
+        layouts.with_settings(folder_records(files).where(is_readable()), experiments),
+        wanted=F.concat("categories", "listed", F.lit([*layouts.STAND_INS.values()])),
     )
     relevant = F.map_filter("record", lambda name, _: is_listed(name, "wanted"))
-    records = materialise(
-        attach(folder_records(files).where(is_readable()), wanted, ["experiment_id"], "inner")
-        .select(*FOLDER, scalar_attributes(relevant).alias("attributes"))
+    records = materialise(settled.select(*FOLDER, scalar_attributes(relevant).alias("attributes")))
+    names = union_per(records, FOLDER, lists={"names": F.map_keys("attributes")})
+    folders = layouts.without_stand_ins(layouts.with_settings(names, experiments))
+    lists = materialise(
+        group_items(attach(records, folders, FOLDER), FOLDER)
+        .groupBy(*FOLDER, *GROUP, "attribute")
+        .agg(F.sort_array(F.collect_list("text")).alias("value_list"))
     )
-    folders = attach(attributes.attribute_names(records, FOLDER), settings, ["experiment_id"])
-    members = attach(records, attributes.without_stand_ins(folders), FOLDER)
     section = [*FOLDER, "category"]
-    lists = (
-        attributes.group_items(members, FOLDER)
-        .groupBy(*FOLDER, *GROUP, "attribute")
-        .agg(F.sort_array(F.collect_list("item")).alias("value_list"))
+    sizes = lists.groupBy(*section).agg(
+        F.count_if(~all_present("attribute")).alias("unique_values")
+    )
+    return attach(lists.where(F.size("value_list") > 0), sizes, section)
+
+
+def _categories(runs: DataFrame, folders: DataFrame, experiments: DataFrame) -> DataFrame:
+    record = F.col("record")
+    plain = {"attributes": scalar_attributes(record), "uuid": as_scalar(record["uuid"])}
+    kept = screened(
+        runs.withColumns(plain), experiments, FOLDER, order=["file_id"], attributes="attributes"
+    ).where("kept")
+    is_sum = F.col("is_sum")
+    amount = F.when(is_sum, F.bround("total", 6).cast("decimal(38,6)")).otherwise(
+        group_average().cast("decimal(38,6)")
+    )
+    return (
+        group_figures(attach(kept, folders, FOLDER), FOLDER)
+        .where(all_present("total"))
+        .select(
+            *FOLDER,
+            *GROUP,
+            "attribute",
+            F.when(is_sum, "sum").otherwise("avg").alias("measure"),
+            "uses",
+            amount.alias("amount"),
+        )
     )
-    sizes = attributes.group_sizes(members, FOLDER).groupBy(*section)
-    return attach(lists, sizes.agg(F.count("*").alias("unique_values")), section)
 
 
-def _raw_lines(records: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Each folder's runs as CSV under a header, line 0, of all their attributes."""
-    runs = records.withColumn("attributes", all_attributes(F.col("record"))).drop("record")
-    runs = runs.where(all_present("attributes"))
-    ignored = experiments.select("experiment_id", "ignore_from_all")
-    columns = attach(attributes.attribute_names(runs, FOLDER), ignored, ["experiment_id"]).select(
-        *FOLDER, F.array_except("names", list_or_empty("ignore_from_all")).alias("names")
+def _raw_lines(runs: DataFrame, folders: DataFrame) -> DataFrame:
+    """Each folder's runs as CSV lines, and a header line that has no file."""
+    columns = folders.select(*FOLDER, F.array_except("names", "ignored").alias("columns"))
+    headers = columns.select(*FOLDER, layouts.csv_header("columns").alias("line"))
+    rows = attach(runs, columns, FOLDER).select(
+        *FOLDER, "file_id", layouts.csv_row("columns").alias("line")
     )
-    headers = columns.select(*FOLDER, F.lit(0), attributes.csv_header("names"))
-    rows = attach(numbered(runs, FOLDER, ["file_id"], "line_no"), columns, FOLDER)
-    return rows.select(*FOLDER, "line_no", attributes.csv_row("names").alias("line")).union(headers)
+    return rows.unionByName(headers, allowMissingColumns=True)

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runsheet.functions.maps import is_listed
 from runsheet.functions.runs import POOL, SHEET, all_present, host_in_iteration, latency, succeeded
 from runsheet.operators.joins import attach
 from runsheet.plans.settings import combines_sheets, with_defaults
@@ -13,7 +12,8 @@ from runsheet.reports.categories import GROUP, averaged, by_category, category_c
 from runsheet.reports.screening import screened
 from runsheet.session import concurrently, materialise
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.keyed import find, write_keyed
+from runsheet.sinks.keyed import write_keyed
+from runsheet.sinks.plain import read_plain, write_sorted
 
 SHEET_CATEGORIES = [
     "cpuType",
@@ -50,9 +50,7 @@ def sheet_categories(runs: DataFrame) -> DataFrame:
     named = runs.where(all_present("container_id")).select(*SHEET, F.lit(True).alias("named"))
     kept = attach(runs.where("kept"), named.distinct(), SHEET)
     redundant = (F.col("category") == "uuid") & all_present("named")
-    members = by_category(kept, category_columns(*SHEET_CATEGORIES)).where(
-        is_listed(F.col("category"), "categories") & ~redundant
-    )
+    members = by_category(kept, category_columns(*SHEET_CATEGORIES), "categories").where(~redundant)
     totals = group_totals(
         members,
         [*SHEET, *GROUP],
@@ -64,18 +62,15 @@ def sheet_categories(runs: DataFrame) -> DataFrame:
 
 
 def write_iteration_reports(runs: DataFrame, experiments: DataFrame, output: str) -> DataFrame:
-    """Publish `raw`, `categories` and `counts` of all sheets as a new edition; return the categories.
+    """Publish the sheets' `raw`, `categories` and `counts` as a new edition; return the categories.
 
     A job that was stopped leaves a draft, of which the next one writes only the missing parts.
     Everything else is computed from the stored raw runs, so the parts agree in any case.
     """
     spark = runs.sparkSession
     with Folder(spark, output).next_edition(resume=True) as draft:
-        raw = find(
-            draft.publish_once(
-                "raw", lambda part: write_keyed(sheet_runs(runs, experiments), part, SHEET)
-            )
-        )
+        write_raw = partial(write_sorted, sheet_runs(runs, experiments), keys=SHEET)
+        raw = read_plain(draft.publish_once("raw", write_raw))
         report = materialise(sheet_categories(raw))
 
         def write_section(name: str, rows: DataFrame, keys: list[str]) -> None:
@@ -117,7 +112,7 @@ def write_combined_reports(runs: DataFrame, experiments: DataFrame, output: str)
     """Publish `raw` and `categories` of all pools as a new edition; return the categories."""
     pooled = screened(pooled_runs(runs, experiments), experiments, POOL)
     with Folder(runs.sparkSession, output).next_edition() as draft:
-        write_keyed(pooled, draft / "raw", SHEET)
-        report = materialise(pool_categories(find(draft / "raw")))
+        write_sorted(pooled, draft / "raw", SHEET)
+        report = materialise(pool_categories(read_plain(draft / "raw")))
         write_keyed(report, draft / "categories", [*POOL, *GROUP], file_format="csv")
     return report

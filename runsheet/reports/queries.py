@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runsheet.reports import (
     buckets,
+    documents,
     extras,
     folders,
     iterations,
@@ -12,10 +13,9 @@ from runsheet.reports import (
     screening,
     sections,
     tenancy,
-    text,
 )
 from runsheet.session import output_folder
-from runsheet.sources.tables import read_for_parsing, read_table
+from runsheet.sources.tables import read_spread, read_table
 
 
 def iteration_reports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -53,30 +53,30 @@ def pull_bucket_report(spark: SparkSession, tables: str, output: str | None = No
 
 def render_report_text(spark: SparkSession, tables: str) -> DataFrame:
     """The full report text of every sheet, as numbered lines."""
-    runs = read_for_parsing(spark, tables, "runs")
-    return text.iteration_report_lines(runs, _settings(spark, tables))
+    runs = read_spread(spark, tables, "runs")
+    return documents.iteration_report_lines(runs, _settings(spark, tables))
 
 
 def render_combined_report_text(spark: SparkSession, tables: str) -> DataFrame:
     """The full text of every combined report, as numbered lines."""
-    runs = read_for_parsing(spark, tables, "runs")
-    return text.combined_report_lines(runs, _settings(spark, tables))
+    runs = read_spread(spark, tables, "runs")
+    return documents.combined_report_lines(runs, _settings(spark, tables))
 
 
 def render_folder_report_text(spark: SparkSession, tables: str) -> DataFrame:
     """The full report text of every result folder and bucket, as numbered lines."""
-    return text.folder_report_lines(_files(spark, tables), _settings(spark, tables))
+    return documents.folder_report_lines(_files(spark, tables), _settings(spark, tables))
 
 
 def split_report_sections(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write each section of the stored report texts as CSV and return the lines."""
-    reports = read_for_parsing(spark, tables, "reports")
+    reports = read_spread(spark, tables, "reports")
     return sections.split_reports(reports, output_folder(spark, output, "sections"))
 
 
 def report_section_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Every cell of the stored report texts, under its section and heading."""
-    return sections.section_cells(read_for_parsing(spark, tables, "reports"))
+    return sections.section_cells(read_spread(spark, tables, "reports"))
 
 
 def export_raw_results(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -131,7 +131,7 @@ def _runs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:
-    return read_for_parsing(spark, tables, "run_files")
+    return read_spread(spark, tables, "run_files")
 
 
 def _settings(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runsheet.functions.maps import is_listed
 from runsheet.functions.runs import ARRIVAL, SHEET, all_present, cpu_label, latency, succeeded
 from runsheet.functions.text import csv_cell
 from runsheet.operators.joins import attach
@@ -14,8 +13,10 @@ from runsheet.reports.categories import GROUP, by_category, category_columns
 from runsheet.session import concurrently, materialise
 from runsheet.sinks.folders import Folder
 from runsheet.sinks.keyed import write_keyed, write_lines
+from runsheet.sinks.plain import write_plain
 
 LISTABLE_CATEGORIES = ["cpuType", "newcontainer", "functionName", "containerID", "vmID", "uuid"]
+VALUE_ORDER = ["number", "value"]
 
 
 def _export_fields() -> dict[str, Column]:
@@ -37,11 +38,9 @@ def export_raw_results(runs: DataFrame, output: str) -> DataFrame:
 
     Returns each run's CSV line and its number. The header is line 0 of every sheet.
     """
-    spark, fields = runs.sparkSession, _export_fields()
-    ordered = materialise(numbered(runs.where(succeeded()), SHEET, ARRIVAL, "line_no"))
-    lines = ordered.select(
-        *SHEET, "run_id", "line_no", F.concat_ws(",", *map(csv_cell, fields.values())).alias("line")
-    )
+    spark, fields, successful = runs.sparkSession, _export_fields(), runs.where(succeeded())
+    line = F.concat_ws(",", *map(csv_cell, fields.values())).alias("line")
+    lines = materialise(numbered(successful.select(*SHEET, *ARRIVAL, line), SHEET, ARRIVAL, "line_no"))
     headers = lines.where(F.col("line_no") == 1).withColumns(
         {"line_no": F.lit(0), "line": F.lit(",".join(fields))}
     )
@@ -49,40 +48,40 @@ def export_raw_results(runs: DataFrame, output: str) -> DataFrame:
         concurrently(
             spark,
             partial(write_lines, lines.unionByName(headers), draft / "csv", SHEET),
-            partial(write_keyed, ordered, draft / "json", SHEET, file_format="json"),
+            partial(write_plain, successful, draft / "json", "json"),
         )
     return lines.select("run_id", "line_no", "line")
 
 
-def group_positions(runs: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Place each run in the categories that its experiment wants shown in full.
+def runs_by_group(runs: DataFrame, experiments: DataFrame) -> DataFrame:
+    """The runs, once for each `category` that their experiment wants shown in full.
 
-    `group_no` numbers a category's values within the sheet and `position` the runs of a value.
+    `number` is the `value` where that is ordered as a number.
     """
     shown = F.array_intersect("output_groups", "output_raw_of_group")
     wishes = experiments.select("experiment_id", shown.alias("shown")).where(F.size("shown") > 0)
-    group = [*SHEET, *GROUP]
-    members = (
+    return (
         attach(runs.where(succeeded()), wishes, ["experiment_id"], "inner")
-        .transform(by_category, category_columns(*LISTABLE_CATEGORIES))
-        .where(is_listed(F.col("category"), "shown") & all_present("value"))
-        .select(*group, *ARRIVAL)
+        .transform(by_category, category_columns(*LISTABLE_CATEGORIES), "shown")
+        .where(all_present("value"))
+        .withColumn("number", F.when(F.col("category") == "newcontainer", F.col("newcontainer")))
+        .drop("shown")
     )
-    placed = materialise(numbered(members, group, ARRIVAL, "position"))
-    as_number = F.when(F.col("category") == "newcontainer", F.col("value").try_cast("int"))
-    values = placed.where(F.col("position") == 1).select(*group, as_number.alias("number"))
-    groups = numbered(values, [*SHEET, "category"], ["number", "value"], "group_no")
+
+
+def group_positions(members: DataFrame) -> DataFrame:
+    """Number `runs_by_group`: a category's values as `group_no`, a value's runs as `position`."""
+    section = [*SHEET, "category"]
+    group = [*section, *VALUE_ORDER]
+    placed = materialise(numbered(members.select(*group, *ARRIVAL), group, ARRIVAL, "position"))
+    values = placed.where(F.col("position") == 1).select(*group)
+    groups = numbered(values, section, VALUE_ORDER, "group_no")
     return attach(placed, groups, group).select("run_id", *GROUP, "group_no", "position")
 
 
 def write_runs_by_group(runs: DataFrame, experiments: DataFrame, output: str) -> DataFrame:
-    """Publish the full runs in the order of `group_positions`, and return those positions."""
-    positions = materialise(group_positions(runs, experiments))
+    """Publish the full runs in the order of their `group_positions`, and return those."""
+    members = runs_by_group(runs, experiments)
     with Folder(runs.sparkSession, output).next_edition() as draft:
-        write_keyed(
-            runs.join(positions, "run_id"),
-            draft / "runs",
-            [*SHEET, "category"],
-            order=["group_no", "position"],
-        )
-    return positions
+        write_keyed(members, draft / "runs", [*SHEET, "category"], order=[*VALUE_ORDER, *ARRIVAL])
+    return group_positions(members)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from runsheet.functions.text import MISSING
 from runsheet.operators.joins import attach
 from runsheet.operators.rows import with_evaluated
-from runsheet.sinks.keyed import find, write_lines, write_plain
-from runsheet.sinks.stores import BatchStore
+from runsheet.sinks.keyed import find, write_lines
+from runsheet.sinks.plain import write_plain
+from runsheet.sinks.stores import Store
 
 SECTION = ["report_id", "section"]
 
@@ -66,20 +67,19 @@ def section_cells(reports: DataFrame) -> DataFrame:
 
 
 def split_reports(reports: DataFrame, output: str) -> DataFrame:
-    """Write and return the sections of the reports that `output` does not hold yet."""
-    store = BatchStore(reports.sparkSession, output)
+    """Write the sections of the reports that `output` does not hold yet; return those of all."""
+    store = Store(reports.sparkSession, output)
     fresh = store.unseen(reports, ["report_id"], "reports")
-    lines = section_lines(fresh)
     index = fresh.select("report_id", "file_name", F.lit(store.version + 1).alias("edition"))
     with store.folder.next_edition() as draft:
-        write_lines(lines, draft / "sections", SECTION)
+        write_lines(section_lines(fresh), draft / "sections", SECTION)
         write_plain(index, draft / "reports")
-    return lines
+    return section_lines(reports)
 
 
 def read_section(spark: SparkSession, output: str, report_id: int, section: str) -> DataFrame:
     """The lines of one section that `split_reports` wrote."""
-    store = BatchStore(spark, output)
+    store = Store(spark, output)
     entry = store.table("reports").where(F.col("report_id") == report_id).first()
     if entry is None:
         raise KeyError(f"Report {report_id} has not been split into {output}")

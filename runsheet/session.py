@@ -63,6 +63,11 @@ def task_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions to use for work that grows with its input: at least one per core."""
+    return max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side; raise the first failure once all have ended."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

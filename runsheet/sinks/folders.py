@@ -8,7 +8,8 @@ anything being deleted, and a failed run leaves the previous edition in force.
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -19,8 +20,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -28,14 +27,28 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    # PySpark has no file system API of its own, so these two reach for Hadoop's.
+    @cached_property
+    def _hadoop(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._hadoop.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     @property
     def uri(self) -> str:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._hadoop).toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._files.exists(self._hadoop)
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self._files.getContentSummary(self._hadoop).getLength() if self.exists() else 0
+
     def names(self) -> list[str]:
         """The names of the entries directly inside."""
         entries = self._files.listStatus(self._hadoop) if self.exists() else []
@@ -43,18 +56,13 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Create a small text file inside."""
-        stream = self._files.create((self / name)._hadoop, False)
-        try:
+        with closing(self._files.create((self / name)._hadoop, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def read_note(self, name: str) -> str:
-        stream = self._files.open((self / name)._hadoop)
-        try:
+        """The text of a small file inside."""
+        with closing(self._files.open((self / name)._hadoop)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     @contextmanager
     def publishing(self, name: str, *, resume: bool = False) -> Iterator["Folder"]:
@@ -79,10 +87,11 @@ class Folder:
         return self / name
 
     def edition(self, number: int) -> "Folder":
-        return self / f"{number:06d}"
+        """The edition with the given number, counted from 1."""
+        return self / _edition_name(number)
 
     def last_edition_number(self) -> int:
-        """The number of the newest edition, counted from 1; 0 if there is none."""
+        """The number of the newest edition; 0 if there is none."""
         return max((int(name) for name in self.names() if name.isdecimal()), default=0)
 
     def current(self) -> "Folder":
@@ -92,6 +101,16 @@ class Folder:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
         return self.edition(number)
 
-    def next_edition(self, *, resume: bool = False):
-        """A context like `publishing`, for the edition after the newest."""
-        return self.publishing(f"{self.last_edition_number() + 1:06d}", resume=resume)
+    def publishing_edition(
+        self, number: int, *, resume: bool = False
+    ) -> AbstractContextManager["Folder"]:
+        """Like `publishing`, for the edition with the given number."""
+        return self.publishing(_edition_name(number), resume=resume)
+
+    def next_edition(self, *, resume: bool = False) -> AbstractContextManager["Folder"]:
+        """Like `publishing`, for the edition after the newest."""
+        return self.publishing_edition(self.last_edition_number() + 1, resume=resume)
+
+
+def _edition_name(number: int) -> str:
+    return f"{number:06d}"

@@ -12,42 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runsheet.session import OUTPUT_SHARDS, task_count
+from runsheet.operators.slices import slice_hot_groups
+from runsheet.session import OUTPUT_SHARDS, shuffle_width, task_count
 from runsheet.sinks.folders import Folder
+from runsheet.sinks.plain import VERBATIM_CSV, note_schema, noted_schema, reader, writer
 
-_LAYOUT = "_layout.json"
-_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_OPTIONS = {
-    "parquet": {},
-    "json": _MICROSECONDS,
-    "csv": {"header": "true", "multiLine": "true", **_VERBATIM, **_MICROSECONDS},
-    "text": {"lineSep": "\n"},
-}
-
-
-def write_plain(rows: DataFrame, folder: Folder, file_format: str = "parquet") -> None:
-    """Write rows as they are partitioned, for output that is only ever read whole."""
-    _writer(rows, file_format).save(folder.path)
-
-
-def read_plain(folder: Folder, schema: StructType | None = None) -> DataFrame:
-    """Read Parquet output of `write_plain`."""
-    reader = folder.spark.read
-    return (reader.schema(schema) if schema else reader).parquet(folder.path)
-
-
-def write_routed(rows: DataFrame, folder: Folder, area: Column) -> None:
-    """Split rows into Parquet areas, such as a table and its quarantine, in a single pass."""
-    folder.write_note(_LAYOUT, json.dumps({"schema": rows.schema.jsonValue()}))
-    _writer(rows.withColumn("area", area), "parquet").partitionBy("area").save(folder.path)
-
-
-def read_routed(folder: Folder, area: str) -> DataFrame:
-    """One area of `write_routed`, which is empty if no row went there."""
-    schema = StructType.fromJson(json.loads(folder.read_note(_LAYOUT))["schema"])
-    rows = read_plain(folder, schema.add("area", "string"))
-    return rows.where(F.col("area") == area).drop("area")
+_LAYOUT_NOTE = "_layout.json"
+# Percent-encoding keeps a key with a line feed on one line.
+_LABEL_ESCAPES = [("%", "%25"), ("\n", "%0A")]
 
 
 def write_keyed(
@@ -58,85 +30,104 @@ def write_keyed(
     order: Sequence[str] = (),
     file_format: str = "parquet",
 ) -> None:
-    """Write rows for `find`. With `order`, a key's rows follow it from file to file."""
-    sharded = _sharded(rows, folder, keys, order, file_format)
-    _writer(sharded, file_format).partitionBy("shard").save(folder.path)
+    """Write rows for `find`. A key's rows follow `order`, also from file to file.
+
+    Tasks get ranges of `keys` and `order`, which together should tell the rows apart. Finding
+    the ranges reads `rows` once more.
+    """
+    sharded = _sharded(rows, folder, [*keys, *order], file_format)
+    writer(sharded, file_format).partitionBy("shard").save(folder.path)
 
 
-def write_lines(lines: DataFrame, folder: Folder, keys: Sequence[str]) -> None:
-    """Write ready-made CSV lines for `find`, each led by its keys and its `line_no`.
+def write_lines(
+    lines: DataFrame, folder: Folder, keys: Sequence[str], order: str = "line_no"
+) -> None:
+    """Write ready-made CSV lines for `find`, each led by its keys and its place in `order`.
 
     This is for tables whose columns differ from key to key, so each brings its own header line.
     """
-    label = [*keys, "line_no"]
-    sharded = _sharded(lines.select(*label, "line"), folder, keys, ["line_no"], "text")
-    text = F.concat(F.to_csv(F.struct(*label), _VERBATIM), F.lit(","), "line")
-    _writer(sharded.select(text, "shard"), "text").partitionBy("shard").save(folder.path)
+    label = [*keys, order]
+    sharded = _sharded(lines.select(*label, "line"), folder, label, "text")
+    fields = F.to_csv(F.struct(*label), VERBATIM_CSV)
+    for special, escaped in _LABEL_ESCAPES:
+        fields = F.replace(fields, F.lit(special), F.lit(escaped))
+    text = F.concat(fields, F.lit(","), "line")
+    writer(sharded.select(text, "shard"), "text").partitionBy("shard").save(folder.path)
 
 
 def find(folder: Folder, /, **wanted: object) -> DataFrame:
     """The rows written by `write_keyed` or `write_lines` whose columns have the given values."""
-    layout = json.loads(folder.read_note(_LAYOUT))
-    schema, key, file_format = StructType.fromJson(layout["schema"]), layout["key"], layout["format"]
-    stored = StructType().add("value", "string") if file_format == "text" else schema
-    rows = (
-        folder.spark.read.format(file_format)
-        .options(**_OPTIONS[file_format])
-        .schema(StructType(list(stored)).add("shard", "integer"))
-        .load(folder.path)
-    )
+    layout, schema = json.loads(folder.read_note(_LAYOUT_NOTE)), noted_schema(folder)
+    key, is_text = layout["key"], layout["format"] == "text"
+    stored = StructType().add("value", "string") if is_text else StructType(list(schema))
+    rows = reader(folder, layout["format"]).schema(stored.add("shard", "integer")).load(folder.path)
     if key in wanted:
         value = F.lit(wanted[key]).cast(schema[key].dataType)
         rows = rows.where(F.col("shard") == _shard(value, layout["shards"]))
-    if file_format == "text":
+    if is_text:
         rows = _split_labels(rows, schema)
     for name, value in wanted.items():
         rows = rows.where(F.col(name).eqNullSafe(value))
     return rows.select(*schema.names)
 
 
-def write_named_csv(rows: DataFrame, folder: Folder, name: str) -> None:
-    """Write a CSV folder of its own for each value of the column `name`.
+def write_named(
+    rows: DataFrame,
+    folder: Folder,
+    name: str,
+    order: Sequence[str],
+    columns: Sequence[Column | str],
+    file_format: str = "csv",
+) -> None:
+    """Write `columns` in `order` to a folder of its own for each value of the column `name`.
 
-    This is for names that stand for input files or buckets, so that the output has no more
-    folders than the input has files.
+    This is for names that stand for input files, folders or buckets, so that the output has no
+    more folders than the input has files. A name's rows go to a single file unless they are a
+    hot group, whose files then continue one another in order of their names.
     """
-    routed = rows.withColumn(name, _folder_name(F.col(name))).hint("rebalance", name)
-    _writer(routed, "csv").partitionBy(name).save(folder.path)
+    slicing = slice_hot_groups(rows, [name], order)
+    ranges = [name, slicing.slice_number()] if slicing else [name]
+    routed = (
+        rows.repartitionByRange(shuffle_width(rows.sparkSession), *ranges)
+        .withColumn(name, _folder_name(F.col(name)))
+        .sortWithinPartitions(name, *order)
+    )
+    writer(routed.select(*columns, name), file_format).partitionBy(name).save(folder.path)
 
 
-def read_named_csv(folder: Folder, name: str, value: str) -> DataFrame:
-    """The CSV that `write_named_csv` wrote for one value, with all columns as text."""
-    folder_name = folder.spark.range(1).select(_folder_name(F.lit(value))).first()[0]
-    return folder.spark.read.options(**_OPTIONS["csv"]).csv(f"{folder.path}/{name}={folder_name}")
+def named_folder(folder: Folder, name: str, value: str) -> Folder:
+    """Where `write_named` put the rows of one value."""
+    return folder / f"{name}={folder.spark.range(1).select(_folder_name(F.lit(value))).first()[0]}"
 
 
-def _writer(rows: DataFrame, file_format: str):
-    # Every target is a new draft folder. Appending accepts that it exists and removes nothing.
-    return rows.write.format(file_format).options(**_OPTIONS[file_format]).mode("append")
+def read_named(folder: Folder, name: str, value: str, file_format: str = "csv") -> DataFrame:
+    """What `write_named` wrote for one value, with all columns as text."""
+    return reader(folder, file_format).load(named_folder(folder, name, value).path)
 
 
 def _shard(key: Column, shards: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
 
 
-def _sharded(rows, folder, keys, order, file_format) -> DataFrame:
+def _sharded(rows: DataFrame, folder: Folder, place: Sequence[str], file_format: str) -> DataFrame:
     spark = rows.sparkSession
     shards = int(spark.conf.get(OUTPUT_SHARDS, str(task_count(spark))))
-    layout = {"format": file_format, "key": keys[0], "shards": shards}
-    folder.write_note(_LAYOUT, json.dumps({**layout, "schema": rows.schema.jsonValue()}))
-    sharded = rows.withColumn("shard", _shard(F.col(keys[0]), shards))
-    if order:
-        return sharded.orderBy("shard", *keys, *order)
-    return sharded.hint("rebalance", "shard").sortWithinPartitions("shard", *keys)
+    layout = {"format": file_format, "key": place[0], "shards": shards}
+    folder.write_note(_LAYOUT_NOTE, json.dumps(layout))
+    note_schema(rows, folder)
+    return rows.withColumn("shard", _shard(F.col(place[0]), shards)).orderBy("shard", *place)
 
 
 def _split_labels(texts: DataFrame, schema: StructType) -> DataFrame:
     label = StructType(schema.fields[:-1])
     pattern = rf'(?s)\A((?:(?:"[^"]*+"|[^,"]++)*+,){{{len(label)}}})(.*)'
-    fields = F.from_csv(F.regexp_extract("value", pattern, 1), label.simpleString(), _VERBATIM)
-    line = F.regexp_extract("value", pattern, 2)
-    return texts.select(fields.alias("label"), line.alias("line")).select("label.*", "line")
+    fields = F.regexp_extract("value", pattern, 1)
+    for special, escaped in reversed(_LABEL_ESCAPES):
+        fields = F.replace(fields, F.lit(escaped), F.lit(special))
+    return texts.select(
+        F.from_csv(fields, label.simpleString(), VERBATIM_CSV).alias("label"),
+        F.regexp_extract("value", pattern, 2).alias("line"),
+    ).select("label.*", "line")
 
 
 def _folder_name(name: Column) -> Column:

@@ -3,8 +3,9 @@
 A store takes one writer at a time. Readers always see whole batches.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,31 @@ from pyspark.sql.types import TimestampType
 from runsheet.operators.joins import attach
 from runsheet.session import concurrently
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.keyed import write_plain
+from runsheet.sinks.plain import noted_schema, write_plain
+
+# Reduces rows to one per key. It has to return the columns it takes, and give the same result
+# however the rows were ordered or partly merged before.
+Merge = Callable[[DataFrame], DataFrame]
 
 # A backlog is merged in this many batches by default; a stop loses the work of one at most.
 BACKFILL_BATCHES = 3
+# This many parts of a table are compacted into one.
+FAN_IN = 4
+
 
+class Store:
+    """Tables that are committed together. Those given a `Merge` are upserted, others appended to.
 
-class BatchStore:
-    """Several append-only tables that are committed together."""
+    An upsert does not rewrite the table. It stores the batch's own merged rows, and readers
+    merge the parts. Every 4th batch absorbs the 3 before it, every 16th the 15 before it, and so
+    on, so both the number of parts and the rewrites of a row grow only with the logarithm of the
+    number of batches.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, **merges: Merge):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.merges = merges
 
     @property
     def version(self) -> int:
@@ -32,69 +46,56 @@ class BatchStore:
         return self.folder.last_edition_number()
 
     def commit(self, **tables: DataFrame) -> None:
-        """Append to all the named tables, or to none if the job stops on the way."""
-        with self.folder.next_edition() as draft:
+        """Add a batch to every table of the store, or to none if the job stops on the way."""
+        version = self.version
+        absorbed = sorted(set(_parts(version)) - set(_parts(version + 1)))
+        for name, merge in self.merges.items():
+            rows = tables[name]
+            tables[name] = merge(rows.unionByName(self._read(name, absorbed)) if absorbed else rows)
+        with self.folder.publishing_edition(version + 1) as draft:
             writes = [partial(write_plain, rows, draft / name) for name, rows in tables.items()]
             concurrently(self.spark, *writes)
 
-    def table(self, name: str) -> DataFrame:
-        """Everything committed to one table so far."""
-        return self._read(name, range(1, self.version + 1))
+    def table(self, name: str, *columns: str, version: int | None = None) -> DataFrame:
+        """One table as it is, or as it was after `version` batches.
+
+        Naming `columns`, which must include those that the merge needs, saves reading the others.
+        """
+        version = self.version if version is None else version
+        parts = _parts(version) if name in self.merges else range(1, version + 1)
+        rows = self._read(name, parts).select(*columns or "*")
+        return self.merges[name](rows) if name in self.merges and len(parts) > 1 else rows
 
     def unseen(self, rows: DataFrame, identity: Sequence[str], *tables: str) -> DataFrame:
         """The rows whose `identity` is in none of the named tables.
 
-        Only the stored files that overlap the batch's range of the first identity column are
-        read, so that column should be one that grows over time.
+        Only stored rows within the batch's range of the first identity column are compared. If
+        that column grows over time, there usually are none and the batch is not even shuffled.
         """
         if self.version:
             nearby = same_range(rows, identity[0])
             for name in tables:
-                known = self.table(name).where(nearby).select(*identity)
-                rows = attach(rows, known, identity, "left_anti")
+                known = self.table(name, *identity).where(nearby)
+                if not known.isEmpty():
+                    rows = attach(rows, known, identity, "left_anti")
         return rows
 
-    def _read(self, name: str, versions: Sequence[int]) -> DataFrame:
-        if not versions:
+    def _read(self, name: str, editions: Sequence[int]) -> DataFrame:
+        if not editions:
             raise FileNotFoundError(f"No batch has been committed to {self.folder.path}")
-        return self.spark.read.parquet(*(f"{self.folder.edition(v).path}/{name}" for v in versions))
-
-
-class MergedTable(BatchStore):
-    """A table with one row per key, upserted batch by batch.
-
-    `merge` reduces rows to one per key. It has to return the columns it takes and give the same
-    result however the rows are ordered or grouped beforehand.
-
-    An upsert does not rewrite the table. It stores the batch's own merged rows, every second one
-    also absorbs the batch before it, every fourth the three before it, and so on. After n
-    batches, a row has been rewritten at most log2(n) times and a reader merges as many parts.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]):
-        super().__init__(spark, path)
-        self.merge = merge
-
-    def upsert(self, rows: DataFrame, **side_tables: DataFrame) -> None:
-        """Merge `rows` into the table and append to `side_tables`, in one commit."""
-        version = self.version
-        absorbed = sorted(set(_parts(version)) - set(_parts(version + 1)))
-        if absorbed:
-            rows = rows.unionByName(self._read("rows", absorbed))
-        self.commit(rows=self.merge(rows), **side_tables)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is, or as it was after `version` batches."""
-        parts = list(_parts(self.version if version is None else version))
-        rows = self._read("rows", parts)
-        return self.merge(rows) if len(parts) > 1 else rows
+        parts = [self.folder.edition(number) / name for number in editions]
+        return self.spark.read.schema(noted_schema(parts[-1])).parquet(*(p.path for p in parts))
 
 
-def _parts(version: int) -> Iterator[int]:
-    """The editions that together hold all batches up to `version`: one per binary digit set."""
+def _parts(version: int) -> list[int]:
+    """The editions that together hold all batches up to `version`, oldest first."""
+    parts, batches = [], 1
     while version:
-        yield version
-        version &= version - 1
+        while version % (batches * FAN_IN) == 0:
+            batches *= FAN_IN
+        parts.append(version)
+        version -= batches
+    return parts[::-1]
 
 
 def same_range(rows: DataFrame, name: str) -> Column:
@@ -114,4 +115,4 @@ def arrival_batches(rows: DataFrame, arrived: str, count: int) -> list[DataFrame
     period = (last - first) // count + 1
     cuts = [F.timestamp_micros(F.lit(first + index * period)) for index in range(count + 1)]
     time = F.col(arrived)
-    return [rows.where((time >= start) & (time < end)) for start, end in zip(cuts, cuts[1:])]
+    return [rows.where((time >= start) & (time < end)) for start, end in pairwise(cuts)]

@@ -1,10 +1,13 @@
 """The input tables: `<folder>/<name>.parquet`, each a single file or a folder of files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runsheet.session import task_count
+from runsheet.sinks.folders import Folder
 
 SCHEMAS = {
     "experiments": """
@@ -48,7 +51,8 @@ SCHEMAS = {
     "order_csv_lines": "file_name string, line_no bigint, uploaded_at timestamp, line string",
 }
 
-BYTES_PER_CORE_AND_BATCH = 512 * 1024 * 1024
+SPLIT_BYTES = 128 * 1024 * 1024
+SPLITS_PER_BATCH = 4
 # By default, a file stream passes over files that are a week older than the newest it has seen.
 ANY_AGE = {"maxFileAge": "36500d"}
 
@@ -63,24 +67,40 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of raw texts, dealt out to all cores if it has too few splits to occupy them.
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table whose rows are costly to work on, dealt out to all cores if it is small.
 
-    Such texts compress so well that a single split can take minutes to parse. A table with
-    enough splits is not shuffled.
+    Raw texts compress so well that a single row group can take minutes to parse. A table that
+    is large enough to give every core a split of its own is not shuffled.
     """
-    table, cores = read_table(spark, folder, name), task_count(spark)
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+    return _spread(read_table(spark, folder, name), folder, name)
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, bytes_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    *,
+    bytes_per_batch: int | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """One table as a stream of its files, including those that are added later."""
-    bytes_per_batch = bytes_per_batch or BYTES_PER_CORE_AND_BATCH * task_count(spark)
+    """One table as a stream of its files, including those that are added later.
+
+    With `spread_by`, a small table is dealt out to all cores in ranges of these columns.
+    """
+    bytes_per_batch = bytes_per_batch or SPLITS_PER_BATCH * SPLIT_BYTES * task_count(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream takes a folder or a pattern. As a pattern, the name fits a single file too.
-    return reader.options(**ANY_AGE).parquet(f"{folder}/{{{name}.parquet}}")
+    stream = reader.options(**ANY_AGE).parquet(f"{folder}/{{{name}.parquet}}")
+    return _spread(stream, folder, name, spread_by) if spread_by else stream
+
+
+def _spread(rows: DataFrame, folder: str, name: str, ranges: Sequence[str] = ()) -> DataFrame:
+    spark = rows.sparkSession
+    cores = task_count(spark)
+    if Folder(spark, f"{folder}/{name}.parquet").size() >= cores * SPLIT_BYTES:
+        return rows
+    return rows.repartitionByRange(cores, *ranges) if ranges else rows.repartition(cores)
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:

@@ -6,66 +6,60 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runsheet.operators.joins import attach
 from runsheet.orders.jobs import ORDER_IN_FILE, first_in_file
-from runsheet.orders.parsing import bad_lines, in_cents, parse_lines, sales
+from runsheet.orders.parsing import bad_lines, in_cents, judge_lines, sales
 from runsheet.session import materialise
-from runsheet.sinks.stores import MergedTable, same_range
+from runsheet.sinks.stores import Store, same_range
 from runsheet.streaming.views import is_due, start
 
 TOTALS_KEY = ["file_name", "priority"]
-AMOUNTS = ["orders", "revenue", "profit", "processing_days"]
+AMOUNTS = ["revenue", "profit", "processing_days"]
+_COUNTED = [*ORDER_IN_FILE, "line_no", "priority", *AMOUNTS]
 
 
-def sales_table(spark: SparkSession, path: str) -> MergedTable:
-    """The transformed sales so far. Its table `quarantine` holds the bad lines."""
-    return MergedTable(spark, f"{path}/sales", first_in_file)
+def sales_store(spark: SparkSession, path: str) -> Store:
+    """The transformed `sales` so far, their `totals`, and a `quarantine` of bad lines."""
+
+    def add_up(changes: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ["orders", *AMOUNTS])
+        return changes.groupBy(*TOTALS_KEY).agg(*sums)
+
+    return Store(spark, f"{path}/store", sales=first_in_file, totals=add_up)
 
 
 def running_totals(spark: SparkSession, path: str) -> DataFrame:
     """Orders, revenue, profit and processing days so far, per file and priority."""
     return (
-        _totals_table(spark, path)
-        .read()
+        sales_store(spark, path)
+        .table("totals")
         .where(F.col("orders") > 0)
         .withColumns({name: in_cents(name, "decimal(28,2)") for name in ("revenue", "profit")})
     )
 
 
 def stream_order_files(lines: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the `sales_table` and the `running_totals` at `path` current."""
+    """Keep the `sales_store` at `path` current."""
     writer = lines.writeStream.foreachBatch(lambda batch, n: apply_order_batch(batch, n, path))
     return start(writer, path, interval)
 
 
 def apply_order_batch(lines: DataFrame, batch_id: int, path: str) -> None:
-    """Apply one batch to both tables, or to the one that a stopped attempt did not reach.
+    """Commit one batch to the store, unless that has been done.
 
     A file may be spread over batches, so an earlier line can turn up after a later one was
     counted. The totals then get the stored sale taken out and the earlier line put in.
     """
-    spark = lines.sparkSession
-    stored, totals = sales_table(spark, path), _totals_table(spark, path)
-    if not is_due(totals, batch_id):
+    store = sales_store(lines.sparkSession, path)
+    if not is_due(store, batch_id):
         return
-    parsed = materialise(parse_lines(lines))
-    arrived = sales(parsed)
-    if is_due(stored, batch_id):
-        stored.upsert(arrived, quarantine=bad_lines(parsed))
-
+    judged = materialise(judge_lines(lines))
+    arrived = sales(judged).select(*_COUNTED)
     rivals = arrived.limit(0)
     if batch_id:
-        before = stored.read(version=batch_id).where(same_range(parsed, "file_name"))
-        rivals = attach(before, arrived.select(*ORDER_IN_FILE).distinct(), ORDER_IN_FILE, "left_semi")
-    winners = first_in_file(arrived.unionByName(rivals))
-    totals.upsert(_signed(winners, 1).unionByName(_signed(rivals, -1)))
-
-
-def _signed(counted: DataFrame, sign: int) -> DataFrame:
-    rows = counted.withColumn("orders", F.lit(1)).select(*TOTALS_KEY, *AMOUNTS)
-    return rows if sign > 0 else rows.withColumns({name: -F.col(name) for name in AMOUNTS})
-
-
-def _totals_table(spark: SparkSession, path: str) -> MergedTable:
-    def merge(changes: DataFrame) -> DataFrame:
-        return changes.groupBy(*TOTALS_KEY).agg(*(F.sum(name).alias(name) for name in AMOUNTS))
-
-    return MergedTable(spark, f"{path}/totals", merge)
+        before = store.table("sales", *_COUNTED).where(same_range(judged, "file_name"))
+        contested = arrived.select(*ORDER_IN_FILE).distinct()
+        rivals = materialise(attach(before, contested, ORDER_IN_FILE, "left_semi"))
+    winners = first_in_file(arrived.unionByName(rivals)).withColumn("orders", F.lit(1))
+    withdrawn = rivals.withColumns({"orders": F.lit(-1)} | {name: -F.col(name) for name in AMOUNTS})
+    store.commit(
+        sales=sales(judged), totals=winners.unionByName(withdrawn), quarantine=bad_lines(judged)
+    )

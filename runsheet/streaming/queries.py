@@ -14,7 +14,8 @@ from runsheet.streaming.views import MergedView, StatefulView
 def stream_land_run_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Land each run that is dropped into a bucket exactly once in a typed table."""
     output = output_folder(spark, output, "landed")
-    landing.land_run_files(stream_table(spark, tables, "run_files"), output).awaitTermination()
+    files = stream_table(spark, tables, "run_files", spread_by=["modified_at", "file_id"])
+    landing.land_run_files(files, output).awaitTermination()
     return landing.landed_runs(spark, output).select(
         "file_id", "experiment_id", "day", "lang", "uuid", "function_name", "start_time", "runtime"
     )
@@ -23,7 +24,7 @@ def stream_land_run_files(spark: SparkSession, tables: str, output: str | None =
 def stream_order_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Transform arriving order files and keep totals per file and priority."""
     output = output_folder(spark, output, "order-stream")
-    lines = stream_table(spark, tables, "order_csv_lines")
+    lines = stream_table(spark, tables, "order_csv_lines", spread_by=["file_name", "line_no"])
     orders.stream_order_files(lines, output).awaitTermination()
     return orders.running_totals(spark, output)
 

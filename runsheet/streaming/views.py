@@ -12,13 +12,14 @@ Batch n becomes edition n + 1 of the table, so a batch replayed after a stop is
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from runsheet.operators.rows import last_per
-from runsheet.sinks.stores import BatchStore, MergedTable
+from runsheet.sinks.stores import Merge, Store
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -30,7 +31,7 @@ def start(writer: DataStreamWriter, path: str, interval: str | None = None) -> S
     return writer.option("checkpointLocation", f"{path}/checkpoint").trigger(**trigger).start()
 
 
-def is_due(store: BatchStore, batch_id: int) -> bool:
+def is_due(store: Store, batch_id: int) -> bool:
     """Whether a batch is the next for a store, rather than a replay of its last one."""
     version = store.version
     if version not in (batch_id, batch_id + 1):
@@ -43,7 +44,7 @@ class MergedView:
     """`prepare` turns records into table rows, and `merge` reduces those to one per key."""
 
     prepare: Transform
-    merge: Transform
+    merge: Merge
     present: Transform = lambda rows: rows
 
     def start(self, stream: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
@@ -54,13 +55,16 @@ class MergedView:
 
     def apply(self, batch: DataFrame, batch_id: int, path: str) -> None:
         """Merge one batch into the table, unless that has been done."""
-        table = MergedTable(batch.sparkSession, f"{path}/table", self.merge)
-        if is_due(table, batch_id):
-            table.upsert(self.prepare(batch))
+        store = self._store(batch.sparkSession, path)
+        if is_due(store, batch_id):
+            store.commit(rows=self.prepare(batch))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The view as of the last finished batch."""
-        return self.present(MergedTable(spark, f"{path}/table", self.merge).read())
+        return self.present(self._store(spark, path).table("rows"))
+
+    def _store(self, spark: SparkSession, path: str) -> Store:
+        return Store(spark, f"{path}/store", rows=self.merge)
 
 
 @dataclass(frozen=True)
@@ -73,9 +77,9 @@ class StatefulView:
 
     def start(self, stream: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
         def apply(changed: DataFrame, batch_id: int) -> None:
-            table = self._table(changed.sparkSession, path)
-            if is_due(table, batch_id):
-                table.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            store = self._store(changed.sparkSession, path)
+            if is_due(store, batch_id):
+                store.commit(rows=changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
             else:
                 # The state only advances if the batch is computed, even when it is not needed.
                 changed.write.format("noop").mode("append").save()
@@ -85,7 +89,8 @@ class StatefulView:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The view as of the last finished batch."""
-        return self.present(self._table(spark, path).read().drop("batch_id"))
+        return self.present(self._store(spark, path).table("rows").drop("batch_id"))
 
-    def _table(self, spark: SparkSession, path: str) -> MergedTable:
-        return MergedTable(spark, f"{path}/table", lambda r: last_per(r, self.keys, ["batch_id"]))
+    def _store(self, spark: SparkSession, path: str) -> Store:
+        latest = partial(last_per, keys=self.keys, order=["batch_id"])
+        return Store(spark, f"{path}/store", rows=latest)
