@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,14 +25,17 @@ PACKAGES = [
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each package's `queries` module. All take (spark, tables)."""
-    found = {}
-    for package in PACKAGES:
-        module = import_module(f"runsheet.{package}.queries")
-        for name, member in vars(module).items():
-            is_own = inspect.isfunction(member) and member.__module__ == module.__name__
-            if is_own and not name.startswith("_"):
-                found[name] = member
-    return found
+    modules = (import_module(f"runsheet.{package}.queries") for package in PACKAGES)
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module itself offers, in the order it defines them."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
 
 
 def sql_statements() -> dict[str, str]:

@@ -47,15 +47,17 @@ _NEXT_SCALAR = (
 
 
 def parse_record(body: Column) -> Column:
-    """The record in a text; null unless the text is exactly one standard JSON object."""
+    """The record in a text; null unless that is one standard JSON object with distinct keys."""
     marked = F.regexp_replace(body, _NEXT_SCALAR, '$1:"$2$3$4"')
     # The parser only reaches this seal, as second element, if nothing else trails the object.
     seal = F.xxhash64(body).cast("string")
     sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed = F.from_json(sealed, "array<map<string,string>>", _STANDARD_JSON)
     intact = (F.get(parsed, 1)["seal"] == seal) & body.rlike(rf"\A{_SPACE}\{{")
+    names = F.map_keys(F.get(parsed, 0))
+    unambiguous = F.size(F.array_distinct(names)) == F.size(names)
     # Choosing the index rather than the value lets Spark see that both need the same parse.
-    return F.get(parsed, F.when(intact, 0))
+    return F.get(parsed, F.when(intact & unambiguous, 0))
 
 
 def string_literal(value: Column) -> Column:

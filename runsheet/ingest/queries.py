@@ -49,7 +49,11 @@ def normalise_run_records(spark: SparkSession, tables: str, output: str | None =
 
 def build_run_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write and return the run files as a runs table, which every analysis can then read."""
-    return run_table.write_run_table(_files(spark, tables), output_folder(spark, output, "runs"))
+    return run_table.write_run_table(
+        _files(spark, tables),
+        read_table(spark, tables, "experiments"),
+        output_folder(spark, output, "runs"),
+    )
 
 
 def import_experiment_folders(

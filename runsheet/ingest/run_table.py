@@ -9,7 +9,7 @@ from runsheet.functions.runs import ATTRIBUTE_COLUMNS, CPU_DELTA_ATTRIBUTES, SHE
 from runsheet.functions.text import spelled
 from runsheet.ingest.run_files import attribute, is_json_file, is_readable, with_records
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.plain import read_plain, write_sorted
+from runsheet.sinks.plain import read_plain, write_plain, write_sorted
 from runsheet.sources.tables import SCHEMAS, conform
 
 # Every spelling of an attribute that has a column. The first one that a record has is taken.
@@ -56,11 +56,12 @@ def runs_of_files(files: DataFrame) -> DataFrame:
     )
 
 
-def write_run_table(files: DataFrame, output: str) -> DataFrame:
-    """Publish and return `runs_of_files`. The edition is a folder of tables for the queries."""
+def write_run_table(files: DataFrame, experiments: DataFrame, output: str) -> DataFrame:
+    """Publish `runs_of_files` and their experiments as a folder of tables; return the runs."""
     folder = Folder(files.sparkSession, output)
     with folder.next_edition() as draft:
         write_sorted(runs_of_files(files), draft / "runs.parquet", SHEET)
+        write_plain(experiments, draft / "experiments.parquet")
     return read_plain(folder.current() / "runs.parquet")
 
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runsheet.functions.text import non_empty
 from runsheet.operators.rows import first_per
 from runsheet.orders.parsing import (
     LINE_SCHEMA,
@@ -115,7 +116,8 @@ def _csv_columns() -> list[Column]:
         if kind == "date":
             year = F.lpad(F.year(name).cast("string"), 4, "0")
             return F.concat_ws("/", F.month(name), F.day(name), year)
-        return field_text(name) if kind == "amount" else F.col(name)
+        # The writer would put quotes around an empty text.
+        return field_text(name) if kind == "amount" else non_empty(F.col(name).cast("string"))
 
     return [
         *(text(name, kind).alias(heading) for name, kind, heading in LINE_SCHEMA),

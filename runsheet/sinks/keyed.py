@@ -15,7 +15,14 @@ from pyspark.sql.types import StructType
 from runsheet.operators.slices import slice_hot_groups
 from runsheet.session import OUTPUT_SHARDS, shuffle_width, task_count
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.plain import VERBATIM_CSV, note_schema, noted_schema, reader, writer
+from runsheet.sinks.plain import (
+    KEEP_EMPTY_CSV,
+    VERBATIM_CSV,
+    note_schema,
+    noted_schema,
+    reader,
+    writer,
+)
 
 _LAYOUT_NOTE = "_layout.json"
 # Percent-encoding keeps a key with a line feed on one line.
@@ -125,7 +132,7 @@ def _split_labels(texts: DataFrame, schema: StructType) -> DataFrame:
     for special, escaped in reversed(_LABEL_ESCAPES):
         fields = F.replace(fields, F.lit(escaped), F.lit(special))
     return texts.select(
-        F.from_csv(fields, label.simpleString(), VERBATIM_CSV).alias("label"),
+        F.from_csv(fields, label.simpleString(), VERBATIM_CSV | KEEP_EMPTY_CSV).alias("label"),
         F.regexp_extract("value", pattern, 2).alias("line"),
     ).select("label.*", "line")
 

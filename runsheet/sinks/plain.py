@@ -16,6 +16,8 @@ VERBATIM_CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# By default, a reader takes "" for null just as it does a field with nothing in it.
+KEEP_EMPTY_CSV = {"nullValue": "\0"}
 # With these options, what is written reads back unchanged.
 _OPTIONS = {
     "parquet": {},
@@ -34,7 +36,7 @@ def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
 
 def reader(folder: Folder, file_format: str) -> DataFrameReader:
     """The counterpart of `writer`."""
-    return folder.spark.read.format(file_format).options(**_OPTIONS[file_format])
+    return folder.spark.read.format(file_format).options(**_OPTIONS[file_format], **KEEP_EMPTY_CSV)
 
 
 def note_schema(rows: DataFrame, folder: Folder) -> None:

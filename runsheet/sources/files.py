@@ -1,7 +1,7 @@
 """Files as functions and clients leave them, read into the shape of the input tables.
 
 Paths may be on any file system that Spark can reach, object stores included. Nothing is ever
-changed at the source.
+changed at the source. Spark passes over empty files and names that begin with '.' or '_'.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from runsheet.functions.records import all_attributes, parse_record
 from runsheet.operators.ordered import numbered
+from runsheet.session import materialise
 from runsheet.sinks.folders import Folder
 from runsheet.sources.tables import ANY_AGE, conform
 
@@ -51,7 +52,7 @@ def read_reports(spark: SparkSession, folder: str, experiment_id: int = 0) -> Da
         "report_id": _file_id(),
         "experiment_id": F.lit(experiment_id),
         "file_name": _below(F.col("path"), _depth(spark, folder)),
-        "body": _content(),
+        "body": file_text(),
     }
     return conform(files.withColumns(columns), "reports")
 
@@ -63,7 +64,7 @@ def read_payload_folder(spark: SparkSession, folder: str, experiment_id: int = 0
         "path",
         F.lit(experiment_id).alias("experiment_id"),
         F.lit("folder").alias("origin"),
-        all_attributes(parse_record(_content())).alias("body"),
+        all_attributes(parse_record(file_text())).alias("body"),
     )
     return conform(numbered(payloads, [], ["path"], "payload_id"), "payloads")
 
@@ -88,20 +89,31 @@ def read_saved_keys(spark: SparkSession, path: str, kind: str, experiment_id: in
     return conform(keys.withColumns(labels), "saved_keys")
 
 
+def file_text() -> Column:
+    """The content of a binary file as text, with bytes that are not UTF-8 replaced."""
+    return F.make_valid_utf8(F.col("content").cast("string"))
+
+
 def _text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their place. Large files are read in splits, each from front to back."""
+    """Lines with their place. Large files are read in splits, each from front to back.
+
+    Splits can differ from one reading to the next, so the places are fixed by materialising them.
+    """
     # The path is a URI here, in which a plus sign is not the space that it is in a form.
     decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return spark.read.text(path, recursiveFileLookup=True).select(
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
         decoded.alias("path"),
         F.col("_metadata.file_modification_time").alias("uploaded_at"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("index"),
         F.col("value").alias("line"),
     )
+    return materialise(lines)
 
 
-def _as_run_files(files, folders, source, experiment_id, relative_to) -> DataFrame:
+def _as_run_files(
+    files: DataFrame, folders: str, source: str, experiment_id: int, relative_to: str | None
+) -> DataFrame:
     spark = files.sparkSession
     depth = _depth(spark, folders)
     above = _depth(spark, relative_to) if relative_to else depth - 1
@@ -112,7 +124,7 @@ def _as_run_files(files, folders, source, experiment_id, relative_to) -> DataFra
         "folder": _below(F.substring_index("path", "/", depth), above),
         "file_name": _below(F.col("path"), depth),
         "modified_at": F.col("modificationTime"),
-        "body": _content(),
+        "body": file_text(),
     }
     return conform(files.withColumns(columns), "run_files")
 
@@ -122,10 +134,6 @@ def _file_id() -> Column:
     return F.xxhash64("path", "modificationTime")
 
 
-def _content() -> Column:
-    return F.make_valid_utf8(F.col("content").cast("string"))
-
-
 def _depth(spark: SparkSession, path: str) -> int:
     """The number of '/'-separated pieces that a path has when Spark writes it out in full."""
     return len(Folder(spark, path).uri.rstrip("/").split("/"))

@@ -103,6 +103,11 @@ def _spread(rows: DataFrame, folder: str, name: str, ranges: Sequence[str] = ())
     return rows.repartitionByRange(cores, *ranges) if ranges else rows.repartition(cores)
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table without rows, for an input that a job can do without."""
+    return conform(spark.range(0), name)
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Give `rows` the columns and types of a table, with null for the columns they lack."""
     present = set(rows.columns)

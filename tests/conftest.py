@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from runsheet.session import HOT_GROUP_ROWS, build_session
+from tests.disturbed import write_disturbed_tables
 from tests.support import setting
 
 
@@ -13,6 +14,8 @@ from tests.support import setting
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # The quick compiler alone suits thousands of tiny jobs.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         # Far from UTC, so that any dependence on the session's zone shows.
@@ -31,6 +34,11 @@ def data_folder() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def disturbed_tables(data_folder, tmp_path_factory) -> str:
+    return str(write_disturbed_tables(data_folder / "sf0.01", tmp_path_factory.mktemp("disturbed")))
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from runsheet.orders.parsing import LINE_SCHEMA
+from runsheet.sinks.folders import Folder
 from runsheet.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
@@ -75,6 +77,30 @@ def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     return frame(spark, SCHEMAS[name], filled)
 
 
+def order_line(**changes: str) -> str:
+    """A made-up line of an order file, with some fields changed."""
+    usual = "North,Arland,Tea,Online,M,1/2/2020,1,1/4/2020,3,2.50,1.5,7.50,4.50,3.00".split(",")
+    return ",".join(changes.get(name, text) for (name, _, _), text in zip(LINE_SCHEMA, usual))
+
+
+def write_files(folder: Path, texts: dict[str, str]) -> None:
+    """Create files by their paths within a folder."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+
+
+def snapshot(folder: Folder) -> dict[str, bytes]:
+    """The data files in or below a folder, in order of path."""
+    files = sorted(Path(folder.path).rglob("part-*"))
+    return {str(file.relative_to(folder.path)): file.read_bytes() for file in files}
+
+
+def lines_in(folder: Folder) -> list[str]:
+    """The lines of the text files in or below a folder, as someone opening them would see."""
+    return b"".join(snapshot(folder).values()).decode().split("\n")[:-1]
+
+
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dicts, with maps as dicts and timestamps in UTC, ordered by their columns."""
     return sorted(_plain(rows.toArrow()), key=_sort_key)
