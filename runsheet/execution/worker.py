@@ -42,13 +42,13 @@ class Worker:
         elapsed_ms = (time.perf_counter() - started) * 1000
         after = resource.getrusage(resource.RUSAGE_SELF)
         switches = (after.ru_nvcsw + after.ru_nivcsw) - (before.ru_nvcsw + before.ru_nivcsw)
-        runtime = round(elapsed_ms)
+        end_time = max(time.time_ns() // 1_000_000, start_time)
         return {
             "attributes": attributes,
             "error": error,
             "start_time": start_time,
-            "end_time": start_time + runtime,
-            "runtime": runtime,
+            "end_time": end_time,
+            "runtime": end_time - start_time,
             "elapsed_ms": elapsed_ms,
             "cpu_user_delta": max(after.ru_utime - before.ru_utime, 0.0) * 1000,
             "cpu_kernel_delta": max(after.ru_stime - before.ru_stime, 0.0) * 1000,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runsheet.session import materialise, shuffle_width
+from runsheet.session import materialise, piece_rows, shuffle_width
 
 TILE_MEMBERS = 500
 
@@ -23,6 +23,28 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def attach_salted(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], *, size: str, identity: str
+) -> DataFrame:
+    """Like `attach`, for joins that are followed by much work per row.
+
+    Spark splits a hot key by its bytes, which says little about that work. Here the column `size`
+    of `facts` tells how many rows a key has. A hot key's fact is repeated, and its rows are dealt
+    to the copies by their `identity`. `facts` is read three times, so it should be materialised.
+    """
+    spark = rows.sparkSession
+    total, largest = facts.agg(F.sum(size), F.max(size)).first()
+    if not total or largest <= piece_rows(spark, total):
+        return attach(rows, facts, keys)
+    salted = facts.withColumn("_salts", F.ceil(F.col(size) / piece_rows(spark, total)))
+    # Each hot key fills more than a piece, so there are fewer of them than `MOST_PIECES`.
+    hot_keys = F.broadcast(salted.where(F.col("_salts") > 1).select(*keys, "_salts"))
+    salt = F.zeroifnull(F.pmod(F.xxhash64(identity), F.col("_salts")))
+    dealt = attach(rows, hot_keys, keys).withColumn("_salt", salt)
+    copies = salted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return attach(dealt, copies, ["_salt", *keys]).drop("_salt", "_salts")
+
+
 def member_pairs(
     members: DataFrame, keys: Sequence[str], member: str, tile_members: int = TILE_MEMBERS
 ) -> DataFrame:

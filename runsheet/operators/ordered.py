@@ -75,7 +75,7 @@ class _Walk:
 
     def sliced_groups(self, rows: DataFrame, slicing: Slicing) -> DataFrame:
         part_keys = ["_slice", *self.keys]
-        sliced = rows.withColumn("_slice", slicing.slice_number())
+        sliced = slicing.sliced(rows)
         part = Window.partitionBy(*part_keys).orderBy(*self.order)
         carried = F.col("_carried")
         results = {}
@@ -86,8 +86,8 @@ class _Walk:
         for name in self.previous:
             opens_slice = F.row_number().over(part) == 1
             results[name] = F.when(opens_slice, carried[name]).otherwise(F.lag(name).over(part))
-        # At most two slices border on a cut, so this table is bounded by `MOST_SLICES`.
-        carries = F.broadcast(self._carries(sliced.where(slicing.is_cut(F.col("_slice")))))
+        # At most two slices border on a cut, so this table is bounded by `MOST_PIECES`.
+        carries = F.broadcast(self._carries(sliced.where(slicing.is_cut())))
         return attach(sliced, carries, part_keys).withColumns(results).drop("_slice", "_carried")
 
     def _carries(self, sliced: DataFrame) -> DataFrame:

@@ -12,12 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from runsheet.session import HOT_GROUP_ROWS, shuffle_width
+from runsheet.operators.rows import with_evaluated
+from runsheet.session import hot_group_rows, piece_rows
 
-DEFAULT_HOT_GROUP_ROWS = 100_000
-# Slices are hashed to tasks; several per task even out the collisions.
-SLICES_PER_TASK = 8
-MOST_SLICES = 50_000
 SAMPLES_PER_SLICE = 10
 
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -31,35 +28,27 @@ class Slicing:
     cuts: Column
     count: int
 
-    def slice_number(self) -> Column:
-        """How many cuts lie before the row, found by bisection."""
-        strides = [2**power for power in reversed(range(self.count.bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            is_before = F.get(self.cuts, passed + stride - 1) < self.place
-            return F.when(is_before, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-    def is_cut(self, slice_number: Column) -> Column:
-        """Whether the row's group has a cut, which then borders on the row's slice."""
-        before, after = (F.get(self.cuts, slice_number + side)["group"] for side in (-1, 0))
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`: how many cuts lie before the row, found by bisection."""
+        rows, passed = with_evaluated(rows, _place=self.place, _passed=F.lit(0)), F.col("_passed")
+        for stride in (2**power for power in reversed(range(self.count.bit_length()))):
+            is_before = F.get(self.cuts, passed + (stride - 1)) < F.col("_place")
+            rows = rows.withColumn("_passed", F.when(is_before, passed + stride).otherwise(passed))
+        return with_evaluated(rows, _slice=passed).drop("_place", "_passed")
+
+    def is_cut(self) -> Column:
+        """Whether a sliced row's group has a cut, which then borders on the row's slice."""
+        before, after = (F.get(self.cuts, F.col("_slice") + side)["group"] for side in (-1, 0))
         return (before == self.place["group"]) | (after == self.place["group"])
 
 
 def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing | None:
-    """Sample `rows` and cut the groups that would hold up a task; None if there are none.
-
-    Tables of at most `spark.runsheet.hotGroupRows` rows are left alone, and slices are about a
-    quarter of that size or more.
-    """
-    spark = rows.sparkSession
-    harmless, total = int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS))), rows.count()
-    if total <= harmless:
+    """Sample `rows` and cut the groups that would hold up a task; None if there are none."""
+    spark, total = rows.sparkSession, rows.count()
+    if total <= hot_group_rows(spark):
         return None
-    slices = min(SLICES_PER_TASK * shuffle_width(spark), MOST_SLICES)
-    slice_rows = max(harmless / 4, total / slices, 1)
-    step = min(SAMPLES_PER_SLICE, int(slice_rows))
+    slice_rows = piece_rows(spark, total)
+    step = min(SAMPLES_PER_SLICE, slice_rows)
 
     def ends_full_slice(sampled: Column, index: Column) -> Column:
         return (index % step == 0) & (sampled["group"] == F.get("sample", index - step)["group"])

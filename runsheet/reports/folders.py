@@ -10,7 +10,7 @@ from runsheet.functions.records import all_attributes, as_scalar, scalar_attribu
 from runsheet.functions.runs import all_present
 from runsheet.ingest.run_files import FOLDER, is_json_file, is_readable, is_top_level, with_records
 from runsheet.operators.joins import attach
-from runsheet.operators.rows import union_per, with_evaluated
+from runsheet.operators.rows import with_evaluated
 from runsheet.reports import layouts
 from runsheet.reports.categories import GROUP
 from runsheet.reports.groups import group_average, group_figures, group_items
@@ -49,8 +49,7 @@ def write_folder_reports(files: DataFrame, experiments: DataFrame, output: str)
         F.count_if(is_readable()).alias("runs"), F.count_if(~is_readable()).alias("unreadable")
     )
     runs = records.where(is_readable()).withColumn("attributes", all_attributes(F.col("record")))
-    unscreened = runs.withColumn("kept", F.lit(True))
-    folders = materialise(layouts.report_layouts(unscreened, experiments, FOLDER))
+    folders = materialise(layouts.report_layouts(runs, experiments, FOLDER))
     report = materialise(_categories(runs, folders, experiments))
     write_csv = partial(write_keyed, keys=[*FOLDER, *GROUP, "attribute"], file_format="csv")
     with Folder(spark, output).next_edition() as draft:
@@ -74,11 +73,12 @@ def category_value_lists(files: DataFrame, experiments: DataFrame) -> DataFrame:
         wanted=F.concat("categories", "listed", F.lit([*layouts.STAND_INS.values()])),
     )
     relevant = F.map_filter("record", lambda name, _: is_listed(name, "wanted"))
-    records = materialise(settled.select(*FOLDER, scalar_attributes(relevant).alias("attributes")))
-    names = union_per(records, FOLDER, lists={"names": F.map_keys("attributes")})
-    folders = layouts.without_stand_ins(layouts.with_settings(names, experiments))
+    runs = materialise(
+        settled.select(*FOLDER, "file_id", scalar_attributes(relevant).alias("attributes"))
+    )
+    folders = layouts.without_stand_ins(layouts.report_layouts(runs, experiments, FOLDER))
     lists = materialise(
-        group_items(attach(records, folders, FOLDER), FOLDER)
+        group_items(layouts.with_layouts(runs, materialise(folders), FOLDER, "file_id"), FOLDER)
         .groupBy(*FOLDER, *GROUP, "attribute")
         .agg(F.sort_array(F.collect_list("text")).alias("value_list"))
     )
@@ -100,7 +100,7 @@ def _categories(runs: DataFrame, folders: DataFrame, experiments: DataFrame) ->
         group_average().cast("decimal(38,6)")
     )
     return (
-        group_figures(attach(kept, folders, FOLDER), FOLDER)
+        group_figures(layouts.with_layouts(kept, folders, FOLDER, "file_id"), FOLDER)
         .where(all_present("total"))
         .select(
             *FOLDER,
@@ -115,9 +115,9 @@ def _categories(runs: DataFrame, folders: DataFrame, experiments: DataFrame) ->
 
 def _raw_lines(runs: DataFrame, folders: DataFrame) -> DataFrame:
     """Each folder's runs as CSV lines, and a header line that has no file."""
-    columns = folders.select(*FOLDER, F.array_except("names", "ignored").alias("columns"))
+    columns = folders.withColumn("columns", F.array_except("names", "ignored"))
     headers = columns.select(*FOLDER, layouts.csv_header("columns").alias("line"))
-    rows = attach(runs, columns, FOLDER).select(
+    rows = layouts.with_layouts(runs, columns, FOLDER, "file_id").select(
         *FOLDER, "file_id", layouts.csv_row("columns").alias("line")
     )
     return rows.unionByName(headers, allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """The Spark session, its shared folder and the few settings of the library."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -12,6 +13,11 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 HOT_GROUP_ROWS = "spark.runsheet.hotGroupRows"
 OUTPUT_SHARDS = "spark.runsheet.outputShards"
 
+DEFAULT_HOT_GROUP_ROWS = 100_000
+# The pieces of hot groups are hashed to tasks; several per task even out the collisions.
+PIECES_PER_TASK = 8
+MOST_PIECES = 50_000
+
 # These only affect speed: results are the same in a session without them.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
@@ -68,6 +74,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def hot_group_rows(spark: SparkSession) -> int:
+    """How many rows are too few to be worth splitting, even if they all belong to one group."""
+    return int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
+def piece_rows(spark: SparkSession, total_rows: int) -> int:
+    """The size of the pieces into which the hot groups of a table are split."""
+    pieces = min(PIECES_PER_TASK * shuffle_width(spark), MOST_PIECES)
+    return max(math.ceil(total_rows / pieces), hot_group_rows(spark) // PIECES_PER_TASK, 1)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side; raise the first failure once all have ended."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -93,12 +93,12 @@ def write_named(
     hot group, whose files then continue one another in order of their names.
     """
     slicing = slice_hot_groups(rows, [name], order)
-    ranges = [name, slicing.slice_number()] if slicing else [name]
-    routed = (
-        rows.repartitionByRange(shuffle_width(rows.sparkSession), *ranges)
-        .withColumn(name, _folder_name(F.col(name)))
-        .sortWithinPartitions(name, *order)
-    )
+    tasks = shuffle_width(rows.sparkSession)
+    if slicing:
+        dealt = slicing.sliced(rows).repartitionByRange(tasks, name, "_slice")
+    else:
+        dealt = rows.repartition(tasks, name)
+    routed = dealt.withColumn(name, _folder_name(F.col(name))).sortWithinPartitions(name, *order)
     writer(routed.select(*columns, name), file_format).partitionBy(name).save(folder.path)
 
 

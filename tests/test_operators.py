@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from runsheet.operators.components import connected_components
 from runsheet.operators.intervals import overlaps
-from runsheet.operators.joins import attach, member_pairs
+from runsheet.operators.joins import attach, attach_salted, member_pairs
 from runsheet.operators.ordered import numbered, scan
 from runsheet.operators.percentiles import describe
 from runsheet.operators.rows import expand, first_per, union_per
@@ -69,7 +69,7 @@ def test_only_hot_groups_are_cut_and_their_slices_are_even(spark):
     with setting(spark, HOT_GROUP_ROWS, 1000):
         assert slice_hot_groups(rows.where("key >= 0"), ["key"], ["id"]) is None
         slicing = slice_hot_groups(rows, ["key"], ["tie", "id"])
-    slices = tuples(rows.groupBy("key", slicing.slice_number()).count())
+    slices = tuples(slicing.sliced(rows).groupBy("key", "_slice").count())
     assert max(size for _, _, size in slices) < 9000
     cold = [key for key, _, _ in slices if key >= 0]
     assert len(cold) == len(set(cold))
@@ -120,7 +120,7 @@ def test_each_pair_is_made_once_however_a_group_is_tiled(spark, tile_members):
     )
 
 
-def test_attach_lets_spark_split_a_hot_key(spark):
+def test_attach_lets_spark_split_a_hot_key(spark, capsys):
     key = F.when(F.col("id") % 2 == 0, None).otherwise(F.col("id"))
     rows = spark.range(0, 40_000, numPartitions=8).withColumn("key", key)
     large_data = {
@@ -134,9 +134,24 @@ def test_attach_lets_spark_split_a_hot_key(spark):
         for name, value in large_data.items():
             changes.enter_context(setting(spark, name, value))
         joined = attach(rows, rows.groupBy("key").count(), ["key"])
-        sums = joined.groupBy("key").agg(F.sum(F.col("count") + 0 * F.col("id")))
-        assert dict(sums.collect())[None] == 20_000**2
-    assert "skew=true" in sums._jdf.queryExecution().executedPlan().toString()
+        sums = joined.groupBy("key").agg(F.max(F.col("count") + F.col("id")))
+        assert dict(sums.collect())[None] == 20_000 + 39_998
+    sums.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_each_row_once(spark):
+    rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 600))
+    with (
+        setting(spark, HOT_GROUP_ROWS, 100),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", False),
+    ):
+        sizes = rows.groupBy("key").count()
+        joined = attach_salted(rows, sizes, ["key"], size="count", identity="id")
+        assert records(joined) == records(attach(rows, sizes, ["key"]))
+        tasks = joined.withColumn("task", F.spark_partition_id()).where("key IS NULL")
+        assert max(by_key(tasks.groupBy("task").agg(F.count("count").alias("n")), "task", "n").values()) < 2000
 
 
 def test_one_large_count_is_expanded_by_several_tasks(spark):
