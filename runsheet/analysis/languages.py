@@ -59,7 +59,8 @@ def _stage_means(runs: DataFrame, experiments: DataFrame) -> DataFrame:
         .groupBy("experiment_id", *cell)
         .agg(F.count("*").alias("runs"), F.sum("runtime").alias("runtime"))
     )
-    names = experiments.select("experiment_id", F.array_join("function_names", ">").alias("workflow"))
+    workflow = F.array_join("function_names", ">").alias("workflow")
+    names = experiments.select("experiment_id", workflow)
     return (
         attach(totals, names, ["experiment_id"], "inner")
         .groupBy("workflow", *cell)

@@ -64,6 +64,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if default is parameter.empty:
         parser.add_argument(parameter.name)
+    elif default is False:
+        parser.add_argument(flag, action="store_true")
     elif default == ():
         parser.add_argument(flag, action="append", default=[])
     else:

@@ -64,7 +64,8 @@ def run(
     called = stages[0]
     if len(stages) > 1 or rule:
         next_stage = _imported(rule) if rule else next_in_order
-        called = Chain(stages, next_stage, experiment.transitions or {}, bool(experiment.pass_payloads))
+        transitions, pass_payloads = experiment.transitions or {}, bool(experiment.pass_payloads)
+        called = Chain(stages, next_stage, transitions, pass_payloads)
     sheets = run_experiments(experiments, inherited_payloads(experiments, payloads), called, output)
 
     runs = recorded_runs(spark, output)
@@ -148,13 +149,15 @@ def infrastructure(
     )
 
 
-def orders(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Write a transformed copy of each order file in a folder."""
-    return transform_order_folder(spark, folder, output)
+def orders(spark: SparkSession, folder: str, output: str, *, strict: bool = False) -> DataFrame:
+    """Write a transformed copy of each order file, or if `strict` of each without a fault."""
+    return transform_order_folder(spark, folder, output, strict=strict)
 
 
 def _experiments(spark: SparkSession, settings: str | None) -> DataFrame:
-    return read_experiment_files(spark, settings)[0] if settings else empty_table(spark, "experiments")
+    if settings is None:
+        return empty_table(spark, "experiments")
+    return read_experiment_files(spark, settings)[0]
 
 
 def _overrides(assignments: Sequence[str]) -> dict[str, object]:

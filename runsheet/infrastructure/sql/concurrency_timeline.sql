@@ -1,7 +1,8 @@
 WITH pieces AS (
     SELECT function_name, start_time, mark,
            greatest(start_time, mark) AS low, least(end_time, mark + 60000) AS high
-    FROM (SELECT *, unnest(range(floor(start_time / 60000)::BIGINT * 60000, end_time, 60000)) AS mark
+    FROM (SELECT *,
+                 unnest(range(floor(start_time / 60000)::BIGINT * 60000, end_time, 60000)) AS mark
           FROM runs
           WHERE version IS NOT NULL AND function_name IS NOT NULL
             AND end_time - start_time BETWEEN 1 AND 900000)

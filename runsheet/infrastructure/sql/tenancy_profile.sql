@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT * REPLACE (arg_min(cpu, line_id) OVER same_host AS cpu), count(*) OVER same_host AS tenancy
+    SELECT * REPLACE (arg_min(cpu, line_id) OVER same_host AS cpu),
+           count(*) OVER same_host AS tenancy
     FROM logged_calls
     WINDOW same_host AS (PARTITION BY experiment_id, host)
 )

@@ -19,7 +19,11 @@ SOURCE_COLUMNS = {
     "threadID": "thread_id",
     "bootTime": "boot_time",
     "contextSwitchDelta": "context_switches_delta",
-    **{name: f"cpu_{state}_delta" for state, names in CPU_DELTA_ATTRIBUTES.items() for name in names},
+    **{
+        name: f"cpu_{state}_delta"
+        for state, names in CPU_DELTA_ATTRIBUTES.items()
+        for name in names
+    },
 }
 # What a client adds to a record, and reports derive again.
 DERIVED_ATTRIBUTES = ["payload", "latency", "zAll", "runtimeOverlap"]

@@ -18,7 +18,7 @@ FILE_VERSION = ["modified_at", "file_id"]
 
 
 def run_store(spark: SparkSession, path: str) -> Store:
-    """Its `runs` are the last received for each call slot, with `deliveries` and `first_received`."""
+    """Its `runs` are the last of each call slot, with `deliveries` and `first_received`."""
 
     def merge(runs: DataFrame) -> DataFrame:
         return last_per(
@@ -54,7 +54,7 @@ def result_store(spark: SparkSession, path: str) -> Store:
 
 
 def merge_result_files(files: DataFrame, path: str) -> None:
-    """Merge a batch into a `result_store`. Its table `skipped` counts the files that are no runs."""
+    """Merge a batch into a `result_store`, whose table `skipped` counts the unreadable files."""
     store = result_store(files.sparkSession, path)
     fresh = materialise(
         with_records(store.unseen(files, FILE_VERSION, "delivered"), only=is_json_file()).select(

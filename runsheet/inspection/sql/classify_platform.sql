@@ -17,7 +17,8 @@ WITH host_files AS (
             ['IBM Cloud Functions', env['__OW_ACTION_NAME'], NULL, env['__OW_API_HOST'], NULL,
              regexp_replace(hypervisor, '^\s+|\s+$', '', 'g')]
         WHEN env['CONTAINER_NAME'] IS NOT NULL THEN
-            ['Azure Functions', env['WEBSITE_SITE_NAME'], NULL, env['Location'], env['CONTAINER_NAME']]
+            ['Azure Functions', env['WEBSITE_SITE_NAME'], NULL, env['Location'],
+             env['CONTAINER_NAME']]
         WHEN env['KUBERNETES_SERVICE_PORT_HTTPS'] IS NOT NULL AND lang = 'python' THEN
             ['OpenFaaS EKS']
         ELSE ['Unknown Platform'] END AS found

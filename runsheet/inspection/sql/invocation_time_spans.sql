@@ -1,6 +1,7 @@
 WITH spans AS (
     SELECT probe_id, end_time - start_time AS runtime,
-           unnest(list_concat(['runtime', 'frameworkRuntime', 'userRuntime', 'frameworkRuntimeDeltas'],
+           unnest(list_concat(['runtime', 'frameworkRuntime', 'userRuntime',
+                               'frameworkRuntimeDeltas'],
                               ['mark.' || name FOR name IN map_keys(marks)])) AS span,
            unnest(list_concat([runtime, inspected_time - start_time,
                                work_done_time - inspected_time, end_time - work_done_time],

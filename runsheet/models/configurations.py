@@ -38,7 +38,9 @@ def runtime_across_memory(runs: DataFrame) -> DataFrame:
     sloped = attach(training, slopes, FUNCTION)
     levels = group_effects(sloped, WORKLOAD, F.col("y") - trend(priors), "level")
     return attach(attach(held_out, levels, WORKLOAD, "inner"), slopes, FUNCTION).select(
-        *keys, F.col("mean").alias("actual"), F.exp(F.col("level") + trend(priors)).alias("predicted")
+        *keys,
+        F.col("mean").alias("actual"),
+        F.exp(F.col("level") + trend(priors)).alias("predicted"),
     )
 
 
@@ -83,7 +85,8 @@ def _cells(
     log_cpus = F.log(F.col("function_memory") / MB_PER_CPU)
     cells = materialise(
         runs.withColumn("calcs", work_size())
-        .where(succeeded() & all_present(*keys) & (F.col(time) > 0) & (F.col("function_memory") > 0))
+        .where(succeeded() & all_present(*keys))
+        .where((F.col(time) > 0) & (F.col("function_memory") > 0))
         .groupBy(*keys)
         .agg(
             F.avg(time).alias("mean"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from runsheet.operators.rows import with_evaluated
-from runsheet.session import hot_group_rows, piece_rows
+from runsheet.session import hot_group_rows, piece_rows, task_count
 
 SAMPLES_PER_SLICE = 10
 
@@ -43,11 +43,14 @@ class Slicing:
 
 
 def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing | None:
-    """Sample `rows` and cut the groups that would hold up a task; None if there are none."""
+    """Sample `rows` and cut the groups that would hold up a task; None if there are none.
+
+    Without `keys`, all rows are one group, which is cut however small it is.
+    """
     spark, total = rows.sparkSession, rows.count()
-    if total <= hot_group_rows(spark):
+    if keys and total <= hot_group_rows(spark):
         return None
-    slice_rows = piece_rows(spark, total)
+    slice_rows = min(piece_rows(spark, total), total // task_count(spark) + 1)
     step = min(SAMPLES_PER_SLICE, slice_rows)
 
     def ends_full_slice(sampled: Column, index: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsheet.functions.text import non_empty
+from runsheet.operators.joins import attach
 from runsheet.operators.rows import first_per
 from runsheet.orders.parsing import (
     LINE_SCHEMA,
@@ -56,20 +57,28 @@ def output_name(file_name: Column | str) -> Column:
     return F.regexp_replace(file_name, r"(?s)\A(.*?)(\.[^.]*+)?\z", "$1-et$2")
 
 
-def transform_order_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def transform_order_folder(
+    spark: SparkSession, folder: str, output: str, *, strict: bool = False
+) -> DataFrame:
     """Transform the order files under `folder`; see `transform_order_files`."""
-    return transform_order_files(read_order_files(spark, folder), output)
+    return transform_order_files(read_order_files(spark, folder), output, strict=strict)
 
 
-def transform_order_files(lines: DataFrame, output: str) -> DataFrame:
+def transform_order_files(lines: DataFrame, output: str, *, strict: bool = False) -> DataFrame:
     """Publish each file's transformed `sales` as CSV and its bad lines as `quarantine`.
 
-    The edition replaces that of an earlier run. Returns the sales with their `output_file`.
+    With `strict`, a file that has a bad line is not transformed at all. The edition replaces that
+    of an earlier run. Returns the sales with their `output_file`.
     """
     spark, judged = lines.sparkSession, judge_lines(lines)
     firsts = first_in_file(judged.where(is_sale()))
+    if strict:
+        faulty = bad_lines(judged).select("file_name").distinct()
+        firsts = attach(firsts, faulty, ["file_name"], "left_anti")
     kept = materialise(firsts.withColumn("output_file", output_name("file_name")))
-    write_sales = partial(write_named, name="output_file", order=["line_no"], columns=_csv_columns())
+    write_sales = partial(
+        write_named, name="output_file", order=["line_no"], columns=_csv_columns()
+    )
     with Folder(spark, output).next_edition() as draft:
         concurrently(
             spark,

@@ -10,7 +10,8 @@ WITH fields AS (
     FROM order_csv_lines
 )
 SELECT file_name, line_no, uploaded_at, f[1] AS region, f[2] AS country,
-       coalesce(MAP {'L': 'Low', 'M': 'Medium', 'H': 'High', 'C': 'Critical'}[f[5]], '') AS priority,
+       coalesce(MAP {'L': 'Low', 'M': 'Medium', 'H': 'High', 'C': 'Critical'}[f[5]], '')
+           AS priority,
        days[1] AS order_date, days[2] AS ship_date, counts[1] AS order_id, counts[2] AS units,
        amounts[3] AS revenue, amounts[5] AS profit,
        (ship_date - order_date)::INT AS processing_days,

@@ -41,7 +41,7 @@ def error_attribute_report(runs: DataFrame) -> DataFrame:
     """Each error message of each experiment, with its share of the runs and when it was seen."""
     name = F.col("attribute")
     errors = (
-        runs.select("experiment_id", "received_at", F.explode("extras").alias("attribute", "message"))
+        runs.select("*", F.explode("extras").alias("attribute", "message"))
         .where((name == "errorMessage") | name.endswith("Error"))
         .groupBy("experiment_id", "attribute", "message")
         .agg(

@@ -40,7 +40,8 @@ def export_raw_results(runs: DataFrame, output: str) -> DataFrame:
     """
     spark, fields, successful = runs.sparkSession, _export_fields(), runs.where(succeeded())
     line = F.concat_ws(",", *map(csv_cell, fields.values())).alias("line")
-    lines = materialise(numbered(successful.select(*SHEET, *ARRIVAL, line), SHEET, ARRIVAL, "line_no"))
+    unnumbered = successful.select(*SHEET, *ARRIVAL, line)
+    lines = materialise(numbered(unnumbered, SHEET, ARRIVAL, "line_no"))
     headers = lines.where(F.col("line_no") == 1).withColumns(
         {"line_no": F.lit(0), "line": F.lit(",".join(fields))}
     )

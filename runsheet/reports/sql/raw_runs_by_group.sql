@@ -6,7 +6,8 @@ WITH members AS (
 )
 SELECT run_id, category, value,
        dense_rank() OVER (PARTITION BY experiment_id, memory_setting, iteration, category
-                          ORDER BY if(category = 'newcontainer', newcontainer, 0), value) AS group_no,
+                          ORDER BY if(category = 'newcontainer', newcontainer, 0), value)
+           AS group_no,
        row_number() OVER (PARTITION BY experiment_id, memory_setting, iteration, category, value
                           ORDER BY received_at, run_id) AS position
 FROM members

@@ -1,6 +1,6 @@
 WITH lines AS (
     SELECT *, split(line, ',') AS cells,
-           first(split(line, ',')) OVER (PARTITION BY report_id, section ORDER BY line_no) AS headings
+           first(cells) OVER (PARTITION BY report_id, section ORDER BY line_no) AS headings
     FROM report_section_lines
 )
 SELECT report_id, section, line_no - 1 AS row_no, column_no,

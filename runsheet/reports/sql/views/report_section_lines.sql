@@ -1,6 +1,7 @@
 -- The CSV lines of the last section of each name in each stored report.
 WITH chunks AS (
-    SELECT report_id, split(unnest(pieces), chr(10)) AS lines, generate_subscripts(pieces, 1) AS place
+    SELECT report_id, split(unnest(pieces), chr(10)) AS lines,
+           generate_subscripts(pieces, 1) AS place
     FROM (SELECT report_id, split(replace(body, chr(13) || chr(10), chr(10)), repeat(chr(10), 2))
                                 AS pieces
           FROM reports)

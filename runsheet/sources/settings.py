@@ -57,7 +57,8 @@ def read_experiment_files(
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.json")
     parsed = with_evaluated(files, written=parse_record(file_text()))
     complaint = F.raise_error(F.concat("path", F.lit(" is not a JSON object")))
-    record = overlay(F.coalesce("written", complaint), parse_record(F.lit(json.dumps(overrides or {}))))
+    overriding = parse_record(F.lit(json.dumps(overrides or {})))
+    record = overlay(F.coalesce("written", complaint), overriding)
     documents = materialise(
         numbered(parsed, [], ["path"], "experiment_id", start=0).select(
             "experiment_id",
@@ -91,4 +92,6 @@ def _setting(key: str) -> Column:
 
 
 def _typed(text: Column, data_type: DataType) -> Column:
-    return text.try_cast(data_type) if isinstance(data_type, AtomicType) else F.from_json(text, data_type)
+    if isinstance(data_type, AtomicType):
+        return text.try_cast(data_type)
+    return F.from_json(text, data_type)

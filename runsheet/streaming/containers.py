@@ -41,7 +41,9 @@ def container_registry() -> MergedView:
             is_cold().cast("bigint").alias("cold_starts"),
             F.col("received_at").alias("first_seen"),
             F.col("received_at").alias("last_seen"),
-            *(F.col("experiment_id").alias(f"{n}_experiment") for n in ("first", "least", "greatest")),
+            F.col("experiment_id").alias("first_experiment"),
+            F.col("experiment_id").alias("least_experiment"),
+            F.col("experiment_id").alias("greatest_experiment"),
             "run_id",
             "vm_id",
             "cpu_type",
@@ -95,7 +97,8 @@ def container_sessions(frozen_ms: int = FROZEN_MS) -> MergedView:
     def merge(sessions: DataFrame) -> DataFrame:
         # Sessions that begin within one period of `frozen_ms` always join. Aggregating those
         # first leaves the window one row per period, however many runs the container had.
-        periods = _joined(sessions.withColumn("spell", period_start(F.col("first_start"), frozen_ms)))
+        period = period_start(F.col("first_start"), frozen_ms)
+        periods = _joined(sessions.withColumn("spell", period))
         in_time = Window.partitionBy("uuid").orderBy("first_start")
         reach = F.max("last_start").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         return _joined(

@@ -73,7 +73,7 @@ def stage_handoff_inputs(runs: DataFrame, experiments: DataFrame) -> DataFrame:
     )
     previous = F.col("previous")
     chosen = F.transform_values(
-        "sources", lambda _, old_keys: F.array_max(F.array_intersect(old_keys, F.map_keys(previous)))
+        "sources", lambda _, old: F.array_max(F.array_intersect(old, F.map_keys(previous)))
     )
     renamed = F.transform_values(without_nulls(chosen), lambda _, old_key: previous[old_key])
     inputs = overlay_entries(previous=previous, payload="payload", renamed="renamed")

@@ -1,6 +1,7 @@
 WITH steps AS (
     SELECT run_id, payload, transitions,
-           lag(extras) OVER (PARTITION BY experiment_id, memory_setting, iteration, thread_id, run_no
+           lag(extras) OVER (PARTITION BY experiment_id, memory_setting, iteration, thread_id,
+                                          run_no
                              ORDER BY stage, received_at, run_id) AS handed
     FROM runs JOIN experiments USING (experiment_id)
     WHERE version IS NOT NULL AND stage IS NOT NULL AND pass_payloads

@@ -110,7 +110,7 @@ def _disturb_record(text: str, chance: random.Random) -> str:
         return text
     if not isinstance(record, dict) or chance.random() < 0.15:
         return chance.choice(
-            [f" \n{text}\r\n", text * 2, f"[{text}]", f"{text},", f"{text[:-1]},}}", "{}", text[:-1]]
+            [f" \n{text}\r\n", text * 2, f"[{text}]", f"{text},", text[:-1] + ",}", "{}", text[:-1]]
         )
     disturbed = {
         key: chance.choice(ODD_JSON) if chance.random() < 0.2 else value

@@ -87,7 +87,7 @@ def test_tabulated_folders_can_be_queried(spark, files, output):
         ("land {}/history/*", "java"),
         ("split {}/old", "left,right"),
         ("infrastructure --saved-containers {0}/containers.txt --price 50 {0}/calls.log", "3.0080"),
-        ("orders {}/orders", "may-et.csv"),
+        ("orders --strict {}/orders", "may-et.csv"),
     ],
 )
 def test_a_command_prints_its_result(files, output, capsys, command, printed):

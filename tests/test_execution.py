@@ -19,7 +19,7 @@ from runsheet.plans.payloads import payload_list
 from runsheet.sinks.folders import Folder
 from runsheet.sinks.plain import read_plain
 from runsheet.sources.tables import read_table
-from tests.support import by_key, records, table, tuples
+from tests.support import records, table, tuples
 
 
 def calcs(body, digits):
@@ -75,7 +75,8 @@ def test_experiments_make_every_planned_call(spark, disturbed_tables, payloads):
         }
         if not 1 <= row["threads"] <= row["total_runs"]:
             continue
-        own = [p for p in payloads if (p["experiment_id"], p["origin"]) == (row["experiment_id"], "list")]
+        listed = (payload for payload in payloads if payload["origin"] == "list")
+        own = [payload for payload in listed if payload["experiment_id"] == row["experiment_id"]]
         bodies = [p["body"] for p in own if p["body"] is not None] or [{}]
         size = row["total_runs"] - row["total_runs"] % row["threads"]
         limits = [calcs(row["parent_payload"] | bodies[k % len(bodies)], 9) for k in range(size)]
@@ -141,7 +142,8 @@ def test_payload_text_is_never_run(script, tmp_path):
 
 def test_a_failing_script_is_recorded():
     failing = Worker().call(Script(["sh", "-c", "printf '[1]'; printf oops >&2; exit 2"]), {})
-    assert failing["attributes"] == {"standard_output": "[1]", "error_output": "oops", "exit_code": "2"}
+    printed = {"standard_output": "[1]", "error_output": "oops", "exit_code": "2"}
+    assert failing["attributes"] == printed
     assert Worker().call(Script(["no-such-command"]), {})["error"].startswith("FileNotFoundError")
     hanging = Script(["sleep", "5"], timeout_seconds=0.05)
     assert Worker().call(hanging, {})["error"].startswith("TimeoutExpired")

@@ -120,14 +120,18 @@ def test_literals_keep_their_json_type(spark):
 def test_a_very_long_record_is_read_whole(spark):
     record = {"text": 'a"\\' * 200_000, **{f"k{n}": None for n in range(20_000)}, "last": "end"}
     found = evaluated(
-        spark, "string", [json.dumps(record)], lambda x: literals.all_attributes(literals.parse_record(x))
+        spark,
+        "string",
+        [json.dumps(record)],
+        lambda x: literals.all_attributes(literals.parse_record(x)),
     )
     assert found == [record]
 
 
 def test_the_upper_map_wins_even_with_null(spark):
     layers = [[{"a": "1", "b": "1"}, None, {"b": None, "B": "3"}]]
-    merged = evaluated(spark, "array<map<string,string>>", layers, lambda x: overlay(x[0], x[1], x[2]))
+    maps = "array<map<string,string>>"
+    merged = evaluated(spark, maps, layers, lambda x: overlay(x[0], x[1], x[2]))
     assert merged == [{"a": "1", "b": None, "B": "3"}]
 
 

@@ -30,7 +30,8 @@ def test_replies_are_stored_once_with_all_their_attributes(spark, output):
     assert tuples(store.table("runs"), "stage", "payload", "round_trip_time", "attributes") == [
         (2, "{}", 100, {"version": "1", "own": "[1]"})
     ]
-    assert by_key(store.table("quarantine"), "call_id", "body") == {2: "<html>", 4: replies[3]["body"]}
+    rejected = by_key(store.table("quarantine"), "call_id", "body")
+    assert rejected == {2: "<html>", 4: replies[3]["body"]}
 
 
 def test_the_audit_quarantines_what_is_not_ok(spark, output):
@@ -38,12 +39,14 @@ def test_the_audit_quarantines_what_is_not_ok(spark, output):
     audit = run_files.audit_files(files_with(spark, good, good, None, "[]"), output)
     assert by_key(audit, "file_id", "copy_of") == {1: None, 2: 1, 3: None, 4: None}
     quarantine = read_plain(Folder(spark, output).current() / "quarantine")
-    assert tuples(quarantine, "file_id", "status", "body") == [(3, "empty", None), (4, "unreadable", "[]")]
+    assert by_key(quarantine, "status", "body") == {"empty": None, "unreadable": "[]"}
+    assert tuples(quarantine, "file_id") == [(3,), (4,)]
 
 
 def test_normalising_keeps_other_attributes_and_sets_the_rest_aside(spark, output):
     java = '{"version": 1, "lang": "java", "cpuIowaitDelta": 3, "cpuIOWaitDelta": 9, "own": true}'
-    (typed,) = records(normalise.write_normalised_records(files_with(spark, java, "{}", "{"), output))
+    files = files_with(spark, java, "{}", "{")
+    (typed,) = records(normalise.write_normalised_records(files, output))
     assert (typed["cpu_iowait_ms"], typed["extras"]["own"]) == (30, "true")
     quarantine = read_routed(Folder(spark, output).current(), "quarantine")
     assert by_key(quarantine, "body", "status") == {"{}": "no_version", "{": "unreadable"}
@@ -131,7 +134,12 @@ def test_a_notebook_experiment_is_loaded_with_its_tags(spark, tmp_path, output):
 def test_run_batches_may_overlap_and_come_in_any_order(spark, output):
     slot = {"run_no": 0}
     runs = table(
-        spark, "runs", slot, slot | {"uuid": "a"}, slot | {"extras": {"try": "3"}}, {"version": None}
+        spark,
+        "runs",
+        slot,
+        slot | {"uuid": "a"},
+        slot | {"extras": {"try": "3"}},
+        {"version": None},
     )
     for ids in ([3, 4], [1, 3], [1, 2, 4]):
         upserts.upsert_runs(runs.where(runs.run_id.isin(ids)), output)
@@ -143,7 +151,9 @@ def test_run_batches_may_overlap_and_come_in_any_order(spark, output):
 
 def test_a_broken_copy_does_not_replace_a_result_file(spark, output):
     bodies = {"old": '{"n": 1}', "new": '{"n": 2}', "newest": "{"}
-    copies = ({"folder": name, "file_name": "run.json", "body": body} for name, body in bodies.items())
+    copies = (
+        {"folder": name, "file_name": "run.json", "body": body} for name, body in bodies.items()
+    )
     files = table(spark, "run_files", *copies)
     for name in ("new", "newest", "old", "newest", "new"):
         upserts.merge_result_files(files.where(files.folder == name), output)

@@ -66,7 +66,8 @@ def checked_errors(spark, name, tables, output):
     guesses = [overall if recipe is PRICED else statistics.mean(kin(row)) for row in rows]
     errors = [abs(row["predicted"] / row["actual"] - 1) for row in rows]
     (published,) = records(read_plain(Folder(spark, output).current() / "accuracy", "json"))
-    assert published["mean_absolute_percentage_error"] == pytest.approx(100 * statistics.mean(errors))
+    percent = 100 * statistics.mean(errors)
+    assert published["mean_absolute_percentage_error"] == pytest.approx(percent)
     naive = [abs(guess / row["actual"] - 1) for guess, row in zip(guesses, rows)]
     return statistics.median(errors), statistics.median(naive)
 

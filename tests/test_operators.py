@@ -79,7 +79,7 @@ def test_only_hot_groups_are_cut_and_their_slices_are_even(spark):
 def test_overlaps_match_comparing_each_two_intervals(spark):
     chance, epoch = random.Random(2), 4 * 10**18
     rows = [
-        (n, chance.choice([None, 1]), epoch + (start := chance.randrange(30)), epoch + start + length)
+        (n, chance.choice([None, 1]), (start := epoch + chance.randrange(30)), start + length)
         for n, length in enumerate(chance.choices(range(-4, 12), k=120))
     ]
 
@@ -97,7 +97,8 @@ def test_overlaps_match_comparing_each_two_intervals(spark):
 def test_describe_matches_numpy(spark):
     values = random.Random(3).choices(range(-20, 60), k=333)
     rows = [("many", value) for value in [*values, None]] + [("one", 5), ("none", None)]
-    many, one = records(describe(frame(spark, "key string, x bigint", rows), ["key"], "x", [1, 50, 99]))
+    measured = frame(spark, "key string, x bigint", rows)
+    many, one = records(describe(measured, ["key"], "x", [1, 50, 99]))
     figures = [min(values), *np.percentile(values, [1, 50, 99]), max(values)]
     expected = ["many", 333, statistics.mean(values), statistics.stdev(values), *figures]
     assert list(many.values()) == pytest.approx(expected)
@@ -151,7 +152,7 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_each_row_once(spark):
         joined = attach_salted(rows, sizes, ["key"], size="count", identity="id")
         assert records(joined) == records(attach(rows, sizes, ["key"]))
         tasks = joined.withColumn("task", F.spark_partition_id()).where("key IS NULL")
-        assert max(by_key(tasks.groupBy("task").agg(F.count("count").alias("n")), "task", "n").values()) < 2000
+        assert max(size for _, size in tuples(tasks.groupBy("task").count())) < 2000
 
 
 def test_one_large_count_is_expanded_by_several_tasks(spark):

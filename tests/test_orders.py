@@ -51,6 +51,9 @@ def test_a_folder_is_transformed_file_by_file(spark, tmp_path, output):
     quarantine = read_plain(edition / "quarantine")
     assert tuples(quarantine) == [("may.v2.csv", 4, "too_few_fields", "torn")]
 
+    faultless = jobs.transform_order_folder(spark, f"{tmp_path}/in", output, strict=True)
+    assert tuples(faultless, "file_name") == [("other",)]
+
 
 def test_files_may_be_merged_in_any_order_and_twice(spark, output):
     lines = table(

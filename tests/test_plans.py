@@ -35,7 +35,8 @@ def test_the_list_beats_the_folder_and_the_folder_the_parent(spark, output):
 
 
 def deal(spark, seed, partitions=1):
-    experiments = table(spark, "experiments", {"total_runs": 50, "threads": 7, "random_state": seed})
+    settings = {"total_runs": 50, "threads": 7, "random_state": seed}
+    experiments = table(spark, "experiments", settings)
     payloads = table(spark, "payloads", *[{"body": {}}] * 5, {"body": None}).repartition(partitions)
     return tuples(dealing.shuffled_plan(experiments, payload_list(payloads)), *SEAT, "payload_id")
 

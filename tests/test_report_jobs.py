@@ -81,7 +81,8 @@ def test_combined_reports_store_the_pooled_runs(spark, runs, experiments, output
     edition = Folder(spark, output).current()
     hosts = by_key(read_plain(edition / "raw"), "run_id", "vm_iteration")
     assert hosts == {1: "h[0]", 2: "h[0]", 3: "h[1]"}
-    assert records(find(edition / "categories", experiment_id=1, memory_setting=0)) == records(report)
+    written = find(edition / "categories", experiment_id=1, memory_setting=0)
+    assert records(written) == records(report)
 
 
 def test_raw_results_are_exported_under_a_header_and_as_json(spark, runs, output):
@@ -111,7 +112,7 @@ def test_runs_by_group_are_written_whole_and_in_order(spark, runs, experiments,
 def test_a_folder_on_disk_is_compiled(spark, experiments, tmp_path, output):
     # Made-up run files, one of them cut off.
     files = {
-        "a.json": json.dumps({"version": 1, "newcontainer": 1, "ms": 2.5, "list": [1, 2]}, indent=2),
+        "a.json": '{\n  "version": 1,\n  "newcontainer": 1,\n  "ms": 2.5,\n  "list": [1, 2]\n}',
         "b.json": '{"newcontainer": "1", "Ms": 4}',
         "cut.json": '{"newcontainer": ',
         "notes.txt": "{}",
@@ -119,7 +120,8 @@ def test_a_folder_on_disk_is_compiled(spark, experiments, tmp_path, output):
     }
     write_files(tmp_path / "trial", files)
     report = folders.compile_folder(spark, f"{tmp_path}/trial", experiments, output, 1)
-    assert by_key(report, "attribute", "amount") == {"Ms": 2, "ms": Decimal("1.25"), "newcontainer": 1}
+    amounts = by_key(report, "attribute", "amount")
+    assert amounts == {"Ms": 2, "ms": Decimal("1.25"), "newcontainer": 1}
     edition = Folder(spark, output).current()
     assert records(find(edition / "categories")) == records(report)
     assert tuples(read_plain(edition / "counts", "csv")) == [(1, "trial", 2, 1)]

@@ -8,7 +8,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.keyed import find, named_folder, read_named, write_keyed, write_lines, write_named
+from runsheet.sinks.keyed import (
+    find,
+    named_folder,
+    read_named,
+    write_keyed,
+    write_lines,
+    write_named,
+)
 from runsheet.sinks.plain import read_routed, write_routed
 from runsheet.sinks.stores import Store, arrival_batches
 from tests.support import at, frame, lines_in, records, tuples
@@ -40,7 +47,8 @@ def test_the_slower_of_two_writers_is_refused(spark, output):
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_keyed_rows_come_back_unchanged(spark, output, file_format):
     values = [(key, at(0.000001), Decimal("-1.50")) for key in ODD_KEYS]
-    rows, folder = frame(spark, "key string, time timestamp, x decimal(9,2)", values), Folder(spark, output)
+    rows = frame(spark, "key string, time timestamp, x decimal(9,2)", values)
+    folder = Folder(spark, output)
     write_keyed(rows, folder, ["key"], file_format=file_format)
     assert records(find(folder)) == records(rows)
     for row in values[::3]:
@@ -49,7 +57,8 @@ def test_keyed_rows_come_back_unchanged(spark, output, file_format):
 
 def test_lines_come_back_under_their_keys(spark, output):
     values = [(key, n, line) for key in ODD_KEYS for n, line in enumerate(['a,"b', "", " c\r"])]
-    rows, folder = frame(spark, "key string, line_no int, line string", values), Folder(spark, output)
+    rows = frame(spark, "key string, line_no int, line string", values)
+    folder = Folder(spark, output)
     write_lines(rows, folder, ["key"])
     assert records(find(folder)) == records(rows)
 
@@ -57,7 +66,8 @@ def test_lines_come_back_under_their_keys(spark, output):
 @pytest.mark.usefixtures("any_group_size")
 def test_each_name_gets_a_folder_with_its_rows_in_order(spark, output):
     names = ["a/b.csv", "a_b.csv", "../up"]
-    rows = frame(spark, "name string, n int", [(name, n) for n in range(60, 0, -1) for name in names])
+    backwards = [(name, n) for n in range(60, 0, -1) for name in names]
+    rows = frame(spark, "name string, n int", backwards)
     folder = Folder(spark, output)
     write_named(rows, folder, "name", ["n"], ["n"])
     assert len(list(Path(output).glob("name=*"))) == 3

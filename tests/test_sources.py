@@ -11,7 +11,8 @@ from tests.support import by_key, records, setting, tuples, write_files
 
 
 def test_run_folders_keep_folder_name_and_whole_text(spark, tmp_path):
-    write_files(tmp_path, {"a b+c/run.json": "{\n}\n", "a b+c/old/run.json": "1", "é/notes.txt": "x"})
+    texts = {"a b+c/run.json": "{\n}\n", "a b+c/old/run.json": "1", "é/notes.txt": "x"}
+    write_files(tmp_path, texts)
     found = files.read_run_folders(spark, f"{tmp_path}/*", "runner")
     assert tuples(found, "folder", "file_name", "body") == [
         ("a b+c", "old/run.json", "1"),

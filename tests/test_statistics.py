@@ -74,7 +74,8 @@ def test_t_tests_of_odd_samples(spark):
 
 def test_t_tests_of_the_sample_tables(spark, data_folder):
     tables = str(data_folder / "sf0.01")
-    check_t_tests(queries.function_t_test(spark, tables), sampled(read_table(spark, tables, "runs")))
+    runs = read_table(spark, tables, "runs")
+    check_t_tests(queries.function_t_test(spark, tables), sampled(runs))
 
 
 def many_runs(spark):

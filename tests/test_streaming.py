@@ -87,7 +87,8 @@ def test_an_earlier_line_takes_the_place_of_a_counted_sale(spark, output):
 
 def test_dropped_files_land_once_and_stay_where_they_are(spark, tmp_path, output):
     bucket = tmp_path / "drop"
-    for files in ({"a.json": '{"version": 1, "own": 2}', "b.json": "{"}, {"c/d.json": '{"version": 2}'}):
+    drops = [{"a.json": '{"version": 1, "own": 2}', "b.json": "{"}, {"c/d.json": '{"version": 2}'}]
+    for files in drops:
         write_files(bucket, files)
         landing.land_run_files(stream_run_folders(spark, str(bucket)), output).awaitTermination()
     assert by_key(landing.landed_runs(spark, output), "file_name", "attributes") == {
