@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runsheet.operators.joins import attach
 from runsheet.operators.slices import Slicing, slice_hot_groups
 
 
@@ -74,9 +73,8 @@ class _Walk:
         )
 
     def sliced_groups(self, rows: DataFrame, slicing: Slicing) -> DataFrame:
-        part_keys = ["_slice", *self.keys]
         sliced = slicing.sliced(rows)
-        part = Window.partitionBy(*part_keys).orderBy(*self.order)
+        part = Window.partitionBy("_slice", *self.keys).orderBy(*self.order)
         carried = F.col("_carried")
         results = {}
         for name in self.totals:
@@ -88,19 +86,20 @@ class _Walk:
             results[name] = F.when(opens_slice, carried[name]).otherwise(F.lag(name).over(part))
         # At most two slices border on a cut, so this table is bounded by `MOST_PIECES`.
         carries = F.broadcast(self._carries(sliced.where(slicing.is_cut())))
-        return attach(sliced, carries, part_keys).withColumns(results).drop("_slice", "_carried")
+        joined = sliced.join(carries, ["_slice", "_group"], "left")
+        return joined.withColumns(results).drop("_slice", "_group", "_carried")
 
     def _carries(self, sliced: DataFrame) -> DataFrame:
-        summaries = sliced.groupBy("_slice", *self.keys).agg(
+        summaries = sliced.groupBy("_slice", "_group").agg(
             *(F.sum(name).alias(name) for name in self.totals),
             *(F.min(name).alias(name) for name in self.least),
             *(F.max_by(name, F.struct(*self.order)).alias(name) for name in self.previous),
         )
-        group = Window.partitionBy(*self.keys).orderBy("_slice")
+        group = Window.partitionBy("_group").orderBy("_slice")
         earlier = group.rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(
             *(F.sum(name).over(earlier).alias(name) for name in self.totals),
             *(F.min(name).over(earlier).alias(name) for name in self.least),
             *(F.lag(name).over(group).alias(name) for name in self.previous),
         )
-        return summaries.select("_slice", *self.keys, carried.alias("_carried"))
+        return summaries.select("_slice", "_group", carried.alias("_carried"))

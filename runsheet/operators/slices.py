@@ -29,17 +29,18 @@ class Slicing:
     count: int
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`: how many cuts lie before the row, found by bisection."""
+        """Add `_group`, and as `_slice` how many cuts lie before the row, found by bisection."""
         rows, passed = with_evaluated(rows, _place=self.place, _passed=F.lit(0)), F.col("_passed")
         for stride in (2**power for power in reversed(range(self.count.bit_length()))):
             is_before = F.get(self.cuts, passed + (stride - 1)) < F.col("_place")
             rows = rows.withColumn("_passed", F.when(is_before, passed + stride).otherwise(passed))
-        return with_evaluated(rows, _slice=passed).drop("_place", "_passed")
+        rows = with_evaluated(rows, _group=F.col("_place.group"), _slice=passed)
+        return rows.drop("_place", "_passed")
 
     def is_cut(self) -> Column:
         """Whether a sliced row's group has a cut, which then borders on the row's slice."""
         before, after = (F.get(self.cuts, F.col("_slice") + side)["group"] for side in (-1, 0))
-        return (before == self.place["group"]) | (after == self.place["group"])
+        return (before == F.col("_group")) | (after == F.col("_group"))
 
 
 def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing | None:

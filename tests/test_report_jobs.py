@@ -1,6 +1,5 @@
 """What the report jobs leave on disk, and how they behave when run again."""
 
-import json
 from decimal import Decimal
 from pathlib import Path
 
