@@ -1,6 +1,7 @@
 """The experiment reports over a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runsheet.reports import (
     buckets,
@@ -21,7 +22,9 @@ from runsheet.sources.tables import read_spread, read_table
 def iteration_reports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the report of every sheet and return its category sections."""
     return iterations.write_iteration_reports(
-        _runs(spark, tables), _settings(spark, tables), output_folder(spark, output, "iterations")
+        _whole_runs(spark, tables),
+        _settings(spark, tables),
+        output_folder(spark, output, "iterations"),
     )
 
 
@@ -53,14 +56,12 @@ def pull_bucket_report(spark: SparkSession, tables: str, output: str | None = No
 
 def render_report_text(spark: SparkSession, tables: str) -> DataFrame:
     """The full report text of every sheet, as numbered lines."""
-    runs = read_spread(spark, tables, "runs")
-    return documents.iteration_report_lines(runs, _settings(spark, tables))
+    return documents.iteration_report_lines(_whole_runs(spark, tables), _settings(spark, tables))
 
 
 def render_combined_report_text(spark: SparkSession, tables: str) -> DataFrame:
     """The full text of every combined report, as numbered lines."""
-    runs = read_spread(spark, tables, "runs")
-    return documents.combined_report_lines(runs, _settings(spark, tables))
+    return documents.combined_report_lines(_whole_runs(spark, tables), _settings(spark, tables))
 
 
 def render_folder_report_text(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,7 +82,8 @@ def report_section_cells(spark: SparkSession, tables: str) -> DataFrame:
 
 def export_raw_results(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write each sheet's runs as CSV and JSON and return the CSV lines."""
-    return raw.export_raw_results(_runs(spark, tables), output_folder(spark, output, "export"))
+    output = output_folder(spark, output, "export")
+    return raw.export_raw_results(_whole_runs(spark, tables), output)
 
 
 def raw_runs_by_group(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -130,6 +132,11 @@ def _runs(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "runs")
 
 
+def _whole_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """For jobs that write out every column. Neighbouring runs, mostly of one sheet, stay so."""
+    return read_spread(spark, tables, "runs", F.shiftright("run_id", 8))
+
+
 def _files(spark: SparkSession, tables: str) -> DataFrame:
     return read_spread(spark, tables, "run_files")
 

@@ -18,11 +18,16 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 PIECES_PER_TASK = 8
 MOST_PIECES = 50_000
 
-# These only affect speed: results are the same in a session without them.
+# These only affect speed and space: results are the same in a session without them.
 TUNING = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.icu.caseMappings.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -67,13 +67,15 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_spread(spark: SparkSession, folder: str, name: str, *together: Column) -> DataFrame:
     """A table whose rows are costly to work on, dealt out to all cores if it is small.
 
-    Raw texts compress so well that a single row group can take minutes to parse. A table that
-    is large enough to give every core a split of its own is not shuffled.
+    Raw texts compress so well that a single row group can take minutes to parse. Rows that agree
+    in `together` go to one core. A table with a full split for every core is not shuffled.
     """
-    return _spread(read_table(spark, folder, name), folder, name)
+    table = read_table(spark, folder, name)
+    is_small = _is_small(spark, folder, name)
+    return table.repartition(task_count(spark), *together) if is_small else table
 
 
 def stream_table(
@@ -92,15 +94,9 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream takes a folder or a pattern. As a pattern, the name fits a single file too.
     stream = reader.options(**ANY_AGE).parquet(f"{folder}/{{{name}.parquet}}")
-    return _spread(stream, folder, name, spread_by) if spread_by else stream
-
-
-def _spread(rows: DataFrame, folder: str, name: str, ranges: Sequence[str] = ()) -> DataFrame:
-    spark = rows.sparkSession
-    cores = task_count(spark)
-    if Folder(spark, f"{folder}/{name}.parquet").size() >= cores * SPLIT_BYTES:
-        return rows
-    return rows.repartitionByRange(cores, *ranges) if ranges else rows.repartition(cores)
+    if spread_by and _is_small(spark, folder, name):
+        return stream.repartitionByRange(task_count(spark), *spread_by)
+    return stream
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -119,3 +115,7 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
             for field in StructType.fromDDL(SCHEMAS[name])
         ]
     )
+
+
+def _is_small(spark: SparkSession, folder: str, name: str) -> bool:
+    return Folder(spark, f"{folder}/{name}.parquet").size() < task_count(spark) * SPLIT_BYTES

@@ -60,6 +60,5 @@ def apply_order_batch(lines: DataFrame, batch_id: int, path: str) -> None:
         rivals = materialise(attach(before, contested, ORDER_IN_FILE, "left_semi"))
     winners = first_in_file(arrived.unionByName(rivals)).withColumn("orders", F.lit(1))
     withdrawn = rivals.withColumns({"orders": F.lit(-1)} | {name: -F.col(name) for name in AMOUNTS})
-    store.commit(
-        sales=sales(judged), totals=winners.unionByName(withdrawn), quarantine=bad_lines(judged)
-    )
+    changes = winners.unionByName(withdrawn).select(*TOTALS_KEY, "orders", *AMOUNTS)
+    store.commit(sales=sales(judged), totals=changes, quarantine=bad_lines(judged))

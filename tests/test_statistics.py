@@ -25,9 +25,10 @@ def welch(a, b):
         return None, None, None
     t = (statistics.mean(a) - statistics.mean(b)) / math.sqrt(sum(noises))
     df = sum(noises) ** 2 / sum(q * q / (len(sample) - 1) for q, sample in zip(noises, (a, b)))
-    angles = np.linspace(math.atan(abs(t) / math.sqrt(df)), math.pi / 2, 100_001)
+    # The steps shrink toward 0, where the integrand is steep for few degrees of freedom.
+    angles = math.atan2(math.sqrt(df), abs(t)) * np.linspace(0, 1, 200_001) ** 2
     scale = 2 * math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(math.pi)
-    tail = scale * np.trapezoid(np.cos(angles) ** (df - 1), angles)
+    tail = scale * np.trapezoid(np.sin(angles) ** (df - 1), angles)
     return t, df, tail if tail >= 1e-9 else 0
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from runsheet import catalog
-from runsheet.sinks.stores import Store
+from runsheet.sinks.stores import FAN_IN, Store
 from runsheet.sources.files import stream_run_folders
 from runsheet.streaming import containers, landing, orders, queries
 from tests.support import (
@@ -23,6 +23,8 @@ from tests.support import (
 )
 
 STREAMS = catalog.public_functions(queries)
+# Enough for a store to be compacted on the way.
+BATCHES = FAN_IN + 1
 STREAMED_TABLES = {"stream_land_run_files": "run_files", "stream_order_files": "order_csv_lines"}
 
 
@@ -37,7 +39,7 @@ def test_shuffled_batches_with_a_crash_in_between(
     (tmp_path / "experiments.parquet").symlink_to(f"{disturbed_tables}/experiments.parquet")
 
     def deliver(part):
-        pq.write_table(rows.take(order[part::3]), tmp_path / streamed / f"{part}.parquet")
+        pq.write_table(rows.take(order[part::BATCHES]), tmp_path / streamed / f"{part}.parquet")
         return STREAMS[name](spark, str(tmp_path), output)
 
     def commit_and_crash(store, **tables):
@@ -52,8 +54,9 @@ def test_shuffled_batches_with_a_crash_in_between(
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(Store, "commit", commit_and_crash)
             deliver(1)
+    *_, final = map(deliver, range(2, BATCHES))
     expected = sql_records(catalog.sql_statements()[name], disturbed_tables)
-    assert_same_records(records(deliver(2)), expected)
+    assert_same_records(records(final), expected)
 
 
 def test_a_late_run_bridges_two_sessions(spark, output):
