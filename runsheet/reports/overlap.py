@@ -19,7 +19,7 @@ def runtime_overlap(runs: DataFrame, experiments: DataFrame) -> DataFrame:
         .when(narrowing.isNotNull(), F.col("run_id").cast("string"))
     )
     grouped = attach(_timed(runs), filters, ["experiment_id"]).withColumn("peers", peer_group)
-    return overlaps(grouped, [*SHEET, "peers"], "run_id")
+    return overlaps(grouped, [*SHEET, "peers"], "run_id").drop(*SHEET, "peers")
 
 
 def runtime_overlap_all_runs(runs: DataFrame) -> DataFrame:

@@ -33,7 +33,9 @@ def combined_iteration_report(
 ) -> DataFrame:
     """Write one report over the iterations after warm-up and return its category sections."""
     return iterations.write_combined_reports(
-        _runs(spark, tables), _settings(spark, tables), output_folder(spark, output, "combined")
+        _whole_runs(spark, tables),
+        _settings(spark, tables),
+        output_folder(spark, output, "combined"),
     )
 
 

@@ -12,7 +12,7 @@ from runsheet.operators.ordered import numbered
 from runsheet.reports.categories import GROUP, by_category, category_columns
 from runsheet.session import concurrently, materialise
 from runsheet.sinks.folders import Folder
-from runsheet.sinks.keyed import write_keyed, write_lines
+from runsheet.sinks.keyed import find, write_keyed, write_lines
 from runsheet.sinks.plain import write_plain
 
 LISTABLE_CATEGORIES = ["cpuType", "newcontainer", "functionName", "containerID", "vmID", "uuid"]
@@ -74,15 +74,15 @@ def group_positions(members: DataFrame) -> DataFrame:
     """Number `runs_by_group`: a category's values as `group_no`, a value's runs as `position`."""
     section = [*SHEET, "category"]
     group = [*section, *VALUE_ORDER]
-    placed = materialise(numbered(members.select(*group, *ARRIVAL), group, ARRIVAL, "position"))
-    values = placed.where(F.col("position") == 1).select(*group)
-    groups = numbered(values, section, VALUE_ORDER, "group_no")
+    placed = numbered(members.select(*group, *ARRIVAL), group, ARRIVAL, "position")
+    values = members.select(*group)
+    groups = numbered(values.distinct(), section, VALUE_ORDER, "group_no", like=values)
     return attach(placed, groups, group).select("run_id", *GROUP, "group_no", "position")
 
 
 def write_runs_by_group(runs: DataFrame, experiments: DataFrame, output: str) -> DataFrame:
     """Publish the full runs in the order of their `group_positions`, and return those."""
-    members = runs_by_group(runs, experiments)
-    with Folder(runs.sparkSession, output).next_edition() as draft:
+    members, folder = runs_by_group(runs, experiments), Folder(runs.sparkSession, output)
+    with folder.next_edition() as draft:
         write_keyed(members, draft / "runs", [*SHEET, "category"], order=[*VALUE_ORDER, *ARRIVAL])
-    return group_positions(members)
+    return group_positions(find(folder.current() / "runs"))

@@ -27,7 +27,7 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
-    # PySpark has no file system API of its own, so these two reach for Hadoop's.
+    # PySpark has no file system API of its own, so this class reaches for Hadoop's.
     @cached_property
     def _hadoop(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -51,8 +51,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries directly inside."""
-        entries = self._files.listStatus(self._hadoop) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries]
+        if not self.exists():
+            return []
+        hadoop, arrays = self.spark._jvm.org.apache.hadoop, self.spark._jvm.java.util.Arrays
+        paths = hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._hadoop))
+        # A stream leaves thousands of editions, which would be slow to fetch one by one.
+        listing = hadoop.util.StringUtils.join("\0", arrays.asList(paths))
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def write_note(self, name: str, text: str) -> None:
         """Create a small text file inside."""

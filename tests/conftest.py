@@ -22,7 +22,8 @@ def spark():
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("runsheet-tests", "local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("runsheet-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

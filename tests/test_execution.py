@@ -2,13 +2,15 @@
 
 import bisect
 import math
+import os
 import re
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from runsheet.execution import calls, experiments, queries
 from runsheet.execution.chains import Chain
@@ -16,10 +18,11 @@ from runsheet.execution.scripts import Script
 from runsheet.execution.worker import Worker, call_batches
 from runsheet.plans.dealing import shuffled_plan
 from runsheet.plans.payloads import payload_list
+from runsheet.session import materialise
 from runsheet.sinks.folders import Folder
 from runsheet.sinks.plain import read_plain
 from runsheet.sources.tables import read_table
-from tests.support import records, table, tuples
+from tests.support import by_key, records, table, tuples
 
 
 def calcs(body, digits):
@@ -103,6 +106,18 @@ def test_whatever_a_function_returns_or_raises_is_recorded(spark):
     ]
 
 
+def test_a_worker_that_dies_loses_and_doubles_no_call(spark):
+    def function(payload):
+        if payload["n"] == "1500" and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return TaskContext.get().attemptNumber()
+
+    rows = table(spark, "payloads", *({"body": {"n": str(n)}} for n in range(4000)))
+    profiles = materialise(calls.profile_calls(rows, function, tasks=2))
+    attempts = by_key(profiles, "payload_id", "attributes.result")
+    assert Counter(attempts.values()) == {"0": 2000, "1": 2000}
+
+
 def test_payloads_are_read_from_a_sliced_batch():
     bodies = pa.array([{"a": "1"}, None, {"b": None, "c": "3"}], pa.map_(pa.string(), pa.string()))
     batch = pa.record_batch([bodies], ["body"]).slice(1)
