@@ -1,7 +1,7 @@
 """Cutting hot groups into slices of consecutive rows, so that many tasks can sort them.
 
 The cuts come from a sample whose size depends on the cluster and not on the data. Once drawn they
-are constants: a row's slice follows from the row alone, also in a task that is run again. A poor
+are stored: a row's slice follows from the row alone, also in a task that is run again. A poor
 sample makes slices uneven, but cannot change a result.
 """
 
@@ -10,15 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from runsheet.operators.rows import with_evaluated
-from runsheet.session import hot_group_rows, piece_rows, task_count
+from runsheet.session import hot_group_rows, materialise, piece_rows, task_count
 
 SAMPLES_PER_SLICE = 10
 
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
 
 @dataclass(frozen=True)
 class Slicing:
@@ -55,18 +52,15 @@ def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     step = min(SAMPLES_PER_SLICE, slice_rows)
 
     def ends_full_slice(sampled: Column, index: Column) -> Column:
-        return (index % step == 0) & (sampled["group"] == F.get("sample", index - step)["group"])
+        opening = F.get("sample", index - step)
+        return (index % step == 0) & (opening["group"] == sampled["group"]) & (opening != sampled)
 
     place = F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("order"))
-    places = rows.select(place.alias("place"))
-    cuts, count = (
-        places.sample(step / slice_rows, seed=0)
+    chosen = materialise(
+        rows.select(place.alias("place"))
+        .sample(step / slice_rows, seed=0)
         .agg(F.sort_array(F.collect_list("place")).alias("sample"))
-        .select(F.array_distinct(F.filter("sample", ends_full_slice)).alias("cuts"))
-        .select(F.to_json("cuts", _EXACT_JSON), F.size("cuts"))
-        .first()
+        .select(F.filter("sample", ends_full_slice).alias("cuts"))
     )
-    if not count:
-        return None
-    constant = F.from_json(F.lit(cuts), ArrayType(places.schema["place"].dataType), _EXACT_JSON)
-    return Slicing(place, F.sort_array(constant), count)
+    count = chosen.select(F.size("cuts")).first()[0]
+    return Slicing(place, chosen.scalar(), count) if count else None

@@ -16,7 +16,7 @@ OUTPUT_SHARDS = "spark.runsheet.outputShards"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 # The pieces of hot groups are hashed to tasks; several per task even out the collisions.
 PIECES_PER_TASK = 8
-MOST_PIECES = 50_000
+MOST_PIECES = 20_000
 
 # These only affect speed and space: results are the same in a session without them.
 TUNING = {

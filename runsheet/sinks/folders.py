@@ -13,6 +13,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_DIGITS = 8
+
 
 class Folder:
     """A path on any file system that Spark can reach. `folder / name` is a path inside it."""
@@ -49,16 +51,6 @@ class Folder:
         """The bytes in all files at or below the path."""
         return self._files.getContentSummary(self._hadoop).getLength() if self.exists() else 0
 
-    def names(self) -> list[str]:
-        """The names of the entries directly inside."""
-        if not self.exists():
-            return []
-        hadoop, arrays = self.spark._jvm.org.apache.hadoop, self.spark._jvm.java.util.Arrays
-        paths = hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._hadoop))
-        # A stream leaves thousands of editions, which would be slow to fetch one by one.
-        listing = hadoop.util.StringUtils.join("\0", arrays.asList(paths))
-        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
-
     def write_note(self, name: str, text: str) -> None:
         """Create a small text file inside."""
         with closing(self._files.create((self / name)._hadoop, False)) as stream:
@@ -97,7 +89,9 @@ class Folder:
 
     def last_edition_number(self) -> int:
         """The number of the newest edition; 0 if there is none."""
-        return max((int(name) for name in self.names() if name.isdecimal()), default=0)
+        # A stream leaves thousands of editions. Matches are sorted, so only the last is fetched.
+        editions = self._files.globStatus((self / ("[0-9]" * _DIGITS))._hadoop)
+        return int(editions[len(editions) - 1].getPath().getName()) if editions else 0
 
     def current(self) -> "Folder":
         """The newest edition."""
@@ -118,4 +112,4 @@ class Folder:
 
 
 def _edition_name(number: int) -> str:
-    return f"{number:06d}"
+    return str(number).zfill(_DIGITS)

@@ -73,7 +73,7 @@ def test_report_writes_the_text_of_a_folder(spark, files, output):
 
 def test_tabulated_folders_can_be_queried(spark, files, output):
     main(["tabulate", f"{files}/history/*", f"{files}/tables", "--settings", f"{files}/trial.json"])
-    main(["query", "runtime_statistics", f"{files}/tables/000001", "--output", output])
+    main(["query", "runtime_statistics", f"{files}/tables/00000001", "--output", output])
     result = read_plain(Folder(spark, f"{output}/result").current())
     assert tuples(result, "memory_setting", "p50") == [(256, 5.5)]
 

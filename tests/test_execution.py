@@ -5,7 +5,7 @@ import math
 import os
 import re
 import sys
-from collections import Counter, defaultdict
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
@@ -115,7 +115,8 @@ def test_a_worker_that_dies_loses_and_doubles_no_call(spark):
     rows = table(spark, "payloads", *({"body": {"n": str(n)}} for n in range(4000)))
     profiles = materialise(calls.profile_calls(rows, function, tasks=2))
     attempts = by_key(profiles, "payload_id", "attributes.result")
-    assert Counter(attempts.values()) == {"0": 2000, "1": 2000}
+    assert list(attempts) == list(range(1, 4001))
+    assert set(attempts.values()) == {"0", "1"}
 
 
 def test_payloads_are_read_from_a_sliced_batch():

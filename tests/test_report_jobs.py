@@ -1,5 +1,6 @@
 """What the report jobs leave on disk, and how they behave when run again."""
 
+import os
 from decimal import Decimal
 from pathlib import Path
 
@@ -66,11 +67,11 @@ def test_a_restart_writes_only_the_missing_parts(spark, runs, experiments, outpu
         iterations.write_iteration_reports(runs, experiments, output)
     folder = Folder(spark, output)
     assert folder.last_edition_number() == 0
-    (draft,) = folder.names()
+    (draft,) = os.listdir(output)
     finished = snapshot(folder / draft / "categories")
 
     iterations.write_iteration_reports(runs, experiments, output)
-    assert folder.names() == ["000001"]
+    assert os.listdir(output) == ["00000001"]
     assert snapshot(folder.current() / "categories") == finished
     assert find(folder.current() / "counts").count() == 2
 
