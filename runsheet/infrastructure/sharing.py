@@ -12,6 +12,7 @@ from runsheet.operators.joins import attach, member_pairs
 from runsheet.session import materialise
 
 KEY = ["kind", "key"]
+KINDS = ["container", "host"]
 
 
 def recycled_infrastructure(runs: DataFrame) -> DataFrame:
@@ -44,17 +45,27 @@ def recycled_infrastructure(runs: DataFrame) -> DataFrame:
 def shared_infrastructure_pairs(runs: DataFrame) -> DataFrame:
     """The pairs of experiments that share containers or hosts, and how many of each.
 
-    The result grows with the square of the experiments on one host. `shared_host_clusters`
-    answers whether experiments are independent with one row for each.
+    Keys that served exactly the same experiments form a *circle*, which is paired once for all of
+    them. The result still grows with the square of the experiments on one host;
+    `shared_host_clusters` tells whether experiments are independent with one row for each.
     """
     users = _users(runs).where(all_present("key"))
+    # 128 bits stand for a key's set of experiments, which is never gathered in one place.
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(n), "experiment_id")) for n in (1, 2)))
+    circles = (
+        users.groupBy(*KEY)
+        .agg(fingerprint.alias("circle"), F.count("*").alias("users"))
+        .where(F.col("users") > 1)
+    )
+    members = (
+        attach(users, circles, KEY, "inner")
+        .groupBy("circle", "experiment_id")
+        .agg(*(F.count_if(_is(kind)).alias(kind) for kind in KINDS))
+    )
     return (
-        member_pairs(users, KEY, "experiment_id")
+        member_pairs(members, ["circle"], "experiment_id")
         .groupBy(*(F.col(side)["experiment_id"].alias(f"experiment_{side}") for side in "ab"))
-        .agg(
-            F.count_if(_is("container")).alias("shared_containers"),
-            F.count_if(_is("host")).alias("shared_hosts"),
-        )
+        .agg(*(F.sum(F.col("a")[kind]).alias(f"shared_{kind}s") for kind in KINDS))
     )
 
 

@@ -54,13 +54,14 @@ def member_pairs(
     member, never raw runs. A group's pairs are cut into tiles of about `tile_members` squared,
     which are shuffled separately, so a large group is shared by all tasks.
     """
+    members = materialise(members)
     tiling = (
         members.groupBy(*keys)
         .count()
         .where(F.col("count") > 1)
         .select(*keys, F.ceil(F.col("count") / tile_members).alias("_bands"))
     )
-    banded = materialise(attach(members, tiling, keys, "inner"))
+    banded = attach(members, tiling, keys, "inner")
     summary = F.struct(*(name for name in members.columns if name not in keys))
     own_band = F.pmod(F.xxhash64(member), F.col("_bands"))
     every_band = F.explode(F.sequence(F.lit(0), F.col("_bands") - 1))
@@ -74,7 +75,7 @@ def member_pairs(
     )
     return (
         left.repartition(tasks, *tile)
-        .join(right.repartition(tasks, *tile), tile)
+        .join(right.repartition(tasks, *tile).hint("merge"), tile)
         .where(F.col("a")[member] < F.col("b")[member])
         .select(*keys, "a", "b")
     )
