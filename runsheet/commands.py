@@ -2,7 +2,9 @@
 
 import importlib
 import json
+import os
 import shlex
+import sys
 import time
 from collections.abc import Sequence
 from decimal import Decimal
@@ -172,7 +174,8 @@ def _overrides(assignments: Sequence[str]) -> dict[str, object]:
 
 
 def _imported(name: str) -> UserFunction:
-    """The function called module:name. Its module travels with the tasks."""
+    """The function called module:name, also from the working folder. It travels with the tasks."""
+    sys.path.append(os.getcwd())
     module_name, _, function_name = name.partition(":")
     module = importlib.import_module(module_name)
     cloudpickle.register_pickle_by_value(module)
