@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runsheet.functions.runs import all_present, succeeded
-from runsheet.operators.joins import attach
 from runsheet.operators.rows import first_per
+from runsheet.plans.settings import with_experiment
 
 
 def language_comparison(runs: DataFrame) -> DataFrame:
@@ -60,9 +60,8 @@ def _stage_means(runs: DataFrame, experiments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("runs"), F.sum("runtime").alias("runtime"))
     )
     workflow = F.array_join("function_names", ">").alias("workflow")
-    names = experiments.select("experiment_id", workflow)
     return (
-        attach(totals, names, ["experiment_id"], "inner")
+        with_experiment(totals, experiments, workflow, how="inner")
         .groupBy("workflow", *cell)
         .agg((F.sum("runtime") / F.sum("runs")).alias("mean"))
     )

@@ -18,8 +18,8 @@ from runsheet.ingest.run_files import (
     is_top_level,
     with_records,
 )
-from runsheet.operators.joins import attach
 from runsheet.operators.rows import union_per, with_evaluated
+from runsheet.plans.settings import with_experiment
 from runsheet.session import concurrently, materialise
 from runsheet.sinks.folders import Folder
 from runsheet.sinks.keyed import find, write_keyed
@@ -47,7 +47,7 @@ def import_folders(files: DataFrame, experiments: DataFrame, output: str) -> Dat
     parsed = with_records(files.where(F.col("source") == "runner"), is_json_file() & is_top_level())
     shown = F.map_filter("record", lambda key, _: ~is_listed(key, "ignore_from_all"))
     entries = materialise(
-        attach(parsed, experiments.select("experiment_id", "ignore_from_all"), ["experiment_id"])
+        with_experiment(parsed, experiments, "ignore_from_all")
         .withColumn("table_name", F.translate(F.substring_index("folder", "/", -1), "-", "_"))
         .select(*FOLDER, "table_name", "file_id", all_attributes(shown).alias("attributes"))
     )
@@ -104,7 +104,7 @@ def load_tagged_runs(files: DataFrame, experiments: DataFrame, output: str) -> D
     parsed = with_records(files.where(F.col("source") == "notebook"))
     tags = F.transform_values("tags", lambda _, value: string_literal(value))
     tagged = with_evaluated(
-        attach(parsed, experiments.select("experiment_id", "tags"), ["experiment_id"]),
+        with_experiment(parsed, experiments, "tags"),
         tagged=F.when(is_readable(), overlay("record", tags)),
     ).withColumn("record", F.col("tagged"))
     path = F.split("folder", "/")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from runsheet.functions.records import all_attributes, as_text, as_whole, parse_record
 from runsheet.functions.runs import cpu_label, latency
 from runsheet.ingest.run_files import attribute, is_readable
-from runsheet.operators.joins import attach
 from runsheet.operators.rows import with_evaluated
+from runsheet.plans.settings import with_experiment
 from runsheet.session import materialise
 from runsheet.sinks.stores import Store
 
@@ -41,7 +41,7 @@ def parse_responses(responses: DataFrame, experiments: DataFrame) -> DataFrame:
         "attributes": all_attributes(F.col("record")),
     }
     return (
-        attach(calls, experiments.select("experiment_id", "endpoint"), ["experiment_id"])
+        with_experiment(calls, experiments, "endpoint")
         .withColumns({"status": status} | {n: F.when(is_ok, v) for n, v in fields.items()})
         .withColumn("latency", latency())
         .drop("record")

@@ -75,22 +75,23 @@ def union_per(
     rows: DataFrame,
     keys: Sequence[str],
     lists: Mapping[str, Column],
-    totals: Mapping[str, Column] | None = None,
+    totals: Mapping[str, Column],
 ) -> DataFrame:
     """Per group, the sorted union of each of `lists` and the sum of each of `totals`.
 
     This is for lists of column names, which most rows of a group have in common. Equal lists are
     merged first, and only the different ones are taken apart.
     """
-    totals, index = totals or {}, F.col("_index")
+    index = F.col("_index")
     longest = F.greatest(*map(F.array_size, lists), F.lit(1))
     return (
         rows.groupBy(*keys, *(names.alias(column) for column, names in lists.items()))
-        .agg(F.count("*"), *(F.sum(amount).alias(name) for name, amount in totals.items()))
+        .agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
         .withColumn("_index", F.explode(F.sequence(F.lit(0), longest - 1)))
+        .withColumns({name: F.get(name, index) for name in lists})
         .groupBy(*keys)
         .agg(
-            *(F.sort_array(F.collect_set(F.get(name, index))).alias(name) for name in lists),
+            *(F.sort_array(F.collect_set(name)).alias(name) for name in lists),
             *(F.sum(F.when(index == 0, F.col(name))).alias(name) for name in totals),
         )
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsheet.functions.numbers import whole_quotient
+from runsheet.operators.joins import attach
 
 # What applies where an experiment file leaves a setting out.
 DEFAULTS = {
@@ -22,6 +23,16 @@ def with_defaults(experiments: DataFrame) -> DataFrame:
     return experiments.fillna(DEFAULTS)
 
 
+def with_experiment(
+    rows: DataFrame, experiments: DataFrame, *settings: Column | str, how: str = "left"
+) -> DataFrame:
+    """Add settings of each row's experiment. With how="inner", rows without one are dropped.
+
+    Ask for all settings at once: Spark cannot split a hot experiment between two such joins.
+    """
+    return attach(rows, experiments.select("experiment_id", *settings), ["experiment_id"], how)
+
+
 def has_threads() -> Column:
     """Whether there are threads, and at least one run for each."""
     return F.col("threads").between(1, F.col("total_runs"))

@@ -11,10 +11,11 @@ from runsheet.functions.runs import all_present
 from runsheet.ingest.run_files import FOLDER, is_json_file, is_readable, is_top_level, with_records
 from runsheet.operators.joins import attach
 from runsheet.operators.rows import with_evaluated
+from runsheet.plans.settings import with_experiment
 from runsheet.reports import layouts
 from runsheet.reports.categories import GROUP
 from runsheet.reports.groups import group_average, group_figures, group_items
-from runsheet.reports.screening import screened
+from runsheet.reports.screening import SCREENING, screened
 from runsheet.session import concurrently, materialise
 from runsheet.sinks.folders import Folder
 from runsheet.sinks.keyed import write_keyed, write_lines
@@ -92,9 +93,8 @@ def category_value_lists(files: DataFrame, experiments: DataFrame) -> DataFrame:
 def _categories(runs: DataFrame, folders: DataFrame, experiments: DataFrame) -> DataFrame:
     record = F.col("record")
     plain = {"attributes": scalar_attributes(record), "uuid": as_scalar(record["uuid"])}
-    kept = screened(
-        runs.withColumns(plain), experiments, FOLDER, order=["file_id"], attributes="attributes"
-    ).where("kept")
+    settled = with_experiment(runs.withColumns(plain), experiments, *SCREENING)
+    kept = screened(settled, FOLDER, order=["file_id"], attributes="attributes").where("kept")
     is_sum = F.col("is_sum")
     amount = F.when(is_sum, F.bround("total", 6).cast("decimal(38,6)")).otherwise(
         group_average().cast("decimal(38,6)")

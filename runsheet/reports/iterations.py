@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from runsheet.functions.runs import POOL, SHEET, all_present, host_in_iteration, latency, succeeded
 from runsheet.operators.joins import attach
-from runsheet.plans.settings import combines_sheets, with_defaults
+from runsheet.plans.settings import combines_sheets, with_defaults, with_experiment
 from runsheet.reports.categories import GROUP, averaged, by_category, category_columns, group_totals
-from runsheet.reports.screening import screened
+from runsheet.reports.screening import SCREENING, screened
 from runsheet.session import concurrently, materialise
 from runsheet.sinks.folders import Folder
 from runsheet.sinks.keyed import write_keyed
@@ -30,8 +30,8 @@ SHEET_CATEGORIES = [
 def sheet_runs(runs: DataFrame, experiments: DataFrame) -> DataFrame:
     """The screened successful runs of known experiments, with the `categories` these ask for."""
     wanted = F.array_intersect("output_groups", F.lit(SHEET_CATEGORIES)).alias("categories")
-    flagged = screened(runs.where(succeeded()), experiments, SHEET)
-    return attach(flagged, experiments.select("experiment_id", wanted), ["experiment_id"], "inner")
+    known = with_experiment(runs.where(succeeded()), experiments, wanted, *SCREENING, how="inner")
+    return screened(known, SHEET)
 
 
 def sheet_counts(runs: DataFrame) -> DataFrame:
@@ -47,18 +47,17 @@ def sheet_categories(runs: DataFrame) -> DataFrame:
     Where the platform names its containers, grouping by their stamp would say the same again,
     and is left out.
     """
-    named = runs.where(all_present("container_id")).select(*SHEET, F.lit(True).alias("named"))
-    kept = attach(runs.where("kept"), named.distinct(), SHEET)
-    redundant = (F.col("category") == "uuid") & all_present("named")
-    members = by_category(kept, category_columns(*SHEET_CATEGORIES), "categories").where(~redundant)
+    by_stamp, is_named = F.col("category") == "uuid", all_present("container_id")
+    members = by_category(runs.where("kept"), category_columns(*SHEET_CATEGORIES), "categories")
     totals = group_totals(
-        members,
+        members.where(~(by_stamp & is_named)),
         [*SHEET, *GROUP],
         runtime=F.col("runtime"),
         round_trip=F.col("round_trip_time"),
         latency=latency(),
     )
-    return averaged(totals)
+    redundant = runs.where(is_named).select(*SHEET, F.lit("uuid").alias("category")).distinct()
+    return averaged(attach(totals, redundant, [*SHEET, "category"], "left_anti"))
 
 
 def write_iteration_reports(runs: DataFrame, experiments: DataFrame, output: str) -> DataFrame:
@@ -84,12 +83,11 @@ def write_iteration_reports(runs: DataFrame, experiments: DataFrame, output: str
     return report
 
 
-def pooled_runs(runs: DataFrame, experiments: DataFrame) -> DataFrame:
-    """The successful runs after warm-up of the experiments that combine their sheets."""
+def pooled_runs(runs: DataFrame, experiments: DataFrame, *settings: str) -> DataFrame:
+    """The successful runs after warm-up of experiments that combine sheets, with `settings`."""
     combining = with_defaults(experiments).where(combines_sheets())
-    warmups = combining.select("experiment_id", "warmup_buffer")
     return (
-        attach(runs.where(succeeded()), warmups, ["experiment_id"], "inner")
+        with_experiment(runs.where(succeeded()), combining, "warmup_buffer", *settings, how="inner")
         .where(F.col("iteration") >= F.col("warmup_buffer"))
         .drop("warmup_buffer")
         .withColumn("vm_iteration", host_in_iteration())
@@ -110,7 +108,7 @@ def pool_categories(runs: DataFrame) -> DataFrame:
 
 def write_combined_reports(runs: DataFrame, experiments: DataFrame, output: str) -> DataFrame:
     """Publish `raw` and `categories` of all pools as a new edition; return the categories."""
-    pooled = screened(pooled_runs(runs, experiments), experiments, POOL)
+    pooled = screened(pooled_runs(runs, experiments, *SCREENING), POOL)
     with Folder(runs.sparkSession, output).next_edition() as draft:
         write_sorted(pooled, draft / "raw", SHEET)
         report = materialise(pool_categories(read_plain(draft / "raw")))

@@ -5,21 +5,23 @@ from pyspark.sql import functions as F
 
 from runsheet.functions.runs import SHEET, all_present, succeeded
 from runsheet.operators.intervals import overlaps
-from runsheet.operators.joins import attach
+from runsheet.plans.settings import with_experiment
+from runsheet.session import materialise
 
 
 def runtime_overlap(runs: DataFrame, experiments: DataFrame) -> DataFrame:
     """Each run's overlap with the runs of its sheet that agree with it in the overlap filter."""
     narrowing = F.col("overlap_filter")
-    filters = experiments.where(narrowing != "").select("experiment_id", "overlap_filter")
     # A filter on an attribute that runs do not have puts every run in a group of its own.
     peer_group = (
         F.when(narrowing == "functionName", F.col("function_name"))
         .when(narrowing == "vmID", F.col("vm_id"))
-        .when(narrowing.isNotNull(), F.col("run_id").cast("string"))
+        .when(narrowing != "", F.col("run_id").cast("string"))
     )
-    grouped = attach(_timed(runs), filters, ["experiment_id"]).withColumn("peers", peer_group)
-    return overlaps(grouped, [*SHEET, "peers"], "run_id").drop(*SHEET, "peers")
+    grouped = with_experiment(_timed(runs), experiments, "overlap_filter").select(
+        *SHEET, peer_group.alias("peers"), "run_id", "start_time", "end_time"
+    )
+    return overlaps(materialise(grouped), [*SHEET, "peers"], "run_id").drop(*SHEET, "peers")
 
 
 def runtime_overlap_all_runs(runs: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Taking stored report texts apart again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsheet.functions.text import MISSING
@@ -19,20 +19,20 @@ def section_lines(reports: DataFrame) -> DataFrame:
     Blank lines separate sections, and the first line names one. Where a name occurs again, as
     when two reports were pasted together, the last section counts.
     """
+
+    def named(chunk: Column, place: Column) -> Column:
+        name = F.replace(F.substring_index(chunk, "\n", 1), F.lit(":"))
+        return F.struct(name.alias("section"), place.alias("place"), chunk.alias("text"))
+
+    def is_last_of_name(section: Column, index: Column) -> Column:
+        return ~F.get("by_name", index + 1)["section"].eqNullSafe(section["section"])
+
     chunks = F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n\n")
-    sections = with_evaluated(reports, chunks=F.filter(chunks, lambda chunk: chunk.contains("\n")))
-    names = F.transform("chunks", lambda c: F.replace(F.substring_index(c, "\n", 1), F.lit(":")))
-    # Sorted by name and place, a section is the last of its name if another name follows it.
-    places = F.sort_array(
-        F.transform(names, lambda name, i: F.struct(name.alias("section"), i.alias("place")))
-    )
-    last_places = F.filter(
-        "places", lambda this, i: ~F.get("places", i + 1)["section"].eqNullSafe(this["section"])
-    )
-    rows = F.regexp_extract_all(F.get("chunks", F.col("place")), F.lit(r"\n([^\n,]*+,[^\n]*+)"), 1)
+    sections = F.transform(F.filter(chunks, lambda chunk: chunk.contains("\n")), named)
+    rows = F.regexp_extract_all("text", F.lit(r"\n([^\n,]*+,[^\n]*+)"), 1)
     return (
-        with_evaluated(sections, places=places)
-        .select("report_id", "chunks", F.inline(last_places))
+        with_evaluated(reports, by_name=F.sort_array(sections))
+        .select("report_id", F.inline(F.filter("by_name", is_last_of_name)))
         .select(*SECTION, F.posexplode(rows).alias("index", "line"))
         .select(
             *SECTION,

@@ -15,11 +15,10 @@ from runsheet.functions.runs import (
     succeeded,
 )
 from runsheet.functions.times import HOUR_MS, MINUTE_MS, period_start
-from runsheet.operators.joins import attach
 from runsheet.operators.rows import last_per
-from runsheet.plans.settings import with_defaults
+from runsheet.plans.settings import with_defaults, with_experiment
 from runsheet.reports.categories import GROUP, averaged, by_category, category_columns
-from runsheet.reports.screening import with_invalidated
+from runsheet.reports.screening import is_invalidated
 from runsheet.streaming.views import MergedView, StatefulView
 from runsheet.workflows.executions import stage_runs
 
@@ -38,7 +37,8 @@ def category_report(experiments: DataFrame) -> MergedView:
     }
 
     def prepare(runs: DataFrame) -> DataFrame:
-        valid = with_invalidated(runs.where(succeeded()), experiments).where(~F.col("invalidated"))
+        successful = with_experiment(runs.where(succeeded()), experiments, "invalidators")
+        valid = successful.where(~is_invalidated())
         return by_category(valid, category_columns(*LIVE_CATEGORIES)).select(
             *keys, *(amount.alias(name) for name, amount in amounts.items())
         )
@@ -61,10 +61,9 @@ def experiment_progress(experiments: DataFrame) -> StatefulView:
 
     def present(sheets: DataFrame) -> DataFrame:
         calls = F.col("total_runs").cast("bigint") * F.size("function_names")
-        plans = with_defaults(experiments).select("experiment_id", calls.alias("expected"))
         expected = F.col("expected")
         percent = F.when(expected > 0, quotient(F.col("finished") * 100, expected, 0))
-        return attach(sheets, plans, ["experiment_id"]).select(
+        return with_experiment(sheets, with_defaults(experiments), calls.alias("expected")).select(
             *SHEET,
             "finished",
             "failed",
@@ -100,7 +99,7 @@ def hourly_function_health() -> StatefulView:
 
 def workflow_completion(experiments: DataFrame) -> MergedView:
     """Each workflow execution with the stages that are still missing, and when it was complete."""
-    lengths = experiments.select("experiment_id", F.size("function_names").alias("length"))
+    length = F.size("function_names").alias("length")
 
     def prepare(runs: DataFrame) -> DataFrame:
         first_received = F.col("received_at").alias("first_received")
@@ -114,7 +113,7 @@ def workflow_completion(experiments: DataFrame) -> MergedView:
         complete = F.count("*") == F.col("length")
         missing = F.array_except(F.sequence(F.lit(0), last_stage), F.collect_list("stage"))
         return (
-            attach(stages, lengths, ["experiment_id"], "inner")
+            with_experiment(stages, experiments, length, how="inner")
             .where(F.col("stage").between(0, last_stage))
             .groupBy(*CHAIN, "length")
             .agg(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from runsheet.functions.maps import overlay_entries, without_nulls
 from runsheet.functions.runs import ARRIVAL, CHAIN, SLOT, all_present, is_cold, succeeded
-from runsheet.operators.joins import attach
 from runsheet.operators.ordered import scan
 from runsheet.operators.rows import first_per
+from runsheet.plans.settings import with_experiment
 
 
 def stage_runs(runs: DataFrame) -> DataFrame:
@@ -60,16 +60,14 @@ def stage_handoff_inputs(runs: DataFrame, experiments: DataFrame) -> DataFrame:
     outputs that the experiment's `transitions` hand over under a new name. If several outputs
     get the same new name, the one with the greatest key wins.
     """
-    passing = experiments.where("pass_payloads").select(
-        "experiment_id", _sources_by_new_key(F.col("transitions")).alias("sources")
-    )
-    key = ["experiment_id"]
-    steps = attach(stage_runs(runs), passing.select(*key), key, "left_semi")
+    sources = _sources_by_new_key(F.col("transitions")).alias("sources")
+    steps = stage_runs(runs).select(*SLOT, *ARRIVAL, "payload", "extras")
     chained = scan(
-        steps.select(*SLOT, *ARRIVAL, "payload", "extras"),
+        with_experiment(steps, experiments.where("pass_payloads"), sources, how="inner"),
         CHAIN,
         ["stage", *ARRIVAL],
         previous={"previous": F.col("extras")},
+        like=steps,
     )
     previous = F.col("previous")
     chosen = F.transform_values(
@@ -77,11 +75,7 @@ def stage_handoff_inputs(runs: DataFrame, experiments: DataFrame) -> DataFrame:
     )
     renamed = F.transform_values(without_nulls(chosen), lambda _, old_key: previous[old_key])
     inputs = overlay_entries(previous=previous, payload="payload", renamed="renamed")
-    return (
-        attach(chained, passing, key)
-        .withColumn("renamed", renamed)
-        .select("run_id", F.inline(inputs))
-    )
+    return chained.withColumn("renamed", renamed).select("run_id", F.inline(inputs))
 
 
 def _sources_by_new_key(transitions: Column) -> Column:
