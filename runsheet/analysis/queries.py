@@ -7,60 +7,104 @@ from runsheet.sources.tables import read_table, read_tables
 
 
 def cold_vs_warm(spark: SparkSession, tables: str) -> DataFrame:
-    """Mean times of cold and warm runs per CPU, with subtotals and a grand total."""
+    """Mean times of cold and warm runs per CPU, with subtotals and a grand total.
+
+    One row per level, CPU and kind of start. Splitting by CPU keeps faster hardware from being
+    mistaken for a warm container.
+    """
     return cold_starts.cold_vs_warm(read_table(spark, tables, "runs"))
 
 
 def function_cost(spark: SparkSession, tables: str) -> DataFrame:
-    """Gigabyte-seconds and dollars per function and memory size."""
+    """Gigabyte-seconds and dollars per function and memory size.
+
+    One row per function and memory size, with the price of a million such calls for comparing them.
+    """
     return cost.function_cost(read_table(spark, tables, "runs"))
 
 
 def memory_cpu_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """User, kernel and idle CPU time per function and memory size."""
+    """User, kernel and idle CPU time per function and memory size.
+
+    One row per function and memory size. Much idle time at a small size shows that the function is
+    being throttled.
+    """
     return memory.memory_cpu_profile(read_table(spark, tables, "runs"))
 
 
 def memory_sweep_speedup(spark: SparkSession, tables: str) -> DataFrame:
-    """Speed-up and cost along each memory sweep, marking the fastest and cheapest setting."""
+    """Speed-up and cost along each memory sweep, marking the fastest and cheapest setting.
+
+    One row per experiment and memory setting. More memory also buys CPU, so a larger setting can be
+    the cheaper one.
+    """
     return memory.memory_sweep_speedup(read_table(spark, tables, "runs"))
 
 
 def recommend_memory(spark: SparkSession, tables: str) -> DataFrame:
-    """The memory size that fits the CPU share each run used."""
+    """The memory size that fits the CPU share each run used.
+
+    One row per Python run on AWS Lambda, where the share of CPU that a memory size buys is known.
+    """
     return memory.recommend_memory(read_table(spark, tables, "runs"))
 
 
 def payload_scaling(spark: SparkSession, tables: str) -> DataFrame:
-    """Milliseconds per unit of work, per function, memory size and memory stress."""
+    """Milliseconds per unit of work, per function, memory size and memory stress.
+
+    One row per combination of these. The slope separates the cost of the work from the fixed cost
+    of a call.
+    """
     return memory.payload_scaling(read_table(spark, tables, "runs"))
 
 
 def runtime_statistics(spark: SparkSession, tables: str) -> DataFrame:
-    """Mean, spread and exact percentiles of runtime per experiment and memory setting."""
+    """Mean, spread and exact percentiles of runtime per experiment and memory setting.
+
+    One row per pool. The upper percentiles show the slow calls that a mean hides.
+    """
     return statistics.runtime_statistics(read_table(spark, tables, "runs"))
 
 
 def approx_latency_percentiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated median and tail latency per platform, function and kind of start."""
+    """Estimated median and tail latency per platform, function and kind of start.
+
+    One row per combination of these. Latency is the part of the round trip that was spent outside
+    the function.
+    """
     return statistics.approx_latency_percentiles(read_table(spark, tables, "runs"))
 
 
 def user_runtime_histogram(spark: SparkSession, tables: str) -> DataFrame:
-    """Each function's user runtime in ten bins of equal width."""
+    """Each function's user runtime in ten bins of equal width.
+
+    Ten rows per function, empty bins included. Several peaks point to different hardware or
+    payloads.
+    """
     return statistics.user_runtime_histogram(read_table(spark, tables, "runs"))
 
 
 def function_t_test(spark: SparkSession, tables: str) -> DataFrame:
-    """Welch's test between the runtimes of functions at the same memory size."""
+    """Welch's test between the runtimes of functions at the same memory size.
+
+    One row per memory size and pair of functions. A small p-value means that the difference is
+    unlikely to be chance.
+    """
     return statistics.function_t_test(read_table(spark, tables, "runs"))
 
 
 def language_comparison(spark: SparkSession, tables: str) -> DataFrame:
-    """The languages of each function, ranked by mean runtime."""
+    """The languages of each function, ranked by mean runtime.
+
+    One row per function, memory size, kind of start and language, with its slowdown against the
+    fastest.
+    """
     return languages.language_comparison(read_table(spark, tables, "runs"))
 
 
 def fastest_language_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """What a workflow would gain from using the fastest language at each stage."""
+    """What a workflow would gain from using the fastest language at each stage.
+
+    One row per workflow and memory size, beside the best language that was seen at all its stages.
+    """
     return languages.fastest_language_mix(*read_tables(spark, tables, "runs", "experiments"))

@@ -105,6 +105,6 @@ def _sheet_reports(calls: DataFrame) -> DataFrame:
     return calls.groupBy(*SHEET).agg(
         F.count("*").alias("calls"),
         F.count_if(is_ok).alias("successful"),
-        total(integer(F.col("attributes")["result"])).alias("result_sum"),
+        F.try_sum(F.zeroifnull(integer(F.col("attributes")["result"]))).alias("result_sum"),
         F.avg(F.when(is_ok, F.col("elapsed_ms"))).alias("avg_runtime"),
     )

@@ -11,7 +11,11 @@ from runsheet.sources.tables import read_table, read_tables
 
 
 def run_experiments(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Run every valid experiment, in list order, against a summing function; report each sheet."""
+    """Run every valid experiment, in list order, against a summing function; report each sheet.
+
+    One row per sheet, with its calls, successes and mean runtime. Given the same `output` again,
+    only the sheets that are missing there are run.
+    """
     settings, payloads = read_tables(spark, tables, "experiments", "payloads")
     output = output_folder(spark, output, "experiments")
     return experiments.run_experiments(
@@ -20,7 +24,11 @@ def run_experiments(spark: SparkSession, tables: str, output: str | None = None)
 
 
 def profile_function_calls(spark: SparkSession, tables: str) -> DataFrame:
-    """Count primes for every payload and return the profile of each call."""
+    """Count primes for every payload and return the profile of each call.
+
+    One row per payload, with wall and CPU time and the worker that made the call. A payload without
+    a usable `calcs` is marked as failed.
+    """
     profiles = calls.profile_calls(read_table(spark, tables, "payloads"), workloads.count_primes)
     return materialise(
         profiles.select(
@@ -40,7 +48,11 @@ def profile_function_calls(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_function_chain(spark: SparkSession, tables: str) -> DataFrame:
-    """Run a chain that skips and repeats stages for every payload, one row per call."""
+    """Run a chain that skips and repeats stages for every payload, one row per call.
+
+    It shows the path that a transition rule takes through a workflow. Payloads without a usable
+    `calcs` start no chain.
+    """
     sized = read_table(spark, tables, "payloads").where(work_size("body").isNotNull())
     steps = calls.run_chains(sized, workloads.HALVING_CHAIN)
     return materialise(
@@ -56,7 +68,11 @@ def run_function_chain(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_script_on_payloads(spark: SparkSession, tables: str) -> DataFrame:
-    """Hand every payload to an external script and return what it printed."""
+    """Hand every payload to an external script and return what it printed.
+
+    One row per readable payload. This is how code in any language is run and measured without
+    instrumenting it.
+    """
     readable = read_table(spark, tables, "payloads").where(all_present("body"))
     texts = ["name", "standard_output", "error_output"]
     return materialise(

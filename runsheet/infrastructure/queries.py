@@ -15,7 +15,11 @@ REPORT_TIME = int(datetime(2025, 3, 31, tzinfo=UTC).timestamp())
 def infrastructure_summary(
     spark: SparkSession, tables: str, output: str | None = None, report_time: int = REPORT_TIME
 ) -> DataFrame:
-    """Write all call log reports and return each experiment's summary line."""
+    """Write all call log reports and return each experiment's summary line.
+
+    One row per experiment, with its containers, hosts, mean times, spread of load and cost. The
+    keys it saves let the next session spot reuse.
+    """
     return call_log.write_infrastructure_report(
         read_spread(spark, tables, "call_log"),
         read_table(spark, tables, "saved_keys"),
@@ -25,84 +29,147 @@ def infrastructure_summary(
 
 
 def container_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Load and mean times of each container in the call log."""
+    """Load and mean times of each container in the call log.
+
+    One row per experiment and container. The distance from the mean load shows how evenly the
+    platform dealt out the calls.
+    """
     return call_log.container_report(materialise(_usage(spark, tables)))
 
 
 def host_report(spark: SparkSession, tables: str, report_time: int = REPORT_TIME) -> DataFrame:
-    """Load, uptime and mean times of each host in the call log."""
+    """Load, uptime and mean times of each host in the call log.
+
+    One row per experiment and host. A short uptime means that the platform started the host for
+    this load.
+    """
     return call_log.host_report(materialise(_usage(spark, tables)), report_time)
 
 
 def boot_time_host_report(
     spark: SparkSession, tables: str, report_time: int = REPORT_TIME
 ) -> DataFrame:
-    """The host report with hosts told apart by boot time, for platforms that hide their names."""
+    """The host report with hosts told apart by boot time, for platforms that hide their names.
+
+    One row per experiment and boot time. A host whose boot time wavers by a second appears more
+    than once.
+    """
     return call_log.host_report(materialise(_usage(spark, tables, "boot")), report_time)
 
 
 def cpu_type_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Calls and mean times of each CPU type in the call log."""
+    """Calls and mean times of each CPU type in the call log.
+
+    One row per experiment and CPU type. It shows how much of the variation in runtime is down to
+    hardware.
+    """
     return call_log.cpu_type_report(_usage(spark, tables))
 
 
 def tenancy_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Mean times in the call log by CPU type and number of calls on the host."""
+    """Mean times in the call log by CPU type and number of calls on the host.
+
+    One row per experiment, CPU type and tenancy. Times that rise with tenancy show that calls
+    compete for their host.
+    """
     return call_log.tenancy_profile(_usage(spark, tables))
 
 
 def session_key_reuse(spark: SparkSession, tables: str) -> DataFrame:
-    """Each container and host in the call log, and whether the session before had it too."""
+    """Each container and host in the call log, and whether the session before had it too.
+
+    One row per experiment and key. It names the infrastructure that `infrastructure_summary` counts
+    as recycled.
+    """
     return call_log.key_reuse(_usage(spark, tables), read_table(spark, tables, "saved_keys"))
 
 
 def cold_start_sequence(spark: SparkSession, tables: str) -> DataFrame:
-    """Each container's uses in order, checked against the cold start flag."""
+    """Each container's uses in order, checked against the cold start flag.
+
+    One row per invocation, with the pause before it. A flag that disagrees reveals lost records or
+    a stamp that was reused.
+    """
     return containers.cold_start_sequence(read_table(spark, tables, "runs"))
 
 
 def container_idle_gaps(spark: SparkSession, tables: str) -> DataFrame:
-    """Container reuses and their latency by length of the pause before them."""
+    """Container reuses and their latency by length of the pause before them.
+
+    One row per platform and whole minutes of pause. It tells how often a function has to be called
+    to stay warm.
+    """
     return containers.container_idle_gaps(read_table(spark, tables, "runs"))
 
 
 def host_steal_report(spark: SparkSession, tables: str) -> DataFrame:
-    """The CPU time stolen from each host."""
+    """The CPU time stolen from each host.
+
+    One row per host. Stolen time went to other tenants of the machine, and slows a function through
+    no fault of its own.
+    """
     return hosts.host_steal_report(read_table(spark, tables, "runs"))
 
 
 def host_contention_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """User runtime by the number of neighbours on the host."""
+    """User runtime by the number of neighbours on the host.
+
+    One row per function, memory size and number of calls that were running on the host when a call
+    began.
+    """
     return hosts.host_contention_profile(read_table(spark, tables, "runs"))
 
 
 def cpu_mix_by_region(spark: SparkSession, tables: str) -> DataFrame:
-    """Each CPU's daily share of a platform and region."""
+    """Each CPU's daily share of a platform and region.
+
+    One row per platform, region, day and CPU. A change in the mix explains runtimes that shift
+    while the code does not.
+    """
     return hosts.cpu_mix_by_region(read_table(spark, tables, "runs"))
 
 
 def approx_infrastructure_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated containers and hosts per platform, for each day and for all days."""
+    """Estimated containers and hosts per platform, for each day and for all days.
+
+    One row per platform and day, and one without a day. Sketches spare the shuffle of all keys that
+    exact counts would need.
+    """
     return hosts.approx_infrastructure_counts(read_table(spark, tables, "runs"))
 
 
 def concurrency_timeline(spark: SparkSession, tables: str) -> DataFrame:
-    """Starts, busy time and peak concurrency per function and minute."""
+    """Starts, busy time and peak concurrency per function and minute.
+
+    One row per function and UTC minute with activity. The peak is what counts against a platform's
+    concurrency limit.
+    """
     return concurrency.concurrency_timeline(read_table(spark, tables, "runs"))
 
 
 def recycled_infrastructure(spark: SparkSession, tables: str) -> DataFrame:
-    """The containers and hosts that each experiment took over from another."""
+    """The containers and hosts that each experiment took over from another.
+
+    One row per experiment. One that inherits warm containers sees fewer cold starts than it would
+    alone.
+    """
     return sharing.recycled_infrastructure(read_table(spark, tables, "runs"))
 
 
 def shared_infrastructure_pairs(spark: SparkSession, tables: str) -> DataFrame:
-    """Which experiments have containers or hosts in common."""
+    """Which experiments have containers or hosts in common.
+
+    One row per such pair, with the number of each. These are the experiments that may have
+    disturbed one another.
+    """
     return sharing.shared_infrastructure_pairs(read_table(spark, tables, "runs"))
 
 
 def shared_host_clusters(spark: SparkSession, tables: str) -> DataFrame:
-    """Clusters of experiments that common containers or hosts connect."""
+    """Clusters of experiments that common containers or hosts connect.
+
+    One row per experiment. Only experiments in different clusters are independent measurements.
+    """
     return sharing.shared_host_clusters(read_table(spark, tables, "runs"))
 
 

@@ -10,7 +10,11 @@ from runsheet.sources.tables import read_spread, read_table
 
 
 def collect_responses(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store client replies as runs or in a quarantine, and return the outcome of each call."""
+    """Store client replies as runs or in a quarantine, and return the outcome of each call.
+
+    One row per call. Clients wrap a function's record in output of their own, and failures come
+    back as errors or torn text; this separates the three.
+    """
     return responses.collect_responses(
         read_spread(spark, tables, "responses"),
         read_table(spark, tables, "experiments"),
@@ -19,17 +23,29 @@ def collect_responses(spark: SparkSession, tables: str, output: str | None = Non
 
 
 def audit_run_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Quarantine unusable result files and return each file's status and original."""
+    """Quarantine unusable result files and return each file's status and original.
+
+    One row per file. It explains why a report counts fewer runs than a folder has files, and finds
+    runs that were saved twice.
+    """
     return run_files.audit_files(_files(spark, tables), output_folder(spark, output, "audit"))
 
 
 def attribute_catalog(spark: SparkSession, tables: str) -> DataFrame:
-    """The attributes in each language's records, and which of them are numeric."""
+    """The attributes in each language's records, and which of them are numeric.
+
+    One row per language and attribute, with the kinds of value found. Use it to choose what a
+    report should group by, average or ignore.
+    """
     return run_files.attribute_catalog(_files(spark, tables))
 
 
 def normalise_run_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write the records of all languages to one typed table, and return its typed columns."""
+    """Write the records of all languages to one typed table, and return its typed columns.
+
+    One row per record with a version. Languages differ in attribute names and CPU units, and cannot
+    be compared before this step.
+    """
     output = output_folder(spark, output, "normalised")
     records = normalise.write_normalised_records(_files(spark, tables), output)
     return records.select(
@@ -48,7 +64,11 @@ def normalise_run_records(spark: SparkSession, tables: str, output: str | None =
 
 
 def build_run_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write and return the run files as a runs table, which every analysis can then read."""
+    """Write and return the run files as a runs table, which every analysis can then read.
+
+    One row per readable JSON file. CPU times stay in the unit of their language, as the runs table
+    has them.
+    """
     return run_table.write_run_table(
         _files(spark, tables),
         read_table(spark, tables, "experiments"),
@@ -59,7 +79,11 @@ def build_run_table(spark: SparkSession, tables: str, output: str | None = None)
 def import_experiment_folders(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Import each runner folder as a table of raw runs, and return the catalog of tables."""
+    """Import each runner folder as a table of raw runs, and return the catalog of tables.
+
+    One row per folder with runs. Each table can then be loaded alone, with a column per attribute,
+    for work in a notebook.
+    """
     return folders.import_folders(
         _files(spark, tables),
         read_table(spark, tables, "experiments"),
@@ -68,7 +92,11 @@ def import_experiment_folders(
 
 
 def load_tagged_runs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Load the runs that notebooks saved, with their tags, round trip time and latency."""
+    """Load the runs that notebooks saved, with their tags, round trip time and latency.
+
+    One row per readable file. Tags label the runs of an experiment, so that several can be compared
+    in one table.
+    """
     runs = folders.load_tagged_runs(
         _files(spark, tables),
         read_table(spark, tables, "experiments"),
@@ -80,7 +108,11 @@ def load_tagged_runs(spark: SparkSession, tables: str, output: str | None = None
 def upsert_run_store(
     spark: SparkSession, tables: str, output: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """Merge all runs into a store with one record per call slot, and return what it holds."""
+    """Merge all runs into a store with one record per call slot, and return what it holds.
+
+    One row per slot, with the record received last and the number of deliveries. Retries and
+    repeats would otherwise be counted as calls.
+    """
     output = output_folder(spark, output, "run-store")
     for batch in arrival_batches(read_table(spark, tables, "runs"), "received_at", batches):
         upserts.upsert_runs(batch, output)
@@ -91,7 +123,11 @@ def upsert_run_store(
 def merge_result_folders(
     spark: SparkSession, tables: str, output: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """Merge each experiment's folders into a store with one file per name, and list the files."""
+    """Merge each experiment's folders into a store with one file per name, and list the files.
+
+    One row per experiment and file name. The newest readable file wins, so a broken copy never
+    replaces a good one.
+    """
     output = output_folder(spark, output, "result-store")
     for batch in arrival_batches(_files(spark, tables), "modified_at", batches):
         upserts.merge_result_files(batch, output)

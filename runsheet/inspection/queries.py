@@ -8,54 +8,92 @@ from runsheet.sources.tables import read_spread, read_table
 
 
 def inspect_invocations(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write a JSON metrics record for each probe and return its main figures."""
+    """Write a JSON metrics record for each probe and return its main figures.
+
+    One row per probe. It gives invocations that only collected raw readings the record that an
+    instrumented function would have returned.
+    """
     return invocations.write_invocation_records(
         _probes(spark, tables), _snapshots(spark, tables), output_folder(spark, output, "records")
     )
 
 
 def invocation_time_spans(spark: SparkSession, tables: str) -> DataFrame:
-    """Each probe's time in the framework, in user code and up to the user's own marks."""
+    """Each probe's time in the framework, in user code and up to the user's own marks.
+
+    One row per probe and span whose two ends were recorded. It shows how much of the runtime is the
+    cost of measuring.
+    """
     return invocations.invocation_time_spans(_probes(spark, tables))
 
 
 def page_fault_deltas(spark: SparkSession, tables: str) -> DataFrame:
-    """The page faults during each probe."""
+    """The page faults during each probe.
+
+    One row per probe, with a status that says why figures are missing. Many faults point to a
+    function that is short of memory.
+    """
     return invocations.page_fault_deltas(_probes(spark, tables), _snapshots(spark, tables))
 
 
 def classify_platform(spark: SparkSession, tables: str) -> DataFrame:
-    """The platform, function, container and host of each probe."""
+    """The platform, function, container and host of each probe.
+
+    One row per probe. Platforms do not name themselves, so they are recognised by the environment
+    variables that they set.
+    """
     return platforms.classify_platform(_probes(spark, tables), _snapshots(spark, tables))
 
 
 def parse_cpu_polls(spark: SparkSession, tables: str) -> DataFrame:
-    """The CPU counters of each poll in ms, per core and in total."""
+    """The CPU counters of each poll in ms, per core and in total.
+
+    One row per probe, poll and core. Ticks are converted at the probe's own rate, so that machines
+    can be compared.
+    """
     return polls.parse_cpu_polls(_snapshots(spark, tables), _probes(spark, tables))
 
 
 def cpu_poll_intervals(spark: SparkSession, tables: str) -> DataFrame:
-    """CPU use from one poll of a probe to the next."""
+    """CPU use from one poll of a probe to the next.
+
+    One row per usable poll that has an earlier one. It shows when during a call the CPU was busy,
+    which totals hide.
+    """
     return polls.cpu_poll_intervals(_snapshots(spark, tables), _probes(spark, tables))
 
 
 def embedded_poll_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """CPU deltas and peak use from the polls inside saved run records."""
+    """CPU deltas and peak use from the polls inside saved run records.
+
+    One row per file with polls. Records made with polling carry the series in place of the usual
+    CPU deltas, which are recovered here.
+    """
     return polls.embedded_poll_profile(read_spread(spark, tables, "run_files"))
 
 
 def cpu_core_facts(spark: SparkSession, tables: str) -> DataFrame:
-    """The architecture, CPU model and core count behind each probe."""
+    """The architecture, CPU model and core count behind each probe.
+
+    One row per probe whose CPU description has a complete core. The same function may land on
+    different hardware from call to call.
+    """
     return cpus.cpu_core_facts(_snapshots(spark, tables))
 
 
 def cpu_core_records(spark: SparkSession, tables: str) -> DataFrame:
-    """Every core behind each probe, with its clock, cache, features and bugs."""
+    """Every core behind each probe, with its clock, cache, features and bugs.
+
+    One row per probe and complete core record, for a closer look than `cpu_core_facts` gives.
+    """
     return cpus.cpu_core_records(_snapshots(spark, tables))
 
 
 def cpu_flag_inventory(spark: SparkSession, tables: str) -> DataFrame:
-    """The features of each kind of CPU, counted in cores and probes."""
+    """The features of each kind of CPU, counted in cores and probes.
+
+    One row per CPU type, model and flag. It tells which instruction sets a function can count on.
+    """
     return cpus.cpu_flag_inventory(_snapshots(spark, tables))
 
 

@@ -12,7 +12,11 @@ from runsheet.sources.tables import read_table
 
 
 def fit_runtime_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Predict the runtime of single runs from their CPU times."""
+    """Predict the runtime of single runs from their CPU times.
+
+    One row per held-out run. The coefficients are saved, so that runs can be scored later without
+    fitting again.
+    """
     runs = read_table(spark, tables, "runs")
     return cpu_accounting.fit_runtime_model(runs, output_folder(spark, output, "runtime-model"))
 
@@ -20,7 +24,11 @@ def fit_runtime_model(spark: SparkSession, tables: str, output: str | None = Non
 def predict_runtime_across_memory(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Predict mean runtime at memory sizes that a workload did not run with."""
+    """Predict mean runtime at memory sizes that a workload did not run with.
+
+    One row per held-out workload and memory size. A good prediction saves running a whole memory
+    sweep.
+    """
     predictions = configurations.runtime_across_memory(read_table(spark, tables, "runs"))
     return publish_accuracy(predictions, output_folder(spark, output, "memory-model"))
 
@@ -28,12 +36,19 @@ def predict_runtime_across_memory(
 def predict_runtime_across_cpus(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Predict mean runtime on CPUs that a workload did not run on."""
+    """Predict mean runtime on CPUs that a workload did not run on.
+
+    One row per held-out workload and CPU. A platform picks the hardware, so not every kind can be
+    measured.
+    """
     predictions = configurations.runtime_across_cpus(read_table(spark, tables, "runs"))
     return publish_accuracy(predictions, output_folder(spark, output, "cpu-model"))
 
 
 def predict_workload_cost(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Predict what a million calls cost in experiments that the model has not seen."""
+    """Predict what a million calls cost in experiments that the model has not seen.
+
+    One row per held-out experiment and configuration. It prices a deployment before it is made.
+    """
     predictions = configurations.workload_cost(read_table(spark, tables, "runs"))
     return publish_accuracy(predictions, output_folder(spark, output, "cost-model"))

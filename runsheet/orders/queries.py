@@ -10,12 +10,20 @@ from runsheet.sources.tables import read_spread
 
 
 def validate_order_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each order file is free of faults, and its first one if not."""
+    """Whether each order file is free of faults, and its first one if not.
+
+    One row per file, with its numbers of headers, sales, bad lines and repeated orders, so that a
+    faulty export can be sent back.
+    """
     return jobs.validate_order_files(_lines(spark, tables))
 
 
 def transform_order_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write a transformed copy of each order file and return its sales."""
+    """Write a transformed copy of each order file and return its sales.
+
+    One row per file and order, from its first line, with the priority spelled out, the days until
+    shipping and the gross margin.
+    """
     sales = jobs.transform_order_files(_lines(spark, tables), output_folder(spark, output, "sales"))
     return sales.select(
         "file_name",
@@ -37,7 +45,11 @@ def transform_order_files(spark: SparkSession, tables: str, output: str | None =
 def merge_order_files(
     spark: SparkSession, tables: str, output: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """Merge all order files into a store with one sale per order, and return what it holds."""
+    """Merge all order files into a store with one sale per order, and return what it holds.
+
+    One row per order over all files. The sale that was uploaded first stays; later amendments do
+    not replace it.
+    """
     output = output_folder(spark, output, "order-store")
     for batch in arrival_batches(_lines(spark, tables), "uploaded_at", batches):
         jobs.merge_order_batch(batch, output)

@@ -10,25 +10,41 @@ from runsheet.sources.tables import read_table, read_tables
 
 
 def validate_experiments(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each experiment can run, and how many sheets and calls it makes."""
+    """Whether each experiment can run, and how many sheets and calls it makes.
+
+    One row per experiment, after defaults are filled in. Run it before spending calls on settings
+    that cannot work, such as more threads than runs.
+    """
     return settings.validate_experiments(read_table(spark, tables, "experiments"))
 
 
 def prepare_payloads(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write and return each experiment's payloads after inheritance, key by key."""
+    """Write and return each experiment's payloads after inheritance, key by key.
+
+    One row per experiment, position and key, with the source whose value won. This shows what a
+    function will be sent when list, folder and parent payloads disagree.
+    """
     experiments, payloads = read_tables(spark, tables, "experiments", "payloads")
     return write_prepared_payloads(experiments, payloads, output_folder(spark, output, "payloads"))
 
 
 def plan_runs(spark: SparkSession, tables: str) -> DataFrame:
-    """The payload, and its amount of work, for each thread and run in list order."""
+    """The payload, and its amount of work, for each thread and run in list order.
+
+    One row per experiment, thread and run. Every thread makes equally many calls, so runs that are
+    left over are not planned.
+    """
     experiments, payloads = read_tables(spark, tables, "experiments", "payloads")
     plan = dealing.ordered_plan(experiments, payload_list(payloads))
     return plan.withColumn("calcs", F.col("payload")["calcs"]).drop("payload")
 
 
 def shuffle_run_plan(spark: SparkSession, tables: str) -> DataFrame:
-    """The payload for each thread and run of the experiments that shuffle them."""
+    """The payload for each thread and run of the experiments that shuffle them.
+
+    One row per experiment, thread and run. Shuffling keeps the order of payloads from biasing the
+    results, and the seed makes the deal repeatable.
+    """
     experiments, payloads = read_tables(spark, tables, "experiments", "payloads")
     plan = dealing.shuffled_plan(experiments.where("shuffle_payloads"), payload_list(payloads))
     return plan.drop("payload")

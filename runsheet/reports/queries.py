@@ -20,7 +20,11 @@ from runsheet.sources.tables import read_spread, read_table
 
 
 def iteration_reports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write the report of every sheet and return its category sections."""
+    """Write the report of every sheet and return its category sections.
+
+    One row per sheet, category and value, over the runs that the experiment's filters keep. This is
+    the summary that an experiment is run for.
+    """
     return iterations.write_iteration_reports(
         _whole_runs(spark, tables),
         _settings(spark, tables),
@@ -31,7 +35,11 @@ def iteration_reports(spark: SparkSession, tables: str, output: str | None = Non
 def combined_iteration_report(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Write one report over the iterations after warm-up and return its category sections."""
+    """Write one report over the iterations after warm-up and return its category sections.
+
+    One row per pool, category and value. Pooling gives larger samples, and hosts are told apart by
+    iteration because their runs never met.
+    """
     return iterations.write_combined_reports(
         _whole_runs(spark, tables),
         _settings(spark, tables),
@@ -40,93 +48,159 @@ def combined_iteration_report(
 
 
 def compile_folder_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write a report for each folder of run files and return its sums and averages."""
+    """Write a report for each folder of run files and return its sums and averages.
+
+    One row per folder, group and numeric attribute. Saved runs can thus be reported on with new
+    settings, without calling the function again.
+    """
     return folders.write_folder_reports(
         _files(spark, tables), _settings(spark, tables), output_folder(spark, output, "folders")
     )
 
 
 def category_value_lists(spark: SparkSession, tables: str) -> DataFrame:
-    """The values that listed attributes take in each group of each folder."""
+    """The values that listed attributes take in each group of each folder.
+
+    One row per folder, group and attribute. This is for attributes that cannot be averaged, such as
+    the CPU types behind the cold starts.
+    """
     return folders.category_value_lists(_files(spark, tables), _settings(spark, tables))
 
 
 def pull_bucket_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Copy new bucket objects, write a report for each bucket and return its sections."""
+    """Copy new bucket objects, write a report for each bucket and return its sections.
+
+    One row per bucket, category and value. Asynchronous calls return nothing to their caller, so
+    their records have to be fetched.
+    """
     return buckets.pull_and_report(_files(spark, tables), output_folder(spark, output, "buckets"))
 
 
 def render_report_text(spark: SparkSession, tables: str) -> DataFrame:
-    """The full report text of every sheet, as numbered lines."""
+    """The full report text of every sheet, as numbered lines.
+
+    One row per sheet and line: the preamble, raw runs, counts, a table for each category, and the
+    raw runs of the groups that are shown in full.
+    """
     return documents.iteration_report_lines(_whole_runs(spark, tables), _settings(spark, tables))
 
 
 def render_combined_report_text(spark: SparkSession, tables: str) -> DataFrame:
-    """The full text of every combined report, as numbered lines."""
+    """The full text of every combined report, as numbered lines.
+
+    One row per pool and line, laid out as in `render_report_text`.
+    """
     return documents.combined_report_lines(_whole_runs(spark, tables), _settings(spark, tables))
 
 
 def render_folder_report_text(spark: SparkSession, tables: str) -> DataFrame:
-    """The full report text of every result folder and bucket, as numbered lines."""
+    """The full report text of every result folder and bucket, as numbered lines.
+
+    One row per folder and line, laid out as in `render_report_text`, over whatever attributes the
+    files have.
+    """
     return documents.folder_report_lines(_files(spark, tables), _settings(spark, tables))
 
 
 def split_report_sections(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write each section of the stored report texts as CSV and return the lines."""
+    """Write each section of the stored report texts as CSV and return the lines.
+
+    One row per report, section and CSV line. A report holds several tables in one text, which tools
+    that expect one table cannot load.
+    """
     reports = read_spread(spark, tables, "reports")
     return sections.split_reports(reports, output_folder(spark, output, "sections"))
 
 
 def report_section_cells(spark: SparkSession, tables: str) -> DataFrame:
-    """Every cell of the stored report texts, under its section and heading."""
+    """Every cell of the stored report texts, under its section and heading.
+
+    One row per cell. This makes the figures of earlier sessions available when only their reports
+    were kept.
+    """
     return sections.section_cells(read_spread(spark, tables, "reports"))
 
 
 def export_raw_results(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write each sheet's runs as CSV and JSON and return the CSV lines."""
+    """Write each sheet's runs as CSV and JSON and return the CSV lines.
+
+    One row per successful run, numbered within its sheet in order of arrival. The lines need no
+    quoting, so the simplest tools can read them.
+    """
     output = output_folder(spark, output, "export")
     return raw.export_raw_results(_whole_runs(spark, tables), output)
 
 
 def raw_runs_by_group(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write the runs of the groups that are to be shown in full and return their places."""
+    """Write the runs of the groups that are to be shown in full and return their places.
+
+    One row per run and category. It lets a reader go from a surprising average to the runs behind
+    it.
+    """
     return raw.write_runs_by_group(
         _runs(spark, tables), _settings(spark, tables), output_folder(spark, output, "groups")
     )
 
 
 def screen_runs(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each run counts in its sheet's categories, with the reasons if not."""
+    """Whether each run counts in its sheet's categories, with the reasons if not.
+
+    One row per run. A run is left out if it failed, has a value that the experiment rules out, or
+    repeats a container that is to count once.
+    """
     return screening.screen_runs(_runs(spark, tables), _settings(spark, tables))
 
 
 def runtime_overlap(spark: SparkSession, tables: str) -> DataFrame:
-    """Each run's overlap in time with its peers in the sheet."""
+    """Each run's overlap in time with its peers in the sheet.
+
+    One row per timed run; overlapping n others throughout scores n. It shows whether calls that
+    were sent together really ran together.
+    """
     return overlap.runtime_overlap(_runs(spark, tables), _settings(spark, tables))
 
 
 def runtime_overlap_all_runs(spark: SparkSession, tables: str) -> DataFrame:
-    """Each run's overlap in time with all other runs."""
+    """Each run's overlap in time with all other runs.
+
+    One row per timed run. It shows the whole load that a run competed with, including that of other
+    experiments.
+    """
     return overlap.runtime_overlap_all_runs(_runs(spark, tables))
 
 
 def vm_tenancy_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """Each run's host CPU and number of tenants, in its iteration and over all."""
+    """Each run's host CPU and number of tenants, in its iteration and over all.
+
+    One row per run on a known host. Runs with the same label met the same hardware and crowding,
+    and can be compared fairly.
+    """
     return tenancy.vm_tenancy_labels(_runs(spark, tables))
 
 
 def tenancy_category_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Mean times of each sheet's kept runs by host CPU and number of tenants."""
+    """Mean times of each sheet's kept runs by host CPU and number of tenants.
+
+    One row per sheet and tenancy label. It shows what sharing a host costs.
+    """
     return tenancy.tenancy_category_report(_runs(spark, tables), _settings(spark, tables))
 
 
 def custom_attribute_report(spark: SparkSession, tables: str) -> DataFrame:
-    """A summary of every attribute that a function adds to its records."""
+    """A summary of every attribute that a function adds to its records.
+
+    One row per function and attribute, with figures over the values that are numbers. No attribute
+    has to be declared first.
+    """
     return extras.custom_attribute_report(_runs(spark, tables))
 
 
 def error_attribute_report(spark: SparkSession, tables: str) -> DataFrame:
-    """The errors of each experiment and their share of its runs."""
+    """The errors of each experiment and their share of its runs.
+
+    One row per experiment, error attribute and message, with when it was first and last seen. A
+    large share casts doubt on the other reports.
+    """
     return extras.error_attribute_report(_runs(spark, tables))
 
 

@@ -12,7 +12,11 @@ from runsheet.streaming.views import MergedView, StatefulView
 
 
 def stream_land_run_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Land each run that is dropped into a bucket exactly once in a typed table."""
+    """Land each run that is dropped into a bucket exactly once in a typed table.
+
+    One row per landed run. Landing turns many tiny files into a table by day that is cheap to
+    query.
+    """
     output = output_folder(spark, output, "landed")
     files = stream_table(spark, tables, "run_files", spread_by=["modified_at", "file_id"])
     landing.land_run_files(files, output).awaitTermination()
@@ -22,7 +26,11 @@ def stream_land_run_files(spark: SparkSession, tables: str, output: str | None =
 
 
 def stream_order_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Transform arriving order files and keep totals per file and priority."""
+    """Transform arriving order files and keep totals per file and priority.
+
+    One row per file and priority. Each order counts once per file, however the file's lines are
+    spread over batches.
+    """
     output = output_folder(spark, output, "order-stream")
     lines = stream_table(spark, tables, "order_csv_lines", spread_by=["file_name", "line_no"])
     orders.stream_order_files(lines, output).awaitTermination()
@@ -32,28 +40,43 @@ def stream_order_files(spark: SparkSession, tables: str, output: str | None = No
 def stream_first_container_use(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the first run of each container in each sheet."""
+    """Keep the first run of each container in each sheet.
+
+    One row per sheet and container, with the number of runs dropped. A run that turns up late can
+    still take first place.
+    """
     return _caught_up(containers.first_container_use(), spark, tables, output)
 
 
 def stream_container_registry(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Keep a registry of all containers with their first and last use."""
+    """Keep a registry of all containers with their first and last use.
+
+    One row per container, with its uses, cold starts and host, and whether it served several
+    experiments.
+    """
     return _caught_up(containers.container_registry(), spark, tables, output)
 
 
 def stream_container_sessions(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Keep each container's spells of activity between pauses of five minutes."""
+    """Keep each container's spells of activity between pauses of five minutes.
+
+    One row per container and spell. A late run may join two spells into one.
+    """
     return _caught_up(containers.container_sessions(), spark, tables, output)
 
 
 def stream_category_report(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Keep each experiment's grouped report current."""
+    """Keep each experiment's grouped report current.
+
+    One row per experiment, category and value, so that a long experiment can be judged before it
+    ends.
+    """
     view = experiments.category_report(read_table(spark, tables, "experiments"))
     return _caught_up(view, spark, tables, output)
 
@@ -61,7 +84,11 @@ def stream_category_report(
 def stream_experiment_progress(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Keep count of how far each sheet has got."""
+    """Keep count of how far each sheet has got.
+
+    One row per sheet, with its finished and failed runs against the number that the settings ask
+    for.
+    """
     view = experiments.experiment_progress(read_table(spark, tables, "experiments"))
     return _caught_up(view, spark, tables, output)
 
@@ -69,14 +96,22 @@ def stream_experiment_progress(
 def stream_hourly_function_health(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Keep hourly calls, cold starts and latency per function, amending past hours."""
+    """Keep hourly calls, cold starts and latency per function, amending past hours.
+
+    One row per function and UTC hour of execution, with the number of records that came over ten
+    minutes late.
+    """
     return _caught_up(experiments.hourly_function_health(), spark, tables, output)
 
 
 def stream_workflow_completion(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Keep track of which workflow executions are complete and which stages others lack."""
+    """Keep track of which workflow executions are complete and which stages others lack.
+
+    One row per execution. Stages are recorded separately and arrive in any order, so only this view
+    tells that one is stuck.
+    """
     view = experiments.workflow_completion(read_table(spark, tables, "experiments"))
     return _caught_up(view, spark, tables, output)
 

@@ -10,16 +10,28 @@ from runsheet.workflows import executions, totals
 def workflow_running_totals(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Write workflow runs with their running totals, and return the totals."""
+    """Write workflow runs with their running totals, and return the totals.
+
+    One row per stage run and metric. The total at a stage is what the execution has cost up to
+    there.
+    """
     runs = read_table(spark, tables, "runs")
     return totals.write_workflow_results(runs, output_folder(spark, output, "workflows"))
 
 
 def workflow_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
-    """Path, total times and slowest stage of each workflow execution."""
+    """Path, total times and slowest stage of each workflow execution.
+
+    One row per execution. The path shows skipped and repeated stages, and the slowest stage is
+    where tuning pays most.
+    """
     return executions.workflow_end_to_end(read_table(spark, tables, "runs"))
 
 
 def stage_handoff_inputs(spark: SparkSession, tables: str) -> DataFrame:
-    """What each workflow stage was given, and where each value came from."""
+    """What each workflow stage was given, and where each value came from.
+
+    One row per run and key of its input. Use it to find out why a stage saw a value when outputs
+    are passed on and renamed.
+    """
     return executions.stage_handoff_inputs(*read_tables(spark, tables, "runs", "experiments"))

@@ -1,5 +1,7 @@
 """What holds for all ready-made queries: they agree with their SQL, and plan sensibly."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from runsheet import catalog
@@ -12,37 +14,64 @@ STATEMENTS = catalog.sql_statements()
 UNSCALABLE_STEPS = ["CartesianProduct", "NestedLoopJoin", "SinglePartition", "EvalPython"]
 
 
+def run_side_by_side(request, spark, tables):
+    """Run the queries of all selected tests that use a fixture; one alone leaves most cores idle.
+
+    Returns a finished future of each query's DataFrame and records.
+    """
+
+    def run(name):
+        result = QUERIES[name](spark, tables)
+        return result, records(result)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_folder):
+    return run_side_by_side(request, spark, str(data_folder / "sf0.01"))
+
+
 @pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
+def disturbed_results(request, spark, disturbed_tables):
+    with setting(spark, HOT_GROUP_ROWS, 40):
+        return run_side_by_side(request, spark, disturbed_tables)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         empty_table(spark, name).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
+    return run_side_by_side(request, spark, str(folder))
 
 
-def check(spark, name, tables, capsys):
-    result, expected = QUERIES[name](spark, tables), sql_records(STATEMENTS[name], tables)
+def check(results, name, tables, capsys):
+    (result, rows), expected = results[name].result(), sql_records(STATEMENTS[name], tables)
     assert expected
-    assert_same_records(records(result), expected)
+    assert_same_records(rows, expected)
     result.explain()
     plan = capsys.readouterr().out
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_folder, capsys, name):
-    check(spark, name, str(data_folder / "sf0.01"), capsys)
+def test_on_the_sample_tables(sample_results, data_folder, capsys, name):
+    check(sample_results, name, data_folder / "sf0.01", capsys)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_disturbed_tables_with_hot_groups(spark, disturbed_tables, capsys, name):
-    with setting(spark, HOT_GROUP_ROWS, 40):
-        check(spark, name, disturbed_tables, capsys)
+def test_on_disturbed_tables_with_hot_groups(disturbed_results, disturbed_tables, capsys, name):
+    check(disturbed_results, name, disturbed_tables, capsys)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+def test_on_empty_tables(empty_results, name):
+    _, rows = empty_results[name].result()
+    assert rows == []
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, data_folder, capsys):
