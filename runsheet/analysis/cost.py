@@ -18,7 +18,9 @@ class Pricing:
     dollars_per_gb_second: Decimal = Decimal("0.00001667")
     assumed_memory_mb: int = 3008
 
-    def cost(self, mb_milliseconds: Column, scale: int, times: int = 1, per: Column | int = 1):
+    def cost(
+        self, mb_milliseconds: Column, scale: int, times: int = 1, per: Column | int = 1
+    ) -> Column:
         """Dollars for an amount of memory times runtime, multiplied by `times / per`."""
         rate = Fraction(self.dollars_per_gb_second) / 1_000_000
         return scaled(mb_milliseconds, rate * times, scale, per)

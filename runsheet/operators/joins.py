@@ -73,6 +73,7 @@ def member_pairs(
     right = banded.select(
         *keys, summary.alias("b"), every_band.alias("_row"), own_band.alias("_column")
     )
+    # Spark's estimate misses the growth by bands, so it is kept from choosing a broadcast.
     return (
         left.repartition(tasks, *tile)
         .join(right.repartition(tasks, *tile).hint("merge"), tile)

@@ -51,8 +51,9 @@ SCHEMAS = {
     "order_csv_lines": "file_name string, line_no bigint, uploaded_at timestamp, line string",
 }
 
-SPLIT_BYTES = 128 * 1024 * 1024
-SPLITS_PER_BATCH = 4
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+LARGEST_SPLIT_BYTES = 256 * 2**20
+BYTES_PER_CORE_AND_BATCH = 512 * 2**20
 # By default, a file stream passes over files that are a week older than the newest it has seen.
 ANY_AGE = {"maxFileAge": "36500d"}
 
@@ -68,14 +69,15 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def read_spread(spark: SparkSession, folder: str, name: str, *together: Column) -> DataFrame:
-    """A table whose rows are costly to work on, dealt out to all cores if it is small.
+    """A table whose rows are costly to work on, dealt out if reading it leaves cores idle.
 
     Raw texts compress so well that a single row group can take minutes to parse. Rows that agree
-    in `together` go to one core. A table with a full split for every core is not shuffled.
+    in `together` go to one core. A large table is never shuffled.
     """
     table = read_table(spark, folder, name)
-    is_small = _is_small(spark, folder, name)
-    return table.repartition(task_count(spark), *together) if is_small else table
+    if _leaves_cores_idle(spark, folder, name):
+        return table.repartition(task_count(spark), *together)
+    return table
 
 
 def stream_table(
@@ -90,11 +92,11 @@ def stream_table(
 
     With `spread_by`, a small table is dealt out to all cores in ranges of these columns.
     """
-    bytes_per_batch = bytes_per_batch or SPLITS_PER_BATCH * SPLIT_BYTES * task_count(spark)
+    bytes_per_batch = bytes_per_batch or BYTES_PER_CORE_AND_BATCH * task_count(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream takes a folder or a pattern. As a pattern, the name fits a single file too.
     stream = reader.options(**ANY_AGE).parquet(f"{folder}/{{{name}.parquet}}")
-    if spread_by and _is_small(spark, folder, name):
+    if spread_by and _leaves_cores_idle(spark, folder, name):
         return stream.repartitionByRange(task_count(spark), *spread_by)
     return stream
 
@@ -117,5 +119,13 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _is_small(spark: SparkSession, folder: str, name: str) -> bool:
-    return Folder(spark, f"{folder}/{name}.parquet").size() < task_count(spark) * SPLIT_BYTES
+def _leaves_cores_idle(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether reading a table would occupy no more than half of the cores."""
+    size, half = Folder(spark, f"{folder}/{name}.parquet").size(), task_count(spark) / 2
+    if size > half * LARGEST_SPLIT_BYTES:
+        return False
+    if size <= half * SMALLEST_SPLIT_BYTES:
+        return True
+    # A split in which no row group lies is empty. Finding out reads only the files' footers.
+    splits = read_table(spark, folder, name).select(F.spark_partition_id())
+    return splits.distinct().count() <= half

@@ -132,6 +132,18 @@ def test_cpu_accounting_explains_runtime_and_can_be_reloaded(spark, data_folder,
     assert by_key(fit_runtime_model(altered, output), "run_id", "predicted") == expected
 
 
+def test_every_usable_held_out_run_is_predicted(spark, disturbed_tables, output):
+    statement = """
+        SELECT run_id, user_runtime AS actual
+        FROM runs
+        WHERE version IS NOT NULL AND user_runtime > 0 AND cpu_cores > 0 AND run_id % 5 = 0
+          AND (cpu_user_delta + cpu_kernel_delta + cpu_idle_delta + cpu_iowait_delta
+               + cpu_steal_delta) IS NOT NULL"""
+    rows = records(queries.fit_runtime_model(spark, disturbed_tables, output))
+    assert all(math.isfinite(row.pop("predicted")) for row in rows)
+    assert rows == sql_records(statement, disturbed_tables)
+
+
 def test_without_training_runs_the_model_is_plain_accounting(spark, output):
     deltas = {f"cpu_{state}_delta": 4 for state in ("user", "kernel", "idle", "iowait", "steal")}
     runs = table(spark, "runs", deltas | {"run_id": 5, "user_runtime": 1, "cpu_cores": 2})

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.errors import PySparkException
 
-from runsheet.sources import files
+from runsheet.sources import files, tables
 from runsheet.sources.settings import read_experiment_files
 from tests.support import by_key, records, setting, tuples, write_files
 
@@ -32,6 +32,17 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert {row["file_name"] for row in lines} == {"a b+c%.csv", "more/short.csv"}
 
 
+@pytest.mark.parametrize(("parts", "shuffled"), [(1, True), (3, False)])
+def test_only_a_table_that_leaves_cores_idle_is_dealt_out(
+    spark, tmp_path, monkeypatch, capsys, parts, shuffled
+):
+    monkeypatch.setattr(tables, "SMALLEST_SPLIT_BYTES", 1)
+    log = tables.conform(spark.range(0, 30, numPartitions=parts), "call_log")
+    log.write.parquet(f"{tmp_path}/call_log.parquet")
+    tables.read_spread(spark, str(tmp_path), "call_log").explain()
+    assert ("Exchange" in capsys.readouterr().out) == shuffled
+
+
 def test_payload_files_are_taken_in_order_of_name(spark, tmp_path):
     write_files(tmp_path, {"b.json": '{"n": 1.50}', "a.json": "cut {", "c.txt": "{}"})
     payloads = files.read_payload_folder(spark, str(tmp_path))
