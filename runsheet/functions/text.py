@@ -33,9 +33,16 @@ def spelled(*pieces: Column | str) -> Column:
     return F.concat(*(F.lit(piece).cast("string") for piece in pieces))
 
 
+def without_commas(text: Column) -> Column:
+    """The text with semicolons in place of commas."""
+    return F.replace(text, F.lit(","), F.lit(";"))
+
+
+def on_one_line(text: Column) -> Column:
+    """The text with its tabs and line feeds written as backslash escapes."""
+    return F.replace(F.replace(text, F.lit("\t"), F.lit("\\t")), F.lit("\n"), F.lit("\\n"))
+
+
 def csv_cell(value: Column, absent: str = MISSING) -> Column:
     """A value made safe for CSV without quoting, or `absent` in place of null."""
-    cell = value.cast("string")
-    for unsafe, substitute in ((",", ";"), ("\t", "\\t"), ("\n", "\\n")):
-        cell = F.replace(cell, F.lit(unsafe), F.lit(substitute))
-    return F.coalesce(cell, F.lit(absent))
+    return F.coalesce(on_one_line(without_commas(value.cast("string"))), F.lit(absent))

@@ -49,7 +49,7 @@ def section_cells(reports: DataFrame) -> DataFrame:
     The filler for missing cells becomes null. `whole_line` is false for the cells of a line that
     has more or fewer fields than its header, such as the last line of a cut-off report.
     """
-    lines = section_lines(reports).withColumn("cells", F.split("line", ","))
+    lines = with_evaluated(section_lines(reports), cells=F.split("line", ","))
     is_header = F.col("line_no") == 1
     headers = lines.where(is_header).select(*SECTION, F.col("cells").alias("headings"))
     return (
