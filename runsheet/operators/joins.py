@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runsheet.session import materialise, piece_rows, shuffle_width
+from runsheet.session import broadcast_rows, materialise, piece_rows, shuffle_width
 
 TILE_MEMBERS = 500
 
@@ -23,6 +23,11 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark stored rows of a small, fixed width for broadcast, if counting shows that they fit."""
+    return F.broadcast(rows) if rows.count() <= broadcast_rows(rows.sparkSession) else rows
+
+
 def attach_salted(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], *, size: str, identity: str
 ) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER = "spark.checkpoint.dir"
 HOT_GROUP_ROWS = "spark.runsheet.hotGroupRows"
 OUTPUT_SHARDS = "spark.runsheet.outputShards"
+BROADCAST_ROWS = "spark.runsheet.broadcastRows"
 
+DEFAULT_BROADCAST_ROWS = 500_000
 DEFAULT_HOT_GROUP_ROWS = 100_000
 # The pieces of hot groups are hashed to tasks; several per task even out the collisions.
 PIECES_PER_TASK = 8
@@ -72,6 +74,19 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str = "step") -> DataFrame:
+    """Like `materialise`, as Parquet: smaller, and readers can skip columns and row groups."""
+    spark = rows.sparkSession
+    folder = output_folder(spark, None, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    """How many narrow rows may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost Spark cannot tell from its input size."""
     return spark.sparkContext.defaultParallelism

@@ -49,6 +49,12 @@ SCHEMAS = {
         env map<string,string>""",
     "proc_snapshots": "probe_id bigint, kind string, poll_no int, taken_time bigint, text string",
     "order_csv_lines": "file_name string, line_no bigint, uploaded_at timestamp, line string",
+    "workflow_stages": """
+        stage_id bigint, experiment_id bigint, function_name string,
+        parent_payload map<string,string>, pass_payloads boolean,
+        transitions map<string,string>""",
+    "stage_payloads": """
+        stage_payload_id bigint, stage_id bigint, origin string, body map<string,string>""",
 }
 
 SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -74,9 +80,13 @@ def read_spread(spark: SparkSession, folder: str, name: str, *together: Column)
     Raw texts compress so well that a single row group can take minutes to parse. Rows that agree
     in `together` go to one core. A large table is never shuffled.
     """
-    table = read_table(spark, folder, name)
-    if _leaves_cores_idle(spark, folder, name):
-        return table.repartition(task_count(spark), *together)
+    return spread(read_table(spark, folder, name), f"{folder}/{name}.parquet", *together)
+
+
+def spread(table: DataFrame, path: str, *together: Column) -> DataFrame:
+    """Like `read_spread`, for any Parquet table that was read from `path`."""
+    if _leaves_cores_idle(table, path):
+        return table.repartition(task_count(table.sparkSession), *together)
     return table
 
 
@@ -96,7 +106,8 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream takes a folder or a pattern. As a pattern, the name fits a single file too.
     stream = reader.options(**ANY_AGE).parquet(f"{folder}/{{{name}.parquet}}")
-    if spread_by and _leaves_cores_idle(spark, folder, name):
+    path = f"{folder}/{name}.parquet"
+    if spread_by and _leaves_cores_idle(read_table(spark, folder, name), path):
         return stream.repartitionByRange(task_count(spark), *spread_by)
     return stream
 
@@ -119,13 +130,13 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _leaves_cores_idle(spark: SparkSession, folder: str, name: str) -> bool:
+def _leaves_cores_idle(table: DataFrame, path: str) -> bool:
     """Whether reading a table would occupy no more than half of the cores."""
-    size, half = Folder(spark, f"{folder}/{name}.parquet").size(), task_count(spark) / 2
+    spark = table.sparkSession
+    size, half = Folder(spark, path).size(), task_count(spark) / 2
     if size > half * LARGEST_SPLIT_BYTES:
         return False
     if size <= half * SMALLEST_SPLIT_BYTES:
         return True
     # A split in which no row group lies is empty. Finding out reads only the files' footers.
-    splits = read_table(spark, folder, name).select(F.spark_partition_id())
-    return splits.distinct().count() <= half
+    return table.select(F.spark_partition_id()).distinct().count() <= half
