@@ -1,5 +1,7 @@
 """Text helpers."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,13 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\n\r\x0b\x0c"))
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z in lower case and all other letters as they are."""
+    # `lower` is many times faster than `translate`, and does the same to a text that is all ASCII.
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
+
+
 def words(text: Column) -> Column:
     """The space-separated words of a text; none if it is null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), " "), "")
