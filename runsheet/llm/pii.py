@@ -59,14 +59,18 @@ class Pseudonyms:
         return "{:03}-{:02}-{:04}".format(*self._fields("ssn", map(int, text.split("-")), ranges))
 
     def phone(self, text: str) -> str:
-        """Keep the country's digits. North American areas and exchanges start with 2 to 9."""
-        number = _digits_of(text)
-        if text.startswith("+") and not number.startswith("1"):
+        """Keep the country's digits. North American areas and exchanges start with 2 to 9.
+
+        After a plus sign, a number that breaks that rule is still taken for a mistyped one.
+        """
+        number, is_international = _digits_of(text), text.startswith("+")
+        if is_international and not number.startswith("1"):
             kept = number[:2]
             return _with_digits(text, kept + self._characters(f"phone {kept}", number[2:]))
-        fields = map(int, (number[-10:-7], number[-7:-4], number[-4:]))
-        moved = self._fields("phone", fields, [range(200, 1000), range(200, 1000), range(10_000)])
-        return _with_digits(text, number[:-10] + "{}{}{:04}".format(*moved))
+        codes, line = [int(number[-10:-7]), int(number[-7:-4])], int(number[-4:])
+        ranges = [range(200) if is_international and code < 200 else range(200, 1000) for code in codes]
+        moved = self._fields("phone", [*codes, line], [*ranges, range(10_000)])
+        return _with_digits(text, number[:-10] + "{:03}{:03}{:04}".format(*moved))
 
     def ipv4(self, text: str) -> str:
         """Keep the length of each octet."""
@@ -138,7 +142,7 @@ def _number(*forms: str) -> re.Pattern:
 PATTERNS = {
     "email": re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}"),
     "iban": _number(r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?"),
-    "card": _number(r"[2-6]\d{12,18}", r"[2-6]\d{3}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"),
+    "card": _number(r"[2-6]\d{12,18}", r"\d{4}(?:[ -]?\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"),
     "ssn": _number(r"\d{3}-\d\d-\d{4}"),
     "phone": _number(
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}",
