@@ -80,7 +80,7 @@ def learn_profiles(docs: DataFrame, size: int = 1000) -> LanguageProfiles:
 def identify_languages(
     docs: DataFrame, profiles: LanguageProfiles, *, size: int = 300, min_score: float = 0.2
 ) -> DataFrame:
-    """Add `lang_pred`, `score` (0 to 1) and `accepted`, from each `text` alone. Nothing is shuffled.
+    """Add `lang_pred`, `score` (0 to 1) and `accepted`, from each `text` alone, without a shuffle.
 
     The whole text is counted, and its `size` most frequent n-grams are compared. A tie goes to the
     language that sorts first. A text is accepted if it reaches `min_score`; one in an unknown

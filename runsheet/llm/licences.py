@@ -27,7 +27,7 @@ from runsheet.session import stored
 # Words so common that they say nothing about a licence.
 STOP_WORDS = "a an and are as at be by for from in is it of on or that the this to was with".split()
 # A paragraph with one of these may be a notice, so it is not taken as an example of ordinary text.
-NOTICE_CUES = "licen|copyright|rights|permission|prohibited|proprietary|redistrib|domain|gpl|cc.?(by|0)"
+NOTICE_CUES = "licen|right|permission|prohibited|proprietary|redistrib|domain|gpl|cc.?(by|0)"
 VARIANTS = 24
 WORDS_LOST_PERCENT = 12
 TEMPERATURES = [0.5, 0.65, 0.8, 1.0, 1.25, 1.6, 2.0]

@@ -2,8 +2,8 @@
 
 The lines seen so far are kept as runs of hashes, each bucketed and sorted by hash. A new batch is
 reduced to one row per line, merge-anti-joined with the runs, and what remains becomes its own run.
-The runs are read where they lie, so only the batch is shuffled. Whenever `fanout` runs have gathered
-on one level they are compacted into one run on the next, which keeps their number logarithmic.
+The runs are read where they lie, so only the batch is shuffled. Whenever `fanout` runs are
+on one level, they are compacted into one run on the next, which keeps their number logarithmic.
 """
 
 import uuid
@@ -68,7 +68,7 @@ class LineIndex:
         return with_facts(docs, document_key(), facts, outcome)
 
     def levels(self) -> dict[int, int]:
-        """The level of each run in force, by the number of the batch that wrote it, newest first."""
+        """The level of each run in force, by the number of its batch, newest first."""
         levels, number = {}, self.folder.last_edition_number()
         while number:
             level, previous = map(int, self.folder.edition(number).read_note("place").split())

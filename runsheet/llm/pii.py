@@ -22,7 +22,9 @@ from runsheet.llm.documents import with_derived
 from runsheet.llm.feistel import Permutation
 
 FINDINGS = "array<struct<kind string, start int, end int>>"
-ALPHABETS = {c: alphabet for alphabet in (digits, ascii_lowercase, ascii_uppercase) for c in alphabet}
+ALPHABETS = {
+    c: alphabet for alphabet in (digits, ascii_lowercase, ascii_uppercase) for c in alphabet
+}
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 SSN_AREAS = [area for area in range(1, 900) if area != 666]
@@ -68,7 +70,9 @@ class Pseudonyms:
             kept = number[:2]
             return _with_digits(text, kept + self._characters(f"phone {kept}", number[2:]))
         codes, line = [int(number[-10:-7]), int(number[-7:-4])], int(number[-4:])
-        ranges = [range(200) if is_international and code < 200 else range(200, 1000) for code in codes]
+        ranges = [
+            range(200) if is_international and code < 200 else range(200, 1000) for code in codes
+        ]
         moved = self._fields("phone", [*codes, line], [*ranges, range(10_000)])
         return _with_digits(text, number[:-10] + "{:03}{:03}{:04}".format(*moved))
 
@@ -79,7 +83,7 @@ class Pseudonyms:
         return ".".join(map(str, self._fields("ipv4", map(int, octets), ranges)))
 
     def date(self, text: str) -> str:
-        """Move a day of 1900 to 2099, alike in year-month-day, month/day/year and day.month.year."""
+        """Move a day of 1900 to 2099, alike as year-month-day, month/day/year or day.month.year."""
         mark = text.lstrip(digits)[0]
         names = {"-": "year month day", "/": "month day year", ".": "day month year"}[mark].split()
         fields = text.split(mark)
@@ -141,7 +145,9 @@ def _number(*forms: str) -> re.Pattern:
 # What a candidate of each kind looks like.
 PATTERNS = {
     "email": re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}"),
-    "iban": _number(r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?"),
+    "iban": _number(
+        r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?"
+    ),
     "card": _number(r"[2-6]\d{12,18}", r"\d{4}(?:[ -]?\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"),
     "ssn": _number(r"\d{3}-\d\d-\d{4}"),
     "phone": _number(

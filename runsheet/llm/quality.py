@@ -139,7 +139,9 @@ def _repeated_words(windows: Column) -> Column:
 
         return array_sum(F.transform(starts, new_words))
 
-    entries = F.transform(windows, lambda each, at: F.struct(each.alias("window"), at.alias("start")))
+    entries = F.transform(
+        windows, lambda each, at: F.struct(each.alias("window"), at.alias("start"))
+    )
     covered = let(let(F.sort_array(entries), starts_of_repeats), words_covered)
     return F.when(_surplus(windows) > 0, covered).otherwise(0)
 

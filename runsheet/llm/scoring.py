@@ -54,7 +54,9 @@ class UnigramModel:
         return units.select("unit", self._unseen.alias("log10p"))
 
 
-def score_documents(docs: DataFrame, *, head_units: int = 1_000_000, **models: UnitModel) -> DataFrame:
+def score_documents(
+    docs: DataFrame, *, head_units: int = 1_000_000, **models: UnitModel
+) -> DataFrame:
     """For each row, `doc_id` and one struct (`n_units`, `n_seen`, `log10p`) per named model.
 
     A null text is empty. Ids are only passed on, so they may be null or repeated. At most

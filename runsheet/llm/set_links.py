@@ -2,8 +2,8 @@
 
 The members of a neighbourhood's largest component are *settled*: they need no comparison with each
 other. The others are *loose*. Both kinds are dealt into blocks of bounded size, and a *tile* holds
-a loose block and one other. Tiles are shuffled separately, so all tasks share a large neighbourhood,
-and a tile returns fewer links than it has members.
+a loose block and one other. Tiles are shuffled separately, so all tasks share a large
+neighbourhood, and a tile returns fewer links than it has members.
 """
 
 import numpy as np

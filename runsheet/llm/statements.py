@@ -17,7 +17,8 @@ WITH rules(rule_host, rule_path, verdict) AS (
     FROM pages
 )
 SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
-FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+FROM urls
+LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
@@ -105,7 +106,8 @@ WITH lines AS (
     ) AS line_key
     FROM lines
 ), judged AS (
-    SELECT *, length(line_key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY line_key) AS dropped
+    SELECT *,
+           length(line_key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY line_key) AS dropped
     FROM keyed
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
@@ -116,7 +118,8 @@ FROM judged GROUP BY doc_id
 
 BENCHMARK_CONTAMINATION = f"""
 WITH texts AS (
-    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), {_LOWER}), {_PLAIN_WORD}) AS words
+    SELECT doc_id,
+           regexp_extract_all(translate(coalesce(text, ''), {_LOWER}), {_PLAIN_WORD}) AS words
     FROM documents
 ), items AS (
     SELECT item_id, regexp_extract_all(translate(text, {_LOWER}), {_PLAIN_WORD}) AS words,
@@ -133,7 +136,8 @@ WITH texts AS (
 ), hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS covered
     FROM (
-        SELECT doc_id, place, ahead[:size] AS wanted FROM stretches, (SELECT DISTINCT size FROM windows)
+        SELECT doc_id, place, ahead[:size] AS wanted
+        FROM stretches, (SELECT DISTINCT size FROM windows)
     ) JOIN windows USING (wanted)
 )
 SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT covered) AS n_hit,
