@@ -52,7 +52,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter."""
+    """Drop the documents with ten consecutive words of a benchmark item, or all of a shorter."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, benchmark).select(DOCUMENT_COLUMNS)
 
