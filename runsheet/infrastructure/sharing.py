@@ -8,7 +8,7 @@ from runsheet.functions.numbers import total
 from runsheet.functions.runs import ARRIVAL, all_present, container_key, succeeded
 from runsheet.functions.text import non_empty
 from runsheet.operators.components import connected_components
-from runsheet.operators.joins import attach, member_pairs
+from runsheet.operators.joins import attach, attach_if_present, member_pairs
 from runsheet.session import materialise
 
 KEY = ["kind", "key"]
@@ -30,7 +30,7 @@ def recycled_infrastructure(runs: DataFrame) -> DataFrame:
     )
     recycled = F.col("owner") != F.col("experiment_id")
     return (
-        attach(usage, owners, KEY)
+        attach_if_present(usage, owners, KEY, identity=["experiment_id"])
         .groupBy("experiment_id")
         .agg(
             F.count_if(_is("container")).alias("containers"),
@@ -79,7 +79,7 @@ def shared_host_clusters(runs: DataFrame) -> DataFrame:
     hubs = users.where(all_present("key")).groupBy(*KEY).agg(F.min("experiment_id").alias("hub"))
     is_hub = F.col("hub") == F.col("experiment_id")
     links = materialise(
-        attach(users, hubs, KEY)
+        attach_if_present(users, hubs, KEY, identity=["experiment_id"])
         .groupBy("experiment_id", "hub")
         .agg(F.count_if(_is("host") & is_hub).alias("hosts"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from runsheet.functions.records import as_decimal, as_text, is_nested, is_number, parse_record
 from runsheet.functions.runs import all_present
 from runsheet.functions.text import non_empty
-from runsheet.operators.joins import attach
+from runsheet.operators.joins import attach, attach_if_present
 from runsheet.operators.rows import with_evaluated
 from runsheet.session import materialise
 from runsheet.sinks.folders import Folder
@@ -89,7 +89,7 @@ def audit_files(files: DataFrame, output: str) -> DataFrame:
         .agg(F.min("file_id").alias("original"), F.count("*").alias("files"))
         .where(F.col("files") > 1)
     )
-    return attach(audited, originals, content).select(
+    return attach_if_present(audited, originals, content, identity=["file_id"]).select(
         "file_id", "status", "attributes", F.nullif("original", "file_id").alias("copy_of")
     )
 

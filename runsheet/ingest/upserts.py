@@ -12,7 +12,7 @@ from runsheet.functions.runs import ARRIVAL, SLOT, succeeded
 from runsheet.ingest.run_files import FOLDER, attribute, is_json_file, is_readable, with_records
 from runsheet.operators.rows import last_per
 from runsheet.session import materialise
-from runsheet.sinks.stores import Store
+from runsheet.sinks.stores import Store, keep_all
 
 FILE_VERSION = ["modified_at", "file_id"]
 
@@ -29,13 +29,15 @@ def run_store(spark: SparkSession, path: str) -> Store:
             first_received=F.min("first_received"),
         )
 
-    return Store(spark, path, runs=merge)
+    return Store(spark, path, runs=merge, failed=keep_all, delivered=keep_all)
 
 
 def upsert_runs(runs: DataFrame, path: str) -> None:
     """Merge a batch into a `run_store`. Runs without a version go to its table `failed`."""
     store = run_store(runs.sparkSession, path)
     fresh = store.unseen(runs, ARRIVAL, "delivered")
+    # Three tables are made of these. Only a plain scan is cheaper to repeat than to store.
+    fresh = runs if fresh is runs else materialise(fresh)
     single = {"deliveries": F.lit(1).cast("bigint"), "first_received": F.col("received_at")}
     store.commit(
         runs=fresh.where(succeeded()).withColumns(single),
@@ -50,7 +52,7 @@ def result_store(spark: SparkSession, path: str) -> Store:
     def merge(files: DataFrame) -> DataFrame:
         return last_per(files, ["experiment_id", "name"], FILE_VERSION, copies=F.sum("copies"))
 
-    return Store(spark, path, files=merge)
+    return Store(spark, path, files=merge, skipped=keep_all, delivered=keep_all)
 
 
 def merge_result_files(files: DataFrame, path: str) -> None:

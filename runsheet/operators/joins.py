@@ -23,6 +23,18 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def attach_if_present(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], *, identity: Sequence[str]
+) -> DataFrame:
+    """Like `attach`, where no fact has a null in the last key but very many rows may.
+
+    Those rows cannot match, so they are dealt out by their `identity` instead of meeting in a task.
+    """
+    salt = F.when(F.col(keys[-1]).isNull(), F.xxhash64(*identity))
+    unsalted = facts.withColumn("_salt", F.when(F.col(keys[-1]).isNull(), F.lit(0).cast("bigint")))
+    return attach(rows.withColumn("_salt", salt), unsalted, [*keys, "_salt"]).drop("_salt")
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark stored rows of a small, fixed width for broadcast, if counting shows that they fit."""
     return F.broadcast(rows) if rows.count() <= broadcast_rows(rows.sparkSession) else rows

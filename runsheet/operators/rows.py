@@ -1,6 +1,7 @@
 """Row-level building blocks: compute once, multiply, and pick one row per key."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,3 +96,13 @@ def union_per(
             *(F.sum(F.when(index == 0, F.col(name))).alias(name) for name in totals),
         )
     )
+
+
+def fingerprint(*tables: DataFrame) -> str:
+    """A short text that changes with any value of the tables, but not with the order of rows."""
+    hashes = (
+        table.select(F.xxhash64(F.lit(number), F.to_json(F.struct("*"))).alias("hash"))
+        for number, table in enumerate(tables)
+    )
+    total = reduce(DataFrame.union, hashes).agg(F.sum(F.col("hash").cast("decimal(20,0)")))
+    return f"{int(total.first()[0] or 0) % 2**64:016x}"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runsheet.functions.runs import POOL, SHEET, all_present, host_in_iteration, latency, succeeded
 from runsheet.operators.joins import attach
+from runsheet.operators.rows import fingerprint
 from runsheet.plans.settings import combines_sheets, with_defaults, with_experiment
 from runsheet.reports.categories import GROUP, averaged, by_category, category_columns, group_totals
 from runsheet.reports.screening import SCREENING, screened
@@ -63,11 +64,11 @@ def sheet_categories(runs: DataFrame) -> DataFrame:
 def write_iteration_reports(runs: DataFrame, experiments: DataFrame, output: str) -> DataFrame:
     """Publish the sheets' `raw`, `categories` and `counts` as a new edition; return the categories.
 
-    A job that was stopped leaves a draft, of which the next one writes only the missing parts.
-    Everything else is computed from the stored raw runs, so the parts agree in any case.
+    A job that was stopped leaves a draft, of which the next one on the same input writes only the
+    missing parts. Everything else is computed from the stored raw runs, so the parts agree.
     """
     spark = runs.sparkSession
-    with Folder(spark, output).next_edition(resume=True) as draft:
+    with Folder(spark, output).next_edition(resume=fingerprint(runs, experiments)) as draft:
         write_raw = partial(write_sorted, sheet_runs(runs, experiments), keys=SHEET)
         raw = read_plain(draft.publish_once("raw", write_raw))
         report = materialise(sheet_categories(raw))

@@ -3,7 +3,7 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -74,11 +74,11 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, purpose: str = "step") -> DataFrame:
+def stored(rows: DataFrame, purpose: str = "step", partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `materialise`, as Parquet: smaller, and readers can skip columns and row groups."""
     spark = rows.sparkSession
     folder = output_folder(spark, None, purpose)
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -47,6 +47,11 @@ class Folder:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._hadoop)
 
+    def matches(self) -> list["Folder"]:
+        """The files and folders that fit the path as a pattern, each by its `uri`."""
+        found = self._files.globStatus(self._hadoop) or []
+        return [Folder(self.spark, status.getPath().toString()) for status in found]
+
     def size(self) -> int:
         """The bytes in all files at or below the path."""
         return self._files.getContentSummary(self._hadoop).getLength() if self.exists() else 0
@@ -62,12 +67,13 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     @contextmanager
-    def publishing(self, name: str, *, resume: bool = False) -> Iterator["Folder"]:
+    def publishing(self, name: str, *, resume: str | None = None) -> Iterator["Folder"]:
         """Yield a hidden draft folder that becomes `self / name` if the block succeeds.
 
-        With `resume`, the draft is the one that a stopped attempt left behind, if any.
+        `resume` is a fingerprint of the input. The draft is then the one that a stopped attempt on
+        the same input left behind, if any.
         """
-        draft = self / (f"_draft-{name}" if resume else f"_draft-{name}-{uuid.uuid4().hex}")
+        draft = self / f"_draft-{name}-{resume or uuid.uuid4().hex}"
         self._files.mkdirs(draft._hadoop)
         yield draft
         target = self / name
@@ -101,12 +107,12 @@ class Folder:
         return self.edition(number)
 
     def publishing_edition(
-        self, number: int, *, resume: bool = False
+        self, number: int, *, resume: str | None = None
     ) -> AbstractContextManager["Folder"]:
         """Like `publishing`, for the edition with the given number."""
         return self.publishing(_edition_name(number), resume=resume)
 
-    def next_edition(self, *, resume: bool = False) -> AbstractContextManager["Folder"]:
+    def next_edition(self, *, resume: str | None = None) -> AbstractContextManager["Folder"]:
         """Like `publishing`, for the edition after the newest."""
         return self.publishing_edition(self.last_edition_number() + 1, resume=resume)
 

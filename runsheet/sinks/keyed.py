@@ -98,13 +98,13 @@ def write_named(
         dealt = slicing.sliced(rows).repartitionByRange(tasks, name, "_slice")
     else:
         dealt = rows.repartition(tasks, name)
-    routed = dealt.withColumn(name, _folder_name(F.col(name))).sortWithinPartitions(name, *order)
+    routed = dealt.withColumn(name, safe_name(F.col(name))).sortWithinPartitions(name, *order)
     writer(routed.select(*columns, name), file_format).partitionBy(name).save(folder.path)
 
 
 def named_folder(folder: Folder, name: str, value: str) -> Folder:
     """Where `write_named` put the rows of one value."""
-    return folder / f"{name}={folder.spark.range(1).select(_folder_name(F.lit(value))).first()[0]}"
+    return folder / f"{name}={folder.spark.range(1).select(safe_name(F.lit(value))).first()[0]}"
 
 
 def read_named(folder: Folder, name: str, value: str, file_format: str = "csv") -> DataFrame:
@@ -112,6 +112,12 @@ def read_named(folder: Folder, name: str, value: str, file_format: str = "csv")
     return reader(folder, file_format).load(named_folder(folder, name, value).path)
 
 
+def safe_name(name: Column) -> Column:
+    """A short, portable name for a file or folder. A hash keeps apart those that look alike."""
+    readable = F.right(F.regexp_replace(name, "[^A-Za-z0-9._-]", "_"), F.lit(100))
+    return F.concat(readable, F.lit("-"), F.hex(F.xxhash64(name)))
+
+
 def _shard(key: Column, shards: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
 
@@ -135,9 +141,3 @@ def _split_labels(texts: DataFrame, schema: StructType) -> DataFrame:
         F.from_csv(fields, label.simpleString(), VERBATIM_CSV | KEEP_EMPTY_CSV).alias("label"),
         F.regexp_extract("value", pattern, 2).alias("line"),
     ).select("label.*", "line")
-
-
-def _folder_name(name: Column) -> Column:
-    """A short, portable folder name; the hash keeps apart names that look alike once cleaned."""
-    readable = F.right(F.regexp_replace(name, "[^A-Za-z0-9._-]", "_"), F.lit(100))
-    return F.concat(readable, F.lit("-"), F.hex(F.xxhash64(name)))

@@ -3,9 +3,10 @@
 A store takes one writer at a time. Readers always see whole batches.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ BACKFILL_BATCHES = 3
 FAN_IN = 4
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The `Merge` of a table that is only appended to, but should be compacted like the others."""
+    return rows
+
+
 class Store:
     """Tables that are committed together. Those given a `Merge` are upserted, others appended to.
 
@@ -42,8 +48,13 @@ class Store:
 
     @property
     def version(self) -> int:
-        """The number of committed batches."""
-        return self.folder.last_edition_number()
+        """The number of committed batches, found by bisection so that they are never listed."""
+
+        def is_missing(number: int) -> bool:
+            return not self.folder.edition(number).exists()
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
     def commit(self, **tables: DataFrame) -> None:
         """Add a batch to every table of the store, or to none if the job stops on the way."""
@@ -106,13 +117,13 @@ def same_range(rows: DataFrame, name: str) -> Column:
     return F.col(name).between(*(map(F.timestamp_micros, ends) if is_time else ends))
 
 
-def arrival_batches(rows: DataFrame, arrived: str, count: int) -> list[DataFrame]:
-    """Cut a backlog into `count` equal periods of the timestamp `arrived`, oldest first."""
+def arrival_batches(rows: DataFrame, arrived: str, batches: int) -> list[DataFrame]:
+    """Cut a backlog into `batches` equal periods of the timestamp `arrived`, oldest first."""
     micros = F.unix_micros(arrived)
     first, last = rows.agg(F.min(micros), F.max(micros)).first()
     if first is None:
         return [rows]
-    period = (last - first) // count + 1
-    cuts = [F.timestamp_micros(F.lit(first + index * period)) for index in range(count + 1)]
+    period = (last - first) // batches + 1
+    cuts = [F.timestamp_micros(F.lit(first + index * period)) for index in range(batches + 1)]
     time = F.col(arrived)
     return [rows.where((time >= start) & (time < end)) for start, end in pairwise(cuts)]

@@ -49,16 +49,21 @@ def category_report(experiments: DataFrame) -> MergedView:
     return MergedView(prepare, merge, averaged)
 
 
-def experiment_progress(experiments: DataFrame) -> StatefulView:
+def experiment_progress(experiments: DataFrame) -> MergedView:
     """The finished and failed runs of each sheet, against the number that its settings ask for."""
 
-    def aggregate(runs: DataFrame) -> DataFrame:
-        return runs.groupBy(*SHEET).agg(
-            F.count_if(succeeded()).alias("finished"),
-            F.count_if(~succeeded()).alias("failed"),
-            F.max("received_at").alias("last_received"),
+    def prepare(runs: DataFrame) -> DataFrame:
+        return runs.select(
+            *SHEET,
+            succeeded().cast("bigint").alias("finished"),
+            (~succeeded()).cast("bigint").alias("failed"),
+            F.col("received_at").alias("last_received"),
         )
 
+    def merge(sheets: DataFrame) -> DataFrame:
+        counts = (F.sum(name).alias(name) for name in ("finished", "failed"))
+        return sheets.groupBy(*SHEET).agg(*counts, F.max("last_received").alias("last_received"))
+
     def present(sheets: DataFrame) -> DataFrame:
         calls = F.col("total_runs").cast("bigint") * F.size("function_names")
         expected = F.col("expected")
@@ -72,7 +77,7 @@ def experiment_progress(experiments: DataFrame) -> StatefulView:
             "last_received",
         )
 
-    return StatefulView(aggregate, SHEET, present)
+    return MergedView(prepare, merge, present)
 
 
 def hourly_function_health() -> StatefulView:
