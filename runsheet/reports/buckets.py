@@ -15,12 +15,13 @@ from runsheet.ingest.run_files import (
     is_top_level,
     with_records,
 )
+from runsheet.operators.rows import last_per
 from runsheet.reports.categories import GROUP, averaged, by_category
 from runsheet.session import concurrently, materialise
 from runsheet.sinks.folders import Folder
 from runsheet.sinks.keyed import write_named
 from runsheet.sinks.plain import write_plain
-from runsheet.sinks.stores import Store
+from runsheet.sinks.stores import Store, keep_all
 from runsheet.sources.files import read_run_folders
 
 CATEGORIES = ["cpuType", "newcontainer", "functionMemory"]
@@ -42,14 +43,17 @@ def pull_and_report(files: DataFrame, output: str) -> DataFrame:
 
     `pulled` keeps the copies, and `reports` gets a new edition with one CSV per bucket and the
     counts of skipped objects. The source is only read. Each copy is stored with the attributes
-    that reports need, so no object is parsed twice.
+    that reports need, so no object is parsed twice. Of an object that was written again, only the
+    newest version counts.
     """
     spark = files.sparkSession
-    store = Store(spark, f"{output}/pulled")
+    store = Store(spark, f"{output}/pulled", objects=keep_all)
     fresh = store.unseen(files.where(F.col("source") == "bucket"), OBJECT, "objects")
     store.commit(objects=_with_report_attributes(fresh))
 
-    objects = store.table("objects")
+    objects = store.table("objects").drop("body")
+    if store.version > 1:
+        objects = last_per(objects, ["file_id"], ["modified_at"])
     report = materialise(_bucket_categories(objects.where("is_run")))
     counts = objects.groupBy("folder").agg(
         F.count_if("is_run").alias("runs"), F.count_if(~F.col("is_run")).alias("skipped")

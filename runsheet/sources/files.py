@@ -1,9 +1,12 @@
 """Files as functions and clients leave them, read into the shape of the input tables.
 
-Paths may be on any file system that Spark can reach, object stores included. Nothing is ever
-changed at the source. Spark passes over empty files and names that begin with '.' or '_'.
+Every file counts, also an empty one or one whose name begins with '.' or '_'. A file is identified
+by its path, so it stays the same file when it is written again. Nothing is changed at the source.
 """
 
+import io
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +14,13 @@ from runsheet.functions.records import all_attributes, parse_record
 from runsheet.operators.ordered import numbered
 from runsheet.session import materialise
 from runsheet.sinks.folders import Folder
-from runsheet.sources.tables import ANY_AGE, conform
+from runsheet.sources.listing import as_utf8, find_files, relative_path, with_bodies
+from runsheet.sources.tables import conform
+from runsheet.task_files import TaskFiles, for_each_row
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LINE_ORDER = ["split", "index"]
+# A path with a part that Spark's own listing passes over.
+_PASSED_OVER = r"(?:\A|/)(?:\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(?:/|\z)"
 
 
 def read_run_folders(
@@ -23,56 +29,80 @@ def read_run_folders(
     source: str,
     experiment_id: int = 0,
     relative_to: str | None = None,
+    *,
+    in_order: bool = False,
 ) -> DataFrame:
     """Every file in or below `folders`, a path or a pattern, as a `run_files` table.
 
-    `folder` is the folder's path from `relative_to` on, by default just its name.
+    `folder` is the folder's path from `relative_to` on, by default just its name. `file_id` is a
+    hash of the path or, with `in_order`, counts the files by time of writing and then by path.
     """
-    files = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-    return _as_run_files(files, folders, source, experiment_id, relative_to)
+    files = find_files(spark, folders)
+    if in_order:
+        files = numbered(files, [], ["modified_at", "path"], "file_id")
+    return as_run_files(with_bodies(files), source, experiment_id, relative_to)
 
 
-def stream_run_folders(
-    spark: SparkSession,
-    folders: str,
-    source: str = "bucket",
-    experiment_id: int = 0,
-    files_per_batch: int = 100_000,
+def as_run_files(
+    files: DataFrame, source: str, experiment_id: int = 0, relative_to: str | None = None
 ) -> DataFrame:
-    """Like `read_run_folders`, as a stream that picks files up as they are dropped."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
-    files = spark.readStream.load(folders, "binaryFile", _BINARY_FILE, **options, **ANY_AGE)
-    return _as_run_files(files, folders, source, experiment_id, None)
+    """Listed files with their bodies as a `run_files` table; see `read_run_folders`."""
+    folder = F.substring_index("root", "/", -1)
+    if relative_to:
+        folder = F.substr("root", F.lit(len(Folder(files.sparkSession, relative_to).uri) + 2))
+    columns = {
+        "file_id": F.col("file_id") if "file_id" in files.columns else F.xxhash64("path"),
+        "experiment_id": F.lit(experiment_id),
+        "source": F.lit(source),
+        "folder": folder,
+        "file_name": relative_path(),
+    }
+    return conform(files.withColumns(columns), "run_files")
+
+
+def read_run_lines(spark: SparkSession, folder: str, experiment_id: int = 0) -> DataFrame:
+    """Records that were written as JSON lines, as `run_files` in which each line is a file."""
+    lines = spark.read.text(folder).select(
+        F.monotonically_increasing_id().alias("file_id"),
+        F.lit(experiment_id).alias("experiment_id"),
+        F.lit("runner").alias("source"),
+        F.lit(folder.rstrip("/").rpartition("/")[2]).alias("folder"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("body"),
+    )
+    name = F.concat(F.col("file_id").cast("string"), F.lit(".json"))
+    return conform(materialise(lines).withColumn("file_name", name), "run_files")
 
 
 def read_reports(spark: SparkSession, folder: str, experiment_id: int = 0) -> DataFrame:
     """The CSV report texts in or below a folder, each read whole, as a `reports` table."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    files = with_bodies(find_files(spark, folder).where(F.col("path").endswith(".csv")))
     columns = {
-        "report_id": _file_id(),
+        "report_id": F.xxhash64("path"),
         "experiment_id": F.lit(experiment_id),
-        "file_name": _below(F.col("path"), _depth(spark, folder)),
-        "body": file_text(),
+        "file_name": relative_path(),
     }
     return conform(files.withColumns(columns), "reports")
 
 
+def payload_files(files: DataFrame) -> DataFrame:
+    """The JSON files among listed ones as `root`, `body` and, in order of name, `payload_id`."""
+    named = numbered(files.where(is_json_path()), ["root"], ["path"], "payload_id")
+    body = all_attributes(parse_record(F.col("body"))).alias("body")
+    return with_bodies(named).select("root", "payload_id", F.lit("folder").alias("origin"), body)
+
+
 def read_payload_folder(spark: SparkSession, folder: str, experiment_id: int = 0) -> DataFrame:
     """The JSON files of a folder, in order of name, as `payloads` of origin 'folder'."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json")
-    payloads = files.select(
-        "path",
-        F.lit(experiment_id).alias("experiment_id"),
-        F.lit("folder").alias("origin"),
-        all_attributes(parse_record(file_text())).alias("body"),
-    )
-    return conform(numbered(payloads, [], ["path"], "payload_id"), "payloads")
+    payloads = payload_files(find_files(spark, folder, recursive=False))
+    return conform(payloads.withColumn("experiment_id", F.lit(experiment_id)), "payloads")
 
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every file in or below a folder, as an `order_csv_lines` table."""
     lines = numbered(_text_lines(spark, folder), ["path"], _LINE_ORDER, "line_no")
-    name = _below(F.col("path"), _depth(spark, folder))
+    depth = len(Folder(spark, folder).uri.rstrip("/").split("/"))
+    name = F.regexp_replace("path", rf"\A(?:[^/]*/){{0,{depth}}}", "")
     return conform(lines.withColumn("file_name", name), "order_csv_lines")
 
 
@@ -84,21 +114,24 @@ def read_call_log(spark: SparkSession, path: str, experiment_id: int = 0) -> Dat
 
 def read_saved_keys(spark: SparkSession, path: str, kind: str, experiment_id: int = 0) -> DataFrame:
     """A text file with one 'container' or 'host' key per line, as `saved_keys`."""
-    keys = spark.read.text(path).withColumnRenamed("value", "saved_key")
+    keys = _text_lines(spark, path).withColumnRenamed("line", "saved_key")
     labels = {"experiment_id": F.lit(experiment_id), "kind": F.lit(kind)}
     return conform(keys.withColumns(labels), "saved_keys")
 
 
-def file_text() -> Column:
-    """The content of a binary file as text, with bytes that are not UTF-8 replaced."""
-    return F.make_valid_utf8(F.col("content").cast("string"))
+def is_json_path() -> Column:
+    """Whether a listed file is named as JSON."""
+    return F.col("path").endswith(".json")
 
 
 def _text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their place. Large files are read in splits, each from front to back.
+    """Lines with their place. Spark reads large files in splits, and tasks add what it hides.
 
     Splits can differ from one reading to the next, so the places are fixed by materialising them.
     """
+    hidden = find_files(spark, path).where(relative_path().rlike(_PASSED_OVER))
+    schema = "path string, uploaded_at timestamp, split bigint, index bigint, line binary"
+    added = for_each_row(hidden.select("path", "modified_at"), _lines_of_file, schema)
     # The path is a URI here, in which a plus sign is not the space that it is in a form.
     decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     lines = spark.read.text(path, recursiveFileLookup=True).select(
@@ -108,36 +141,11 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("index"),
         F.col("value").alias("line"),
     )
-    return materialise(lines)
-
-
-def _as_run_files(
-    files: DataFrame, folders: str, source: str, experiment_id: int, relative_to: str | None
-) -> DataFrame:
-    spark = files.sparkSession
-    depth = _depth(spark, folders)
-    above = _depth(spark, relative_to) if relative_to else depth - 1
-    columns = {
-        "file_id": _file_id(),
-        "experiment_id": F.lit(experiment_id),
-        "source": F.lit(source),
-        "folder": _below(F.substring_index("path", "/", depth), above),
-        "file_name": _below(F.col("path"), depth),
-        "modified_at": F.col("modificationTime"),
-        "body": file_text(),
-    }
-    return conform(files.withColumns(columns), "run_files")
-
-
-def _file_id() -> Column:
-    """An id that stays the same from one reading to the next while the file is unchanged."""
-    return F.xxhash64("path", "modificationTime")
-
-
-def _depth(spark: SparkSession, path: str) -> int:
-    """The number of '/'-separated pieces that a path has when Spark writes it out in full."""
-    return len(Folder(spark, path).uri.rstrip("/").split("/"))
+    return materialise(lines.unionByName(added.withColumn("line", as_utf8("line"))))
 
 
-def _below(path: Column, depth: int) -> Column:
-    return F.regexp_replace(path, rf"\A(?:[^/]*/){{0,{depth}}}", "")
+def _lines_of_file(store: TaskFiles, path: str, uploaded_at: object) -> Iterator[tuple]:
+    # Latin-1 lets the wrapper find line ends of every kind while it keeps all bytes.
+    with io.TextIOWrapper(store.open(path), "latin-1") as text:
+        for index, line in enumerate(text):
+            yield path, uploaded_at, 0, index, line.removesuffix("\n").encode("latin-1")

@@ -1,7 +1,8 @@
 """Experiment files: JSON objects with the settings of a run and of its report."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from runsheet.functions.records import all_attributes, as_text, parse_record
 from runsheet.operators.ordered import numbered
 from runsheet.operators.rows import with_evaluated
 from runsheet.session import materialise
-from runsheet.sources.files import file_text
-from runsheet.sources.tables import SCHEMAS, conform
+from runsheet.sources.files import is_json_path, payload_files
+from runsheet.sources.listing import files_below, find_files, with_bodies
+from runsheet.sources.tables import SCHEMAS, conform, empty_table
 
 # The keys of an experiment file, and their columns in the experiments table.
 SETTING_COLUMNS = {
@@ -52,22 +54,44 @@ def read_experiment_files(
 
     Experiments are named after their files and numbered from 0 in order of path. `overrides`
     replace keys in every file. A file that is not a JSON object is an error, whereas a setting
-    of the wrong type counts as left out.
+    of the wrong type counts as left out. A relative `payloadFolder` lies beside the file.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.json")
-    parsed = with_evaluated(files, written=parse_record(file_text()))
+    found = find_files(spark, path, recursive=False).where(is_json_path())
+    files = with_bodies(numbered(found, [], ["path"], "experiment_id", start=0))
     complaint = F.raise_error(F.concat("path", F.lit(" is not a JSON object")))
     overriding = parse_record(F.lit(json.dumps(overrides or {})))
-    record = overlay(F.coalesce("written", complaint), overriding)
     documents = materialise(
-        numbered(parsed, [], ["path"], "experiment_id", start=0).select(
+        with_evaluated(files, written=parse_record(F.col("body"))).select(
             "experiment_id",
+            "path",
             F.regexp_extract("path", r"([^/]*)\.json\z", 1).alias("name"),
-            F.col("modificationTime").alias("started_at"),
-            record.alias("record"),
+            F.col("modified_at").alias("started_at"),
+            overlay(F.coalesce("written", complaint), overriding).alias("record"),
         )
     )
-    return _experiments(documents), _payloads(documents)
+    return _experiments(documents), _payloads(documents).unionByName(_folder_payloads(documents))
+
+
+def read_workflow_files(
+    spark: SparkSession, stages: Sequence[tuple[str, Mapping[str, object]]]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The `experiments`, `workflow_stages` and `stage_payloads` of one workflow.
+
+    Each stage is a single experiment file with its overrides. The first one also gives the runs,
+    threads, iterations and report settings.
+    """
+    tables = [read_experiment_files(spark, path, overrides) for path, overrides in stages]
+
+    def staged(parts: Sequence[DataFrame], name: str, **columns: Column) -> DataFrame:
+        numbered_parts = (part.withColumn("stage_id", F.lit(n)) for n, part in enumerate(parts))
+        return conform(reduce(DataFrame.union, numbered_parts).withColumns(columns), name)
+
+    experiments, payloads = zip(*tables)
+    return (
+        experiments[0],
+        staged(experiments, "workflow_stages", function_name=F.col("function_names")[0]),
+        staged(payloads, "stage_payloads", stage_payload_id=F.col("payload_id")),
+    )
 
 
 def _experiments(documents: DataFrame) -> DataFrame:
@@ -87,6 +111,19 @@ def _payloads(documents: DataFrame) -> DataFrame:
     return conform(entries.withColumns(columns), "payloads")
 
 
+def _folder_payloads(documents: DataFrame) -> DataFrame:
+    named = F.regexp_replace(_setting("payloadFolder"), r"\A(?:\./)+(?=.)|/+\z", "")
+    top, beside = (F.regexp_extract("path", start, 0) for start in (r"\w+:(//[^/]*)?", "(?s).*/"))
+    base = F.when(named.rlike(r"\A\w+:/"), "").when(named.startswith("/"), top).otherwise(beside)
+    folders = documents.where(named != "").select(
+        "experiment_id", F.concat(base, named).alias("root")
+    )
+    if folders.isEmpty():
+        return empty_table(documents.sparkSession, "payloads")
+    payloads = materialise(payload_files(files_below(folders, recursive=False)))
+    return conform(payloads.join(folders, "root"), "payloads")
+
+
 def _setting(key: str) -> Column:
     return as_text(F.col("record")[key])
 

@@ -11,7 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from runsheet.functions.records import all_attributes, as_text, as_whole
 from runsheet.functions.times import utc_date
 from runsheet.ingest.run_files import attribute, is_json_file, record_status, with_records
-from runsheet.sources.tables import SCHEMAS
+from runsheet.session import stored
+from runsheet.sinks.stores import Store, keep_all
+from runsheet.sources.files import as_run_files
+from runsheet.sources.listing import find_files, with_bodies
+from runsheet.sources.tables import ANY_AGE, SCHEMAS
 from runsheet.streaming.views import start
 
 LANDED_SCHEMA = f"""
@@ -19,6 +23,24 @@ LANDED_SCHEMA = f"""
     start_time bigint, runtime bigint, attributes map<string,string>, area string, day date"""
 
 
+def land_bucket(spark: SparkSession, bucket: str, path: str) -> None:
+    """Land the files of a bucket, or of a pattern of buckets, that are new or have a new content.
+
+    Spark's file source would pass over hidden and empty files. So tasks list the bucket and commit
+    what is new to an inbox of Parquet files, and it is the inbox that is streamed.
+    """
+    inbox = Store(spark, f"{path}/inbox", versions=keep_all)
+    changed = inbox.unseen(find_files(spark, bucket), ["modified_at", "path"], "versions")
+    if not (inbox.version and changed.isEmpty()):
+        read = stored(with_bodies(changed).withColumn("digest", F.sha2("body", 256)), "dropped")
+        inbox.commit(
+            files=as_run_files(inbox.unseen(read, ["path", "digest"], "versions"), "bucket"),
+            versions=read.select("modified_at", "path", "digest"),
+        )
+    reader = spark.readStream.schema(SCHEMAS["run_files"]).options(**ANY_AGE)
+    land_run_files(reader.parquet(f"{inbox.folder.path}/[0-9]*/files"), path).awaitTermination()
+
+
 def land_run_files(files: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Append each bucket file of a stream to the table at `path`, partitioned by area and day."""
     is_run = F.col("status") == "ok"

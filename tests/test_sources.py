@@ -11,10 +11,11 @@ from tests.support import by_key, records, setting, tuples, write_files
 
 
 def test_run_folders_keep_folder_name_and_whole_text(spark, tmp_path):
-    texts = {"a b+c/run.json": "{\n}\n", "a b+c/old/run.json": "1", "é/notes.txt": "x"}
+    texts = {"a b+c/run.json": "{\n}\n", "a b+c/old/run.json": "1", "é/notes.txt": "x", "_f/.e": ""}
     write_files(tmp_path, texts)
     found = files.read_run_folders(spark, f"{tmp_path}/*", "runner")
     assert tuples(found, "folder", "file_name", "body") == [
+        ("_f", ".e", ""),
         ("a b+c", "old/run.json", "1"),
         ("a b+c", "run.json", "{\n}\n"),
         ("é", "notes.txt", "x"),
@@ -24,12 +25,13 @@ def test_run_folders_keep_folder_name_and_whole_text(spark, tmp_path):
 @pytest.mark.usefixtures("any_group_size")
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     long_text = "\r\n".join(f"line {n}" for n in range(1, 501))
-    write_files(tmp_path, {"a b+c%.csv": long_text, "more/short.csv": "line 1\n"})
+    texts = {"a b+c%.csv": long_text, "_more/short.csv": "line 1\r\nline 2", "_a=1": "line 1\n"}
+    write_files(tmp_path, texts)
     with setting(spark, "spark.sql.files.maxPartitionBytes", 700):
         lines = records(files.read_order_files(spark, str(tmp_path)))
-    assert len(lines) == 501
+    assert len(lines) == 503
     assert all(row["line"] == f"line {row['line_no']}" for row in lines)
-    assert {row["file_name"] for row in lines} == {"a b+c%.csv", "more/short.csv"}
+    assert {row["file_name"] for row in lines} == set(texts)
 
 
 @pytest.mark.parametrize(("parts", "shuffled"), [(1, True), (3, False)])
@@ -85,3 +87,13 @@ def test_a_broken_experiment_file_is_named(spark, tmp_path):
     write_files(tmp_path, {"broken.json": '{"runs": 5,}'})
     with pytest.raises(PySparkException, match="broken.json is not a JSON object"):
         read_experiment_files(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("folder", ["./bodies/", "{}/bodies"])
+def test_the_payload_folder_of_an_experiment_is_read(spark, tmp_path, folder):
+    settings = json.dumps({"payloadFolder": folder.format(tmp_path)})
+    write_files(
+        tmp_path, {"trial.json": settings, "bodies/_a.json": '{"n": 1}', "bodies/b.json": ""}
+    )
+    _, payloads = read_experiment_files(spark, f"{tmp_path}/trial.json")
+    assert tuples(payloads) == [(1, 0, "folder", {"n": "1"}), (2, 0, "folder", None)]

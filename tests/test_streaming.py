@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from runsheet import catalog
 from runsheet.sinks.stores import FAN_IN, Store
-from runsheet.sources.files import stream_run_folders
 from runsheet.streaming import containers, landing, orders, queries
 from tests.support import (
     assert_same_records,
@@ -90,14 +89,15 @@ def test_an_earlier_line_takes_the_place_of_a_counted_sale(spark, output):
 
 def test_dropped_files_land_once_and_stay_where_they_are(spark, tmp_path, output):
     bucket = tmp_path / "drop"
-    drops = [{"a.json": '{"version": 1, "own": 2}', "b.json": "{"}, {"c/d.json": '{"version": 2}'}]
-    for files in drops:
+    first = {"a.json": '{"version": 1, "own": 2}', "_b.json": '{"version": 1}', "empty.json": ""}
+    for files in (first, {}, first | {".c/.d.json": '{"version": 2}'}):
         write_files(bucket, files)
-        landing.land_run_files(stream_run_folders(spark, str(bucket)), output).awaitTermination()
+        landing.land_bucket(spark, str(bucket), output)
     assert by_key(landing.landed_runs(spark, output), "file_name", "attributes") == {
         "a.json": {"version": "1", "own": "2"},
-        "c/d.json": {"version": "2"},
+        "_b.json": {"version": "1"},
+        ".c/.d.json": {"version": "2"},
     }
-    assert by_key(landing.quarantined_files(spark, output), "body", "status") == {"{": "unreadable"}
-    assert len(list(bucket.rglob("*.json"))) == 3
+    assert by_key(landing.quarantined_files(spark, output), "body", "status") == {"": "empty"}
+    assert len(list(bucket.rglob("*.json"))) == 4
     assert list((tmp_path / "output/table/area=runs").glob("day=*"))
