@@ -47,6 +47,13 @@ def overlay(*layers: Column | str) -> Column:
     return F.map_concat(*_visible_parts(list(layers)))
 
 
+def extended(own: Column, more: Column) -> Column:
+    """Like `overlay`, for two maps of any type that seldom share a key. `more` may be null."""
+    clashing = F.arrays_overlap(F.map_keys(own), F.map_keys(more))
+    visible = F.when(clashing, _without_keys_of(own, more)).otherwise(own)
+    return F.when(more.isNull(), own).otherwise(F.map_concat(visible, more))
+
+
 def overlay_entries(**layers: Column | str) -> Column:
     """Like `overlay`, as an array of (attribute, value, origin); origin names the winning layer."""
 

@@ -19,6 +19,7 @@ anything that follows the object.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from runsheet.functions.arrays import let
 from runsheet.functions.numbers import DECIMALS, PLAIN_DECIMAL, to_decimal
 
 _STRING_MARK = ":"
@@ -28,20 +29,14 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _SPACE = r"[ \t\r\n]*+"
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-# Expanding a longer exponent would stall a task.
-_EXPONENT = r"(?:[eE][+-]?[0-9]{1,3})?"
+_EXPONENT = r"(?:[eE][+-]?[0-9]++)?"
 _NUMERIC_LITERAL = rf"\A(?:{_STRING_MARK}(?={PLAIN_DECIMAL}\z))?+({PLAIN_DECIMAL}{_EXPONENT})\z"
+_VAST_EXPONENT = r"[eE][+-]?0*+[0-9]{4}"
 
-
-def _brackets(depth: int) -> str:
-    deeper = f"|{_brackets(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|"{_CHARACTERS}"{deeper})*+[\]}}]'
-
-
-# From the end of the previous match, step over keys, nested values and bare words (group 1) to
-# the next string (groups 2 and 3) or number (group 4) that is the value of a member.
+# From the end of the previous match, step over keys, brackets and bare words (group 1) to the next
+# string (groups 2 and 3) or number (group 4) that is the value of a member, at any depth.
 _NEXT_SCALAR = (
-    rf'\G((?:[^":]++|"{_CHARACTERS}"|:(?!{_SPACE}["0-9-]){_SPACE}(?:{_brackets(16)})?)*+)'
+    rf'\G((?:[^":]++|"{_CHARACTERS}"|:(?!{_SPACE}["0-9-]))*+)'
     rf'(?:(:){_SPACE}"({_CHARACTERS})"|:{_SPACE}({_NUMBER}))'
 )
 
@@ -52,12 +47,21 @@ def parse_record(body: Column) -> Column:
     # The parser only reaches this seal, as second element, if nothing else trails the object.
     seal = F.xxhash64(body).cast("string")
     sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, "array<map<string,string>>", _STANDARD_JSON)
-    intact = (F.get(parsed, 1)["seal"] == seal) & body.rlike(rf"\A{_SPACE}\{{")
-    names = F.map_keys(F.get(parsed, 0))
-    unambiguous = F.size(F.array_distinct(names)) == F.size(names)
-    # Choosing the index rather than the value lets Spark see that both need the same parse.
-    return F.get(parsed, F.when(intact & unambiguous, 0))
+
+    def checked(parsed: Column) -> Column:
+        record = F.get(parsed, 0)
+        intact = (F.get(parsed, 1)["seal"] == seal) & body.rlike(rf"\A{_SPACE}\{{")
+        unambiguous = F.size(F.array_distinct(F.map_keys(record))) == F.size(record)
+        # Marking also reaches into nested values, so these come from the untouched text.
+        restored = F.map_zip_with(
+            record,
+            F.from_json(body, "map<string,string>", _STANDARD_JSON),
+            lambda _, literal, plain: F.when(is_nested(literal), plain).otherwise(literal),
+        )
+        has_nested = F.exists(F.map_values(record), is_nested)
+        return F.when(intact & unambiguous, F.when(has_nested, restored).otherwise(record))
+
+    return let(F.from_json(sealed, "array<map<string,string>>", _STANDARD_JSON), checked)
 
 
 def string_literal(value: Column) -> Column:
@@ -87,7 +91,11 @@ def is_number(literal: Column) -> Column:
 
 def as_decimal(literal: Column, whole_digits: int = 38 - DECIMALS) -> Column:
     """The value as a decimal; null unless it is a number."""
-    return to_decimal(F.regexp_extract(literal, _NUMERIC_LITERAL, 1), whole_digits)
+    # Writing out a vast power of ten would stall a task. A double tells what it comes to.
+    approximate = F.when(literal.rlike(_VAST_EXPONENT), as_double(literal).cast("string"))
+    return to_decimal(
+        approximate.otherwise(F.regexp_extract(literal, _NUMERIC_LITERAL, 1)), whole_digits
+    )
 
 
 def as_double(literal: Column) -> Column:

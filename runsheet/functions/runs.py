@@ -87,10 +87,14 @@ def cpu_label(cpu_type: Column | str = "cpu_type", model: Column | str = "cpu_mo
     return F.coalesce(F.concat(cpu_type, F.lit(" - Model "), model), cpu_type)
 
 
+def cpu_unit_ms(lang: Column) -> Column:
+    """The ms in one unit of the CPU deltas of a run. Only Python functions count in ms."""
+    return F.when(lang == "python", 1).otherwise(MS_PER_TICK)
+
+
 def cpu_ms(state: str) -> Column:
-    """CPU time in one of `CPU_STATES`, in ms. Only Python functions report ms themselves."""
-    factor = F.when(F.col("lang") == "python", 1).otherwise(MS_PER_TICK)
-    return F.col(f"cpu_{state}_delta") * factor
+    """CPU time in one of `CPU_STATES`, in ms."""
+    return F.col(f"cpu_{state}_delta") * cpu_unit_ms(F.col("lang"))
 
 
 def container_key() -> Column:

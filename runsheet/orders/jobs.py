@@ -10,6 +10,7 @@ from runsheet.operators.joins import attach
 from runsheet.operators.rows import first_per
 from runsheet.orders.parsing import (
     LINE_SCHEMA,
+    MONEY_DIGITS,
     bad_lines,
     field_text,
     is_bad,
@@ -24,14 +25,14 @@ from runsheet.sinks.plain import write_plain
 from runsheet.sinks.stores import Store
 from runsheet.sources.files import read_order_files
 
-ORDER_IN_FILE = ["order_id", "file_name"]
+ORDER_IN_FILE = ["order_key", "file_name"]
 FIRST_SEEN = ["uploaded_at", "file_name", "line_no"]
 
 
 def validate_order_files(lines: DataFrame) -> DataFrame:
     """Per file: its kinds of lines, whether all of them can be transformed, and the first fault."""
     outcome, bad_line_no = F.col("outcome"), F.when(is_bad(), F.col("line_no"))
-    orders = F.count_distinct(F.when(is_sale(), F.col("order_id")))
+    orders = F.count_distinct(F.when(is_sale(), F.col("order_key")))
     return (
         judge_lines(lines)
         .groupBy("file_name")
@@ -70,7 +71,8 @@ def transform_order_files(lines: DataFrame, output: str, *, strict: bool = False
     With `strict`, a file that has a bad line is not transformed at all. The edition replaces that
     of an earlier run. Returns the sales with their `output_file`.
     """
-    spark, judged = lines.sparkSession, judge_lines(lines)
+    spark, digits = lines.sparkSession, {"revenue": MONEY_DIGITS, "profit": MONEY_DIGITS}
+    judged = judge_lines(lines, integers=["order_id", "units"], digits=digits)
     firsts = first_in_file(judged.where(is_sale()))
     if strict:
         faulty = bad_lines(judged).select("file_name").distinct()
@@ -104,7 +106,9 @@ def order_store(spark: SparkSession, path: str) -> Store:
 
 def merge_order_batch(lines: DataFrame, path: str) -> None:
     """Merge a batch of lines into an `order_store`."""
-    judged = materialise(judge_lines(lines))
+    judged = materialise(
+        judge_lines(lines, integers=["order_id"], digits={"revenue": MONEY_DIGITS})
+    )
     order_store(lines.sparkSession, path).commit(
         orders=sales(judged),
         mentions=judged.where(is_sale()).select(*ORDER_IN_FILE),
@@ -116,7 +120,8 @@ def stored_orders(spark: SparkSession, path: str, *fields: str) -> DataFrame:
     """Each order of an `order_store` with all fields or those named, and its number of `files`."""
     store = order_store(spark, path)
     columns = ["order_id", *FIRST_SEEN, *fields] if fields else []
-    files = store.table("mentions").groupBy("order_id").agg(F.count("*").alias("files"))
+    order_id = F.col("order_key").cast("bigint").alias("order_id")
+    files = store.table("mentions").groupBy(order_id).agg(F.count("*").alias("files"))
     return store.table("orders", *columns).join(files, "order_id")
 
 

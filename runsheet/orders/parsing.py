@@ -4,20 +4,27 @@ Lines are first judged and only later typed, so that repeated orders can be drop
 while a sale is still one short text.
 """
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsheet.functions.maps import map_of
-from runsheet.functions.numbers import INTEGER, quotient, to_decimal
+from runsheet.functions.numbers import DECIMALS, INTEGER, PLAIN_DECIMAL, quotient, to_decimal
 from runsheet.functions.text import matches
 from runsheet.operators.rows import with_evaluated
 
 HEADER_START = "Region,Country,"
 PRIORITIES = {"L": "Low", "M": "Medium", "H": "High", "C": "Critical"}
 MONEY = "decimal(18,2)"
-_MONEY_DIGITS = 16
+MONEY_DIGITS = 16
+AMOUNT_DIGITS = 38 - DECIMALS
 _DATE = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
-_NUMBERS = {"integer": INTEGER, "amount": rf"-?0*[0-9]{{1,{_MONEY_DIGITS}}}(?:\.[0-9]+)?"}
+_NUMBERS = {"integer": INTEGER, "amount": PLAIN_DECIMAL}
+# The amounts that are computed with. The others are only passed on, as text of any length.
+_COMPUTED = ["revenue", "profit"]
 
 # The fields of a line in file order: column, kind and heading.
 LINE_SCHEMA = [
@@ -39,23 +46,35 @@ LINE_SCHEMA = [
 _KINDS = {name: kind for name, kind, _ in LINE_SCHEMA}
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's `outcome`, which is 'header', 'sale' or its first fault, and `order_id`.
+def judge_lines(
+    lines: DataFrame, *, integers: Sequence[str] = (), digits: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Add each line's `outcome`, which is 'header', 'sale' or its first fault, and `order_key`.
 
-    A number too large to be stored counts as a bad number.
+    Numbers may have any length, and `order_key` is the order id as text without leading zeros. A
+    job whose result has typed columns names the `integers` that must fit 64 bits and the `digits`
+    that amounts may have before the point. A sale beyond those is 'too_large' for that job.
     """
+    fits = [
+        *(_typed(name).isNotNull() for name in integers),
+        *(
+            field_text(name).rlike(rf"\A-?0*+[0-9]{{0,{most}}}(?![0-9])")
+            for name, most in (digits or {}).items()
+        ),
+    ]
     numbers = ",".join(_NUMBERS.get(kind, "[^,]*+") for kind in _KINDS.values())
     has_numbers = F.col("line").rlike(rf"\A{numbers}(?:,|\z)")
     outcome = (
         F.when(F.col("line").startswith(HEADER_START), "header")
         .when(F.size("fields") < len(LINE_SCHEMA), "too_few_fields")
         .when(_typed("order_date").isNull() | _typed("ship_date").isNull(), "bad_date")
-        .when(~has_numbers | _typed("order_id").isNull() | _typed("units").isNull(), "bad_number")
+        .when(~has_numbers, "bad_number")
         .when(~field_text("revenue").rlike("[1-9]"), "zero_revenue")
+        .when(~reduce(and_, fits, F.lit(True)), "too_large")
         .otherwise("sale")
     )
-    judged = with_evaluated(_split(lines), outcome=outcome, order_id=_typed("order_id"))
-    return judged.drop("fields")
+    key = F.regexp_replace(field_text("order_id"), r"\A(?:-(?=0+\z)|(-))?0*(?=[0-9])", "$1")
+    return with_evaluated(_split(lines), outcome=outcome, order_key=key).drop("fields")
 
 
 def is_sale() -> Column:
@@ -80,7 +99,13 @@ def sales(judged: DataFrame, *, keep_fields: bool = False) -> DataFrame:
 
     With `keep_fields`, their `field_text` stays available.
     """
-    margin = quotient(F.col("profit"), F.col("revenue"), 2, half_up=True)
+    profit, revenue = (F.col(name) for name in ("profit", "revenue"))
+    # The exact rounding needs spare digits. Beside a larger amount, six decimals are enough.
+    spare = f"decimal({MONEY_DIGITS + DECIMALS},{DECIMALS})"
+    margin = F.coalesce(
+        quotient(profit.try_cast(spare), revenue.try_cast(spare), 2, half_up=True),
+        quotient(*(v.try_cast("decimal(30,6)") for v in (profit, revenue)), 2, half_up=True),
+    )
     typed = (
         _split(judged.where(is_sale()))
         .withColumns({name: _typed(name) for name in _KINDS})
@@ -116,6 +141,6 @@ def _typed(name: str) -> Column:
             return F.when(matches(text, _DATE), iso_date.try_cast("date"))
         case "integer":
             return text.try_cast("bigint")
-        case "amount":
-            return to_decimal(text, _MONEY_DIGITS)
+        case "amount" if name in _COMPUTED:
+            return to_decimal(text, AMOUNT_DIGITS)
     return text

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runsheet.operators.joins import attach
 from runsheet.orders.jobs import ORDER_IN_FILE, first_in_file
-from runsheet.orders.parsing import bad_lines, in_cents, judge_lines, sales
+from runsheet.orders.parsing import AMOUNT_DIGITS, bad_lines, in_cents, judge_lines, sales
 from runsheet.session import materialise
-from runsheet.sinks.stores import Store, same_range
+from runsheet.sinks.stores import Store, keep_all, same_range
 from runsheet.streaming.views import is_due, start
 
 TOTALS_KEY = ["file_name", "priority"]
@@ -23,7 +23,7 @@ def sales_store(spark: SparkSession, path: str) -> Store:
         sums = (F.sum(name).alias(name) for name in ["orders", *AMOUNTS])
         return changes.groupBy(*TOTALS_KEY).agg(*sums)
 
-    return Store(spark, f"{path}/store", sales=first_in_file, totals=add_up)
+    return Store(spark, f"{path}/store", sales=first_in_file, totals=add_up, quarantine=keep_all)
 
 
 def running_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -51,7 +51,7 @@ def apply_order_batch(lines: DataFrame, batch_id: int, path: str) -> None:
     store = sales_store(lines.sparkSession, path)
     if not is_due(store, batch_id):
         return
-    judged = materialise(judge_lines(lines))
+    judged = materialise(judge_lines(lines, digits=dict.fromkeys(AMOUNTS[:2], AMOUNT_DIGITS)))
     arrived = sales(judged).select(*_COUNTED)
     rivals = arrived.limit(0)
     if batch_id:

@@ -103,7 +103,9 @@ def test_literals_keep_their_json_type(spark):
         '"7.9"': (7, False),
         "1e3": (1000, False),
         '"1e3"': (None, False),
-        "1e-999999999": (None, False),
+        "1e0002": (100, False),
+        "1e-999999999": (0, False),
+        "1e999999999": (None, False),
         "true": (None, False),
         "[1]": (None, True),
         '"[1]"': (None, False),
@@ -117,6 +119,15 @@ def test_literals_keep_their_json_type(spark):
     assert [tuple(result.values()) for result in found] == list(cases.values())
 
 
+def test_values_of_any_depth_come_back_unchanged(spark):
+    nested = '{"x":[' * 20 + '{"y":"y","n":2}' + "]}" * 20
+    body = f'{{"deep": {nested}, "after": 1.50}}'
+    found = evaluated(
+        spark, "string", [body], lambda x: literals.all_attributes(literals.parse_record(x))
+    )
+    assert found == [{"deep": nested, "after": "1.50"}]
+
+
 def test_a_very_long_record_is_read_whole(spark):
     record = {"text": 'a"\\' * 200_000, **{f"k{n}": None for n in range(20_000)}, "last": "end"}
     found = evaluated(

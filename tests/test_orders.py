@@ -1,7 +1,5 @@
 """The order jobs. The faulty lines are made up."""
 
-from decimal import Decimal
-
 from runsheet.orders import jobs
 from runsheet.orders.parsing import judge_lines
 from runsheet.sinks.folders import Folder
@@ -18,7 +16,7 @@ def test_each_line_gets_its_first_fault(spark):
         order_line(order_date="2/29/2023", units="x"): "bad_date",
         order_line(ship_date="1/2/20"): "bad_date",
         order_line(units="1.0"): "bad_number",
-        order_line(order_id="9" * 20): "bad_number",
+        order_line(order_id="9" * 20, unit_price="1" * 50): "sale",
         order_line(profit="1e3", revenue="0"): "bad_number",
         order_line(profit="1 "): "bad_number",
         order_line(revenue="-0.00"): "zero_revenue",
@@ -67,5 +65,24 @@ def test_files_may_be_merged_in_any_order_and_twice(spark, output):
     for name in "abab":
         jobs.merge_order_batch(lines.where(lines.file_name == name), output)
     (order,) = records(jobs.stored_orders(spark, output))
-    assert (order["file_name"], order["unit_cost"], order["files"]) == ("b", Decimal("0.125"), 2)
+    assert (order["file_name"], order["unit_cost"], order["files"]) == ("b", "0.125", 2)
     assert jobs.order_store(spark, output).table("quarantine").count() == 1
+
+
+def test_long_numbers_are_sales_unless_a_typed_result_cannot_hold_them(spark, output):
+    texts = [
+        order_line(order_id="-0", unit_price="1" * 17),
+        order_line(order_id="000"),
+        order_line(order_id="9" * 20),
+        order_line(order_id="0" + "9" * 20),
+        order_line(order_id="5", revenue="1" * 17),
+    ]
+    lines = table(spark, "order_csv_lines", *({"line": line} for line in texts))
+    assert tuples(
+        jobs.validate_order_files(lines), "sales", "repeated_orders", "accepted"
+    ) == [(5, 2, True)]
+    assert tuples(
+        jobs.transform_order_files(lines, output), "order_id", "unit_price"
+    ) == [(0, "1" * 17)]
+    quarantine = read_plain(Folder(spark, output).current() / "quarantine")
+    assert by_key(quarantine, "line_no", "fault") == dict.fromkeys([3, 4, 5], "too_large")
