@@ -117,7 +117,7 @@ def load_tagged_runs(files: DataFrame, experiments: DataFrame, output: str) -> D
         as_text(attribute("lang")).alias("lang"),
         as_text(attribute("functionRegion")).alias("function_region"),
         as_text(attribute("team")).alias("team"),
-        *(F.bround(ms, 2).cast("decimal(22,2)").alias(name) for name, ms in _call_times().items()),
+        *(F.bround(ms, 2).cast("decimal(22,2)").alias(name) for name, ms in call_times().items()),
         all_attributes(F.col("record")).alias("attributes"),
     )
     folder = Folder(files.sparkSession, output)
@@ -126,7 +126,7 @@ def load_tagged_runs(files: DataFrame, experiments: DataFrame, output: str) -> D
     return read_routed(folder.current(), "runs")
 
 
-def _call_times() -> dict[str, Column]:
+def call_times() -> dict[str, Column]:
     """Threaded callers record the round trip; forked ones record the call's start and end."""
     runtime, recorded, start, end = (
         as_decimal(attribute(name), _TIME_DIGITS)

@@ -4,10 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType, StructType
 
+from runsheet.functions.numbers import whole_quotient
 from runsheet.functions.records import all_attributes, as_decimal, as_text, as_whole, is_nested
-from runsheet.functions.runs import ATTRIBUTE_COLUMNS, CPU_DELTA_ATTRIBUTES, SHEET
+from runsheet.functions.runs import (
+    ARRIVAL,
+    ATTRIBUTE_COLUMNS,
+    CPU_DELTA_ATTRIBUTES,
+    SHEET,
+    all_present,
+    cpu_unit_ms,
+)
 from runsheet.functions.text import spelled
+from runsheet.ingest.folders import call_times
 from runsheet.ingest.run_files import attribute, is_json_file, is_readable, with_records
+from runsheet.operators.ordered import numbered
+from runsheet.session import stored
 from runsheet.sinks.folders import Folder
 from runsheet.sinks.plain import read_plain, write_plain, write_sorted
 from runsheet.sources.tables import SCHEMAS, conform
@@ -29,34 +40,75 @@ SOURCE_COLUMNS = {
 DERIVED_ATTRIBUTES = ["payload", "latency", "zAll", "runtimeOverlap"]
 # The end of a sheet's folder name, as in 'hello-trial-512MBs-run2' or, for a rerun, '...-run2-1'.
 SHEET_FOLDER = r"-([0-9]{1,9})MBs-run([0-9]{1,9})(?:-[0-9]+)?\z"
+# The thread of the runs whose record does not tell their place in the sheet.
+UNKNOWN_THREAD = -1
+PLACE = ["thread_id", "run_no"]
 
 
-def runs_of_files(files: DataFrame) -> DataFrame:
-    """One run for each readable JSON file, with the attributes that have no column in `extras`.
-
-    Memory setting and iteration come from the folder's name. Where neither it nor the record
-    tells a run's place in its experiment, that is 0.
-    """
+def record_columns() -> dict[str, Column]:
+    """The columns of `runs` that a `record` gives, and its other attributes as `extras`."""
     types = StructType.fromDDL(SCHEMAS["runs"])
     readings: dict[str, list[Column]] = {}
     for name, column in SOURCE_COLUMNS.items():
         readings.setdefault(column, []).append(_typed(attribute(name), types[column].dataType))
-    for group, column in enumerate(["memory_setting", "iteration"], 1):
-        readings[column] = [F.regexp_extract("folder", SHEET_FOLDER, group).try_cast("int")]
     has_column = [*SOURCE_COLUMNS, *DERIVED_ATTRIBUTES]
-    columns = {column: F.coalesce(*values) for column, values in readings.items()} | {
+    extras = all_attributes(F.map_filter("record", lambda name, _: ~name.isin(has_column)))
+    return {column: F.coalesce(*values) for column, values in readings.items()} | {"extras": extras}
+
+
+def runs_of_files(files: DataFrame) -> DataFrame:
+    """One run for each readable JSON file, with the attributes that have no column in `extras`.
+
+    Memory setting and iteration come from the folder's name, and are otherwise 0. Runs without a
+    thread or run number, as in buckets, are numbered by arrival in their sheet's `UNKNOWN_THREAD`,
+    so that each keeps a call slot of its own. If it has one of the two, that is in `extras`.
+    """
+    columns = record_columns() | {
         "run_id": F.col("file_id"),
         "received_at": F.col("modified_at"),
         "payload": _payload(attribute("payload")),
-        "extras": all_attributes(F.map_filter("record", lambda name, _: ~name.isin(has_column))),
+        "round_trip_time": F.bround(call_times()["round_trip_time"], 2).try_cast("decimal(12,2)"),
     }
-    return conform(
+    for group, column in enumerate(["memory_setting", "iteration"], 1):
+        columns[column] = F.zeroifnull(
+            F.regexp_extract("folder", SHEET_FOLDER, group).try_cast("int")
+        )
+    is_placed = all_present(*PLACE)
+    spellings = [name for name, column in SOURCE_COLUMNS.items() if column in PLACE]
+    half_a_place = all_attributes(F.map_filter("record", lambda name, _: name.isin(spellings)))
+    with_half_a_place = F.map_concat("extras", half_a_place)
+    typed = (
         with_records(files.where(is_json_file()))
         .where(is_readable())
         .withColumns(columns)
         .withColumn("cpu_type", _without_model(F.col("cpu_type"), F.col("cpu_model")))
-        .fillna(0, ["memory_setting", "iteration", "thread_id", "run_no"]),
-        "runs",
+        .withColumns(_cpu_in_units_of_language())
+        .withColumn("extras", F.when(is_placed, F.col("extras")).otherwise(with_half_a_place))
+    )
+    runs = stored(conform(typed, "runs"), "parsed-runs")
+    unplaced = runs.where(~is_placed).withColumn("thread_id", F.lit(UNKNOWN_THREAD))
+    counted = numbered(unplaced, SHEET, ARRIVAL, "run_no", start=0)
+    return runs.where(is_placed).union(conform(counted, "runs"))
+
+
+def split_into_experiments(files: DataFrame, settings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the folders of each experiment an id of their own; return the files and `experiments`.
+
+    An experiment is named by what precedes the sheet in its folders' names. Its id is a hash of
+    that, which stays when more folders are added. It has the `settings` that its files had.
+    """
+    stem = F.regexp_replace("folder", SHEET_FOLDER, "")
+    own_id = F.shiftrightunsigned(F.xxhash64("name"), 1)
+    named = files.withColumn("name", stem)
+    experiments = (
+        named.groupBy("experiment_id", "name")
+        .agg(F.min("modified_at").alias("started_at"))
+        .join(settings.drop("name", "started_at"), "experiment_id", "left")
+        .withColumn("function_names", F.coalesce("function_names", F.array("name")))
+    )
+    return (
+        conform(named.withColumn("experiment_id", own_id), "run_files"),
+        conform(experiments.withColumn("experiment_id", own_id), "experiments"),
     )
 
 
@@ -77,6 +129,14 @@ def _typed(literal: Column, data_type: DataType) -> Column:
     return as_whole(literal, data_type.simpleString())
 
 
+def _cpu_in_units_of_language() -> dict[str, Column]:
+    """A record that spells its CPU times as Python does has them in ms, whatever its language."""
+    is_in_ms = F.map_contains_key("record", CPU_DELTA_ATTRIBUTES["user"][0])
+    unit = F.when(is_in_ms, cpu_unit_ms(F.col("lang"))).otherwise(1)
+    deltas = (f"cpu_{state}_delta" for state in CPU_DELTA_ATTRIBUTES)
+    return {name: whole_quotient(F.col(name), unit) for name in deltas}
+
+
 def _payload(literal: Column) -> Column:
     """A payload object, or the text of one in which a client turned the commas into semicolons."""
     restored = F.regexp_replace(as_text(literal), r""";(?= ["'])""", ",")

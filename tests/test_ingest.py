@@ -56,6 +56,7 @@ def test_run_files_become_rows_of_the_runs_table(spark):
     from_runner = {
         "version": "0.5",
         "1_run_id": "3",
+        "2_thread_id": "0",
         "cpuType": "X - Model 7",
         "cpuModel": "7",
         "cpuUsrDelta": "4",
@@ -87,7 +88,25 @@ def test_run_files_become_rows_of_the_runs_table(spark):
         "payload": {"calcs": "40", "name": "a;b"},
         "extras": {"own": "1"},
     }
-    assert second == {"run_id": 2, "thread_id": 2, "boot_time": 9, "payload": {"calcs": "5"}}
+    assert second == {
+        "run_id": 2,
+        "thread_id": run_table.UNKNOWN_THREAD,
+        "boot_time": 9,
+        "payload": {"calcs": "5"},
+        "extras": {"threadID": "2"},
+    }
+
+
+def test_runs_without_a_place_keep_their_identity_and_latency(spark, output):
+    forked = '{"version": 1, "runtime": 100, "callStartTime": 10.5, "callEndTime": 10.75}'
+    placed = '{"version": 1, "threadID": 0, "runID": 0}'
+    upserts.upsert_runs(run_table.runs_of_files(files_with(spark, forked, placed, forked)), output)
+    kept = upserts.run_store(spark, output).table("runs")
+    assert tuples(kept, "run_id", "thread_id", "run_no", "round_trip_time") == [
+        (1, -1, 0, 250),
+        (2, 0, 0, None),
+        (3, -1, 1, 250),
+    ]
 
 
 def test_the_run_table_agrees_with_the_normalised_records(spark, data_folder):
