@@ -4,41 +4,65 @@ The results are lazy, like any DataFrame: each action makes the calls again and
 Write or `materialise` them to call once. A retried task repeats its calls.
 """
 
+import math
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from runsheet.execution.chains import STEP_SCHEMA, Chain
+from runsheet.execution.chains import STEP_SCHEMA, Chain, Workflow
 from runsheet.execution.worker import PROFILE_SCHEMA, Caller, UserFunction, call_batches
 from runsheet.session import task_count
 
+# The most that a slow or lost task holds up or repeats.
+CALLS_PER_TASK = 10_000
+
+
+def tasks_for(spark: SparkSession, calls: int) -> int:
+    """How many tasks share so many calls: at least one per core."""
+    return max(task_count(spark), math.ceil(calls / CALLS_PER_TASK))
+
 
 def profile_calls(
-    rows: DataFrame, function: UserFunction, payload: str = "body", tasks: int | None = None
+    rows: DataFrame,
+    function: UserFunction,
+    payload: str = "body",
+    tasks: int | None = None,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Call `function` with each row's payload as a dict, and add the profile of the call.
 
-    What it returns is kept in `attributes`, and what it raises in `error`.
+    What it returns is kept in `attributes`, and what it raises in `error`. Each task takes its
+    rows in `order`.
     """
-    return _call_each(
-        rows, lambda worker, body: [worker.call(function, body)], payload, PROFILE_SCHEMA, tasks
-    )
+
+    def call_once(worker, body):
+        return [worker.call(function, body)]
+
+    return _call_each(_dealt(rows, tasks, order), call_once, payload, PROFILE_SCHEMA)
 
 
 def run_chains(
-    rows: DataFrame, chain: Chain, payload: str = "body", tasks: int | None = None
+    rows: DataFrame,
+    chain: Chain | Workflow,
+    payload: str = "body",
+    tasks: int | None = None,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Run a chain for each row, giving one profiled row per call with its step and request."""
-    return _call_each(rows, chain.calls, payload, f"{STEP_SCHEMA}, {PROFILE_SCHEMA}", tasks)
+    added = f"{STEP_SCHEMA}, {PROFILE_SCHEMA}"
+    return _call_each(_dealt(rows, tasks, order), chain.calls, payload, added)
 
 
-def _call_each(
-    rows: DataFrame, caller: Caller, payload: str, added_ddl: str, tasks: int | None
-) -> DataFrame:
+def _dealt(rows: DataFrame, tasks: int | None, order: Sequence[str]) -> DataFrame:
+    """The cost lies in the calls, not in the bytes of their payloads, so rows are dealt evenly."""
+    dealt = rows.repartition(tasks or tasks_for(rows.sparkSession, rows.count()))
+    return dealt.sortWithinPartitions(*order) if order else dealt
+
+
+def _call_each(rows: DataFrame, caller: Caller, payload: str, added_ddl: str) -> DataFrame:
     added = StructType.fromDDL(added_ddl)
     run = partial(call_batches, caller=caller, payload=payload, added=to_arrow_schema(added))
-    # The cost lies in the calls, not in the bytes of their payloads, so rows are dealt out evenly.
-    dealt = rows.repartition(tasks or task_count(rows.sparkSession))
-    return dealt.mapInArrow(run, StructType(rows.schema.fields + added.fields))
+    return rows.mapInArrow(run, StructType(rows.schema.fields + added.fields))

@@ -17,15 +17,33 @@ def next_in_order(stage: int, request: Payload, output: Payload) -> int:
 
 
 @dataclass(frozen=True)
-class Chain:
-    """A workflow that begins at the first of its `stages`.
+class Stage:
+    """A function with the payload that it gets in one execution, and what it is handed."""
+
+    function: UserFunction
+    payload: Payload
+    pass_payloads: bool | None
+    transitions: Mapping[str, str | None] | None
+
+    def request(self, reply: Payload) -> Payload:
+        """The payload or, with `pass_payloads`, the payload laid over the previous `reply`.
+
+        On top come the reply's values under the new names that `transitions` gives them. If two
+        get one name, that of the greater old name wins.
+        """
+        if not self.pass_payloads:
+            return self.payload
+        renamings = sorted((self.transitions or {}).items())
+        renamed = {new: reply[old] for old, new in renamings if old in reply and new is not None}
+        return reply | self.payload | renamed
 
-    After each call, `rule` may go on, skip, repeat or go back; it ends the chain by naming no
-    stage or one that does not exist. So does an error, in the stage or the rule.
 
-    With `pass_payloads`, a stage's request is the previous output, overlaid by the payload,
-    overlaid by the outputs that `transitions` hands over under a new name. Without it, every
-    stage gets just the payload.
+@dataclass(frozen=True)
+class Chain:
+    """Functions that share one payload and one set of `Stage` settings. An error ends the chain.
+
+    It begins at the first of its `stages`. After each call, `rule` may go on, skip, repeat or go
+    back; it ends the chain by naming no stage or one that does not exist.
     """
 
     stages: Sequence[UserFunction]
@@ -35,25 +53,47 @@ class Chain:
 
     def calls(self, worker: Worker, payload: Payload | None) -> Iterator[dict]:
         """Run the chain once, yielding the `STEP_SCHEMA` and the profile of each call."""
-        step, stage, output = 0, 0, {}
-        while stage in range(len(self.stages)):
-            request = self._request(payload or {}, output)
-            call = worker.call(self.stages[stage], dict(request))
-            call |= {"step": step, "stage": stage, "request": request}
-            output = call["attributes"]
-            try:
-                stage = None if call["error"] else self._next_stage(stage, request, output)
-            except Exception as failure:
-                stage, call["error"] = None, f"Transition failed: {described(failure)}"
-            step += 1
+        settings = (payload or {}, self.pass_payloads, self.transitions)
+        for call in _walk(worker, [Stage(each, *settings) for each in self.stages], self.rule):
             yield call
+            if call["error"]:
+                return
 
-    def _next_stage(self, stage: int, request: Payload, output: Payload) -> int | None:
-        named = self.rule(stage, dict(request), dict(output))
-        return None if named is None else int(named)
 
-    def _request(self, payload: Payload, output: Payload) -> Payload:
-        if not self.pass_payloads:
-            return payload
-        renamings = sorted(self.transitions.items())
-        return output | payload | {new: output[old] for old, new in renamings if old in output}
+@dataclass(frozen=True)
+class Workflow:
+    """Stages that each bring their own payload and settings, and name their function.
+
+    `functions` gives each name a function, or is one function for all. A stage that fails replies
+    nothing, and the execution goes on as `rule` says.
+    """
+
+    functions: Mapping[str, UserFunction] | UserFunction
+    rule: Rule = next_in_order
+
+    def calls(self, worker: Worker, planned: list[dict]) -> Iterator[dict]:
+        """Run one execution, yielding the `STEP_SCHEMA` and the profile of each call."""
+        return _walk(worker, [self._stage(**settings) for settings in planned], self.rule)
+
+    def _stage(self, function_name: str, **settings) -> Stage:
+        if isinstance(self.functions, Mapping):
+            return Stage(lambda request: self.functions[function_name](request), **settings)
+        return Stage(self.functions, **settings)
+
+
+def _walk(worker: Worker, stages: Sequence[Stage], rule: Rule) -> Iterator[dict]:
+    step, number, reply = 0, 0, {}
+    while number in range(len(stages)):
+        request = stages[number].request(reply)
+        call = worker.call(stages[number].function, dict(request))
+        call |= {"step": step, "stage": number, "request": request}
+        reply = call["attributes"] or {}
+        try:
+            named = rule(number, dict(request), dict(reply))
+            number = None if named is None else int(named)
+        except Exception as failure:
+            number, call[
+                "error"
+            ] = None, call["error"] or f"Transition failed: {described(failure)}"
+        step += 1
+        yield call

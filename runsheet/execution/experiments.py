@@ -1,42 +1,38 @@
-"""Running whole experiments: every memory setting, iteration, thread and run."""
+"""Running whole experiments: every memory setting, iteration, thread and run.
+
+Sheets are run in *waves*, early iterations first, and the warm-up in waves before all others.
+Each wave commits its `calls` and its `sheets` to the store `<output>/results`, and a restart runs
+only the sheets that are not there yet.
+"""
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsheet import __version__
-from runsheet.execution.calls import profile_calls, run_chains
-from runsheet.execution.chains import Chain
+from runsheet.execution.calls import CALLS_PER_TASK, profile_calls, run_chains, tasks_for
+from runsheet.execution.chains import Chain, Workflow
 from runsheet.execution.worker import UserFunction
-from runsheet.functions.numbers import integer, total
-from runsheet.functions.runs import CHAIN, SHEET, all_present
-from runsheet.operators.rows import expand
+from runsheet.functions.numbers import integer, total, whole_quotient
+from runsheet.functions.records import string_literal
+from runsheet.functions.runs import CHAIN, SHEET, all_present, cpu_unit_ms
+from runsheet.ingest.run_table import record_columns
+from runsheet.operators.ordered import scan
+from runsheet.operators.rows import with_evaluated
 from runsheet.plans import settings
-from runsheet.plans.dealing import sheet_plan
-from runsheet.session import materialise
+from runsheet.plans.dealing import sheet_plan, workflow_plan
+from runsheet.session import concurrently, materialise, stored, task_count
 from runsheet.sinks.folders import Folder
 from runsheet.sinks.plain import read_plain, write_plain
 from runsheet.sinks.stores import Store
 from runsheet.sources.tables import conform
 
-CALLS_PER_WAVE = 50_000_000
-
-
-def planned_sheets(experiments: DataFrame) -> DataFrame:
-    """The sheets of each experiment that can run, with their `size`. Memory 0 means unchanged."""
-    sizes = F.array_distinct(F.array_compact("memory_settings"))
-    pools = (
-        settings.with_defaults(experiments)
-        .where(settings.status() == "ok")
-        .withColumn("memory_setting", F.explode_outer(sizes))
-        .fillna({"memory_setting": 0})
-    )
-    return (
-        expand(pools, F.col("iterations"), "iteration")
-        .withColumn("iteration", F.col("iteration").cast("int"))
-        .select(*SHEET, settings.calls_per_sheet().alias("size"))
-    )
+# A stop loses one wave: a quarter of the work at most, and less once that would take this many
+# tasks on every core.
+LEAST_WAVES = 4
+TASKS_PER_CORE_AND_WAVE = 4
 
 
 def run_experiments(
@@ -46,65 +42,140 @@ def run_experiments(
     output: str,
     *,
     shuffle: bool = True,
-    calls_per_wave: int = CALLS_PER_WAVE,
+    calls_per_wave: int | None = None,
 ) -> DataFrame:
     """Call a function or chain for every planned run, and return the report of each sheet.
 
-    `entries` is a payload list, dealt as `sheet_plan` does. Sheets are run in waves of about
-    `calls_per_wave` calls. Each wave commits its `calls` and its `sheets` to the store
-    `<output>/results`, and a restart runs only the sheets that are not there yet. Experiments
-    that cannot run are published with the reason in `<output>/rejected`.
+    `entries` is a payload list, dealt as `sheet_plan` does. Experiments that cannot run are
+    published with the reason in `<output>/rejected`.
     """
-    spark = experiments.sparkSession
-    with Folder(spark, f"{output}/rejected").next_edition() as draft:
-        checked = settings.validate_experiments(experiments).select("experiment_id", "status")
-        write_plain(checked.where(F.col("status") != "ok"), draft)
 
-    store = result_store(spark, output)
-    pending = materialise(store.unseen(planned_sheets(experiments), SHEET, "sheets"))
-    calls = pending.agg(total("size")).first()[0]
-    if calls or not store.version:
-        waves = max(math.ceil(calls / calls_per_wave), 1)
-        entries = materialise(entries) if waves > 1 else entries
-        for wave in range(waves):
-            sheets = pending.where(F.pmod(F.xxhash64(*SHEET), F.lit(waves)) == wave)
-            _run_wave(sheet_plan(sheets, experiments, entries, shuffle=shuffle), function, store)
-    return store.table("sheets")
+    def plan(sheets: DataFrame) -> DataFrame:
+        return sheet_plan(sheets, experiments, entries, shuffle=shuffle)
+
+    return _run_sheets(
+        experiments, plan, function, output, SHEET, calls_per_wave
+    ).drop("avg_round_trip")
+
+
+def run_workflows(
+    experiments: DataFrame,
+    stages: DataFrame,
+    stage_payloads: DataFrame,
+    workflow: Workflow,
+    output: str,
+    *,
+    shuffle: bool = True,
+    calls_per_wave: int | None = None,
+) -> DataFrame:
+    """Like `run_experiments` for the experiments that have `stages`, with a report per stage."""
+
+    def plan(sheets: DataFrame) -> DataFrame:
+        return workflow_plan(sheets, experiments, stages, stage_payloads, shuffle=shuffle)
+
+    staged = experiments.join(stages, "experiment_id", "left_semi")
+    return _run_sheets(staged, plan, workflow, output, [*SHEET, "stage"], calls_per_wave)
 
 
 def result_store(spark: SparkSession, output: str) -> Store:
-    """Every call that `run_experiments` made, with its payload and profile, and every sheet."""
+    """Every call that was made, with its payload and profile, and every finished sheet."""
     return Store(spark, f"{output}/results")
 
 
 def recorded_runs(spark: SparkSession, output: str) -> DataFrame:
-    """The calls of `run_experiments` as a runs table, ready for any report or analysis."""
+    """The calls that were made as a runs table, ready for any report or analysis.
+
+    What a function says about itself, such as its `uuid` or `runtime`, counts. The worker's own
+    readings only fill the gaps, and the time that it measured is the `round_trip_time`.
+    """
     calls = result_store(spark, output).table("calls")
-    failed = all_present("error")
-    failure = F.create_map(F.lit("errorMessage"), "error")
+    failed, reported = all_present("error"), record_columns()
+    lang = F.coalesce(reported["lang"], F.lit("python"))
+    measured = {name: F.col(name) for name in calls.columns} | {
+        "version": F.when(~failed, __version__),
+        "lang": lang,
+        "user_runtime": F.coalesce(reported["runtime"], "runtime"),
+        "cpu_user_delta": F.round(F.col("cpu_user_delta") / cpu_unit_ms(lang)),
+        "cpu_kernel_delta": F.round(F.col("cpu_kernel_delta") / cpu_unit_ms(lang)),
+    }
     columns = {
+        name: F.coalesce(value, measured.get(name, F.lit(None)))
+        for name, value in reported.items()
+        if name not in (*CHAIN, "stage")
+    }
+    failure = F.create_map(F.lit("errorMessage"), "error")
+    columns |= {
         "run_id": F.xxhash64(*CHAIN, "uuid", "invocations"),
         "received_at": F.timestamp_millis("end_time"),
-        "version": F.when(~failed, __version__),
-        "lang": F.lit("python"),
-        "user_runtime": F.col("runtime"),
-        "extras": F.when(failed, failure).otherwise(F.col("attributes")),
+        "round_trip_time": F.col("elapsed_ms"),
+        "payload": measured.get("request", measured.get("payload")),
+        "extras": F.when(failed, failure).otherwise(reported["extras"]),
     }
-    return conform(calls.withColumns(columns), "runs")
+    record = F.transform_values("attributes", lambda _, text: string_literal(text))
+    return conform(with_evaluated(calls, record=record).withColumns(columns), "runs")
+
+
+def _run_sheets(
+    experiments: DataFrame,
+    plan: Callable[[DataFrame], DataFrame],
+    function: UserFunction | Chain | Workflow,
+    output: str,
+    report_keys: Sequence[str],
+    calls_per_wave: int | None,
+) -> DataFrame:
+    spark = experiments.sparkSession
+    store = result_store(spark, output)
+
+    def reject() -> None:
+        with Folder(spark, f"{output}/rejected").next_edition() as draft:
+            write_plain(settings.rejections(experiments), draft)
+
+    def run() -> None:
+        pending = materialise(store.unseen(settings.planned_sheets(experiments), SHEET, "sheets"))
+        sheets = materialise(_in_waves(pending, calls_per_wave))
+        waves = sorted(sheets.groupBy("measured", "wave").agg(F.sum("size")).collect())
+        if waves or not store.version:
+            planned = stored(plan(sheets.drop("size")), "planned-calls", ["measured", "wave"])
+            for measured, wave, size in waves or [(1, 0, 0)]:
+                calls = planned.where((F.col("measured") == measured) & (F.col("wave") == wave))
+                _run_wave(calls.drop("measured", "wave"), size, function, store, report_keys)
+
+    concurrently(spark, reject, run)
+    return store.table("sheets")
 
 
-def _run_wave(plan: DataFrame, function: UserFunction | Chain, store: Store) -> None:
-    call_all = run_chains if isinstance(function, Chain) else profile_calls
+def _in_waves(sheets: DataFrame, calls_per_wave: int | None) -> DataFrame:
+    """Add each sheet's `wave` among the warm-up sheets or among the `measured` ones."""
+    if calls_per_wave is None:
+        most = task_count(sheets.sparkSession) * TASKS_PER_CORE_AND_WAVE * CALLS_PER_TASK
+        share = math.ceil(sheets.agg(total("size")).first()[0] / LEAST_WAVES)
+        calls_per_wave = max(min(share, most), 1)
+    order = ["iteration", "experiment_id", "memory_setting"]
+    counted = scan(sheets, ["measured"], order, totals={"wave": F.col("size")})
+    return counted.withColumn("wave", whole_quotient(F.col("wave") - F.col("size"), calls_per_wave))
+
+
+def _run_wave(
+    plan: DataFrame,
+    size: int,
+    function: UserFunction | Chain | Workflow,
+    store: Store,
+    report_keys: Sequence[str],
+) -> None:
+    call_all = run_chains if isinstance(function, Chain | Workflow) else profile_calls
+    request = "stages" if isinstance(function, Workflow) else "payload"
+    calls = call_all(plan, function, request, tasks_for(plan.sparkSession, size), CHAIN)
     with store.folder.next_edition() as draft:
-        write_plain(call_all(plan, function, "payload"), draft / "calls")
-        write_plain(_sheet_reports(read_plain(draft / "calls")), draft / "sheets")
+        write_plain(calls.drop("stages"), draft / "calls")
+        write_plain(_reports(read_plain(draft / "calls"), report_keys), draft / "sheets")
 
 
-def _sheet_reports(calls: DataFrame) -> DataFrame:
+def _reports(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
     is_ok = ~all_present("error")
-    return calls.groupBy(*SHEET).agg(
+    return calls.groupBy(*keys).agg(
         F.count("*").alias("calls"),
         F.count_if(is_ok).alias("successful"),
         F.try_sum(F.zeroifnull(integer(F.col("attributes")["result"]))).alias("result_sum"),
         F.avg(F.when(is_ok, F.col("elapsed_ms"))).alias("avg_runtime"),
+        F.avg("elapsed_ms").alias("avg_round_trip"),
     )

@@ -1,13 +1,18 @@
 """The example workloads, run over the payloads in a folder of tables."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runsheet.execution import calls, experiments, workloads
+from runsheet.execution import calls, experiments, notebooks, workloads
+from runsheet.execution.chains import Workflow
 from runsheet.functions.runs import all_present, work_size
 from runsheet.plans.payloads import payload_list
-from runsheet.session import materialise, output_folder
+from runsheet.reports.iterations import write_combined_reports, write_iteration_reports
+from runsheet.session import concurrently, materialise, output_folder, stored
 from runsheet.sources.tables import read_table, read_tables
+from runsheet.workflows.totals import write_workflow_results
 
 
 def run_experiments(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -23,6 +28,57 @@ def run_experiments(spark: SparkSession, tables: str, output: str | None = None)
     )
 
 
+def run_workflow_experiments(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Run every workflow from the settings and payloads of its stages; report on each stage.
+
+    One row per sheet and stage, with its calls, successes and mean round trip. The reports of the
+    sheets, the combined ones and the running totals along the stages are written to `output`.
+    """
+    inputs = read_tables(spark, tables, "experiments", "workflow_stages", "stage_payloads")
+    output = output_folder(spark, output, "workflows")
+    stages = experiments.run_workflows(*inputs, Workflow(workloads.count_on), output, shuffle=False)
+    runs, settings = stored(experiments.recorded_runs(spark, output), "runs"), inputs[0]
+    concurrently(
+        spark,
+        partial(write_iteration_reports, runs, settings, f"{output}/reports"),
+        partial(write_combined_reports, runs, settings, f"{output}/combined"),
+        partial(write_workflow_results, runs, f"{output}/totals"),
+    )
+    return stages.drop("avg_runtime")
+
+
+def run_notebook_experiments(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Call a function that reports on itself, and save its records with times and tags.
+
+    One row per successful call of each single-function experiment. The latency is the part of the
+    measured round trip that the function's own runtime does not account for.
+    """
+    records = notebooks.run_notebook_experiments(
+        *read_tables(spark, tables, "experiments", "payloads"),
+        workloads.echo_record,
+        output_folder(spark, output, "notebook"),
+    )
+    shown = {
+        "lang": "lang",
+        "uuid": "uuid",
+        "name": "name",
+        "inputKey": "input_key",
+        "team": "team",
+    }
+    return records.select(
+        *notebooks.CALL,
+        *(F.col("attributes")[attribute].alias(column) for attribute, column in shown.items()),
+        "newcontainer",
+        "runtime",
+        "round_trip_time",
+        "latency",
+    )
+
+
 def profile_function_calls(spark: SparkSession, tables: str) -> DataFrame:
     """Count primes for every payload and return the profile of each call.
 

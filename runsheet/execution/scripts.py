@@ -16,25 +16,33 @@ class Script:
     involved, so payload text is never interpreted. If the script prints a JSON object, its
     members become attributes; other output is kept as `standard_output`. `error_output` and
     `exit_code` are always set. The command has to exist on every executor.
+
+    A script may run as long as it likes, unless `timeout_seconds` is set. If it is then killed,
+    what it printed so far is kept, the exit code is null and `ended_by` says why.
     """
 
     command: Sequence[str]
     as_argument: bool = False
-    timeout_seconds: float = 900
+    timeout_seconds: float | None = None
 
     def __call__(self, payload: Payload | None) -> dict:
         document = json.dumps(payload)
-        finished = subprocess.run(
-            [*self.command, document] if self.as_argument else list(self.command),
-            input=b"" if self.as_argument else document.encode(),
-            capture_output=True,
-            timeout=self.timeout_seconds,
-            check=False,
+        try:
+            ended = subprocess.run(
+                [*self.command, document] if self.as_argument else list(self.command),
+                input=b"" if self.as_argument else document.encode(),
+                capture_output=True,
+                timeout=self.timeout_seconds,
+                check=False,
+            )
+            outcome = {"exit_code": ended.returncode}
+        except subprocess.TimeoutExpired as killed:
+            ended = killed
+            outcome = {"exit_code": None, "ended_by": f"time limit of {self.timeout_seconds} s"}
+        output, errors = (
+            (text or b"").decode(errors="replace") for text in (ended.stdout, ended.stderr)
         )
-        return _printed_attributes(finished.stdout.decode(errors="replace")) | {
-            "error_output": finished.stderr.decode(errors="replace"),
-            "exit_code": finished.returncode,
-        }
+        return _printed_attributes(output) | {"error_output": errors} | outcome
 
 
 def _printed_attributes(output: str) -> dict:

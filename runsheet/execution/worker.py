@@ -6,6 +6,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import islice, pairwise
+from operator import sub
 
 import pyarrow as pa
 
@@ -34,14 +35,13 @@ class Worker:
         self.invocations += 1
         attributes = error = None
         start_time = time.time_ns() // 1_000_000
-        before, started = resource.getrusage(resource.RUSAGE_SELF), time.perf_counter()
+        before, started = _usage(), time.perf_counter()
         try:
             attributes = as_attributes(function(payload))
         except (Exception, SystemExit) as failure:
             error = described(failure)
         elapsed_ms = (time.perf_counter() - started) * 1000
-        after = resource.getrusage(resource.RUSAGE_SELF)
-        switches = (after.ru_nvcsw + after.ru_nivcsw) - (before.ru_nvcsw + before.ru_nivcsw)
+        user, kernel, faults, switches = map(sub, _usage(), before)
         end_time = max(time.time_ns() // 1_000_000, start_time)
         return {
             "attributes": attributes,
@@ -50,9 +50,9 @@ class Worker:
             "end_time": end_time,
             "runtime": end_time - start_time,
             "elapsed_ms": elapsed_ms,
-            "cpu_user_delta": max(after.ru_utime - before.ru_utime, 0.0) * 1000,
-            "cpu_kernel_delta": max(after.ru_stime - before.ru_stime, 0.0) * 1000,
-            "page_faults_delta": after.ru_minflt - before.ru_minflt,
+            "cpu_user_delta": max(user, 0.0) * 1000,
+            "cpu_kernel_delta": max(kernel, 0.0) * 1000,
+            "page_faults_delta": faults,
             "context_switches_delta": switches,
             "uuid": self.uuid,
             "invocations": self.invocations,
@@ -60,7 +60,7 @@ class Worker:
         }
 
 
-Caller = Callable[[Worker, Payload | None], Iterable[dict]]
+Caller = Callable[[Worker, object], Iterable[dict]]
 
 
 def as_attributes(result: object) -> Payload:
@@ -83,7 +83,7 @@ def call_batches(
     for batch in batches:
         calls = (
             (row, call)
-            for row, body in enumerate(_as_dicts(batch.column(payload)))
+            for row, body in enumerate(_as_python(batch.column(payload)))
             for call in caller(worker, body)
         )
         while chunk := list(islice(calls, ROWS_PER_BATCH)):
@@ -94,14 +94,32 @@ def call_batches(
             yield pa.RecordBatch.from_arrays(inputs.columns + outputs, names)
 
 
-def _as_dicts(maps: pa.MapArray) -> Iterator[Payload | None]:
-    """Converting all keys and values at once is many times faster than going row by row."""
-    keys, items, offsets, present = (
-        array.to_numpy(zero_copy_only=False).tolist()
-        for array in (maps.keys, maps.items, maps.offsets, maps.is_valid())
+def _usage() -> tuple[float, float, int, int]:
+    """CPU seconds, page faults and context switches of this process and the scripts that it ran."""
+    own, scripts = map(resource.getrusage, (resource.RUSAGE_SELF, resource.RUSAGE_CHILDREN))
+    return (
+        own.ru_utime + scripts.ru_utime,
+        own.ru_stime + scripts.ru_stime,
+        own.ru_minflt + scripts.ru_minflt,
+        own.ru_nvcsw + own.ru_nivcsw + scripts.ru_nvcsw + scripts.ru_nivcsw,
     )
-    for is_present, (start, end) in zip(present, pairwise(offsets)):
-        yield dict(zip(keys[start:end], items[start:end])) if is_present else None
+
+
+def _as_python(values: pa.Array) -> list:
+    """Converting a nested column level by level is many times faster than going row by row."""
+    if pa.types.is_struct(values.type):
+        return [
+            dict(zip(values.type.names, row)) for row in zip(*map(_as_python, values.flatten()))
+        ]
+    if not pa.types.is_nested(values.type):
+        return values.to_numpy(zero_copy_only=False).tolist()
+    spans = [slice(*ends) for ends in pairwise(_as_python(values.offsets))]
+    if pa.types.is_map(values.type):
+        keys, items = _as_python(values.keys), _as_python(values.items)
+        rows = (dict(zip(keys[span], items[span])) for span in spans)
+    else:
+        rows = map(_as_python(values.values).__getitem__, spans)
+    return [row if present else None for row, present in zip(rows, _as_python(values.is_valid()))]
 
 
 def _as_text(value: object) -> str | None:

@@ -36,6 +36,19 @@ def modular_sum(payload: Payload | None) -> int:
     return limit * (limit + 1) // 2 % SUM_MODULUS
 
 
+def count_on(payload: Payload | None) -> dict:
+    """A workflow stage that doubles `calcs` and gives the next stage one more to do."""
+    calcs = _calcs(payload, 9)
+    return {"calcs": calcs + 1, "result": 2 * calcs}
+
+
+def echo_record(payload: Payload | None) -> dict:
+    """Stands in for a deployed function, which returns its request and a record of its own."""
+    runtime = _calcs(payload, 9) % 97
+    own = {"lang": "remote", "uuid": f"c{payload['calcs']}", "newcontainer": 0, "runtime": runtime}
+    return payload | own
+
+
 def _add_name_length(request: Payload) -> int:
     return int(request["calcs"]) + len(request.get("name") or "")
 

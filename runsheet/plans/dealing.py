@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from runsheet.functions.maps import overlay
 from runsheet.functions.numbers import whole_quotient
-from runsheet.functions.runs import SHEET
 from runsheet.operators.joins import attach
 from runsheet.operators.ordered import numbered
 from runsheet.operators.rows import expand
+from runsheet.plans.payloads import inherited_payloads
 from runsheet.plans.settings import calls_per_sheet, has_threads, runs_per_thread, with_defaults
 from runsheet.session import materialise
 
@@ -35,19 +35,53 @@ def shuffled_plan(experiments: DataFrame, entries: DataFrame) -> DataFrame:
 def sheet_plan(
     sheets: DataFrame, experiments: DataFrame, entries: DataFrame, *, shuffle: bool = True
 ) -> DataFrame:
-    """The calls of the given sheets. All sheets of an experiment get the same deal.
+    """The calls of the given sheets, with their columns. An experiment's sheets get the same deal.
 
     With `shuffle`, that is the `shuffled_plan` where the settings ask for it.
     """
     sized = _sized(experiments, entries)
-    planned = attach(sheets.select(*SHEET), sized, ["experiment_id"], "inner")
-    calls = expand(planned, calls_per_sheet(), "call")
+    calls = expand(attach(sheets, sized, ["experiment_id"], "inner"), calls_per_sheet(), "call")
     if not shuffle:
-        return _seated(calls.withColumn("card", F.col("call")), entries, *SHEET)
+        return _seated(calls.withColumn("card", F.col("call")), entries, *sheets.columns)
     # Spark would take the draws to be as small as the settings they are expanded from.
     draws = _draws(sized.where("shuffle_payloads")).select("experiment_id", "call", "card")
     dealt = attach(calls, draws.hint("merge"), ["experiment_id", "call"])
-    return _seated(dealt.withColumn("card", F.coalesce("card", "call")), entries, *SHEET)
+    return _seated(dealt.withColumn("card", F.coalesce("card", "call")), entries, *sheets.columns)
+
+
+def workflow_plan(
+    sheets: DataFrame,
+    experiments: DataFrame,
+    stages: DataFrame,
+    stage_payloads: DataFrame,
+    *,
+    shuffle: bool = True,
+) -> DataFrame:
+    """The executions of the given sheets, each with the payload and settings of all its `stages`.
+
+    A stage inherits and deals its payloads as an experiment does, and is planned as if it were one.
+    """
+    as_experiments = {"experiment_id": "workflow_id", "stage_id": "experiment_id"}
+    shared = experiments.drop("parent_payload", "pass_payloads", "transitions")
+    own = materialise(stages.join(shared, "experiment_id").withColumnsRenamed(as_experiments))
+    payloads = stage_payloads.withColumnsRenamed(
+        as_experiments | {"stage_payload_id": "payload_id"}
+    )
+    stage_sheets = sheets.join(stages.drop("parent_payload"), "experiment_id")
+    calls = sheet_plan(
+        stage_sheets.withColumnsRenamed(as_experiments),
+        own,
+        materialise(inherited_payloads(own, payloads)),
+        shuffle=shuffle,
+    )
+    settings = F.struct("function_name", "payload", "pass_payloads", "transitions")
+    gathered = F.collect_list(F.struct("stage_id", settings.alias("settings")))
+    in_order = F.array_sort(gathered, lambda a, b: F.when(a.stage_id < b.stage_id, -1).otherwise(1))
+    return (
+        calls.withColumnsRenamed({"experiment_id": "stage_id", "workflow_id": "experiment_id"})
+        .groupBy(*sheets.columns, "thread_id", "run_no")
+        .agg(in_order["settings"].alias("stages"))
+    )
 
 
 def _sized(experiments: DataFrame, entries: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runsheet.plans import dealing, settings
+from runsheet.plans import coverage, dealing, settings
 from runsheet.plans.payloads import payload_list, write_prepared_payloads
 from runsheet.session import output_folder
 from runsheet.sources.tables import read_table, read_tables
@@ -18,6 +18,15 @@ def validate_experiments(spark: SparkSession, tables: str) -> DataFrame:
     return settings.validate_experiments(read_table(spark, tables, "experiments"))
 
 
+def find_missing_calls(spark: SparkSession, tables: str) -> DataFrame:
+    """The planned calls that failed or never reported.
+
+    One row per call without a successful run, with its last error. Reports only see the records
+    that arrived, so this is where losses show.
+    """
+    return coverage.missing_calls(*read_tables(spark, tables, "experiments", "runs"))
+
+
 def prepare_payloads(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write and return each experiment's payloads after inheritance, key by key.
 

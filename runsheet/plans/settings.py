@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsheet.functions.numbers import whole_quotient
+from runsheet.functions.runs import SHEET
 from runsheet.operators.joins import attach
+from runsheet.operators.rows import expand
 
 # What applies where an experiment file leaves a setting out.
 DEFAULTS = {
@@ -83,3 +85,29 @@ def validate_experiments(experiments: DataFrame) -> DataFrame:
         status().alias("status"),
         *(F.when(status() == "ok", size).alias(name) for name, size in sizes.items()),
     )
+
+
+def rejections(experiments: DataFrame) -> DataFrame:
+    """The experiments that cannot run, with the reason as `status`."""
+    checked = with_defaults(experiments).select("experiment_id", status().alias("status"))
+    return checked.where(F.col("status") != "ok")
+
+
+def planned_sheets(experiments: DataFrame, *settings: Column) -> DataFrame:
+    """The sheets of each experiment that can run, with their `size`. Memory 0 means unchanged.
+
+    `measured` is 0 for the sheets of the warm-up and 1 for the others.
+    """
+    sizes = F.array_distinct(F.array_compact("memory_settings"))
+    pools = (
+        with_defaults(experiments)
+        .where(status() == "ok")
+        .withColumn("memory_setting", F.explode_outer(sizes))
+        .fillna({"memory_setting": 0})
+    )
+    measured = (F.col("iteration") >= F.col("warmup_buffer")).cast("int").alias("measured")
+    return (
+        expand(pools, F.col("iterations"), "iteration")
+        .withColumn("iteration", F.col("iteration").cast("int"))
+        .select(*SHEET, calls_per_sheet().alias("size"), measured, *settings)
+    )

@@ -5,14 +5,16 @@ import math
 import os
 import re
 import sys
+import time
 from collections import defaultdict
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
-from runsheet.execution import calls, experiments, queries
+from runsheet.execution import calls, experiments, notebooks, queries
 from runsheet.execution.chains import Chain
 from runsheet.execution.scripts import Script
 from runsheet.execution.worker import Worker, call_batches
@@ -24,6 +26,8 @@ from runsheet.sinks.plain import read_plain
 from runsheet.sources.tables import read_table
 from tests.support import by_key, records, table, tuples
 
+SHOWN = ["lang", "uuid", "name", "inputKey", "team"]
+
 
 def calcs(body, digits):
     text = (body or {}).get("calcs") or ""
@@ -161,8 +165,163 @@ def test_a_failing_script_is_recorded():
     printed = {"standard_output": "[1]", "error_output": "oops", "exit_code": "2"}
     assert failing["attributes"] == printed
     assert Worker().call(Script(["no-such-command"]), {})["error"].startswith("FileNotFoundError")
-    hanging = Script(["sleep", "5"], timeout_seconds=0.05)
-    assert Worker().call(hanging, {})["error"].startswith("TimeoutExpired")
+
+
+def test_a_script_is_only_killed_on_request_and_its_output_is_kept():
+    assert Script(["true"]).timeout_seconds is None
+    assert Script(["sh", "-c", "printf begun; exec sleep 30"], timeout_seconds=1)({}) == {
+        "standard_output": "begun",
+        "error_output": "",
+        "exit_code": None,
+        "ended_by": "time limit of 1 s",
+    }
+
+
+def test_the_cpu_time_of_a_script_is_counted():
+    busy = Script([sys.executable, "-c", "import time\nwhile time.process_time() < 0.3: pass"])
+    call = Worker().call(busy, {})
+    assert call["cpu_user_delta"] + call["cpu_kernel_delta"] > 250
+
+
+def test_a_stopped_experiment_keeps_most_of_its_work(spark, tmp_path, output):
+    def function(payload, log, fatal_call=math.inf):
+        with Path(log).open("a") as file:
+            file.write(".")
+            if file.tell() >= fatal_call:
+                os._exit(1)
+
+    settings = table(spark, "experiments", {"total_runs": 2, "threads": 1, "iterations": 20})
+    run = partial(experiments.run_experiments, settings, payload_list(table(spark, "payloads")))
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        run(partial(function, log=tmp_path / "first", fatal_call=40), output)
+    sheets = run(partial(function, log=tmp_path / "second"), output)
+    assert len((tmp_path / "second").read_text()) == 10
+    assert by_key(sheets, "iteration", "calls") == dict.fromkeys(range(20), 2)
+
+
+def test_the_warm_up_runs_first_and_a_functions_own_record_counts(spark, output):
+    def function(payload):
+        time.sleep(0.02)
+        return {"uuid": "own", "runtime": 7, "newcontainer": 0, "lang": "java", "vmID": "h", "n": 1}
+
+    settings = {"total_runs": 2, "threads": 1, "iterations": 3, "warmup_buffer": 1}
+    entries = payload_list(table(spark, "payloads"))
+    experiments.run_experiments(
+        table(spark, "experiments", settings), entries, function, output, calls_per_wave=100
+    )
+    runs = experiments.recorded_runs(spark, output)
+    assert tuples(runs, "uuid", "runtime", "newcontainer", "lang", "vm_id", "extras") == [
+        ("own", 7, 0, "java", "h", {"n": "1"})
+    ] * 6
+    timed = tuples(runs, "start_time", "iteration", "round_trip_time")
+    assert [iteration for _, iteration, _ in timed[:2]] == [0, 0]
+    assert all(round_trip >= 20 for *_, round_trip in timed)
+
+
+def in_order(rows, owner, identity):
+    """The bodies of each owner and origin."""
+    bodies = defaultdict(list)
+    for row in sorted(rows, key=lambda row: row[identity]):
+        if row["body"] is not None:
+            bodies[row[owner], row["origin"]].append(row["body"])
+    return bodies
+
+
+def inherited(parent, bodies, owner, call):
+    folder, listed = bodies[owner, "folder"], bodies[owner, "list"] or [{}]
+    place = call % len(folder) if folder else call
+    return (parent or {}) | (folder[place] if folder else {}) | listed[place % len(listed)]
+
+
+def size_of(experiment):
+    """Its threads and the runs of each; none if it cannot run."""
+    runs, threads = (
+        10 if experiment[n] is None else experiment[n] for n in ("total_runs", "threads")
+    )
+    return (threads, runs // threads) if 1 <= threads <= runs else (0, 0)
+
+
+def test_workflows_agree_with_a_plain_loop(spark, disturbed_tables, output):
+    names = ["experiments", "workflow_stages", "stage_payloads"]
+    settings, stages, entries = (
+        records(read_table(spark, disturbed_tables, name)) for name in names
+    )
+    bodies, expected = in_order(entries, "stage_id", "stage_payload_id"), []
+    for experiment in settings:
+        own = [stage for stage in stages if stage["experiment_id"] == experiment["experiment_id"]]
+        results = defaultdict(list)
+        for call in range(math.prod(size_of(experiment))):
+            reply = {}
+            for number, stage in enumerate(own):
+                handed = reply if stage["pass_payloads"] else {}
+                request = handed | inherited(
+                    stage["parent_payload"], bodies, stage["stage_id"], call
+                )
+                for old in sorted(handed):
+                    if (new := (stage["transitions"] or {}).get(old)) is not None:
+                        request[new] = handed[old]
+                work = calcs(request, 9)
+                reply = {} if work is None else {"calcs": str(work + 1), "result": str(2 * work)}
+                results[number].append(work)
+        expected += [
+            (
+                experiment["experiment_id"],
+                memory,
+                iteration,
+                number,
+                len(works),
+                len(done),
+                2 * sum(done),
+            )
+            for memory in set(experiment["memory_settings"] or [0])
+            for iteration in range(
+                1 if experiment["iterations"] is None else experiment["iterations"]
+            )
+            for number, works in results.items()
+            for done in [[work for work in works if work is not None]]
+        ]
+    result = queries.run_workflow_experiments(spark, disturbed_tables, output)
+    assert tuples(result.drop("avg_round_trip")) == sorted(expected) != []
+    totals = read_plain(Folder(spark, f"{output}/totals").current() / "raw")
+    assert "resultPipeline" in str(totals.first()["totals"])
+
+
+def test_notebook_experiments_agree_with_a_plain_loop(spark, disturbed_tables, payloads):
+    bodies, expected = in_order(payloads, "experiment_id", "payload_id"), []
+    for experiment in records(read_table(spark, disturbed_tables, "experiments")):
+        (threads, runs), owner = size_of(experiment), experiment["experiment_id"]
+        for call in range(threads * runs if len(experiment["function_names"]) == 1 else 0):
+            request = inherited(experiment["parent_payload"], bodies, owner, call)
+            if (work := calcs(request, 9)) is not None:
+                own = {"lang": "remote", "uuid": "c" + request["calcs"]}
+                shown = map((request | own | (experiment["tags"] or {})).get, SHOWN)
+                expected.append((owner, *divmod(call, runs), *shown, 0, work % 97))
+    result = tuples(queries.run_notebook_experiments(spark, disturbed_tables))
+    assert [row[:-2] for row in result] == expected != []
+    assert all(0 <= round_trip == latency + runtime for *_, runtime, round_trip, latency in result)
+
+
+def test_a_notebook_experiment_is_saved_under_its_names(spark, output):
+    def halve(payload):
+        return {"half": 10 // int(payload["n"]), "latency": "its own", "runtime": 0}
+
+    options = {"threads": 2, "runs": 5, "payloads": [{"n": 2}, {"n": 0}], "tags": {"team": 7}}
+    for name in ("first", "second"):
+        notebooks.run_notebook_experiment(spark, halve, output, name, **options)
+    saved = by_key(
+        notebooks.saved_records(spark, output, "halve", "first"), "thread_id", "attributes"
+    )
+    assert float(saved[1].pop("roundTripTime")) >= 0 and list(saved) == [0, 1]
+    assert saved[1] == {
+        "threadID": "1",
+        "runID": "0",
+        "payload": '{"n":"2"}',
+        "half": "5",
+        "latency": "its own",
+        "runtime": "0",
+        "team": "7",
+    }
+    assert read_plain(Folder(spark, output).current() / "failed").count() == 2
 
 
 def test_a_restart_runs_only_the_missing_sheets(spark, tmp_path, output):
