@@ -21,12 +21,12 @@ _DELTAS = [f"cpu_{state}_delta" for state in CPU_STATES]
 def terms() -> dict[str, Column]:
     """The inputs of the model.
 
-    A record without a language is taken to count ticks. If all its deltas are multiples of a
-    tick's length it probably counts ms, and `doubtful_unit` lets the model correct for that.
+    Deltas that were in ms but were taken for ticks come out ten times too large, and all multiples
+    of 100 ms. `doubtful_unit` lets the model correct for that.
     """
     per_core = {state: cpu_ms(state) / F.col("cpu_cores") for state in CPU_STATES}
-    round_figures = sum(F.abs(F.col(delta) % MS_PER_TICK) for delta in _DELTAS) == 0
-    doubtful = F.when(F.col("lang").isNull() & round_figures, sum(per_core.values()))
+    round_figures = sum(F.abs(cpu_ms(state) % MS_PER_TICK**2) for state in CPU_STATES) == 0
+    doubtful = F.when(round_figures, sum(per_core.values()))
     return {"intercept": F.lit(1.0), **per_core, "doubtful_unit": doubtful.otherwise(0.0)}
 
 

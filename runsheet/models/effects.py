@@ -4,40 +4,55 @@ There are as many effects as functions or workloads, so they stay in DataFrames
 what they predict. Every input has a column `weight` and the response `y`.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsheet.operators.joins import attach
-
-BACKFITTING_PASSES = 3
+from runsheet.session import materialise
 
 
 def group_effects(
     cells: DataFrame, keys: Sequence[str], response: Column, name: str, shrinkage: float = 0.0
 ) -> DataFrame:
     """The weighted mean response of each group, drawn toward 0 by `shrinkage` units of weight."""
-    mean = F.sum(F.col("weight") * response) / (F.sum("weight") + shrinkage)
-    return cells.groupBy(*keys).agg(mean.alias(name))
+    return cells.groupBy(*keys).agg(_mean(response, shrinkage).alias(name))
 
 
 def two_way_effects(
-    cells: DataFrame, subjects: Sequence[str], conditions: Sequence[str], shrinkage: float = 0.2
+    cells: DataFrame,
+    subjects: Sequence[str],
+    conditions: Sequence[str],
+    shrinkage: float = 0.2,
+    tolerance: float = 1e-3,
 ) -> tuple[DataFrame, DataFrame]:
     """Fit y = `level` of the subject + `effect` of the condition; return the two tables.
 
     Subjects do not meet all conditions equally often, so each table is refitted in turn on what
-    the other leaves unexplained.
+    the other leaves unexplained. That goes on until the effects, apart from a common shift that the
+    levels take back, move by less than `tolerance`.
     """
-    y = F.col("y")
-    levels = group_effects(cells, subjects, y, "level")
-    for _ in range(BACKFITTING_PASSES):
-        levelled = attach(cells, levels, subjects)
-        effects = group_effects(levelled, conditions, y - F.col("level"), "effect", shrinkage)
-        adjusted = attach(cells, effects, conditions)
+    y, weight, change = F.col("y"), F.col("weight"), F.col("effect") - F.col("before")
+    mean, mean_square = (F.try_divide(F.sum(weight * change**n), F.sum(weight)) for n in (1, 2))
+    adjusted = cells.withColumn("effect", F.lit(0.0))
+    movement = math.inf
+    while movement > tolerance**2:
         levels = group_effects(adjusted, subjects, y - F.col("effect"), "level")
-    return levels, effects
+        effects = materialise(
+            attach(adjusted, levels, subjects)
+            .groupBy(*conditions)
+            .agg(
+                _mean(y - F.col("level"), shrinkage).alias("effect"),
+                F.max("effect").alias("before"),
+                F.sum(weight).alias("weight"),
+            )
+        )
+        movement = effects.agg(F.zeroifnull(mean_square - mean**2)).first()[0]
+        effects = effects.drop("before", "weight")
+        adjusted = attach(cells, effects, conditions)
+    return group_effects(adjusted, subjects, y - F.col("effect"), "level"), effects
 
 
 def within_slopes(
@@ -80,3 +95,7 @@ def within_slopes(
 def trend(priors: Mapping[str, float]) -> Column:
     """The part of y that attached `within_slopes` explain."""
     return sum(F.col(name) * F.col(f"{name}_slope") for name in priors)
+
+
+def _mean(response: Column, shrinkage: float) -> Column:
+    return F.sum(F.col("weight") * response) / (F.sum("weight") + shrinkage)
