@@ -93,6 +93,23 @@ def function_t_test(spark: SparkSession, tables: str) -> DataFrame:
     return statistics.function_t_test(read_table(spark, tables, "runs"))
 
 
+def function_baseline_test(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each function is slower or faster than the most-run one at its memory size.
+
+    One row per memory size and other function, so it stays small where all pairs would not.
+    """
+    return statistics.function_baseline_test(read_table(spark, tables, "runs"))
+
+
+def detect_runtime_regressions(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each workload ran slower or faster than in the experiment that last measured it.
+
+    One row per experiment and workload that has an earlier sample, with Welch's test and a verdict.
+    Only warm runs count, so that a different share of cold starts raises no alarm.
+    """
+    return statistics.runtime_regressions(*read_tables(spark, tables, "runs", "experiments"))
+
+
 def language_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """The languages of each function, ranked by mean runtime.
 

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from runsheet.functions.numbers import whole_quotient
 from runsheet.functions.runs import POOL, all_present, latency, succeeded
 from runsheet.operators.joins import attach, member_pairs
+from runsheet.operators.ordered import scan
 from runsheet.operators.percentiles import describe
+from runsheet.plans.settings import with_experiment
+from runsheet.session import materialise
 
 NEGLIGIBLE_PROBABILITY = 1e-9
+SIGNIFICANCE = 0.05
 
 
 def runtime_statistics(runs: DataFrame) -> DataFrame:
@@ -83,9 +87,57 @@ def function_t_test(runs: DataFrame) -> DataFrame:
 
     Runs are reduced to size, mean and variance per function before anything is paired.
     """
-    samples = (
-        runs.where(succeeded() & all_present("function_name", "function_memory", "runtime"))
-        .groupBy("function_memory", F.col("function_name").alias("function"))
+    pairs = member_pairs(_function_samples(runs), ["function_memory"], "function")
+    sides = (
+        F.col(side)[name].alias(f"{name}_{side}")
+        for name in ("function", "n", "mean")
+        for side in "ab"
+    )
+    return _welch(pairs, "a", "b").select("function_memory", *sides, "t", "df", "p_value")
+
+
+def function_baseline_test(runs: DataFrame, baseline: str | None = None) -> DataFrame:
+    """Welch's test of each function against one `baseline` function at the same memory size.
+
+    By default that is the function with the most runs there, and of those the first by name. Unlike
+    `function_t_test`, the result grows only in proportion to the number of functions.
+    """
+    own = F.struct("function", "n", "mean", "noise").alias("own")
+    samples = _function_samples(runs).select("function_memory", "function", own)
+    eligible = samples if baseline is None else samples.where(F.col("function") == baseline)
+    most_run = F.min_by("own", F.struct(-F.col("own.n"), "function")).alias("baseline")
+    pairs = attach(samples, eligible.groupBy("function_memory").agg(most_run), ["function_memory"])
+    others = pairs.where(F.col("function") != F.col("baseline.function"))
+    return _against_baseline(others, "function_memory", "function", named_by="function")
+
+
+def runtime_regressions(runs: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Welch's test of each workload's warm runtimes against the experiment that last measured it.
+
+    A workload is one function, language, platform, memory size and amount of work.
+    """
+    workload = ["function_name", "lang", "platform", "function_memory", "calcs"]
+    warm = runs.where(succeeded() & (F.col("newcontainer") == 0) & all_present("function_name"))
+    samples = _samples(
+        warm.withColumn("calcs", F.col("payload")["calcs"]), "experiment_id", *workload
+    )
+    dated = materialise(
+        with_experiment(samples, experiments, "started_at", how="inner").withColumn(
+            "own", F.struct("experiment_id", "n", "mean", "noise")
+        )
+    )
+    paired = scan(
+        dated, workload, ["started_at", "experiment_id"], previous={"baseline": F.col("own")}
+    )
+    followers = paired.where(all_present("baseline"))
+    return _against_baseline(followers, "experiment_id", *workload, named_by="experiment_id")
+
+
+def _samples(runs: DataFrame, *keys: Column | str) -> DataFrame:
+    """The `n` and `mean` of each group of two runtimes or more, and the variance of that mean."""
+    return (
+        runs.where(all_present("runtime"))
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("n"),
             F.avg("runtime").alias("mean"),
@@ -93,22 +145,34 @@ def function_t_test(runs: DataFrame) -> DataFrame:
         )
         .where(F.col("n") > 1)
     )
-    a, b = F.col("a"), F.col("b")
+
+
+def _function_samples(runs: DataFrame) -> DataFrame:
+    named = runs.where(succeeded() & all_present("function_name", "function_memory"))
+    return _samples(named, "function_memory", F.col("function_name").alias("function"))
+
+
+def _welch(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Add `t`, `df` and `p_value` for two samples; null if neither has any spread."""
+    a, b, p_value = F.col(one), F.col(other), F.col("p_value")
     noise = F.nullifzero(a["noise"] + b["noise"])
     degrees = F.try_divide(noise**2, sum(s["noise"] ** 2 / (s["n"] - 1) for s in (a, b)))
-    p_value = F.col("p_value")
-    return (
-        member_pairs(samples, ["function_memory"], "function")
-        .select(
-            "function_memory",
-            *(
-                F.col(side)[name].alias(f"{name}_{side}")
-                for name in ("function", "n", "mean")
-                for side in "ab"
-            ),
-            ((a["mean"] - b["mean"]) / F.sqrt(noise)).alias("t"),
-            degrees.alias("df"),
-        )
-        .withColumn("p_value", two_sided_p_value(F.col("t"), F.col("df")))
-        .withColumn("p_value", F.when(p_value < NEGLIGIBLE_PROBABILITY, 0.0).otherwise(p_value))
+    tested = pairs.withColumns({"t": (a["mean"] - b["mean"]) / F.sqrt(noise), "df": degrees})
+    return tested.withColumn("p_value", two_sided_p_value(F.col("t"), F.col("df"))).withColumn(
+        "p_value", F.when(p_value < NEGLIGIBLE_PROBABILITY, 0.0).otherwise(p_value)
+    )
+
+
+def _against_baseline(pairs: DataFrame, *keys: str, named_by: str) -> DataFrame:
+    direction = F.when(F.col("t") > 0, "slower").otherwise("faster")
+    return _welch(pairs, "own", "baseline").select(
+        *keys,
+        F.col("baseline")[named_by].alias(f"baseline_{named_by}"),
+        "own.n",
+        F.col("baseline.n").alias("baseline_n"),
+        "own.mean",
+        F.col("baseline.mean").alias("baseline_mean"),
+        "t",
+        "p_value",
+        F.when(F.col("p_value") < SIGNIFICANCE, direction).otherwise("undecided").alias("verdict"),
     )
