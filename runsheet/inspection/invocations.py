@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runsheet.functions.maps import map_of
+from runsheet import __version__
+from runsheet.functions.maps import map_of, without_nulls
 from runsheet.functions.runs import all_present
-from runsheet.functions.text import strip
+from runsheet.functions.text import spelled, strip
 from runsheet.inspection import system_files
 from runsheet.inspection.platforms import classify_platform
+from runsheet.inspection.recommendation import recommendation
 from runsheet.inspection.system_files import CPU_COUNTERS
 from runsheet.operators.rows import with_evaluated
 from runsheet.session import materialise
@@ -25,9 +27,7 @@ SPANS = {
 
 def invocation_time_spans(probes: DataFrame) -> DataFrame:
     """Each invocation's standard spans and the user's own marks, in ms and as share of runtime."""
-    marks = F.coalesce("marks", F.create_map().cast("map<string,bigint>"))
-    since_start = F.transform_values(marks, lambda _, time: time - F.col("start_time"))
-    named = F.transform_keys(since_start, lambda key, _: F.concat(F.lit("mark."), key))
+    named = F.transform_keys(_marks(), lambda key, _: F.concat(F.lit("mark."), key))
     spans = F.map_concat(map_of(_spans(), "bigint"), named)
     runtime = _spans()["runtime"]
     return (
@@ -58,7 +58,8 @@ def page_fault_deltas(probes: DataFrame, snapshots: DataFrame) -> DataFrame:
 def invocation_records(probes: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One flat record per probe, with columns named as the attributes of run records are.
 
-    CPU times are in ms. A missing reading leaves nulls and is named in an error attribute.
+    CPU times are in ms. A missing reading leaves nulls and is named in an error attribute. The
+    user's own time stamps are in the map `marks`, as ms since the start.
     """
     text = F.col("text")
     ticks = system_files.total_ticks(text, blank=" \t")
@@ -76,9 +77,12 @@ def invocation_records(probes: DataFrame, snapshots: DataFrame) -> DataFrame:
             system_files.processor_count(text).alias("cores"),
             strip(F.get(system_files.cpuinfo_values(text, "model name"), 0)).alias("type"),
             strip(F.get(system_files.cpuinfo_values(text, "model"), 0)).alias("model"),
+            (F.size(system_files.cpuinfo_values(text, "CPU revision")) > 0).alias("has_revision"),
+            system_files.core_value(text, "Model").alias("board"),
         ),
     )
     attributes = {
+        "version": F.lit(__version__),
         "lang": F.col("lang"),
         "platform": F.col("platform"),
         "functionName": F.col("function_name"),
@@ -91,30 +95,43 @@ def invocation_records(probes: DataFrame, snapshots: DataFrame) -> DataFrame:
         **_spans(),
         **_cpu_attributes(),
         **_memory_attributes(),
+        **recommendation(F.col("busy_ticks"), _spans()["userRuntime"]),
+        "marks": without_nulls(_marks()),
     }
-    return readings.join(classify_platform(probes, snapshots), "probe_id").select(
-        "probe_id", "experiment_id", *(value.alias(name) for name, value in attributes.items())
+    busy_ticks = _tick_delta("user") + _tick_delta("kernel")
+    return (
+        readings.join(classify_platform(probes, snapshots), "probe_id")
+        .withColumn("busy_ticks", busy_ticks)
+        .select("probe_id", "experiment_id", *(v.alias(name) for name, v in attributes.items()))
     )
 
 
 def write_invocation_records(probes: DataFrame, snapshots: DataFrame, output: str) -> DataFrame:
-    """Publish `invocation_records` as JSON lines and return their main figures."""
+    """Publish `invocation_records` as JSON lines, which `read_run_lines` loads, and return them.
+
+    Each of the user's time stamps is an attribute under its own name. A name that the record uses
+    itself, or that could be taken for such a replacement, gets 'mark.' in front.
+    """
     records = materialise(invocation_records(probes, snapshots))
-    with Folder(probes.sparkSession, output).next_edition() as draft:
-        write_plain(records, draft / "records", "json")
-    return records.select(
-        "probe_id",
-        "runtime",
-        F.col("cpuUserDelta").alias("cpu_user_delta"),
-        F.col("cpuKernelDelta").alias("cpu_kernel_delta"),
-        F.col("cpuIdleDelta").alias("cpu_idle_delta"),
-        F.col("CPUDeltaError").isNotNull().alias("cpu_error"),
-        F.col("bootTime").alias("boot_time"),
-        F.col("totalMemory").alias("total_memory"),
-        F.col("freeMemory").alias("free_memory"),
-        F.col("cpuCores").alias("cpu_cores"),
-        F.col("cpuType").alias("cpu_type"),
+    standard = records.drop("marks").columns
+
+    def unique(name: Column, _: Column) -> Column:
+        clashes = F.regexp_replace(name, r"\A(?:mark\.)+", "").isin(standard)
+        return F.when(clashes, spelled("mark.", name)).otherwise(name)
+
+    members = (
+        F.nullif(F.regexp_extract(F.to_json(part), r"(?s)\{(.*)\}", 1), F.lit(""))
+        for part in (F.struct(*standard), F.transform_keys("marks", unique))
     )
+    lines = records.select(spelled("{", F.concat_ws(",", *members), "}").alias("value"))
+    with Folder(probes.sparkSession, output).next_edition() as draft:
+        write_plain(lines, draft / "records", "text")
+    return records
+
+
+def _marks() -> Column:
+    marks = F.coalesce("marks", F.create_map().cast("map<string,bigint>"))
+    return F.transform_values(marks, lambda _, time: time - F.col("start_time"))
 
 
 def _spans() -> dict[str, Column]:
@@ -145,6 +162,11 @@ def _delta(kind: str, field: str) -> Column:
     return F.col(f"{kind}.last.{field}") - F.col(f"{kind}.first.{field}")
 
 
+def _tick_delta(counter: str) -> Column:
+    first, last = (system_files.counter(f"stat.{end}.ticks", counter) for end in ("first", "last"))
+    return last - first
+
+
 def _error_without(reading: str, message: str) -> Column:
     return F.when(F.col(reading).isNull(), message)
 
@@ -152,17 +174,19 @@ def _error_without(reading: str, message: str) -> Column:
 def _cpu_attributes() -> dict[str, Column]:
     rate = F.col("clk_tck")
     cores = F.nullifzero("cpuinfo.first.cores")
+    described = F.col("cpuinfo.first")
+    is_x86, is_arm = described["type"].isNotNull(), described["has_revision"]
     attributes = {
-        "cpuType": F.col("cpuinfo.first.type"),
-        "cpuModel": F.col("cpuinfo.first.model"),
+        "architecture": F.when(is_x86, "x86").when(is_arm, "arm64"),
+        "cpuType": described["type"],
+        "cpuModel": F.when(is_x86, described["model"]).when(is_arm, described["board"]),
         "cpuCores": cores,
         "bootTime": F.col("stat.first.boot"),
     }
     for counter, name in CPU_COUNTERS.items():
         first = system_files.counter("stat.first.ticks", counter)
-        last = system_files.counter("stat.last.ticks", counter)
         attributes[name] = system_files.ticks_to_ms(first, rate)
-        attributes[f"{name}Delta"] = system_files.ticks_to_ms(last - first, rate)
+        attributes[f"{name}Delta"] = system_files.ticks_to_ms(_tick_delta(counter), rate)
     return attributes | {
         "CPUInfoError": F.when(cores.isNull(), "no CPU description"),
         "CPUDeltaError": F.coalesce(

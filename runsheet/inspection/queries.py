@@ -1,7 +1,9 @@
 """The inspection jobs over a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from runsheet.functions.text import spelled
 from runsheet.inspection import cpus, invocations, platforms, polls
 from runsheet.session import output_folder
 from runsheet.sources.tables import read_spread, read_table
@@ -13,8 +15,40 @@ def inspect_invocations(spark: SparkSession, tables: str, output: str | None = N
     One row per probe. It gives invocations that only collected raw readings the record that an
     instrumented function would have returned.
     """
-    return invocations.write_invocation_records(
-        _probes(spark, tables), _snapshots(spark, tables), output_folder(spark, output, "records")
+    return _written_records(spark, tables, output).select(
+        "probe_id",
+        "runtime",
+        F.col("cpuUserDelta").alias("cpu_user_delta"),
+        F.col("cpuKernelDelta").alias("cpu_kernel_delta"),
+        F.col("cpuIdleDelta").alias("cpu_idle_delta"),
+        F.col("CPUDeltaError").isNotNull().alias("cpu_error"),
+        F.col("bootTime").alias("boot_time"),
+        F.col("totalMemory").alias("total_memory"),
+        F.col("freeMemory").alias("free_memory"),
+        F.col("cpuCores").alias("cpu_cores"),
+        F.col("cpuType").alias("cpu_type"),
+    )
+
+
+def complete_invocation_records(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Write each probe as a run record that reports accept, and return what completes it.
+
+    One row per probe, with the record's version, the architecture and CPU model, the user's time
+    stamps and, on AWS Lambda, the memory recommendation.
+    """
+    stamps = F.transform(F.map_entries("marks"), lambda mark: spelled(mark.key, "=", mark.value))
+    return _written_records(spark, tables, output).select(
+        "probe_id",
+        "version",
+        "architecture",
+        F.col("cpuModel").alias("cpu_model"),
+        F.col("userRuntime").alias("user_runtime"),
+        F.sort_array(stamps).alias("time_stamps"),
+        F.col("availableCPUs").alias("available_cpus"),
+        F.col("utilizedCPUs").alias("utilized_cpus"),
+        F.col("recommendedMemory").alias("recommended_memory"),
     )
 
 
@@ -103,3 +137,9 @@ def _probes(spark: SparkSession, tables: str) -> DataFrame:
 
 def _snapshots(spark: SparkSession, tables: str) -> DataFrame:
     return read_spread(spark, tables, "proc_snapshots")
+
+
+def _written_records(spark: SparkSession, tables: str, output: str | None) -> DataFrame:
+    return invocations.write_invocation_records(
+        _probes(spark, tables), _snapshots(spark, tables), output_folder(spark, output, "records")
+    )
