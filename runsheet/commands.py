@@ -8,29 +8,33 @@ import sys
 import time
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from runsheet.analysis.cost import Pricing
-from runsheet.execution.chains import Chain, next_in_order
-from runsheet.execution.experiments import recorded_runs, run_experiments
+from runsheet.execution.chains import Workflow, next_in_order
+from runsheet.execution.experiments import recorded_runs, run_experiments, run_workflows
 from runsheet.execution.scripts import Script
 from runsheet.execution.worker import UserFunction
 from runsheet.infrastructure.call_log import write_infrastructure_report
 from runsheet.ingest.folders import import_folder_tree
-from runsheet.ingest.run_table import write_run_table
+from runsheet.ingest.run_table import split_into_experiments, write_run_table
 from runsheet.ingest.upserts import merge_result_files, result_store
 from runsheet.orders.jobs import transform_order_folder
 from runsheet.plans.payloads import inherited_payloads
 from runsheet.plans.settings import validate_experiments
 from runsheet.reports import documents
 from runsheet.reports.buckets import pull_bucket
+from runsheet.reports.exports import export_reports
 from runsheet.reports.sections import split_reports
+from runsheet.session import stored
+from runsheet.sinks.folders import Folder
 from runsheet.sources import files
-from runsheet.sources.settings import read_experiment_files
+from runsheet.sources.settings import read_experiment_files, read_workflow_files
 from runsheet.sources.tables import empty_table
-from runsheet.streaming.landing import land_run_files, landed_runs
+from runsheet.streaming.landing import land_bucket, landed_runs
 
 
 def run(
@@ -41,34 +45,46 @@ def run(
     function: Sequence[str] = (),
     script: Sequence[str] = (),
     rule: str | None = None,
+    stage_settings: Sequence[str] = (),
     payload_folder: str | None = None,
     override: Sequence[str] = (),
 ) -> DataFrame:
     """Run the experiment in a settings file, and write the report of every sheet.
 
     Each `function`, and the transition `rule`, is named as module:name. A `script` is a command
-    that reads its payload from standard input. Several functions or scripts form a workflow.
-    An `override` is key=value, where the value is JSON or plain text.
+    that reads its payload from standard input. Several functions or scripts form a workflow, whose
+    later stages take their payloads and hand-over from `stage_settings`, or else from `settings`.
+    An `override` is key=value, or key[stage]=value for one stage; the value is JSON or plain text.
     """
     stages = [*map(_imported, function), *(Script(shlex.split(command)) for command in script)]
     if not stages:
         raise ValueError("Name a function or a script to call")
-    experiments, payloads = read_experiment_files(spark, settings, _overrides(override))
+    if len(stage_settings) not in (0, len(stages) - 1):
+        raise ValueError("Name the settings of every stage after the first, or of none")
     if payload_folder:
-        payloads = payloads.unionByName(files.read_payload_folder(spark, payload_folder))
-    found = experiments.join(validate_experiments(experiments), "experiment_id").take(2)
+        override = [f"payloadFolder={Folder(spark, payload_folder).uri}", *override]
+    if len(stages) > 1 or rule:
+        paths = [settings, *(stage_settings or [settings] * (len(stages) - 1))]
+        experiments, *inputs = read_workflow_files(
+            spark, [
+                (path, _overrides(override, n) | {"function": n}) for n, path in enumerate(paths)
+            ]
+        )
+        by_name = {str(number): stage for number, stage in enumerate(stages)}
+        called = Workflow(by_name, _imported(rule) if rule else next_in_order)
+        start = partial(run_workflows, experiments, *inputs, called, output)
+    else:
+        experiments, payloads = read_experiment_files(spark, settings, _overrides(override))
+        entries = inherited_payloads(experiments, payloads)
+        start = partial(run_experiments, experiments, entries, stages[0], output)
+
+    found = validate_experiments(experiments).take(2)
     if len(found) != 1:
         raise ValueError(f"{settings} is not a single experiment file")
     (experiment,) = found
     if experiment.status != "ok":
         raise ValueError(f"The experiment cannot run: {experiment.status}")
-
-    called = stages[0]
-    if len(stages) > 1 or rule:
-        next_stage = _imported(rule) if rule else next_in_order
-        transitions, pass_payloads = experiment.transitions or {}, bool(experiment.pass_payloads)
-        called = Chain(stages, next_stage, transitions, pass_payloads)
-    sheets = run_experiments(experiments, inherited_payloads(experiments, payloads), called, output)
+    sheets = start()
 
     runs = recorded_runs(spark, output)
     lines = documents.iteration_report_lines(runs, experiments)
@@ -84,16 +100,21 @@ def report(
 ) -> None:
     """Write the full report of each folder or bucket of run files, as a settings file asks."""
     experiments, _ = read_experiment_files(spark, settings, _overrides(override))
-    run_files = files.read_run_folders(spark, folders, "runner")
+    run_files = files.read_run_folders(spark, folders, "runner", in_order=True)
     documents.write_report_files(documents.folder_report_lines(run_files, experiments), output)
 
 
 def tabulate(
     spark: SparkSession, folders: str, output: str, *, settings: str | None = None
 ) -> DataFrame:
-    """Turn folders of run files into the tables that the ready-made queries on runs read."""
-    run_files = files.read_run_folders(spark, folders, "runner")
-    return write_run_table(run_files, _experiments(spark, settings), output)
+    """Turn folders of run files into the tables that the ready-made queries on runs read.
+
+    Folders whose names differ only in memory setting and iteration become one experiment.
+    """
+    run_files = stored(files.read_run_folders(spark, folders, "runner"), "run-files")
+    return write_run_table(
+        *split_into_experiments(run_files, _experiments(spark, settings)), output
+    )
 
 
 def import_folders(
@@ -114,17 +135,25 @@ def pull(spark: SparkSession, bucket: str, output: str) -> DataFrame:
     return pull_bucket(spark, bucket, output)
 
 
-def land(spark: SparkSession, bucket: str, output: str, *, every: str | None = None) -> DataFrame:
-    """Append the results in a bucket to a typed table: once, or `every` '1 minute' and so on."""
-    land_run_files(files.stream_run_folders(spark, bucket), output, every).awaitTermination()
+def land(spark: SparkSession, bucket: str, output: str, *, every: float = 0.0) -> DataFrame:
+    """Append the results in a bucket to a typed table: once, or again `every` so many seconds."""
+    land_bucket(spark, bucket, output)
+    while every:
+        time.sleep(every)
+        land_bucket(spark, bucket, output)
     return landed_runs(spark, output).drop("attributes")
 
 
 def split(spark: SparkSession, reports: str, output: str) -> DataFrame:
-    """Split the report texts in a folder into one CSV table per section."""
+    """Split any number of report texts into their sections, kept together in a few large files."""
     return split_reports(files.read_reports(spark, reports), output)
 
 
+def export(spark: SparkSession, reports: str, output: str) -> DataFrame:
+    """Write each section of a report, or of a folder or pattern of them, as a plain CSV file."""
+    return export_reports(files.read_reports(spark, reports), output)
+
+
 def infrastructure(
     spark: SparkSession,
     log: str,
@@ -162,10 +191,11 @@ def _experiments(spark: SparkSession, settings: str | None) -> DataFrame:
     return read_experiment_files(spark, settings)[0]
 
 
-def _overrides(assignments: Sequence[str]) -> dict[str, object]:
+def _overrides(assignments: Sequence[str], stage: int = 0) -> dict[str, object]:
     overrides = {}
     for assignment in assignments:
         key, _, text = assignment.partition("=")
+        key = key.removesuffix(f"[{stage}]")
         try:
             overrides[key] = json.loads(text)
         except ValueError:

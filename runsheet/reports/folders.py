@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runsheet.functions.amounts import amounts_in, average, rounded_sum
 from runsheet.functions.maps import is_listed
-from runsheet.functions.records import all_attributes, as_scalar, scalar_attributes
+from runsheet.functions.records import is_nested, scalar_attributes
 from runsheet.functions.runs import all_present
 from runsheet.ingest.run_files import FOLDER, is_json_file, is_readable, is_top_level, with_records
 from runsheet.operators.joins import attach
@@ -14,9 +15,9 @@ from runsheet.operators.rows import with_evaluated
 from runsheet.plans.settings import with_experiment
 from runsheet.reports import layouts
 from runsheet.reports.categories import GROUP
-from runsheet.reports.groups import group_average, group_figures, group_items
-from runsheet.reports.screening import SCREENING, screened
-from runsheet.session import concurrently, materialise
+from runsheet.reports.groups import group_counts, group_items, group_totals
+from runsheet.reports.screening import SCREENING, is_invalidated, with_verdicts
+from runsheet.session import concurrently, materialise, stored
 from runsheet.sinks.folders import Folder
 from runsheet.sinks.keyed import write_keyed, write_lines
 from runsheet.sinks.plain import write_plain
@@ -35,7 +36,7 @@ def compile_folder(
     spark: SparkSession, folder: str, experiments: DataFrame, output: str, experiment_id: int = 0
 ) -> DataFrame:
     """Report on the run files in `folder`, which may be a pattern; see `write_folder_reports`."""
-    files = read_run_folders(spark, folder, "runner", experiment_id)
+    files = read_run_folders(spark, folder, "runner", experiment_id, in_order=True)
     return write_folder_reports(files, experiments, output)
 
 
@@ -45,30 +46,51 @@ def write_folder_reports(files: DataFrame, experiments: DataFrame, output: str)
     Returns the categories: per group and numeric attribute, its sum or average over the kept runs.
     """
     spark = files.sparkSession
-    records = materialise(folder_records(files.where(F.col("source").isin(LOCAL_SOURCES))))
+    parsed = folder_records(files.where(F.col("source").isin(LOCAL_SOURCES)))
+    records = stored(_with_facts(parsed, experiments), "records")
     counts = records.groupBy(*FOLDER).agg(
-        F.count_if(is_readable()).alias("runs"), F.count_if(~is_readable()).alias("unreadable")
+        F.count_if("readable").alias("runs"), F.count_if(~F.col("readable")).alias("unreadable")
     )
-    runs = records.where(is_readable()).withColumn("attributes", all_attributes(F.col("record")))
-    folders = materialise(layouts.report_layouts(runs, experiments, FOLDER))
-    report = materialise(_categories(runs, folders, experiments))
+    runs = records.where("readable")
+    whole = runs.withColumn("attributes", F.map_concat("attributes", "nested"))
+    folders = stored(
+        layouts.with_columns(layouts.report_layouts(whole, experiments, FOLDER)), "layouts"
+    )
+    report = stored(_categories(runs, folders), "categories")
     write_csv = partial(write_keyed, keys=[*FOLDER, *GROUP, "attribute"], file_format="csv")
     with Folder(spark, output).next_edition() as draft:
         concurrently(
             spark,
-            partial(write_lines, _raw_lines(runs, folders), draft / "raw", FOLDER, "file_id"),
+            partial(write_lines, _raw_lines(whole, folders), draft / "raw", FOLDER, "file_id"),
             partial(write_csv, report, draft / "categories"),
             partial(write_plain, counts, draft / "counts", "csv"),
         )
     return report
 
 
+def listed_values(files: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Each distinct `item` that a listed attribute takes in each group, with its `runs`."""
+    items = group_items(_listing_members(files, experiments), FOLDER)
+    return items.withColumnRenamed("text", "item")
+
+
 def category_value_lists(files: DataFrame, experiments: DataFrame) -> DataFrame:
     """The distinct values that the listed attributes take in each group of each folder.
 
     Values are made distinct before they are gathered, but each list is still one cell. For an
-    attribute with millions of values in a group, use the rows of `groups.group_items`.
+    attribute with millions of values in a group, use the rows of `listed_values`.
     """
+    members = _listing_members(files, experiments)
+    lists = (
+        group_items(members, FOLDER)
+        .groupBy(*FOLDER, *GROUP, "attribute")
+        .agg(F.sort_array(F.collect_list("text")).alias("value_list"))
+    )
+    return attach(lists, group_counts(members, FOLDER), [*FOLDER, "category"])
+
+
+def _listing_members(files: DataFrame, experiments: DataFrame) -> DataFrame:
+    """All runs with their layout, and with just the attributes that are grouped by or listed."""
     settled = with_evaluated(
         layouts.with_settings(folder_records(files).where(is_readable()), experiments),
         wanted=F.concat("categories", "listed", F.lit([*layouts.STAND_INS.values()])),
@@ -77,38 +99,46 @@ def category_value_lists(files: DataFrame, experiments: DataFrame) -> DataFrame:
     runs = materialise(
         settled.select(*FOLDER, "file_id", scalar_attributes(relevant).alias("attributes"))
     )
-    folders = layouts.without_stand_ins(layouts.report_layouts(runs, experiments, FOLDER))
-    lists = materialise(
-        group_items(layouts.with_layouts(runs, materialise(folders), FOLDER, "file_id"), FOLDER)
-        .groupBy(*FOLDER, *GROUP, "attribute")
-        .agg(F.sort_array(F.collect_list("text")).alias("value_list"))
+    folders = layouts.report_layouts(
+        runs.withColumn("amounts", F.create_map()), experiments, FOLDER
     )
-    section = [*FOLDER, "category"]
-    sizes = lists.groupBy(*section).agg(
-        F.count_if(~all_present("attribute")).alias("unique_values")
+    folders = materialise(layouts.with_columns(layouts.without_stand_ins(folders)))
+    return layouts.with_layouts(runs, folders, FOLDER, "file_id")
+
+
+def _with_facts(parsed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Each file as a record whose `nested` values are kept apart, with what screening needs."""
+    settled = with_experiment(parsed, experiments, *SCREENING)
+    return with_evaluated(settled, attributes=scalar_attributes(F.col("record"))).select(
+        *FOLDER,
+        "file_id",
+        is_readable().alias("readable"),
+        F.col("attributes")["uuid"].alias("uuid"),
+        is_invalidated("attributes").alias("invalidated"),
+        "remove_duplicate_containers",
+        "attributes",
+        amounts_in("attributes").alias("amounts"),
+        F.map_filter("record", lambda _, value: value.isNull() | is_nested(value)).alias("nested"),
     )
-    return attach(lists.where(F.size("value_list") > 0), sizes, section)
 
 
-def _categories(runs: DataFrame, folders: DataFrame, experiments: DataFrame) -> DataFrame:
-    record = F.col("record")
-    plain = {"attributes": scalar_attributes(record), "uuid": as_scalar(record["uuid"])}
-    settled = with_experiment(runs.withColumns(plain), experiments, *SCREENING)
-    kept = screened(settled, FOLDER, order=["file_id"], attributes="attributes").where("kept")
-    is_sum = F.col("is_sum")
-    amount = F.when(is_sum, F.bround("total", 6).cast("decimal(38,6)")).otherwise(
-        group_average().cast("decimal(38,6)")
-    )
+def _categories(runs: DataFrame, folders: DataFrame) -> DataFrame:
+    kept = with_verdicts(runs, FOLDER, ["file_id"]).where("kept")
+    totals = group_totals(layouts.with_layouts(kept, folders, FOLDER, "file_id"), FOLDER)
+    attribute, total = F.get("figures", F.col("first") + F.col("place")), F.col("total")
+    is_sum = is_listed(attribute, "summed")
+    amount = F.when(is_sum, rounded_sum(total)).otherwise(average(total, F.col("uses")))
     return (
-        group_figures(layouts.with_layouts(kept, folders, FOLDER, "file_id"), FOLDER)
+        attach(totals, folders.select(*FOLDER, "figures", "summed"), FOLDER)
+        .select("*", F.posexplode("totals").alias("place", "total"))
         .where(all_present("total"))
         .select(
             *FOLDER,
             *GROUP,
-            "attribute",
+            attribute.alias("attribute"),
             F.when(is_sum, "sum").otherwise("avg").alias("measure"),
             "uses",
-            amount.alias("amount"),
+            amount.cast("decimal(38,6)").alias("amount"),
         )
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from runsheet.reports import (
     buckets,
     documents,
+    exports,
     extras,
     folders,
     iterations,
@@ -67,6 +68,14 @@ def category_value_lists(spark: SparkSession, tables: str) -> DataFrame:
     return folders.category_value_lists(_files(spark, tables), _settings(spark, tables))
 
 
+def listed_category_values(spark: SparkSession, tables: str) -> DataFrame:
+    """The values of `category_value_lists` as rows, with the number of runs that have each.
+
+    One row per folder, group, attribute and value, so no row grows when a group lists identifiers.
+    """
+    return folders.listed_values(_files(spark, tables), _settings(spark, tables))
+
+
 def pull_bucket_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Copy new bucket objects, write a report for each bucket and return its sections.
 
@@ -112,6 +121,16 @@ def split_report_sections(spark: SparkSession, tables: str, output: str | None =
     return sections.split_reports(reports, output_folder(spark, output, "sections"))
 
 
+def export_report_tables(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write each section of the stored reports as a plain CSV file, and list the files.
+
+    One row per file, with its header, shape, size and checksum. A spreadsheet or any CSV reader
+    opens these files as they are.
+    """
+    reports = read_spread(spark, tables, "reports")
+    return exports.export_reports(reports, output_folder(spark, output, "tables"))
+
+
 def report_section_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Every cell of the stored report texts, under its section and heading.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runsheet.functions.text import MISSING
 from runsheet.operators.joins import attach
-from runsheet.operators.rows import with_evaluated
+from runsheet.operators.rows import last_per, with_evaluated
 from runsheet.sinks.keyed import find, write_lines
 from runsheet.sinks.plain import write_plain
 from runsheet.sinks.stores import Store
@@ -13,8 +13,8 @@ from runsheet.sinks.stores import Store
 SECTION = ["report_id", "section"]
 
 
-def section_lines(reports: DataFrame) -> DataFrame:
-    """The CSV lines of each section of each report, without titles and remarks.
+def report_sections(reports: DataFrame, *carried: str) -> DataFrame:
+    """The CSV `lines` of each section of each report, without titles and remarks.
 
     Blank lines separate sections, and the first line names one. Where a name occurs again, as
     when two reports were pasted together, the last section counts.
@@ -32,8 +32,16 @@ def section_lines(reports: DataFrame) -> DataFrame:
     rows = F.regexp_extract_all("text", F.lit(r"\n([^\n,]*+,[^\n]*+)"), 1)
     return (
         with_evaluated(reports, by_name=F.sort_array(sections))
-        .select("report_id", F.inline(F.filter("by_name", is_last_of_name)))
-        .select(*SECTION, F.posexplode(rows).alias("index", "line"))
+        .select("report_id", *carried, F.inline(F.filter("by_name", is_last_of_name)))
+        .select(*SECTION, *carried, F.explode(F.array(rows)).alias("lines"))
+    )
+
+
+def section_lines(reports: DataFrame) -> DataFrame:
+    """The lines of `report_sections` as numbered rows, with their number of `fields`."""
+    return (
+        report_sections(reports)
+        .select(*SECTION, F.posexplode("lines").alias("index", "line"))
         .select(
             *SECTION,
             (F.col("index") + 1).alias("line_no"),
@@ -67,21 +75,25 @@ def section_cells(reports: DataFrame) -> DataFrame:
 
 
 def split_reports(reports: DataFrame, output: str) -> DataFrame:
-    """Write the sections of the reports that `output` does not hold yet; return those of all."""
+    """Write the sections of reports that are new to `output` or changed; return those of all."""
     store = Store(reports.sparkSession, output)
-    fresh = store.unseen(reports, ["report_id"], "reports")
-    index = fresh.select("report_id", "file_name", F.lit(store.version + 1).alias("edition"))
+    versions = reports.withColumn("digest", F.xxhash64("body"))
+    if store.version:
+        newest = last_per(store.table("reports"), ["report_id"], ["edition"])
+        versions = versions.join(newest, ["report_id", "digest"], "left_anti")
+    edition = F.lit(store.version + 1).alias("edition")
     with store.folder.next_edition() as draft:
-        write_lines(section_lines(fresh), draft / "sections", SECTION)
-        write_plain(index, draft / "reports")
+        write_lines(section_lines(versions), draft / "sections", SECTION)
+        write_plain(versions.select("report_id", "file_name", "digest", edition), draft / "reports")
     return section_lines(reports)
 
 
 def read_section(spark: SparkSession, output: str, report_id: int, section: str) -> DataFrame:
-    """The lines of one section that `split_reports` wrote."""
+    """The lines of one section that `split_reports` wrote, in order."""
     store = Store(spark, output)
-    entry = store.table("reports").where(F.col("report_id") == report_id).first()
-    if entry is None:
+    versions = store.table("reports").where(F.col("report_id") == report_id)
+    newest = versions.agg(F.max("edition")).first()[0]
+    if newest is None:
         raise KeyError(f"Report {report_id} has not been split into {output}")
-    sections = store.folder.edition(entry["edition"]) / "sections"
-    return find(sections, report_id=report_id, section=section)
+    sections = store.folder.edition(newest) / "sections"
+    return find(sections, report_id=report_id, section=section).orderBy("line_no")

@@ -6,6 +6,7 @@ import pytest
 
 from runsheet import catalog
 from runsheet.cli import main
+from runsheet.execution.experiments import recorded_runs
 from runsheet.sinks.folders import Folder
 from runsheet.sinks.keyed import named_folder
 from runsheet.sinks.plain import read_plain
@@ -57,6 +58,16 @@ def test_run_calls_a_workflow_and_writes_its_report(spark, files, output, monkey
     assert "['18'; '9']" in report
 
 
+def test_each_stage_can_have_its_own_settings(spark, files, output, monkeypatch):
+    monkeypatch.syspath_prepend(files)
+    write_files(files, {"later.json": '{"payloadFolder": "more"}', "more/one.json": '{"n": 100}'})
+    stages = ["--function", "tripling:triple"] * 3 + ["--stage-settings", f"{files}/later.json"] * 2
+    handing = ["--override", "passPayloads[2]=true", "--override", 'transitions={"result": "n"}']
+    main(["run", f"{files}/trial.json", output, *stages, *handing])
+    results = set(tuples(recorded_runs(spark, output), "stage", "extras.result"))
+    assert results == {(0, "3"), (0, "6"), (1, "300"), (2, "900")}
+
+
 def test_run_refuses_an_impossible_experiment(files, output):
     with pytest.raises(ValueError, match="threads_exceed_runs"):
         main(["run", f"{files}/trial.json", output, "--script", "cat", "--override", "threads=5"])
@@ -72,10 +83,11 @@ def test_report_writes_the_text_of_a_folder(spark, files, output):
 
 
 def test_tabulated_folders_can_be_queried(spark, files, output):
+    write_files(files, {"history/g-other-256MBs-run0/a.json": '{"version": 1, "runtime": 70}'})
     main(["tabulate", f"{files}/history/*", f"{files}/tables", "--settings", f"{files}/trial.json"])
     main(["query", "runtime_statistics", f"{files}/tables/00000001", "--output", output])
     result = read_plain(Folder(spark, f"{output}/result").current())
-    assert tuples(result, "memory_setting", "p50") == [(256, 5.5)]
+    assert tuples(result, "memory_setting", "p50") == [(256, 5.5), (256, 70)]
 
 
 @pytest.mark.parametrize(
@@ -86,6 +98,7 @@ def test_tabulated_folders_can_be_queried(spark, files, output):
         ("pull {}/history/*", "5.50"),
         ("land {}/history/*", "java"),
         ("split {}/old", "left,right"),
+        ("export {}/old/report.csv", "left,right"),
         ("infrastructure --saved-containers {0}/containers.txt --price 50 {0}/calls.log", "3.0080"),
         ("orders --strict {}/orders", "may-et.csv"),
     ],

@@ -1,12 +1,14 @@
 """What the report jobs leave on disk, and how they behave when run again."""
 
+import csv
+import hashlib
 import os
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from runsheet.reports import buckets, folders, iterations, raw, sections
+from runsheet.reports import buckets, exports, folders, iterations, raw, sections
 from runsheet.sinks.folders import Folder
 from runsheet.sinks.keyed import find, read_named
 from runsheet.sinks.plain import read_plain
@@ -158,3 +160,87 @@ def test_a_report_is_split_only_once(spark, output):
     assert by_key(section, "line_no", "line") == {1: "a,b", 2: "1,2"}
     with pytest.raises(KeyError):
         sections.read_section(spark, output, 3, "Raw")
+
+
+def test_a_restart_with_other_input_starts_afresh(spark, runs, experiments, output, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(iterations, "sheet_categories", lambda _: 1 / 0)
+        iterations.write_iteration_reports(runs.where("iteration = 0"), experiments, output)
+    report = iterations.write_iteration_reports(runs, experiments, output)
+    assert set(tuples(report, "iteration")) == {(0,), (1,)}
+
+
+def test_hidden_and_empty_objects_count_and_a_touched_one_counts_once(spark, tmp_path, output):
+    run = '{"runtime": 2}'
+    write_files(
+        tmp_path / "drop", {"a.json": run, "_b.json": run, ".c.json": run, "empty.json": ""}
+    )
+    buckets.pull_bucket(spark, f"{tmp_path}/drop", output)
+    write_files(tmp_path / "drop", {"a.json": '{"runtime": 5}'})
+    report = buckets.pull_bucket(spark, f"{tmp_path}/drop", output)
+    assert tuples(report, "uses", "avg_runtime") == [(3, Decimal(3))]
+    counts = read_plain(Folder(spark, f"{output}/reports").current() / "counts", "csv")
+    assert tuples(counts) == [("drop", 3, 1)]
+
+
+def test_the_earliest_file_of_a_container_is_kept(spark, tmp_path, output):
+    names = [f"{letter}.json" for letter in "abcdefgh"]
+    write_files(
+        tmp_path / "in", {name: f'{{"uuid": "u", "n": {n}}}' for n, name in enumerate(names)}
+    )
+    for name in ("f.json", "g.json"):
+        os.utime(tmp_path / "in" / name, (0, 0))
+    settings = {"experiment_id": 0, "output_groups": ["uuid"], "remove_duplicate_containers": True}
+    report = folders.compile_folder(
+        spark, f"{tmp_path}/in", table(spark, "experiments", settings), output
+    )
+    assert tuples(report, "uses", "amount") == [(1, Decimal(5))]
+
+
+def test_a_folder_report_sums_long_numbers_or_fails_aloud(spark, output):
+    settings = table(spark, "experiments", {"output_groups": ["g"], "show_as_sum": ["n"]})
+
+    def total(*numbers):
+        files = table(spark, "run_files", *({"body": f'{{"g": "x", "n": {n}}}'} for n in numbers))
+        return tuples(folders.write_folder_reports(files, settings, output), "amount")
+
+    assert total(10**23, 2, 10**31) == [(10**31 + 10**23 + 2,)]
+    with pytest.raises(Exception, match="too large for a report"):
+        total(10**32)
+
+
+def test_exported_sections_are_plain_csv_and_stay_as_they_are(spark, output):
+    # The section names are made-up attempts to leave the output folder.
+    body = "../../Raw:\r\nb,é\n2,x\nremark\n1,y,z\n\n/empty\n\n\n.hidden\na,b"
+    reports = table(spark, "reports", {"body": body, "file_name": "../r.csv"}, {"body": body})
+    listed = records(exports.export_reports(reports, output, [1]))
+    assert [
+        (row["section"], row["header"], row["data_rows"], row["ragged_rows"]) for row in listed
+    ] == [
+        ("", "a,b", 0, 0),
+        ("../../Raw", "b,é", 2, 1),
+    ]
+    path = Path(listed[1]["path"].removeprefix("file:"))
+    content = path.read_bytes()
+    assert path.resolve().parents[1] == Path(output) and path.suffix == ".csv"
+    assert list(csv.reader(content.decode().splitlines())) == [
+        ["b", "é"],
+        ["2", "x"],
+        ["1", "y", "z"],
+    ]
+    assert (listed[1]["bytes"], listed[1]["checksum"]) == (15, hashlib.sha256(content).hexdigest())
+
+    changed = table(
+        spark,
+        "reports",
+        {"body": "../../Raw\nnew,text", "file_name": "../r.csv"},
+        {"body": "None\n"},
+    )
+    assert tuples(exports.export_reports(changed, output), "report_id", "bytes") == [
+        (1, 4),
+        (1, 15),
+        (2, 0),
+    ]
+    assert path.read_bytes() == content
+    loaded = exports.load_exported_section(spark, output, 1, "../../Raw")
+    assert (loaded.columns, loaded.collect()) == (["b", "é"], [("2", "x"), ("1", "y,z")])
