@@ -1,6 +1,7 @@
 """The Spark session and the folders that all tests share."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from runsheet.session import HOT_GROUP_ROWS, build_session
 from tests.disturbed import write_disturbed_tables
 from tests.support import setting
+from tests.worked import result_of
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +22,7 @@ def spark():
         "spark.sql.shuffle.partitions": "3",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     # As on a cluster, a failed task is tried again.
@@ -32,6 +35,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,6 +50,12 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def query(spark, tmp_path):
+    """Runs a ready-made query on the rows that it is given for each table."""
+    return partial(result_of, spark, tmp_path)
+
+
 @pytest.fixture(params=["whole groups", "sliced groups"])
 def any_group_size(request, spark):
     """Run a test twice, the second time with all but the smallest groups counting as hot."""

@@ -26,6 +26,8 @@ RULES = {
     "probes": (["probe_id"], ["experiment_id", "lang", "start_time"]),
     "proc_snapshots": (["probe_id", "kind", "poll_no"], ["taken_time"]),
     "order_csv_lines": (["file_name", "line_no"], ["uploaded_at", "line"]),
+    "workflow_stages": (["stage_id", "experiment_id"], ["function_name"]),
+    "stage_payloads": (["stage_payload_id"], ["stage_id", "origin"]),
 }
 MAY_REPEAT_ROWS = ["responses", "saved_keys", "proc_snapshots"]
 

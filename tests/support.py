@@ -1,6 +1,8 @@
 """Building small tables, and comparing results."""
 
 import math
+import time
+import uuid
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -26,11 +28,15 @@ def at(seconds: float) -> datetime:
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     """A DataFrame of tuples, or of dicts in which missing columns are null."""
+    return spark.createDataFrame(_arrow(schema, rows), StructType.fromDDL(schema))
+
+
+def _arrow(schema: str, rows: list) -> pa.Table:
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
     unknown = {name for record in records for name in record} - set(struct.names)
     assert not unknown, f"No such columns: {unknown}"
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
 
 
 def _required_columns(name: str, number: int) -> dict:
@@ -71,10 +77,15 @@ def _required_columns(name: str, number: int) -> dict:
     }[name]
 
 
-def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
+def arrow_table(name: str, *rows: dict) -> pa.Table:
     """An input table. Rows get ids from 1, arrive in that order, and belong to experiment 1."""
     filled = [_required_columns(name, number) | row for number, row in enumerate(rows, 1)]
-    return frame(spark, SCHEMAS[name], filled)
+    return _arrow(SCHEMAS[name], filled)
+
+
+def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
+    """An `arrow_table` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, *rows), StructType.fromDDL(SCHEMAS[name]))
 
 
 def order_line(**changes: str) -> str:
@@ -121,8 +132,8 @@ def by_key(rows: DataFrame, key: str, value: str) -> dict:
 def sql_records(statement: str, tables: Path | str) -> list[dict]:
     """Like `records`, for what DuckDB makes of a statement over a folder of tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{tables}/{name}.parquet").create_view(name)
+        for path in Path(tables).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return sorted(_plain(database.sql(statement).to_arrow_table()), key=_sort_key)
 
 
@@ -148,6 +159,29 @@ def setting(spark: SparkSession, name: str, value: object):
             spark.conf.set(name, before)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """Yield a list that afterwards holds the physical plan of every action of the block.
+
+    That includes the checkpoints and writes on the way to a result.
+    """
+    context, label, plans = spark.sparkContext, uuid.uuid4().hex, []
+    history = spark._jsparkSession.sharedState().statusStore()
+    context.setJobDescription(label)
+    began = time.time_ns() // 1_000_000
+    try:
+        yield plans
+    finally:
+        context.setJobDescription(None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    newest_first = history.executionsList().reverseIterator()
+    while newest_first.hasNext() and (
+        action := newest_first.next()
+    ).submissionTime() >= began - 1000:
+        if action.description() == label:
+            plans.append(action.physicalPlanDescription())
+
+
 def _plain(rows: pa.Table) -> list[dict]:
     return rows.to_pylist(maps_as_pydicts="strict")
 

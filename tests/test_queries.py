@@ -1,28 +1,33 @@
 """What holds for all ready-made queries: they agree with their SQL, and plan sensibly."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from runsheet import catalog
-from runsheet.session import HOT_GROUP_ROWS
+from runsheet.session import HOT_GROUP_ROWS, materialise
 from runsheet.sources.tables import SCHEMAS, empty_table
-from tests.support import assert_same_records, records, setting, sql_records
+from tests.support import assert_same_records, executed_plans, records, setting, sql_records
 
 QUERIES = catalog.queries()
 STATEMENTS = catalog.sql_statements()
-UNSCALABLE_STEPS = ["CartesianProduct", "NestedLoopJoin", "SinglePartition", "EvalPython"]
+UNSCALABLE_STEPS = ["CartesianProduct", "NestedLoopJoin", "EvalPython"]
+# All rows may meet in one task only after each task has reduced its own to one.
+UNREDUCED_SINGLE_TASK = re.compile(
+    r"Exchange SinglePartition.*\n(?!.*(?:Aggregate\(keys?=\[\]|Limit))"
+)
 
 
 def run_side_by_side(request, spark, tables):
     """Run the queries of all selected tests that use a fixture; one alone leaves most cores idle.
 
-    Returns a finished future of each query's DataFrame and records.
+    Returns a finished future of each query's records and of all the plans that it ran.
     """
 
     def run(name):
-        result = QUERIES[name](spark, tables)
-        return result, records(result)
+        with executed_plans(spark) as plans:
+            return records(QUERIES[name](spark, tables)), plans
 
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     names = [test.callspec.params["name"] for test in tests]
@@ -49,29 +54,42 @@ def empty_results(request, spark, tmp_path_factory):
     return run_side_by_side(request, spark, str(folder))
 
 
-def check(results, name, tables, capsys):
-    (result, rows), expected = results[name].result(), sql_records(STATEMENTS[name], tables)
+def check(results, name, tables):
+    (rows, plans), expected = results[name].result(), sql_records(STATEMENTS[name], tables)
     assert expected
     assert_same_records(rows, expected)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    check_plans(plans)
+
+
+def check_plans(plans):
+    assert plans
+    for plan in plans:
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert not UNREDUCED_SINGLE_TASK.search(plan)
+
+
+def test_the_plan_check_sees_behind_a_checkpoint(spark):
+    with executed_plans(spark) as plans:
+        materialise(spark.range(9).selectExpr("row_number() OVER (ORDER BY id)")).collect()
+    with pytest.raises(AssertionError, match="SinglePartition"):
+        check_plans(plans)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(sample_results, data_folder, capsys, name):
-    check(sample_results, name, data_folder / "sf0.01", capsys)
+def test_on_the_sample_tables(sample_results, data_folder, name):
+    check(sample_results, name, data_folder / "sf0.01")
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_disturbed_tables_with_hot_groups(disturbed_results, disturbed_tables, capsys, name):
-    check(disturbed_results, name, disturbed_tables, capsys)
+def test_on_disturbed_tables_with_hot_groups(disturbed_results, disturbed_tables, name):
+    check(disturbed_results, name, disturbed_tables)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(empty_results, name):
-    _, rows = empty_results[name].result()
+    rows, plans = empty_results[name].result()
     assert rows == []
+    check_plans(plans)
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, data_folder, capsys):
