@@ -54,8 +54,7 @@ def test_run_calls_a_workflow_and_writes_its_report(spark, files, output, monkey
     edition = Folder(spark, f"{output}/reports").current()
     report = "\n".join(lines_in(named_folder(edition, "report", "0-512MBs-run0")))
     assert "Successful Runs: 8" in report
-    assert "['3'; '6']" in report
-    assert "['18'; '9']" in report
+    assert "0,result,3\n0,result,6\n1,result,18\n1,result,9" in report
 
 
 def test_each_stage_can_have_its_own_settings(spark, files, output, monkeypatch):
