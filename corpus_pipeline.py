@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from runsheet.functions.text import strip
 from runsheet.llm import bpe
 from runsheet.llm.decontamination import drop_contaminated
-from runsheet.llm.documents import DOCUMENT_COLUMNS, read_corpus_table, read_documents
+from runsheet.llm.documents import (
+    DOCUMENT_COLUMNS,
+    read_corpus_table,
+    read_documents,
+    text_or_empty,
+)
 from runsheet.llm.languages import identify_languages, learn_profiles
 from runsheet.llm.line_dedup import deduplicate_lines
 from runsheet.llm.near_dedup import drop_near_duplicates
@@ -58,9 +63,18 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`, and count them."""
-    return bpe.encode(docs, bpe.Vocabulary(spark)).select(
-        "doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids"
+    """Replace each text by its `token_ids`. It is `lossless` if decoding them gives its bytes back.
+
+    Only a text that is not valid UTF-8 fails that. A null text has no tokens.
+    """
+    vocabulary = bpe.Vocabulary(spark)
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+        "doc_id",
+        "lang",
+        "source",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == text_or_empty().cast("binary")).alias("lossless"),
+        "token_ids",
     )
 
 
