@@ -1,6 +1,6 @@
 """Helpers for maps of attributes and lists of attribute names."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -28,6 +28,22 @@ def map_of(values: Mapping[str, Column], value_type: str = "string") -> Column:
     return F.map_from_arrays(F.lit(list(values)), typed).cast(f"map<string,{value_type}>")
 
 
+def sparse_map(values: Mapping[str, Column], convert: Callable[[Column], Column]) -> Column:
+    """A map of the converted values that are not null. Unlike a filter, this is compiled."""
+
+    def entry(name: str, value: Column) -> Column:
+        pair = F.struct(F.lit(name).alias("key"), convert(value).alias("value"))
+        return F.when(value.isNotNull(), F.array(pair)).otherwise(F.array())
+
+    return F.map_from_entries(F.concat(*map(entry, values, values.values())))
+
+
+def picked(attributes: str, names: Column) -> Column:
+    """A map of just the named attributes, with null for those that are missing."""
+    keys = F.array_distinct(F.array_compact(names))
+    return F.map_from_entries(F.transform(keys, lambda key: F.struct(key, F.col(attributes)[key])))
+
+
 def without_nulls(attributes: Column) -> Column:
     """The entries that have a value."""
     return F.map_filter(attributes, lambda _, value: value.isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsheet.functions.amounts import amounts_in, average, rounded_sum
-from runsheet.functions.maps import is_listed
+from runsheet.functions.maps import is_listed, picked
 from runsheet.functions.records import is_nested, scalar_attributes
 from runsheet.functions.runs import all_present
 from runsheet.ingest.run_files import FOLDER, is_json_file, is_readable, is_top_level, with_records
@@ -53,9 +53,8 @@ def write_folder_reports(files: DataFrame, experiments: DataFrame, output: str)
     )
     runs = records.where("readable")
     whole = runs.withColumn("attributes", F.map_concat("attributes", "nested"))
-    folders = stored(
-        layouts.with_columns(layouts.report_layouts(whole, experiments, FOLDER)), "layouts"
-    )
+    named = whole.withColumns({"names": F.map_keys("attributes"), "numeric": F.map_keys("amounts")})
+    folders = stored(layouts.with_columns(layouts.report_layouts(named, experiments, FOLDER)))
     report = stored(_categories(runs, folders), "categories")
     write_csv = partial(write_keyed, keys=[*FOLDER, *GROUP, "attribute"], file_format="csv")
     with Folder(spark, output).next_edition() as draft:
@@ -97,18 +96,19 @@ def _listing_members(files: DataFrame, experiments: DataFrame) -> DataFrame:
     )
     relevant = F.map_filter("record", lambda name, _: is_listed(name, "wanted"))
     runs = materialise(
-        settled.select(*FOLDER, "file_id", scalar_attributes(relevant).alias("attributes"))
+        settled.select(*FOLDER, "file_id", scalar_attributes(relevant).alias("labels"))
     )
-    folders = layouts.report_layouts(
-        runs.withColumn("amounts", F.create_map()), experiments, FOLDER
+    named = runs.withColumns(
+        {"names": F.map_keys("labels"), "numeric": F.array().cast("array<string>")}
     )
+    folders = layouts.report_layouts(named, experiments, FOLDER)
     folders = materialise(layouts.with_columns(layouts.without_stand_ins(folders)))
     return layouts.with_layouts(runs, folders, FOLDER, "file_id")
 
 
 def _with_facts(parsed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Each file as a record whose `nested` values are kept apart, with what screening needs."""
-    settled = with_experiment(parsed, experiments, *SCREENING)
+    settled = with_experiment(parsed, experiments, *SCREENING, "output_groups")
     return with_evaluated(settled, attributes=scalar_attributes(F.col("record"))).select(
         *FOLDER,
         "file_id",
@@ -117,6 +117,7 @@ def _with_facts(parsed: DataFrame, experiments: DataFrame) -> DataFrame:
         is_invalidated("attributes").alias("invalidated"),
         "remove_duplicate_containers",
         "attributes",
+        picked("attributes", F.col("output_groups")).alias("labels"),
         amounts_in("attributes").alias("amounts"),
         F.map_filter("record", lambda _, value: value.isNull() | is_nested(value)).alias("nested"),
     )

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsheet.functions.text import MISSING
-from runsheet.operators.joins import attach
 from runsheet.operators.rows import last_per, with_evaluated
+from runsheet.session import stored
 from runsheet.sinks.keyed import find, write_lines
 from runsheet.sinks.plain import write_plain
 from runsheet.sinks.stores import Store
@@ -57,19 +57,18 @@ def section_cells(reports: DataFrame) -> DataFrame:
     The filler for missing cells becomes null. `whole_line` is false for the cells of a line that
     has more or fewer fields than its header, such as the last line of a cut-off report.
     """
-    lines = with_evaluated(section_lines(reports), cells=F.split("line", ","))
-    is_header = F.col("line_no") == 1
-    headers = lines.where(is_header).select(*SECTION, F.col("cells").alias("headings"))
+    headed = with_evaluated(report_sections(reports), headings=F.split(F.get("lines", 0), ","))
+    rows = headed.select(*SECTION, "headings", F.posexplode("lines").alias("row_no", "line"))
     return (
-        attach(lines.where(~is_header), headers, SECTION)
+        with_evaluated(rows.where(F.col("row_no") > 0), cells=F.split("line", ","))
         .select("*", F.posexplode("cells").alias("index", "cell"))
         .select(
             *SECTION,
-            (F.col("line_no") - 1).alias("row_no"),
+            "row_no",
             (F.col("index") + 1).alias("column_no"),
             F.get("headings", F.col("index")).alias("heading"),
             F.nullif("cell", F.lit(MISSING)).alias("value"),
-            (F.col("fields") == F.size("headings")).alias("whole_line"),
+            (F.size("cells") == F.size("headings")).alias("whole_line"),
         )
     )
 
@@ -82,10 +81,11 @@ def split_reports(reports: DataFrame, output: str) -> DataFrame:
         newest = last_per(store.table("reports"), ["report_id"], ["edition"])
         versions = versions.join(newest, ["report_id", "digest"], "left_anti")
     edition = F.lit(store.version + 1).alias("edition")
+    lines = stored(section_lines(versions), "sections")
     with store.folder.next_edition() as draft:
-        write_lines(section_lines(versions), draft / "sections", SECTION)
+        write_lines(lines, draft / "sections", SECTION)
         write_plain(versions.select("report_id", "file_name", "digest", edition), draft / "reports")
-    return section_lines(reports)
+    return lines if store.version == 1 else section_lines(reports)
 
 
 def read_section(spark: SparkSession, output: str, report_id: int, section: str) -> DataFrame:
