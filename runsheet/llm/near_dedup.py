@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from runsheet.llm.batches import batch_function, portions, utf8
 from runsheet.llm.documents import with_facts
-from runsheet.llm.set_links import bridges, similar
+from runsheet.llm.set_links import bridges, parity, pivot_links
 from runsheet.llm.words import (
     AT_WHITE_SPACE,
     PORTION_BYTES,
@@ -92,7 +92,7 @@ def group_near_duplicates(
 
     copied = originals.where(F.col("copies") > 1).select("fingerprint", F.col("id").alias("pivot"))
     copies = attach(sketches, copied, ["fingerprint"], "inner").select("pivot", "id")
-    stars = connected_components(copies.union(_pivot_links(members, sets, percent)), "pivot", "id")
+    stars = connected_components(copies.union(pivot_links(members, sets, percent)), "pivot", "id")
     rest = bridges(_relabelled(members, "id", stars), sets, percent)
     merged = connected_components(rest, "left", "right")
     return _relabelled(_relabelled(sketches, "id", stars), "component", merged).select(
@@ -170,23 +170,14 @@ def _candidate_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFram
     """Sets are larger than their texts, so only those of candidates are made again and stored."""
     wanted = members.select(F.explode(F.array("pivot", "id")).alias("doc_id")).distinct()
     wanted = broadcast_if_few(stored(wanted, "candidates"))
-    shingles = batch_function(
-        docs.sparkSession, "array<long>", lambda texts: _shingle_sets(utf8(texts), width)
-    )
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    return texts.select(F.col("doc_id").alias("id"), shingles("text").alias("shingles"))
 
+    def describe(texts: pa.Array) -> Iterator[tuple]:
+        return ((len(one), parity(one), one) for one in _shingle_sets(utf8(texts), width))
 
-def _pivot_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    size, pivot_size = F.col("size"), F.size("pivot_shingles").cast("long")
-    with_pivots = attach(members, sets.toDF("pivot", "pivot_shingles"), ["pivot"], "inner")
-    possible = with_pivots.where(similar(F.least(size, pivot_size), size, pivot_size, percent))
-    common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-    return (
-        attach(possible, sets, ["id"], "inner")
-        .where(similar(common, F.size("shingles"), pivot_size, percent))
-        .select("pivot", "id")
-    )
+    schema = "size long, parity array<long>, shingles array<long>"
+    described = batch_function(docs.sparkSession, schema, describe)("text")
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    return texts.select(F.col("doc_id").alias("id"), described.alias("of")).select("id", "of.*")
 
 
 def _relabelled(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:

@@ -1,23 +1,35 @@
-"""Exact comparison of the sets in a neighbourhood that are not yet known to be connected.
+"""Exact comparison of the sets in a neighbourhood, with its pivot and with each other.
+
+Every comparison has two steps. A set's *parity* is a short bitmap in which each shingle flips one
+bit. Two parities differ in no more bits than their sets differ in shingles, so they rule out most
+dissimilar pairs and no similar one: Sandes et al., "Bitmap Filter" (2020). Only the sets that are
+left are moved and compared in full.
 
 The members of a neighbourhood's largest component are *settled*: they need no comparison with each
 other. The others are *loose*. Both kinds are dealt into blocks of bounded size, and a *tile* holds
 a loose block and one other. Tiles are shuffled separately, so all tasks share a large
-neighbourhood, and a tile returns fewer links than it has members.
+neighbourhood, and a tile returns no more rows than it has members.
+
+Throughout, `members` has (`pivot`, `id`, `size`) and `sets` (`id`, `size`, `parity`, `shingles`).
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from runsheet.functions.arrays import array_sum
 from runsheet.operators.joins import attach
+from runsheet.session import materialise
 
+PARITY_BITS = 2048
 BLOCK_SHINGLES = 400_000
 BLOCK_MEMBERS = 1000
 SLAB_SHINGLES = 2048
 
+_MEMBER = ["pivot", "id", "size", "component"]
+
 
 def similar(common, size, other_size, percent: int):
     """Whether sets of two sizes with so much in common reach a Jaccard similarity, in integers.
@@ -27,20 +39,52 @@ def similar(common, size, other_size, percent: int):
     return (100 + percent) * common >= percent * (size + other_size)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """The parity of a set of shingle hashes, as 64-bit words."""
+    flips = np.bincount((shingles >> 32) % PARITY_BITS, minlength=PARITY_BITS)
+    return np.packbits(flips % 2).view(np.int64)
+
+
+def pivot_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (`pivot`, `id`) of the members that are similar to their pivot."""
+
+    def with_both(pairs: DataFrame, *names: str) -> DataFrame:
+        own = sets.select("id", *names)
+        pivots = own.toDF("pivot", *(f"pivot_{name}" for name in names))
+        return attach(attach(pairs, pivots, ["pivot"], "inner"), own, ["id"], "inner")
+
+    sizes, ids = (F.col("size"), F.col("pivot_size")), ["pivot", "id"]
+    differing = F.zip_with("parity", "pivot_parity", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    most_common = (sum(sizes) - array_sum(differing)) / 2
+    common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
+    possible = with_both(members.select(ids), "size", "parity").where(
+        similar(most_common, *sizes, percent)
+    )
+    compared = with_both(possible.select(ids), "size", "shingles")
+    return compared.where(similar(common, *sizes, percent)).select(ids)
+
+
 def bridges(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (`left`, `right`) that join all components with similar sets in one neighbourhood.
+    """Links (`left`, `right`) that join each `component` of members with all similar ones."""
+    suspects = materialise(
+        _tiles(members, sets.select("id", "size", "parity"), F.lit(0))
+        .applyInArrow(lambda tile: _suspects(tile, percent), members.select(_MEMBER).schema)
+        .distinct()
+    )
+    tiles = _tiles(suspects, sets.select("id", "size", "shingles"), F.col("size"))
+    return tiles.applyInArrow(lambda tile: _links(tile, percent), "left long, right long")
 
-    `members` has (`pivot`, `id`, `size`, `component`) and `sets` has (`id`, `shingles`).
-    """
-    weight = F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_MEMBERS))
+
+def _tiles(members: DataFrame, contents: DataFrame, shingles: Column) -> GroupedData:
+    weight = F.greatest(shingles / BLOCK_SHINGLES * BLOCK_MEMBERS, F.lit(1)).cast("long")
     unsettled = (
         members.groupBy("pivot", "component")
         .agg(F.sum(weight).alias("weight"))
         .groupBy("pivot")
         .agg(
             F.max(F.struct("weight", "component"))["component"].alias("settled"),
-            F.ceil(F.max("weight") / BLOCK_SHINGLES).alias("settled_blocks"),
-            F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("loose_blocks"),
+            F.ceil(F.max("weight") / BLOCK_MEMBERS).alias("settled_blocks"),
+            F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_MEMBERS).alias("loose_blocks"),
         )
         .where(F.col("loose_blocks") > 0)
     )
@@ -50,27 +94,56 @@ def bridges(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     block = F.when(is_loose, F.pmod(dealt, loose)).otherwise(loose + F.pmod(dealt, settled))
     partners = F.sequence(F.lit(0), F.when(is_loose, loose + settled).otherwise(loose) - 1)
     return (
-        attach(attach(members, unsettled, ["pivot"], "inner"), sets, ["id"], "inner")
-        .select("pivot", "component", "shingles", block.alias("block"), F.explode(partners))
-        .where(F.col("block") != F.col("col"))
-        .withColumns({"first": F.least("block", "col"), "second": F.greatest("block", "col")})
+        attach(attach(members, unsettled, ["pivot"], "inner"), contents, ["id", "size"], "inner")
+        .withColumns({"block": block, "partner": F.explode(partners)})
+        .where(F.col("block") != F.col("partner"))
+        .select(
+            "pivot",
+            "component",
+            *contents.columns,
+            "block",
+            F.least("block", "partner").alias("first"),
+            F.greatest("block", "partner").alias("second"),
+        )
         .groupBy("pivot", "first", "second")
-        .applyInArrow(lambda tile: _link_tile(tile, percent), "left long, right long")
     )
 
 
-def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """A loose block is compared with itself in the one tile that it shares with the next block."""
     in_first = pc.equal(tile["block"], tile["first"])
-    left = tile.filter(in_first)
-    # A loose block is compared with itself in the one tile that it shares with the next block.
     with_itself = tile["second"][0].as_py() == tile["first"][0].as_py() + 1
-    right = tile if with_itself else tile.filter(pc.invert(in_first))
-    sets = [side["shingles"].combine_chunks() for side in (left, right)]
-    sizes = [side.value_lengths().to_numpy().astype(np.int64) for side in sets]
-    rows, columns = np.nonzero(similar(_intersections(*sets), sizes[0][:, None], sizes[1], percent))
-    components = np.concatenate([side["component"].to_numpy() for side in (left, right)])
-    nodes, numbers = np.unique(components.astype(np.int64), return_inverse=True)
-    roots = nodes[_roots(len(nodes), numbers[rows], numbers[len(left) + columns])]
+    return tile.filter(in_first), tile if with_itself else tile.filter(pc.invert(in_first))
+
+
+def _across(sides: tuple[pa.Table, pa.Table], name: str) -> tuple[np.ndarray, np.ndarray]:
+    """A column of both sides, shaped so that arithmetic on them pairs every two members."""
+    left, right = (side[name].to_numpy().astype(np.int64) for side in sides)
+    return left[:, None], right
+
+
+def _suspects(tile: pa.Table, percent: int) -> pa.Table:
+    """The members whose parity leaves room for a link with another component."""
+    sides = _sides(tile)
+    words = (side["parity"].combine_chunks().flatten().to_numpy() for side in sides)
+    left, right = (
+        np.unpackbits(w.view(np.uint8)).reshape(-1, PARITY_BITS).astype(np.float32) for w in words
+    )
+    differing = left.sum(axis=1)[:, None] + right.sum(axis=1) - 2 * left @ right.T
+    sizes = _across(sides, "size")
+    possible = similar((sum(sizes) - differing) / 2, *sizes, percent)
+    possible &= np.not_equal(*_across(sides, "component"))
+    kept = (side.filter(possible.any(axis=axis)) for side, axis in zip(sides, (1, 0)))
+    return pa.concat_tables(kept).select(_MEMBER)
+
+
+def _links(tile: pa.Table, percent: int) -> pa.Table:
+    """A spanning forest of the components that similar sets connect."""
+    sides = _sides(tile)
+    common = _intersections(*(side["shingles"].combine_chunks() for side in sides))
+    rows, columns = np.nonzero(similar(common, *_across(sides, "size"), percent))
+    nodes, numbers = np.unique(np.append(*_across(sides, "component")), return_inverse=True)
+    roots = nodes[_roots(len(nodes), numbers[rows], numbers[len(common) + columns])]
     return pa.table({"left": roots[roots != nodes], "right": nodes[roots != nodes]})
 
 
