@@ -66,7 +66,9 @@ def train_licence_model(
     vocabulary = sorted({gram for template in analysed for gram in template["grams"]})
 
     ordinary = _ordinary_examples(docs, vocabulary, sample_size)
-    examples = stored(_damaged(templates).unionByName(ordinary).repartition(1), "licence-examples")
+    # In one fixed order, the few examples give the same weights every time.
+    examples = _damaged(templates).unionByName(ordinary).repartition(1)
+    examples = stored(examples.sortWithinPartitions("label", "grams"), "licence-examples")
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
     learner = LogisticRegression(
         family="multinomial", regParam=1e-4, standardization=False, maxIter=30

@@ -54,7 +54,7 @@ def test_each_stage_takes_effect_and_a_second_run_repeats_none(
 
 def test_odd_rows(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, tables_of(spark, tmp_path, odd_documents(spark)))
-    assert tuples(encoded, "doc_id") == [(None,), (4,), (5,), (7,), (7,)]
+    assert tuples(encoded, "doc_id", "lossless") == [(n, True) for n in (None, 4, 5, 7, 7)]
 
 
 def test_an_empty_corpus(spark, tmp_path):
