@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runsheet.functions.records import as_decimal, as_text, is_nested, is_number, parse_record
+from runsheet.functions.records import (
+    as_decimal,
+    as_double,
+    as_text,
+    is_nested,
+    is_number,
+    parse_record,
+)
 from runsheet.functions.runs import all_present
 from runsheet.functions.text import non_empty
 from runsheet.operators.joins import attach, attach_if_present
@@ -58,12 +65,14 @@ def audit_files(files: DataFrame, output: str) -> DataFrame:
     `copy_of` is the first usable file of the experiment with the same body. Bodies are compared
     by SHA-256, so they are parsed once and never shuffled.
     """
-    fault = record_status()
+    fault, start, end = record_status(), attribute("startTime"), attribute("endTime")
     status = (
         F.when(~is_top_level(), "nested")
         .when(fault != "ok", fault)
         .when(~is_number(attribute("runtime")), "bad_runtime")
-        .when(as_decimal(attribute("endTime")) < as_decimal(attribute("startTime")), "bad_times")
+        .when(
+            F.coalesce(*(read(end) < read(start) for read in (as_decimal, as_double))), "bad_times"
+        )
         .otherwise("ok")
     )
     is_ok = F.col("status") == "ok"

@@ -30,9 +30,10 @@ def attach_if_present(
 
     Those rows cannot match, so they are dealt out by their `identity` instead of meeting in a task.
     """
-    salt = F.when(F.col(keys[-1]).isNull(), F.xxhash64(*identity))
-    unsalted = facts.withColumn("_salt", F.when(F.col(keys[-1]).isNull(), F.lit(0).cast("bigint")))
-    return attach(rows.withColumn("_salt", salt), unsalted, [*keys, "_salt"]).drop("_salt")
+    own = F.xxhash64(keys[-1])
+    salt = F.when(F.col(keys[-1]).isNull(), F.xxhash64(*identity)).otherwise(own)
+    salted = rows.withColumn("_salt", salt), facts.withColumn("_salt", own)
+    return attach(*salted, [*keys, "_salt"]).drop("_salt")
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsheet.functions.numbers import total
-from runsheet.functions.records import as_decimal, as_text
+from runsheet.functions.records import as_decimal, as_text, is_number
 from runsheet.functions.runs import ALL_CATEGORY, ALL_VALUE, all_present
 from runsheet.ingest.run_files import (
     attribute,
@@ -72,10 +72,16 @@ def _with_report_attributes(files: DataFrame) -> DataFrame:
         *files.columns,
         is_readable().alias("is_run"),
         *(as_text(attribute(name)).alias(name) for name in ["uuid", *CATEGORIES]),
-        *(as_decimal(attribute(source)).alias(name) for name, source in AMOUNTS.items()),
+        *(_amount(source).alias(name) for name, source in AMOUNTS.items()),
     )
 
 
+def _amount(name: str) -> Column:
+    """A number that is too large for the report's columns fails the job instead of adding 0."""
+    complaint = F.raise_error(F.concat(F.lit(f"{name} is too large for a report in "), "file_name"))
+    return F.when(is_number(attribute(name)), F.coalesce(as_decimal(attribute(name)), complaint))
+
+
 def _bucket_categories(runs: DataFrame) -> DataFrame:
     categories = {name: F.col(name) for name in CATEGORIES} | {ALL_CATEGORY: F.lit(ALL_VALUE)}
     totals = (

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from runsheet.models import configurations, queries
 from runsheet.models.cpu_accounting import RuntimeModel, fit_runtime_model
+from runsheet.models.effects import two_way_effects
 from runsheet.sinks.folders import Folder
 from runsheet.sinks.plain import read_plain
 from runsheet.sources.tables import read_table
-from tests.support import by_key, records, sql_records, table, tuples
+from tests.support import by_key, frame, records, sql_records, table, tuples
 
 WORKLOAD = ["function_name", "lang", "calcs"]
 SIZED = "function_memory > 0 AND regexp_full_match(payload['calcs'], '[0-9]{1,9}')"
@@ -148,3 +149,13 @@ def test_without_training_runs_the_model_is_plain_accounting(spark, output):
     deltas = {f"cpu_{state}_delta": 4 for state in ("user", "kernel", "idle", "iowait", "steal")}
     runs = table(spark, "runs", deltas | {"run_id": 5, "user_runtime": 1, "cpu_cores": 2})
     assert tuples(fit_runtime_model(runs, output)) == [(5, 1, 100.0)]
+
+
+def test_effects_converge_along_a_chain_of_conditions(spark):
+    # Each subject meets just two neighbouring conditions, so their differences spread slowly.
+    rows = [(n, n + side, 10.0 * n + n + side, 1.0) for n in range(3) for side in (0, 1)]
+    cells = frame(spark, "subject int, condition int, y double, weight double", rows)
+    _, effects = two_way_effects(cells, ["subject"], ["condition"], shrinkage=0)
+    assert [effect for _, effect in tuples(effects)] == pytest.approx(
+        [-1.5, -0.5, 0.5, 1.5], abs=0.01
+    )

@@ -3,7 +3,7 @@
 import itertools
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from contextlib import ExitStack
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from runsheet.operators.components import connected_components
 from runsheet.operators.intervals import overlaps
-from runsheet.operators.joins import attach, attach_salted, member_pairs
+from runsheet.operators.joins import attach, attach_if_present, attach_salted, member_pairs
 from runsheet.operators.ordered import numbered, scan
 from runsheet.operators.percentiles import describe
 from runsheet.operators.rows import expand, first_per, union_per
@@ -174,3 +174,13 @@ def test_lists_are_united_per_group(spark):
     lists = frame(spark, "key int, names array<string>", rows)
     united = union_per(lists, ["key"], {"names": F.col("names")}, {"rows": F.lit(1)})
     assert tuples(united) == [(1, ["B", "a", "b"], 4), (2, [], 1)]
+
+
+def test_rows_without_a_key_do_not_meet_in_one_task(spark):
+    rows = spark.range(900).selectExpr("id", "IF(id < 2, id, NULL) AS key")
+    facts = spark.range(1).selectExpr("id AS key", "'found' AS fact").hint("merge")
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        joined = attach_if_present(rows, facts, ["key"], identity=["id"])
+        placed = tuples(joined.selectExpr("id", "fact", "spark_partition_id()"))
+    assert [row[:2] for row in placed] == [(0, "found"), *((n, None) for n in range(1, 900))]
+    assert max(Counter(task for *_, task in placed).values()) < 450

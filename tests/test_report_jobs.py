@@ -13,6 +13,7 @@ from runsheet.sinks.folders import Folder
 from runsheet.sinks.keyed import find, read_named
 from runsheet.sinks.plain import read_plain
 from runsheet.sinks.stores import Store
+from runsheet.sources.tables import read_table
 from tests.support import by_key, lines_in, records, snapshot, table, tuples, write_files
 
 
@@ -244,3 +245,21 @@ def test_exported_sections_are_plain_csv_and_stay_as_they_are(spark, output):
     assert path.read_bytes() == content
     loaded = exports.load_exported_section(spark, output, 1, "../../Raw")
     assert (loaded.columns, loaded.collect()) == (["b", "é"], [("2", "x"), ("1", "y,z")])
+
+
+def test_exported_files_are_those_of_a_plain_split(spark, disturbed_tables, output):
+    reports, expected = read_table(spark, disturbed_tables, "reports"), {}
+    for report_id, body in tuples(reports, "report_id", "body"):
+        for chunk in (body or "").replace("\r\n", "\n").split("\n\n"):
+            title, *lines = chunk.split("\n")
+            if lines:
+                kept = "".join(f"{line}\n" for line in lines if "," in line)
+                expected[report_id, title.replace(":", "")] = kept.encode()
+    listed = tuples(exports.export_reports(reports, output), "report_id", "section", "path")
+    assert {row[:2]: Path(row[2].removeprefix("file:")).read_bytes() for row in listed} == expected
+
+
+def test_the_newest_version_of_a_split_report_wins(spark, output):
+    for line in ("old,1", "new,2"):
+        sections.split_reports(table(spark, "reports", {"body": f"Raw\n{line}"}), output)
+    assert tuples(sections.read_section(spark, output, 1, "Raw"), "line") == [("new,2",)]

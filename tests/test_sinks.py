@@ -17,7 +17,7 @@ from runsheet.sinks.keyed import (
     write_named,
 )
 from runsheet.sinks.plain import read_routed, write_routed
-from runsheet.sinks.stores import Store, arrival_batches
+from runsheet.sinks.stores import Store, arrival_batches, keep_all
 from tests.support import at, frame, lines_in, records, tuples
 
 ODD_KEYS = ["plain", "Plain", " a,b ", 'say "hi"', "two\nlines", "100%0A", "../up", "é😀", "", None]
@@ -118,3 +118,15 @@ def test_each_row_is_in_exactly_one_arrival_batch(spark, seconds):
     rows = frame(spark, "time timestamp", [(at(second),) for second in seconds])
     batches = arrival_batches(rows, "time", 3)
     assert [row for batch in batches for row in tuples(batch)] == tuples(rows)
+
+
+def test_a_table_that_is_only_appended_to_is_compacted(spark, output):
+    store = Store(spark, output, rows=keep_all)
+    for batch in range(5):
+        assert store.version == batch
+        store.commit(rows=spark.range(2))
+    assert tuples(store.table("rows")) == [(0,)] * 5 + [(1,)] * 5
+    assert {path.split("/")[-3] for path in store.table("rows").inputFiles()} == {
+        "00000004",
+        "00000005",
+    }

@@ -4,14 +4,19 @@ import itertools
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from runsheet.analysis import queries
-from runsheet.analysis.statistics import approx_latency_percentiles, function_t_test
+from runsheet.analysis.statistics import (
+    approx_latency_percentiles,
+    function_baseline_test,
+    function_t_test,
+    runtime_regressions,
+)
 from runsheet.infrastructure import queries as infrastructure
 from runsheet.infrastructure.hosts import approx_infrastructure_counts
 from runsheet.sources.tables import conform, read_table
@@ -132,3 +137,42 @@ def test_infrastructure_counts_are_close(spark, disturbed_tables):
     check_counts(approx_infrastructure_counts(many_runs(spark)), many_runs(spark))
     runs = read_table(spark, disturbed_tables, "runs")
     check_counts(infrastructure.approx_infrastructure_counts(spark, disturbed_tables), runs)
+
+
+def test_the_baseline_tests_are_among_the_pairs(spark, disturbed_tables):
+    runs = read_table(spark, disturbed_tables, "runs")
+    pairs = {
+        (row["function_memory"], frozenset([row["function_a"], row["function_b"]])): row["p_value"]
+        for row in records(function_t_test(runs))
+    }
+    tested = records(function_baseline_test(runs))
+    assert tested and all(row["n"] <= row["baseline_n"] for row in tested)
+    for row in tested:
+        pair = row["function_memory"], frozenset([row["function"], row["baseline_function"]])
+        assert row["p_value"] == pytest.approx(pairs[pair])
+
+
+@pytest.mark.usefixtures("any_group_size")
+def test_each_sample_is_held_against_the_one_before(spark, disturbed_tables):
+    runs, experiments = (
+        read_table(spark, disturbed_tables, name) for name in ("runs", "experiments")
+    )
+    started = dict(tuples(experiments, "experiment_id", "started_at"))
+    workload, samples = [
+        "function_name",
+        "lang",
+        "platform",
+        "function_memory",
+    ], defaultdict(Counter)
+    warm = runs.where("newcontainer = 0").dropna(subset=["version", "function_name", "runtime"])
+    for experiment, *key in tuples(warm, "experiment_id", *workload, "payload.calcs"):
+        if experiment in started:
+            samples[tuple(key)][started[experiment], experiment] += 1
+    expected = {
+        (own, *key, before, n, baseline_n)
+        for key, sizes in samples.items()
+        for ((_, before), baseline_n), ((_, own), n) in itertools.pairwise(
+            sorted(sample for sample in sizes.items() if sample[1] > 1)
+        )
+    }
+    assert {row[:9] for row in tuples(runtime_regressions(runs, experiments))} == expected != set()
