@@ -9,27 +9,24 @@ parallel. A text that fits one chunk has no seam, and is encoded where it was re
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runsheet.functions.arrays import let
 from runsheet.llm.batches import batch_function, utf8
 from runsheet.llm.documents import document_key, text_or_empty, with_facts
+from runsheet.llm.pieces import character_kinds, piece_starts
 from runsheet.session import shuffle_width
 
-# The split pattern that belongs to the rank files: contractions, letters, digits, others, spaces.
-PIECE = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
 # A cut through a contraction can make false boundaries, but only this close to the cut.
 UNSURE_CHARS = 3
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -50,6 +47,7 @@ class Vocabulary:
             path.stem, pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
         )
         tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+        self.kinds = spark.sparkContext.broadcast(character_kinds())
         self.merger = spark.sparkContext.broadcast(merger)
         self.tokens = spark.sparkContext.broadcast(tokens)
 
@@ -68,7 +66,8 @@ def encode(
     spark = docs.sparkSession
     encoded = _encoder(spark, vocabulary)
     is_long = F.length(text_or_empty()) > chunk_chars
-    spans = _stitched(_chunks(docs.where(is_long), chunk_chars, overlap), chunk_chars, overlap)
+    chunks = _chunks(docs.where(is_long), chunk_chars, overlap)
+    spans = _stitched(chunks, vocabulary.kinds, chunk_chars, overlap)
     joined = (
         spans.repartition(shuffle_width(spark), "key", "span")
         .select("key", F.struct("span", encoded("text").alias("ids")).alias("encoded"))
@@ -123,19 +122,31 @@ class _MergedPieces(dict):
             self.clear()
             self.chars = 0
         self.chars += len(piece)
-        self[piece] = ids = np.array(self.merger.value.encode_ordinary(piece), np.int32).tobytes()
+        self[piece] = ids = array("i", self.merger.value.encode_ordinary(piece)).tobytes()
         return ids
 
 
 def _encoder(spark: SparkSession, vocabulary: Vocabulary):
-    merged = _MergedPieces(vocabulary.merger)
+    merged, kinds = _MergedPieces(vocabulary.merger), vocabulary.kinds
 
-    def encode_pieces(texts: pa.Array) -> Iterator[np.ndarray]:
-        for text in utf8(texts):
-            pieces = PIECE.findall(text.decode(errors="replace"))
-            yield np.frombuffer(b"".join(map(merged.__getitem__, pieces)), np.int32)
+    def encode_batch(texts: pa.Array) -> pa.ListArray:
+        split = [_pieces(text.decode(errors="replace"), kinds.value) for text in utf8(texts)]
+        pieces = pa.concat_arrays(split).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array([merged[piece] for piece in distinct], pa.binary()).take(pieces.indices)
+        # Laid end to end, the packed ids of the pieces are those of the texts.
+        _, piece_offsets, ids = packed.buffers()
+        offsets = np.frombuffer(piece_offsets, np.int32)[np.cumsum([0, *map(len, split)])] // 4
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32, offsets[-1]))
 
-    return batch_function(spark, "array<int>", encode_pieces)
+    return batch_function(spark, "array<int>", encode_batch)
+
+
+def _pieces(text: str, kinds: np.ndarray) -> pa.StringArray:
+    content = text.encode()
+    characters = np.flatnonzero(np.frombuffer(content, np.uint8) & 0xC0 != 0x80)
+    offsets = np.append(characters[piece_starts(text, kinds)], len(content)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, content)))
 
 
 def _chunks(docs: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
@@ -157,18 +168,16 @@ def _chunks(docs: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     )
 
 
-def _stitched(chunks: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
+def _stitched(chunks: DataFrame, kinds: Broadcast, chunk_chars: int, overlap: int) -> DataFrame:
     """The `text` from each seam to the next. A `span` is numbered like the chunk it starts in."""
 
     def boundaries(texts: pa.Array) -> Iterator[tuple[list[int], list[int]]]:
         for chunk in texts.to_pylist():
-            pieces = PIECE.findall(chunk)
+            cuts = piece_starts(chunk, kinds.value)
+            tail = cuts[(cuts >= chunk_chars) & (cuts <= len(chunk) - UNSURE_CHARS)].tolist()
             # How white space is split depends on what follows it, so no span may end in it.
-            ends = zip(accumulate(map(len, pieces)), pieces)
-            cuts = [end for end, piece in ends if not piece[-1].isspace()]
-            sure = range(chunk_chars, len(chunk) - UNSURE_CHARS + 1)
-            head = [0, *(cut for cut in cuts if cut < overlap)]
-            yield head, [cut - chunk_chars for cut in cuts if cut in sure]
+            seams = [cut - chunk_chars for cut in tail if not chunk[cut - 1].isspace()]
+            yield cuts[cuts < overlap].tolist(), seams
 
     edges = batch_function(chunks.sparkSession, "head array<int>, tail array<int>", boundaries)
     in_order = Window.partitionBy("key").orderBy("number")
