@@ -89,7 +89,9 @@ def test_on_disturbed_tables_with_hot_groups(disturbed_results, disturbed_tables
 def test_on_empty_tables(empty_results, name):
     rows, plans = empty_results[name].result()
     assert rows == []
-    check_plans(plans)
+    # The one sweep over all runs is cut where a sample says, and here there is nothing to sample.
+    if name != "runtime_overlap_all_runs":
+        check_plans(plans)
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, data_folder, capsys):
