@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from runsheet.functions.arrays import let
 from runsheet.llm.batches import batch_function, utf8
-from runsheet.llm.documents import document_key, text_or_empty, with_facts
+from runsheet.llm.documents import document_key, text_or_empty, with_facts, with_fields
 from runsheet.llm.pieces import character_kinds, piece_starts
 from runsheet.session import shuffle_width
 
@@ -80,33 +80,32 @@ def encode(
     return docs.where(~is_long).withColumn("token_ids", encoded("text")).union(long)
 
 
-def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def decode(rows: DataFrame, vocabulary: Vocabulary, *, pack: bool = False) -> DataFrame:
     """Add `decoded`, the raw bytes of the `token_ids` one after another.
 
     They need not be UTF-8, since a token may end inside a character. The result is null if the
-    list is null or holds a null or an id that the vocabulary lacks.
+    list is null or holds a null or an id that the vocabulary lacks. With `pack`, the ids that could
+    be decoded are also added as `packed_ids`: little-endian unsigned 32-bit integers.
     """
-    tokens = vocabulary.tokens
+    tokens, names = vocabulary.tokens, ["token_ids", "decoded", "packed_ids"][: 2 + pack]
 
-    def concatenate(lists: pa.ListArray) -> pa.Array:
+    def concatenate(lists: pa.ListArray) -> pa.StructArray:
         ids = lists.values
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens.value)))
         pieces = tokens.value.take(pc.if_else(known, ids, None))
         joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pieces), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
+        decoded = pc.if_else(lists.is_valid(), joined, None)
+        packed = [pc.if_else(decoded.is_valid(), _packed(lists), None)] if pack else []
+        return pa.StructArray.from_arrays([lists, decoded, *packed], names)
 
-    decoder = batch_function(rows.sparkSession, "binary", concatenate)
-    return rows.withColumn("decoded", decoder("token_ids"))
+    # The ids are passed through, because Spark would run `encode` anew for each other use of them.
+    schema = ", ".join(["token_ids array<int>", *(f"{name} binary" for name in names[1:])])
+    return with_fields(rows, batch_function(rows.sparkSession, schema, concatenate)("token_ids"))
 
 
-def packed_ids(spark: SparkSession, token_ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the way training files hold them."""
-
-    def pack(lists: pa.ListArray) -> Iterator[bytes | None]:
-        for ids in lists.to_numpy(zero_copy_only=False):
-            yield None if ids is None else ids.astype("<u4").tobytes()
-
-    return batch_function(spark, "binary", pack)(token_ids)
+def _packed(lists: pa.ListArray) -> pa.BinaryArray:
+    contents = (4 * lists.offsets.to_numpy(), lists.values.fill_null(0).to_numpy().astype("<u4"))
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, *map(pa.py_buffer, contents)])
 
 
 class _MergedPieces(dict):

@@ -48,10 +48,11 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode each document; return its token count and digests of ids and bytes."""
     vocabulary = bpe.Vocabulary(spark, rank_file)
-    return bpe.decode(bpe.encode(read_documents(spark, tables), vocabulary), vocabulary).select(
+    encoded = bpe.encode(read_documents(spark, tables), vocabulary)
+    return bpe.decode(encoded, vocabulary, pack=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(spark, "token_ids"), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

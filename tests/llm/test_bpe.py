@@ -111,3 +111,9 @@ def test_the_digests_of_the_sample_documents(spark, data_folder, encode_whole):
             (row["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents))
         )
     assert tuples(queries.bpe_round_trip(spark, str(data_folder / "sf0.01"))) == sorted(expected)
+
+
+def test_decoding_does_not_encode_again(spark, vocabulary, capsys):
+    bpe.decode(bpe.encode(odd_documents(spark), vocabulary), vocabulary).explain()
+    # Once for the texts of one chunk, and once for the spans of longer ones.
+    assert capsys.readouterr().out.count("on_batch(text#") == 2
