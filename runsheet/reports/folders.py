@@ -128,11 +128,12 @@ def _categories(runs: DataFrame, folders: DataFrame) -> DataFrame:
     totals = group_totals(layouts.with_layouts(kept, folders, FOLDER, "file_id"), FOLDER)
     attribute, total = F.get("figures", F.col("first") + F.col("place")), F.col("total")
     is_sum = is_listed(attribute, "summed")
+    left_out = is_listed(attribute, F.col("ignore_by_group")[F.col("category")])
     amount = F.when(is_sum, rounded_sum(total)).otherwise(average(total, F.col("uses")))
     return (
-        attach(totals, folders.select(*FOLDER, "figures", "summed"), FOLDER)
+        attach(totals, folders.select(*FOLDER, "figures", "summed", "ignore_by_group"), FOLDER)
         .select("*", F.posexplode("totals").alias("place", "total"))
-        .where(all_present("total"))
+        .where(all_present("total") & ~left_out)
         .select(
             *FOLDER,
             *GROUP,
