@@ -3,10 +3,10 @@
 import re
 from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 
 from runsheet.llm import languages, queries
+from runsheet.llm.documents import read_documents
 from runsheet.llm.languages import identify_languages, learn_profiles
 from tests.llm.corpus import documents, odd_documents, write_tables
 from tests.support import by_key, tuples
@@ -87,15 +87,7 @@ def test_held_out_documents_teach_nothing(spark, tmp_path):
 
 def test_held_out_accuracy(spark, data_folder):
     tables = data_folder / "sf0.01"
-    truth = dict(
-        zip(
-            *pq.read_table(
-                tables / "documents.parquet", columns=["doc_id", "lang"]
-            ).to_pydict().values()
-        )
-    )
+    truth = by_key(read_documents(spark, str(tables)), "doc_id", "lang")
     held_out = queries.language_predictions(spark, str(tables)).where("held_out")
-    predicted = by_key(held_out, "doc_id", "lang_pred")
-    assert sum(
-        truth[doc_id] == lang for doc_id, lang in predicted.items()
-    ) > 0.98 * len(predicted) > 0
+    right = [truth[doc_id] == lang for doc_id, lang in tuples(held_out, "doc_id", "lang_pred")]
+    assert sum(right) > 0.98 * len(right) > 0

@@ -67,11 +67,8 @@ def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
 
 
 def test_odd_rows(spark, model):
-    assert tuples(
-        scan_licences(odd_documents(spark), model), "licence", "confidence", "notices"
-    ) == [
-        ("unknown", None, [])
-    ] * 9
+    scanned = scan_licences(odd_documents(spark), model)
+    assert tuples(scanned, "licence", "confidence", "notices") == [("unknown", None, [])] * 9
     repeated = {"doc_id": None, "text": "MIT License"}
     scanned = scan_licences(documents(spark, "MIT License", repeated, repeated), model)
     first, *others = tuples(scanned, "licence", "confidence")
