@@ -27,10 +27,8 @@ def recommendation(busy_ticks: Column, user_runtime: Column) -> dict[str, Column
 
     def on_line(factor: Fraction, top: Column, bottom: Column | int) -> Column:
         scale = (slope * factor).denominator * intercept.denominator
-        exact = top * int(
-            slope * factor * scale
-        ) + bottom * F.lit(int(intercept * scale)).cast("bigint")
-        return quotient(exact, bottom * F.lit(scale).cast("bigint"), 0)
+        rise, start, unit = (F.lit(int(part * scale)) for part in (slope * factor, intercept, 1))
+        return quotient(top * rise + bottom * start.cast("bigint"), bottom * unit, 0)
 
     surplus = (memory * elapsed - busy * line.MB_PER_CPU) * F.signum(elapsed).cast("int")
     held_back = surplus * spare.denominator < F.abs(elapsed) * line.MB_PER_CPU * spare.numerator
