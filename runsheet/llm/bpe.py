@@ -34,7 +34,7 @@ CACHED_CHARS = 4_000_000
 
 
 class Vocabulary:
-    """The tokens of a rank file, sent once to every worker. Only the driver reads the file."""
+    """The tokens of a rank file, sent once to every worker. Executors need no copy of it."""
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike | None = None):
         """Each line has a token in Base64 and its rank. The default is a file in $TOKENIZER_DIR."""
