@@ -95,7 +95,7 @@ class Folder:
 
     def last_edition_number(self) -> int:
         """The number of the newest edition; 0 if there is none."""
-        # A stream leaves thousands of editions. Matches are sorted, so only the last is fetched.
+        # Matches are sorted, so only the last is fetched.
         editions = self._files.globStatus((self / ("[0-9]" * _DIGITS))._hadoop)
         return int(editions[len(editions) - 1].getPath().getName()) if editions else 0
 
