@@ -157,5 +157,5 @@ def test_function_baseline_test(query):
         ), ("f", 19), ("f", 21), ("h", 1), function_memory=128
     )
     assert query("function_baseline_test", runs=runs) == [
-        (128, "g", "f", 2, 2, 10, 20, T, P, "faster")
+        (128, "g", "f", 2, 2, 10, 20, -T, P, "faster")
     ]
