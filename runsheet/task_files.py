@@ -65,7 +65,11 @@ class TaskFiles:
 
 
 def for_each_row(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """The rows of `schema` that `work(files, *row)` yields for each row, in bounded batches."""
+    """The rows of `schema` that `work(files, *row)` yields for each row, in bounded batches.
+
+    `work` travels inside each task, so executors need no installation of the library.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[work.__module__])
     struct = StructType.fromDDL(schema)
     row_type = pa.struct(to_arrow_schema(struct))
 
