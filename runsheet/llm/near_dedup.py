@@ -18,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runsheet.llm.batches import batch_function, portions, utf8
@@ -139,33 +139,59 @@ def _sketches(docs: DataFrame, width: int, banding: Banding) -> DataFrame:
     return docs.select(F.col("doc_id").alias("id"), sketched.alias("of")).select("id", "of.*")
 
 
-def _neighbourhoods(originals: DataFrame) -> DataFrame:
-    """The distinct (`pivot`, `id`, `size`) of the sets that share a bucket with a lesser one."""
+def _shared_halves(originals: DataFrame) -> DataFrame:
+    """Each set's shared half keys, with their `least` holder and whether they are `tight`.
+
+    Most half keys belong to one set, and cannot be part of a shared key. A half key is tight if at
+    least half of its other holders share a second one, and so a bucket, with the least.
+    """
     halves = originals.select("id", "size", F.explode("halves").alias("half"))
-    # A half key that only one set has cannot be part of a shared key, and most are such.
-    shared = halves.groupBy("half").count().where(F.col("count") > 1).select("half")
-    later = F.slice("halves", F.col("at") + 2, F.size("halves"))
-    keys = (
-        attach(halves, shared, ["half"], "left_semi")
-        .groupBy("id", "size")
-        .agg(F.sort_array(F.collect_set("half")).alias("halves"))
-        .select("*", F.posexplode("halves").alias("at", "first"))
-        .select("id", "size", "first", F.explode(later).alias("second"))
-        .select("id", "size", F.xxhash64("first", "second").alias("bucket"))
-    )
-    pivots = (
-        keys.groupBy("bucket")
-        .agg(F.min("id").alias("pivot"), F.count("*").alias("count"))
-        .where(F.col("count") > 1)
+    in_common = F.count("*").over(Window.partitionBy("id", "size", "least"))
+    held = attach(halves, _least_holders(halves, "half", "least"), ["half"], "inner")
+    held = stored(held.withColumn("in_bucket", in_common > 1), "shared-halves")
+    verdicts = (
+        held.where(F.col("id") != F.col("least"))
+        .groupBy("half")
+        .agg((2 * F.count_if("in_bucket") >= F.count("*")).alias("tight"))
     )
+    return attach(held, verdicts, ["half"], "inner")
+
+
+def _neighbourhoods(originals: DataFrame) -> DataFrame:
+    """Distinct (`pivot`, `id`, `size`), such that any two sets of one bucket meet under a pivot.
+
+    The tables of a tight half key would name the same pivot over and over. Its holders all join
+    that pivot at once, and keys are only formed from the other half keys.
+    """
+    halves = _shared_halves(originals)
+    keys = _table_keys(halves.where(~F.col("tight")))
+    bucketed = attach(keys, _least_holders(keys, "bucket", "pivot"), ["bucket"], "inner")
     return (
-        attach(keys, pivots.drop("count"), ["bucket"], "inner")
+        bucketed.select("pivot", "id", "size")
+        .union(halves.where("tight").select("least", "id", "size"))
         .where(F.col("id") != F.col("pivot"))
-        .select("pivot", "id", "size")
         .distinct()
     )
 
 
+def _table_keys(halves: DataFrame) -> DataFrame:
+    """A `bucket` for every two half keys of a set."""
+    later = F.slice("halves", F.col("at") + 2, F.size("halves"))
+    gathered = halves.groupBy("id", "size").agg(F.sort_array(F.collect_set("half")).alias("halves"))
+    return (
+        stored(gathered.where(F.size("halves") > 1), "loose-halves")
+        .select("*", F.posexplode("halves").alias("at", "first"))
+        .select("id", "size", "first", F.explode(later).alias("second"))
+        .select("id", "size", F.xxhash64("first", "second").alias("bucket"))
+    )
+
+
+def _least_holders(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The least `id` of each key that more than one row has."""
+    holders = rows.groupBy(key).agg(F.min("id").alias(name), F.count("*").alias("count"))
+    return holders.where(F.col("count") > 1).drop("count")
+
+
 def _candidate_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """Sets are larger than their texts, so only those of candidates are made again and stored."""
     wanted = members.select(F.explode(F.array("pivot", "id")).alias("doc_id")).distinct()

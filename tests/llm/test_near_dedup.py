@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from runsheet.llm import set_links
+from runsheet.llm import near_dedup, set_links
 from runsheet.llm.near_dedup import Banding, drop_near_duplicates, group_near_duplicates
 from runsheet.session import BROADCAST_ROWS
 from tests.llm.corpus import documents, odd_documents, prose, words_of
@@ -68,6 +68,22 @@ def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     )
 
 
+def test_any_two_sets_of_a_bucket_meet_under_a_pivot(spark):
+    draw = random.Random(11)
+    # From half keys that nearly everyone shares to those that few do.
+    choices = [2, 5, 20, 20, 40, 40, 300]
+    halves = [[1000 * at + draw.randrange(n) for at, n in enumerate(choices)] for _ in range(300)]
+    rows = [(number, 1, own) for number, own in enumerate(halves)]
+    originals = frame(spark, "id long, size long, halves array<long>", rows)
+    assert set(tuples(near_dedup._shared_halves(originals), "tight")) == {(False,), (True,)}
+    pivots = {number: {number} for number in range(300)}
+    for pivot, member, _ in tuples(near_dedup._neighbourhoods(originals)):
+        pivots[member].add(pivot)
+    for one, other in combinations(range(300), 2):
+        if len(set(halves[one]) & set(halves[other])) > 1:
+            assert pivots[one] & pivots[other]
+
+
 def test_tiles_compare_every_loose_member_with_all_others(spark, monkeypatch):
     monkeypatch.setattr(set_links, "BLOCK_MEMBERS", 7)
     # Sets n and n + 30 are alike, and the first ten are one component already. With hashes this
