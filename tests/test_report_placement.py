@@ -53,6 +53,12 @@ def test_sheets_shuffle_their_runs_but_no_records_sums_or_lines(spark):
     assert "runtime" in shuffled
 
 
+def test_pools_shuffle_their_runs_but_no_records_sums_or_lines(spark):
+    shuffled = shuffled_by(spark, documents.combined_report_lines)
+    assert not shuffled & BULKY
+    assert "runtime" in shuffled
+
+
 def test_a_hot_sheet_among_ordinary_ones_reads_the_same(spark):
     sheets = [{"memory_setting": None}] * 5 + [{"memory_setting": None, "iteration": 1}, {}]
     inputs = runs_of(spark, sheets), table(spark, "experiments", SETTINGS)
