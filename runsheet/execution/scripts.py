@@ -5,6 +5,7 @@ import subprocess
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from runsheet.execution.processes import run_process
 from runsheet.execution.worker import Payload
 
 
@@ -28,12 +29,10 @@ class Script:
     def __call__(self, payload: Payload | None) -> dict:
         document = json.dumps(payload)
         try:
-            ended = subprocess.run(
+            ended = run_process(
                 [*self.command, document] if self.as_argument else list(self.command),
-                input=b"" if self.as_argument else document.encode(),
-                capture_output=True,
-                timeout=self.timeout_seconds,
-                check=False,
+                b"" if self.as_argument else document.encode(),
+                self.timeout_seconds,
             )
             outcome = {"exit_code": ended.returncode}
         except subprocess.TimeoutExpired as killed:

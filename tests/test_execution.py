@@ -183,6 +183,28 @@ def test_the_cpu_time_of_a_script_is_counted():
     assert call["cpu_user_delta"] + call["cpu_kernel_delta"] > 250
 
 
+def test_odd_and_repeated_payloads_each_reach_the_script(query):
+    # Made-up names: one with awkward characters, and one longer than a pipe takes at once.
+    awkward, long = 'a,"b"\t\né', "x" * 5000
+    payloads = [
+        {"payload_id": 1, "body": {"calcs": "4", "name": awkward}},
+        {"payload_id": 1, "body": {"calcs": "4", "name": awkward}},
+        {"payload_id": 2, "body": {"calcs": "5", "name": long}},
+        {"payload_id": 3, "body": {"calcs": None}},
+        {"payload_id": 4, "body": {}},
+        {"payload_id": 5, "body": None},
+        {"payload_id": None, "body": {"calcs": "0", "name": None}},
+    ]
+    assert query("run_script_on_payloads", payloads=payloads) == [
+        (None, 0, None, None, ""),
+        (1, 8, awkward, None, ""),
+        (1, 8, awkward, None, ""),
+        (2, 10, long, None, ""),
+        (3, None, None, "no calcs", "bad input"),
+        (4, None, None, "no calcs", "bad input"),
+    ]
+
+
 def test_a_stopped_experiment_keeps_most_of_its_work(spark, tmp_path, output):
     def function(payload, log, fatal_call=math.inf):
         with Path(log).open("a") as file:
