@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from runsheet.functions.text import non_empty
 from runsheet.operators.joins import attach
 from runsheet.operators.rows import first_per
+from runsheet.operators.slices import slice_hot_groups
 from runsheet.orders.parsing import (
     LINE_SCHEMA,
     MONEY_DIGITS,
@@ -18,7 +19,7 @@ from runsheet.orders.parsing import (
     judge_lines,
     sales,
 )
-from runsheet.session import concurrently, materialise
+from runsheet.session import concurrently, materialise, shuffle_width
 from runsheet.sinks.folders import Folder
 from runsheet.sinks.keyed import write_named
 from runsheet.sinks.plain import write_plain
@@ -72,14 +73,18 @@ def transform_order_files(lines: DataFrame, output: str, *, strict: bool = False
     of an earlier run. Returns the sales with their `output_file`.
     """
     spark, digits = lines.sparkSession, {"revenue": MONEY_DIGITS, "profit": MONEY_DIGITS}
-    judged = judge_lines(lines, integers=["order_id", "units"], digits=digits)
-    firsts = first_in_file(judged.where(is_sale()))
+    judged = materialise(judge_lines(lines, integers=["order_id", "units"], digits=digits))
+    sold = judged.where(is_sale())
     if strict:
         faulty = bad_lines(judged).select("file_name").distinct()
-        firsts = attach(firsts, faulty, ["file_name"], "left_anti")
-    kept = materialise(firsts.withColumn("output_file", output_name("file_name")))
+        sold = materialise(attach(sold, faulty, ["file_name"], "left_anti"))
+    kept = materialise(_firsts_by_file(sold).withColumn("output_file", output_name("file_name")))
     write_sales = partial(
-        write_named, name="output_file", order=["line_no"], columns=_csv_columns()
+        write_named,
+        name="output_file",
+        order=["line_no"],
+        columns=_csv_columns(),
+        already_dealt=True,
     )
     with Folder(spark, output).next_edition() as draft:
         concurrently(
@@ -125,6 +130,24 @@ def stored_orders(spark: SparkSession, path: str, *fields: str) -> DataFrame:
     return store.table("orders", *columns).join(files, "order_id")
 
 
+def _firsts_by_file(sold: DataFrame) -> DataFrame:
+    """`first_in_file` of materialised sales, dealt to tasks as `write_named` needs them.
+
+    One shuffle by file serves both dropping repeats and writing. A hot file is too much for one
+    task, so its repeats are dropped by all tasks and the rest is then cut into slices of lines.
+    """
+    tasks = shuffle_width(sold.sparkSession)
+    slicing = slice_hot_groups(sold, ["file_name"], ["line_no"])
+    if not slicing:
+        return first_in_file(sold.repartition(tasks, "file_name"))
+    sliced, is_hot = slicing.sliced(sold), slicing.is_cut().eqNullSafe(True)
+    ordinary = sliced.where(~is_hot).drop("_group", "_slice")
+    hot = sliced.where(is_hot).drop("_group")
+    whole_files = first_in_file(ordinary.repartition(tasks, "file_name"))
+    slices = first_in_file(hot).repartitionById(slicing.count + 1, "_slice").drop("_slice")
+    return whole_files.unionByName(slices)
+
+
 def _csv_columns() -> list[Column]:
     def text(name: str, kind: str) -> Column:
         if kind == "date":

transform_order_files: shuffle each line once, while it is still text

Symptom: 7 MB of order lines caused 95 MB of shuffle, written and read.
Evidence: Dropping repeats moved 19 MB, sending typed sales and their split fields to the writers 41 MB, and reading the input again for the quarantine 17 MB.
Fix: Judge the lines once and let one shuffle by file serve both dropping repeats and writing; a very large file is still shared by many tasks in both steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 771 -> 693 s, shuffle 0.61 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 71 -> 34 MB; at 6 GB of input CPU 3069 -> 2872 s, shuffle 3.64 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.41 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 185 -> 69 MB; with hot keys, at 1 GB of input CPU 931 -> 669 s, shuffle 0.61 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 71 -> 34 MB.

@@ -85,19 +85,19 @@ def write_named(
     order: Sequence[str],
     columns: Sequence[Column | str],
     file_format: str = "csv",
+    *,
+    already_dealt: bool = False,
 ) -> None:
     """Write `columns` in `order` to a folder of its own for each value of the column `name`.
 
     This is for names that stand for input files, folders or buckets, so that the output has no
     more folders than the input has files. A name's rows go to a single file unless they are a
     hot group, whose files then continue one another in order of their names.
+
+    Rows that are `already_dealt` are not shuffled. Each name must then lie in one partition, or in
+    several that follow one another in `order`.
     """
-    slicing = slice_hot_groups(rows, [name], order)
-    tasks = shuffle_width(rows.sparkSession)
-    if slicing:
-        dealt = slicing.sliced(rows).repartitionByRange(tasks, name, "_slice")
-    else:
-        dealt = rows.repartition(tasks, name)
+    dealt = rows if already_dealt else _dealt_by_name(rows, name, order)
     routed = dealt.withColumn(name, safe_name(F.col(name))).sortWithinPartitions(name, *order)
     writer(routed.select(*columns, name), file_format).partitionBy(name).save(folder.path)
 
@@ -118,6 +118,14 @@ def safe_name(name: Column) -> Column:
     return F.concat(readable, F.lit("-"), F.hex(F.xxhash64(name)))
 
 
+def _dealt_by_name(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    slicing = slice_hot_groups(rows, [name], order)
+    tasks = shuffle_width(rows.sparkSession)
+    if slicing:
+        return slicing.sliced(rows).repartitionByRange(tasks, name, "_slice")
+    return rows.repartition(tasks, name)
+
+
 def _shard(key: Column, shards: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
 

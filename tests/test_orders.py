@@ -1,11 +1,29 @@
 """The order jobs. The faulty lines are made up."""
 
+import re
+
+import pytest
+
 from runsheet.orders import jobs
 from runsheet.orders.parsing import judge_lines
+from runsheet.session import HOT_GROUP_ROWS
 from runsheet.sinks.folders import Folder
 from runsheet.sinks.keyed import named_folder
 from runsheet.sinks.plain import read_plain
-from tests.support import at, by_key, lines_in, order_line, records, table, tuples, write_files
+from tests.support import (
+    at,
+    by_key,
+    executed_plans,
+    lines_in,
+    order_line,
+    records,
+    setting,
+    snapshot,
+    table,
+    tuples,
+    write_files,
+)
+from tests.worked import rows
 
 
 def test_each_line_gets_its_first_fault(spark):
@@ -53,6 +71,54 @@ def test_a_folder_is_transformed_file_by_file(spark, tmp_path, output):
     assert tuples(faultless, "file_name") == [("other",)]
 
 
+def test_lines_are_judged_once_and_shuffled_once_to_be_transformed(spark, output):
+    lines = table(spark, "order_csv_lines", *({"line": order_line(order_id=n)} for n in "121"))
+    with executed_plans(spark) as plans:
+        assert tuples(jobs.transform_order_files(lines, output), "line_no") == [(1,), (2,)]
+    assert sum("too_few_fields" in plan for plan in plans) == 1
+    (shuffling,) = (plan for plan in plans if re.search(r"Exchange \w+partitioning", plan))
+    assert set(re.findall(r"Exchange \w+\((\w+)", shuffling)) == {"file_name"}
+    assert "fields" not in shuffling
+
+
+def test_a_hot_file_is_written_in_order_by_several_tasks_without_its_repeats(spark, output):
+    orders = {"hot": [n * n % 211 for n in range(300)], "small": [4, 1, 4]}
+    lines = [
+        {"file_name": name, "line": order_line(order_id=str(order))}
+        for name, ids in orders.items()
+        for order in ids
+    ]
+    with setting(spark, HOT_GROUP_ROWS, 40):
+        jobs.transform_order_files(table(spark, "order_csv_lines", *lines).repartition(3), output)
+    published = Folder(spark, output).current() / "sales"
+    for name, ids in orders.items():
+        parts = snapshot(named_folder(published, "output_file", f"{name}-et")).values()
+        written = [int(line.split(b",")[6]) for part in parts for line in part.splitlines()[1:]]
+        assert written == list(dict.fromkeys(ids))
+        assert (len(parts) > 1) == (name == "hot")
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_null_and_doubled_lines_are_transformed(spark, output, any_group_size, strict):
+    once = rows(
+        "file_name line_no line",
+        (None, 1, order_line(order_id="1")),
+        (None, 2, order_line(order_id="01")),
+        (None, 3, ""),
+        ("a", 1, order_line(order_id="1")),
+        ("a", 2, order_line(order_id="2")),
+        ("a", None, order_line(order_id="2")),
+        ("b", 1, None),
+    )
+    lines = table(spark, "order_csv_lines", *once, *once)
+    sales = jobs.transform_order_files(lines, output, strict=strict)
+    of_faulty_files = [] if strict else [(None, 1, 1)]
+    expected = [*of_faulty_files, ("a", 1, 1), ("a", 2, None)]
+    assert tuples(sales, "file_name", "order_id", "line_no") == expected
+    quarantine = read_plain(Folder(spark, output).current() / "quarantine")
+    assert tuples(quarantine, "file_name", "line_no") == [(None, 3)] * 2 + [("b", 1)] * 2
+
+
 def test_files_may_be_merged_in_any_order_and_twice(spark, output):
     lines = table(
         spark,
