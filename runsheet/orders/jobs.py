@@ -114,22 +114,35 @@ def merge_order_batch(lines: DataFrame, path: str) -> None:
     judged = materialise(
         judge_lines(lines, integers=["order_id"], digits={"revenue": MONEY_DIGITS})
     )
+    sold = judged.where(is_sale())
+    merged = {"orders": _first_sales(sold)}
     order_store(lines.sparkSession, path).commit(
+        merged,
         orders=sales(judged),
-        mentions=judged.where(is_sale()).select(*ORDER_IN_FILE),
+        mentions=sold.select(*ORDER_IN_FILE),
         quarantine=bad_lines(judged),
     )
 
 
-def stored_orders(spark: SparkSession, path: str, *fields: str) -> DataFrame:
+def stored_orders(spark: SparkSession, path: str, *fields: Column | str) -> DataFrame:
     """Each order of an `order_store` with all fields or those named, and its number of `files`."""
     store = order_store(spark, path)
     columns = ["order_id", *FIRST_SEEN, *fields] if fields else []
-    order_id = F.col("order_key").cast("bigint").alias("order_id")
-    files = store.table("mentions").groupBy(order_id).agg(F.count("*").alias("files"))
+    files = store.table("mentions").groupBy(_order_id()).agg(F.count("*").alias("files"))
     return store.table("orders", *columns).join(files, "order_id")
 
 
+def _order_id() -> Column:
+    return F.col("order_key").cast("bigint").alias("order_id")
+
+
+def _first_sales(sold: DataFrame) -> DataFrame:
+    """The first of each order's `sales`. It is picked while it is a line, which is far smaller."""
+    bare = sold.select(_order_id(), "*").drop("outcome", "order_key")
+    judgement = {"outcome": F.lit("sale"), "order_key": F.col("order_id").cast("string")}
+    return sales(first_per(bare, ["order_id"], FIRST_SEEN).withColumns(judgement))
+
+
 def _firsts_by_file(sold: DataFrame) -> DataFrame:
     """`first_in_file` of materialised sales, dealt to tasks as `write_named` needs them.
 

@@ -53,14 +53,15 @@ def merge_order_files(
     output = output_folder(spark, output, "order-store")
     for batch in arrival_batches(_lines(spark, tables), "uploaded_at", batches):
         jobs.merge_order_batch(batch, output)
-    stored = jobs.stored_orders(spark, output, "country", "ship_date", "revenue", "gross_margin")
+    revenue = in_cents("revenue")
+    stored = jobs.stored_orders(spark, output, "country", "ship_date", revenue, "gross_margin")
     return stored.select(
         "order_id",
         "file_name",
         "line_no",
         "country",
         "ship_date",
-        in_cents("revenue"),
+        "revenue",
         "gross_margin",
         "files",
     )

@@ -4,7 +4,7 @@ A store takes one writer at a time. Readers always see whole batches.
 """
 
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import count, pairwise
 
@@ -56,18 +56,25 @@ class Store:
         beyond = next(2**power for power in count() if is_missing(2**power))
         return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
-    def commit(self, **tables: DataFrame) -> None:
-        """Add a batch to every table of the store, or to none if the job stops on the way."""
+    def commit(self, merged: Mapping[str, DataFrame] | None = None, /, **tables: DataFrame) -> None:
+        """Add a batch to every table of the store, or to none if the job stops on the way.
+
+        A caller with a cheaper way to merge a table's batch can pass the result in `merged`. It is
+        used unless the batch absorbs earlier ones, with which it is then merged in one step.
+        """
         version = self.version
         absorbed = sorted(set(_parts(version)) - set(_parts(version + 1)))
         for name, merge in self.merges.items():
             rows = tables[name]
-            tables[name] = merge(rows.unionByName(self._read(name, absorbed)) if absorbed else rows)
+            if absorbed:
+                tables[name] = merge(rows.unionByName(self._read(name, absorbed)))
+            else:
+                tables[name] = merged[name] if merged and name in merged else merge(rows)
         with self.folder.publishing_edition(version + 1) as draft:
             writes = [partial(write_plain, rows, draft / name) for name, rows in tables.items()]
             concurrently(self.spark, *writes)
 
-    def table(self, name: str, *columns: str, version: int | None = None) -> DataFrame:
+    def table(self, name: str, *columns: Column | str, version: int | None = None) -> DataFrame:
         """One table as it is, or as it was after `version` batches.
 
         Naming `columns`, which must include those that the merge needs, saves reading the others.

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from runsheet.orders import jobs
+from runsheet.orders import jobs, parsing
 from runsheet.orders.parsing import judge_lines
 from runsheet.session import HOT_GROUP_ROWS
 from runsheet.sinks.folders import Folder
@@ -135,6 +135,45 @@ def test_files_may_be_merged_in_any_order_and_twice(spark, output):
     assert jobs.order_store(spark, output).table("quarantine").count() == 1
 
 
+def test_a_batch_is_shuffled_before_its_sales_are_typed(spark, output):
+    lines = table(spark, "order_csv_lines", {"line": order_line()})
+
+    def picked_columns():
+        with executed_plans(spark) as plans:
+            jobs.merge_order_batch(lines, output)
+        (picked,) = set(re.findall(r"partial_min_by\(struct\((.*?)\)", "".join(plans)))
+        return set(re.findall(r"(\w+)#", picked))
+
+    assert [picked_columns() for _ in range(3)] == [set(lines.columns)] * 3
+    # The batch that absorbs the others is shuffled with them, and not on its own before.
+    assert "line" not in picked_columns()
+
+
+def test_odd_lines_are_stored_as_the_merge_of_their_typed_sales(spark, output):
+    once = rows(
+        "file_name line_no uploaded_at line",
+        ("a", 1, at(1), order_line(order_id="-0")),
+        ("b", 1, None, order_line(order_id="000")),
+        ("a", 2, at(1), order_line(order_id="-07")),
+        (None, 2, at(1), order_line(order_id="-7")),
+        ("a", 3, at(1), order_line(order_id="7")),
+        ("a", None, at(1), order_line(order_id="007")),
+        ("a", 4, at(1), order_line(order_id="9" * 20)),
+        ("a", 5, at(1), order_line(order_id="x")),
+        ("a", 6, at(1), ""),
+        ("a", 7, at(1), None),
+    )
+    lines, store = table(spark, "order_csv_lines", *once, *once), jobs.order_store(spark, output)
+    expected = store.merges["orders"](parsing.sales(judge_lines(lines, integers=["order_id"])))
+    for batch in range(1, 6):
+        jobs.merge_order_batch(lines, output)
+        part = read_plain(store.folder.edition(batch) / "orders")
+        assert (part.dtypes, records(part)) == (expected.dtypes, records(expected))
+    orders = tuples(jobs.stored_orders(spark, output), "order_id", "file_name", "line_no", "files")
+    assert orders == [(-7, None, 2, 2), (0, "b", 1, 2), (7, "a", None, 1)]
+    assert tuples(store.table("quarantine"), "line_no") == [(4,), (5,), (6,), (7,)]
+
+
 def test_long_numbers_are_sales_unless_a_typed_result_cannot_hold_them(spark, output):
     texts = [
         order_line(order_id="-0", unit_price="1" * 17),
